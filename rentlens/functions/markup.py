@@ -19,7 +19,7 @@ _MARKUP = re.compile(
     rf"""<(?:
         ((?:({_TEXT_ONLY})(?=[\s/>])|/?[a-z]){_TAG_REST}) (?(2)(.*?)(?=</\2[\s/>]|\Z))
         | !--(?:-?>|.*?(?:--!?>|\Z))
-        | (?:[!?]|/(?!\Z))[^>]*>?
+        | (?:[!?]|/(?!\0\Z))[^>]*>?
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -73,7 +73,8 @@ class _Page:
     """A page's elements, each known by the position of its start tag among all tags."""
 
     def __init__(self, html: str, tag_facts: Mapping):
-        parts = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n"))
+        # The final NUL, dropped from all text, keeps a cut-off tag from ending in a quoted ">".
+        parts = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n") + "\0")
         self.tags, self.verbatim, self.text_after = parts[1::4], parts[3::4], parts[4::4]
         self.ends = [len(self.tags)] * len(self.tags)
         self.parents = {}
@@ -101,8 +102,8 @@ class _Page:
     def _close_implied(self, name: str, at: int) -> None:
         if name in _ENDS_SIBLING:
             self._close(*_ENDS_SIBLING[name], at)
-        if name in _BLOCKS and "p" in self._open_names:
-            self._close(("p",), _BARRIERS["p"], at)
+        if name in _BLOCKS:
+            self._close(("p",), _STRUCTURE, at)
         if name in _HEADINGS and self._open_names[-1] in _HEADINGS:
             self._close(_HEADINGS, (), at)
 
@@ -132,9 +133,9 @@ class _Page:
         if element is None:
             return None
         text = "".join(
-            (self.verbatim[at] or "") + unescape(self.text_after[at].replace("\0", ""))
+            (self.verbatim[at] or "") + unescape(self.text_after[at])
             for at in range(element, self.ends[element])
-        )
+        ).replace("\0", "")
         return text.strip(_WHITE_SPACE) if strip else text
 
 

@@ -4,3 +4,20 @@ Each is a function of `(spark, data_dir)` that returns a DataFrame. Those that r
 outputs to scratch space; use the command line or `rentlens.plans` to keep them. Beside each module,
 a `_sql` module states the same results in plain DuckDB SQL, which the tests compare against.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rentlens.queries import cleaning, extraction, market, models, quality, snapshots, streams
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by its name."""
+    return {
+        name: query
+        for module in (extraction, snapshots, cleaning, quality, market, streams, models)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -25,7 +25,7 @@ def stream_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     output, regions = scratch_folder(spark, "stream"), read_regions(spark, data_dir)
     job = partial(crawl.track_early_stop, spark, output=output, regions=regions)
     replay(load(spark, data_dir, "listing_cards"), "card_id", job)
-    return crawl.run_statuses(spark, output).read()
+    return crawl.run_statuses(spark, output)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     output, regions = scratch_folder(spark, "stream"), read_regions(spark, data_dir)
     job = partial(crawl.watch_fetch_health, spark, output=output, regions=regions)
     replay(load(spark, data_dir, "search_pages").drop("html"), "stored_at", job)
-    return crawl.fetch_health(spark, output).read()
+    return crawl.fetch_health(spark, output)
 
 
 def stream_clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,16 +42,16 @@ def stream_clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(listings.clean_snapshots, spark, output=output, rules=rules)
     stored_files = spread(load(spark, data_dir, "snapshot_files"))
     replay(stored_files, "landed_at", job, lay_out=unpack_deliveries)
-    return listings.cleaned_snapshots(spark, output).read()
+    return listings.cleaned_snapshots(spark, output)
 
 
 def stream_bargain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving ads priced well below the published median of their neighborhood."""
     output, rules = scratch_folder(spark, "stream"), read_place_rules(spark, data_dir)
     published = load(spark, data_dir, "published_listings")
-    job = partial(listings.alert_on_bargains, published, output=output, rules=rules)
+    job = partial(listings.alert_on_bargains, spark, output=output, published=published, rules=rules)
     replay(load(spark, data_dir, "snapshot_rows"), "loaded_at", job)
-    return listings.bargain_alerts(spark, output).read()
+    return listings.bargain_alerts(spark, output)
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +67,4 @@ def stream_price_size_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "stream")
     job = partial(listings.fit_unit_lines, spark, output=output)
     replay(load(spark, data_dir, "published_listings"), "id", job)
-    return listings.unit_lines(spark, output).read()
+    return listings.unit_lines(spark, output)

@@ -14,7 +14,13 @@ OUTPUT = ("region", "run")
 ROWS_PER_FILE = 500_000
 
 # Doubled quotes and line breaks inside fields. A fixed `lineSep` keeps carriage returns as data.
-CSV_DIALECT = {"escape": '"', "lineSep": "\n", "multiLine": True, "encoding": "UTF-8"}
+CSV_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "multiLine": True,
+    "encoding": "UTF-8",
+}
 _OPTIONS = {
     **CSV_DIALECT,
     "ignoreLeadingWhiteSpace": False,

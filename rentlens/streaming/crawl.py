@@ -57,12 +57,16 @@ def emit_first_seen(
     )
 
 
-def run_statuses(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that `track_early_stop` keeps."""
+def _status_table(spark: SparkSession, output: str) -> KeyedTable:
     schema = schemas.struct(region=TEXT, run_ts=LOCAL_TIME, kept_cards=LONG, stop_page_no=INT)
     return KeyedTable(spark, f"{output}/run_status", schema, RUN)
 
 
+def run_statuses(spark: SparkSession, output: str) -> DataFrame:
+    """The status of each run, as `track_early_stop` last stored it."""
+    return _status_table(spark, output).read()
+
+
 def track_early_stop(
     spark: SparkSession,
     inbox: str,
@@ -80,7 +84,7 @@ def track_early_stop(
         .where("has_anchor")
         .selectExpr(*RUN, *FEED_ORDER, "id", "has_anchor", "date(run_ts) AS run_day")
     )
-    history, statuses = Table(spark, f"{output}/cards", cards.schema), run_statuses(spark, output)
+    history, statuses = Table(spark, f"{output}/cards", cards.schema), _status_table(spark, output)
 
     def update(batch: DataFrame, label: str) -> None:
         touched = history.append(batch, label).select(*RUN, "run_day").distinct()
@@ -92,13 +96,17 @@ def track_early_stop(
     return once_per_batch(cards, output, statuses.log, update)
 
 
-def fetch_health(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that `watch_fetch_health` keeps."""
+def _health_table(spark: SparkSession, output: str) -> KeyedTable:
     counts = dict.fromkeys(_HEALTH_COUNTS, LONG)
     schema = schemas.struct(region=TEXT, window_start=LOCAL_TIME, **counts)
     return KeyedTable(spark, f"{output}/fetch_health", schema, ["region", "window_start"])
 
 
+def fetch_health(spark: SparkSession, output: str) -> DataFrame:
+    """The counts that `watch_fetch_health` has stored."""
+    return _health_table(spark, output).read()
+
+
 def watch_fetch_health(
     spark: SparkSession, inbox: str, output: str, regions: Sequence[Region]
 ) -> DataStreamWriter:
@@ -113,4 +121,4 @@ def watch_fetch_health(
         .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in _HEALTH_COUNTS.items()))
         .selectExpr("region", "window.start AS window_start", *_HEALTH_COUNTS)
     )
-    return upsert_into(counts, output, fetch_health(spark, output))
+    return upsert_into(counts, output, _health_table(spark, output))

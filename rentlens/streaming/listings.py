@@ -17,12 +17,14 @@ from rentlens.operators.joins import attach, lookup_join
 from rentlens.operators.regression import line_statistics
 from rentlens.operators.snapshots import to_raw_listings
 from rentlens.operators.valuation import place_norms
-from rentlens.schemas import DOUBLE, LOCAL_TIME, LONG, TEXT
+from rentlens.schemas import DOUBLE, LOCAL_TIME, LONG, TEXT, UNIT_PRICE
 from rentlens.settings import DOLLARS, CleaningSettings, PlaceRule, RuleBook
 from rentlens.sources import deliveries
 from rentlens.sources.tables import KeyedTable, Table
 from rentlens.streaming.sinks import once_per_batch, upsert_into, watch
 
+_CLEANED = schemas.struct(*schemas.CLEAN_LISTINGS, region=TEXT, fecha_scrape=LOCAL_TIME)
+
 
 def ingest_deliveries(
     spark: SparkSession,
@@ -46,10 +48,9 @@ def ingest_deliveries(
     return once_per_batch(records, output, table, append)
 
 
-def cleaned_snapshots(spark: SparkSession, output: str) -> Table:
-    """The table that `clean_snapshots` appends to."""
-    schema = schemas.struct(*schemas.CLEAN_LISTINGS, region=TEXT, fecha_scrape=LOCAL_TIME)
-    return Table(spark, f"{output}/listings", schema)
+def cleaned_snapshots(spark: SparkSession, output: str) -> DataFrame:
+    """The listings that `clean_snapshots` has appended."""
+    return Table(spark, f"{output}/listings", _CLEANED).read()
 
 
 def clean_snapshots(
@@ -63,23 +64,26 @@ def clean_snapshots(
 
     def clean(snapshots: DataFrame) -> DataFrame:
         listings = clean_rows(to_raw_listings(snapshots, "region", "fecha_scrape"), rules, settings)
-        return listings.select(cleaned_snapshots(spark, output).schema.names)
+        return listings.select(_CLEANED.names)
 
     return ingest_deliveries(spark, inbox, output, "listings", clean)
 
 
-def bargain_alerts(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that `alert_on_bargains` keeps."""
-    schema = schemas.struct(
-        id=LONG, first_bargain_at=LOCAL_TIME, lowest_price_per_m2=schemas.UNIT_PRICE
-    )
+def _alert_table(spark: SparkSession, output: str) -> KeyedTable:
+    schema = schemas.struct(id=LONG, first_bargain_at=LOCAL_TIME, lowest_price_per_m2=UNIT_PRICE)
     return KeyedTable(spark, f"{output}/alerts", schema, ["id"])
 
 
+def bargain_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """The alerts that `alert_on_bargains` has stored."""
+    return _alert_table(spark, output).read()
+
+
 def alert_on_bargains(
-    published: DataFrame,
+    spark: SparkSession,
     inbox: str,
     output: str,
+    published: DataFrame,
     rules: Sequence[PlaceRule],
     settings: CleaningSettings = CleaningSettings(),
     believable_from: Decimal = Decimal("0.4"),
@@ -89,7 +93,6 @@ def alert_on_bargains(
 
     The two limits are shares of the norm, which is taken from `published` when the job starts.
     """
-    spark = published.sparkSession
     raw = to_raw_listings(watch(spark, inbox, schemas.SNAPSHOT_ROWS), "fecha_scrape")
     listings = (
         convert_price(repair_listings(raw, rules, settings), settings.ars_per_usd)
@@ -105,7 +108,7 @@ def alert_on_bargains(
             F.min("price_per_m2").alias("lowest_price_per_m2"),
         )
     )
-    return upsert_into(alerts, output, bargain_alerts(spark, output))
+    return upsert_into(alerts, output, _alert_table(spark, output))
 
 
 def _price_changes_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -141,14 +144,18 @@ def follow_price_changes(spark: SparkSession, inbox: str, output: str) -> DataSt
     return once_per_batch(prices, output, changes.log, update)
 
 
-def unit_lines(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that `fit_unit_lines` keeps."""
+def _line_table(spark: SparkSession, output: str) -> KeyedTable:
     schema = schemas.struct(
         state=TEXT, unit=TEXT, pairs=LONG, slope=DOUBLE, intercept=DOUBLE, r=DOUBLE
     )
     return KeyedTable(spark, f"{output}/unit_lines", schema, MAP_UNIT)
 
 
+def unit_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The lines that `fit_unit_lines` has stored."""
+    return _line_table(spark, output).read()
+
+
 def fit_unit_lines(spark: SparkSession, inbox: str, output: str) -> DataStreamWriter:
     """Keep each map unit's rent-size line current, from a few running moments per unit."""
     lines = (
@@ -157,4 +164,4 @@ def fit_unit_lines(spark: SparkSession, inbox: str, output: str) -> DataStreamWr
         .groupBy("state", map_unit().alias("unit"))
         .agg(*line_statistics("pairs", "slope", "intercept", "r"))
     )
-    return upsert_into(lines, output, unit_lines(spark, output))
+    return upsert_into(lines, output, _line_table(spark, output))
