@@ -19,14 +19,21 @@ def literal_key(text: str) -> str:
     return text.rstrip(" ").lower()
 
 
+def _translate_non_ascii(text: Column | str, letters: str, replacements: str) -> Column:
+    """`translate`, which is slow, skipped for the many texts that are pure ASCII."""
+    needed = F.octet_length(text) > F.length(text)
+    return F.coalesce(F.when(needed, F.translate(text, letters, replacements)), text)
+
+
 def without_acutes(text: Column | str) -> Column:
     """Acute vowels of either case as plain lower-case ones, and no-break spaces as spaces."""
-    return F.translate(text, f"áéíóúÁÉÍÓÚ{NO_BREAK_SPACE}", "aeiouaeiou ")
+    return _translate_non_ascii(text, f"áéíóúÁÉÍÓÚ{NO_BREAK_SPACE}", "aeiouaeiou ")
 
 
 def plain_text(text: Column | str) -> Column:
     """Lower case without any Spanish diacritics, whether composed or combining."""
-    return F.translate(F.lower(text), f"áéíóúüñ{NO_BREAK_SPACE}{COMBINING_MARKS}", "aeiouun ")
+    marked = f"áéíóúüñÁÉÍÓÚÜÑ{NO_BREAK_SPACE}{COMBINING_MARKS}"
+    return F.lower(_translate_non_ascii(text, marked, "aeiouunaeiouun "))
 
 
 def first_match(text: Column | str, pattern: str) -> Column:

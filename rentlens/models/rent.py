@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rentlens.functions.text import name_key
 from rentlens.models import log_linear
 from rentlens.operators.quantiles import Distribution
-from rentlens.operators.regression import line_statistics
+from rentlens.operators.regression import line_statistics, with_points
 from rentlens.sources.tables import Table
 
 _NUMBERS = ("log_area", "log_expenses")
@@ -53,7 +53,7 @@ def build_rent_model(listings: DataFrame, output: str) -> DataFrame:
         predict_rents(split, output).select("id", "area_m2", "price", "is_test", "predicted_price")
     )
 
-    line = training.agg(F.struct(*line_statistics("slope", "intercept"))).scalar()
+    line = with_points(training).agg(F.struct(*line_statistics("slope", "intercept"))).scalar()
     tested = predictions.where("is_test AND price > 0 AND area_m2 IS NOT NULL")
     errors = Distribution(
         tested.withColumn("line", line),

@@ -106,7 +106,9 @@ def dedup_listings(listings: DataFrame) -> DataFrame:
     """
     extra = [name for name in listings.columns if name not in schemas.LISTING.names]
     least = F.expr(f"min(struct({', '.join([*schemas.LISTING.names, *extra])})) AS kept")
-    return listings.groupBy(*duplicate_key()).agg(least).select("kept.*")
+    # The aggregate sorts by its keys, and a leading hash compares faster than look-alike titles.
+    keyed = listings.withColumn("key", F.struct(*duplicate_key()))
+    return keyed.groupBy(F.xxhash64("key"), "key").agg(least).select("kept.*")
 
 
 def repair_listings(

@@ -105,7 +105,7 @@ def premium_interval(
     # A resampled median leaves this band of ten standard deviations with probability 1e-22.
     reach = "ceil(5 * sqrt(ranks_total))"
     central = materialize(
-        Distribution(sized, ["state"], {"value": price_per_m2()})
+        Distribution(sized, ["state"], {"value": price_per_m2()}, margin=reach)
         .ranked.selectExpr(
             "*",
             f"greatest(ranks_before, ranks_total DIV 2 - {reach}) AS low",

@@ -51,7 +51,7 @@ def trim_capped_runs(
 def first_seen(cards: DataFrame) -> DataFrame:
     """The feed `position` of the first card of every id in every run. Null is one id."""
     anchored = cards.where("has_anchor")
-    return anchored.groupBy(*RUN, "id").agg(F.min(F.struct(*FEED_ORDER)).alias("position"))
+    return anchored.groupBy("id", *RUN).agg(F.min(F.struct(*FEED_ORDER)).alias("position"))
 
 
 def _stretches(cards: DataFrame, stop_after: int) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from rentlens.functions.geography import MAP_UNIT, PLACE, map_unit, place_keys
 from rentlens.functions.measures import area_bin, price_per_m2
 from rentlens.operators.joins import lookup_join
-from rentlens.operators.quantiles import Distribution, rollup_levels
-from rentlens.operators.regression import line_statistics
+from rentlens.operators.quantiles import Distribution, Levels, rollup_levels
+from rentlens.operators.regression import line_statistics, with_points
 from rentlens.settings import CAPITAL, SUBURBS
 
 KPIS = ("listings", "median_price", "median_area_m2", "median_price_per_m2")
@@ -26,7 +26,7 @@ def _share_of(listings: DataFrame) -> Column:
 
 
 def market_kpis(
-    listings: DataFrame, by: Sequence[str] = (), levels: Sequence[Sequence[str]] | None = None
+    listings: DataFrame, by: Sequence[str] = (), levels: Levels | None = None
 ) -> DataFrame:
     """Listing count and exact median rent, size and rent per m², overall or per group."""
     values = Distribution(listings, by, kpi_measures(), levels=levels)
@@ -40,9 +40,9 @@ def state_kpis(listings: DataFrame) -> DataFrame:
 
 
 def _kpis_and_lines(
-    listings: DataFrame, by: Sequence[str], levels: Sequence[Sequence[str]], *statistics: str
+    listings: DataFrame, by: Sequence[str], levels: Levels, *statistics: str
 ) -> DataFrame:
-    lines = listings.groupingSets([list(level) for level in levels], *by).agg(
+    lines = with_points(listings).groupingSets([list(level) for level in levels], *by).agg(
         F.expr("grouping_id() AS level"), *line_statistics(*statistics)
     )
     return lookup_join(market_kpis(listings, by, levels), lines, [*by, "level"])
@@ -138,8 +138,10 @@ def rent_distribution(
         .selectExpr("*", "stack(2, 'rent', price + 0, 'total', price + expenses) AS (cost_kind, cost)")
         .where("cost IS NOT NULL")
     )
-    values = Distribution(costs, [*MAP_UNIT, "rooms", "cost_kind"], {"cost": F.expr("double(cost)")})
-    percentiles = {f"p{percent}": values.percentile("cost", percent / 100) for percent in percents}
+    fractions = {f"p{percent}": percent / 100 for percent in percents}
+    keys, cost = [*MAP_UNIT, "rooms", "cost_kind"], {"cost": F.expr("double(cost)")}
+    values = Distribution(costs, keys, cost, fractions=list(fractions.values()))
+    percentiles = {name: values.percentile("cost", share) for name, share in fractions.items()}
     return values.agg(listings=values.rows(), **percentiles)
 
 

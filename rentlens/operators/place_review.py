@@ -2,20 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.geography import PLACE, VAGUE_NEIGHBORHOOD, place_keys, street_block
+from rentlens.functions.literals import constant
 from rentlens.functions.text import literal_key, name_key
 from rentlens.operators.cleaning import normalize_text
 from rentlens.operators.graph import find_roots
 from rentlens.operators.joins import lookup_join
-from rentlens.operators.places import (
-    classify_places,
-    matching_rules,
-    rule_outcome,
-    standardize_places,
-)
+from rentlens.operators.places import RuleList, classify_places, standardize_places, with_place_keys
 from rentlens.settings import CAPITAL, PlaceRule, RuleBook
 from rentlens.sources.small import small_frame
 
@@ -48,19 +44,22 @@ def _place_counts(listings: DataFrame) -> DataFrame:
 
 def place_rule_hits(listings: DataFrame, rules: Sequence[PlaceRule]) -> DataFrame:
     """Per rule, the rows that it matches, decides and changes; zeros expose dead rules."""
-    verdicts = []
-    for column in PLACE:
-        matched = matching_rules(rules, column)
-        winner = F.array_min(matched)
-        changed = ~rule_outcome(rules, column, winner).eqNullSafe(F.col(column))
-        verdicts.append(
-            F.struct(matched.alias("matched"), winner.alias("winner"), changed.alias("changed"))
+
+    def hits_on(column: str) -> Column:
+        own = RuleList(rules, column)
+        numbers, winner = constant([r.rule_no for r in own.rules], "array<bigint>"), own.winner()
+        changed = ~own.outcome(winner).eqNullSafe(F.col(column))
+        return F.transform(
+            own.matches(),
+            lambda position: F.struct(
+                numbers[position].alias("rule_no"),
+                (position == winner).alias("decided"),
+                changed.alias("changed"),
+            ),
         )
-    hits = (
-        _place_counts(listings)
-        .select("listings", F.inline(F.array(*verdicts)))
-        .select("listings", "winner", "changed", F.explode("matched").alias("rule_no"))
-    )
+
+    places = with_place_keys(_place_counts(listings))
+    hits = places.select("listings", F.inline(F.concat(*map(hits_on, PLACE))))
     every_rule = small_frame(
         listings.sparkSession, [(r.rule_no, 0) for r in rules], "rule_no bigint, listings bigint"
     )
@@ -69,8 +68,8 @@ def place_rule_hits(listings: DataFrame, rules: Sequence[PlaceRule]) -> DataFram
         .groupBy("rule_no")
         .agg(
             F.expr("sum(listings) AS rows_matched"),
-            F.expr("sum(if(rule_no = winner, listings, 0)) AS rows_decided"),
-            F.expr("sum(if(rule_no = winner AND changed, listings, 0)) AS rows_changed"),
+            F.expr("sum(if(decided, listings, 0)) AS rows_decided"),
+            F.expr("sum(if(decided AND changed, listings, 0)) AS rows_changed"),
         )
     )
 

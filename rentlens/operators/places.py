@@ -12,41 +12,54 @@ from rentlens.functions.literals import constant
 from rentlens.functions.text import literal_key, name_key
 from rentlens.settings import CAPITAL, SUBURBS, AddressRule, ComunaRule, PlaceRule, RuleBook
 
-_RULE_KINDS = ("set", "old_city", "remove")
-
-
-def matching_rules(rules: Sequence[PlaceRule], column: str) -> Column:
-    """The numbers of the rules for `column` that match a row's city and neighborhood."""
-    city, neighborhood = name_key("city"), name_key("neighborhood")
-    by_city, conditional = defaultdict(list), []
-    for rule in rules:
-        if rule.sets_column != column:
-            continue
-        pattern = literal_key(rule.city_pattern)
-        if "%" not in pattern and rule.neighborhood_is is None:
-            by_city[pattern].append(rule.rule_no)
-            continue
-        fits = city.like(re.sub(r"[\\_]", r"\\\g<0>", pattern))
-        if rule.neighborhood_is is not None:
-            fits &= neighborhood == literal_key(rule.neighborhood_is)
-        conditional.append(F.when(fits, constant([rule.rule_no], "array<bigint>")))
-    by_name = F.try_element_at(constant(by_city, "map<string, array<bigint>>"), city)
-    nothing = constant([], "array<bigint>")
-    return F.concat(*(F.coalesce(numbers, nothing) for numbers in (by_name, *conditional)))
-
-
-def rule_outcome(rules: Sequence[PlaceRule], column: str, winner: Column) -> Column:
-    """The value of `column` under the rule numbered `winner`; unchanged where that is null."""
-    own = [rule for rule in rules if rule.sets_column == column]
-    fixed, copied, removed = ([rule for rule in own if rule.rule_kind == k] for k in _RULE_KINDS)
-    texts = constant({rule.rule_no: [rule.rule_text] for rule in fixed}, "map<string, array<string>>")
-    text = F.try_element_at(texts.cast("map<bigint, array<string>>"), winner)
-    copies_city = F.array_contains(constant([r.rule_no for r in copied], "array<bigint>"), winner)
-    outcome = F.when(text.isNotNull(), text[0]).when(copies_city, F.col("city"))
-    for rule in removed:
-        phrase = "(?iu)" + re.escape(rule.rule_text or "")
-        outcome = outcome.when(winner == rule.rule_no, F.regexp_replace(column, phrase, ""))
-    return outcome.otherwise(F.col(column))
+
+class RuleList:
+    """The place rules for one column, compiled to expressions over rows from `with_place_keys`.
+
+    Rules that just name a city, which nearly all do, become a single map lookup. A rule is known
+    by its position in `rules`, so the lowest matching position wins.
+    """
+
+    def __init__(self, rules: Sequence[PlaceRule], column: str):
+        self.column = column
+        self.rules = sorted(rule for rule in rules if rule.sets_column == column)
+        self._by_city, self._conditions = defaultdict(list), {}
+        for position, rule in enumerate(self.rules):
+            pattern = literal_key(rule.city_pattern)
+            if "%" not in pattern and rule.neighborhood_is is None:
+                self._by_city[pattern].append(position)
+                continue
+            fits = F.like("city_key", F.lit(re.sub(r"[\\_]", r"\\\g<0>", pattern)))
+            if rule.neighborhood_is is not None:
+                fits &= F.equal_null("neighborhood_key", F.lit(literal_key(rule.neighborhood_is)))
+            self._conditions[position] = F.when(fits, position)
+
+    def matches(self) -> Column:
+        """The positions of all matching rules."""
+        named = F.try_element_at(constant(self._by_city, "map<string, array<int>>"), "city_key")
+        return F.array_compact(F.concat(F.ifnull(named, F.array()), F.array(*self._conditions.values())))
+
+    def winner(self) -> Column:
+        """The position of the first matching rule, or null."""
+        firsts = {city: positions[0] for city, positions in self._by_city.items()}
+        named = F.try_element_at(constant(firsts, "map<string, int>"), "city_key")
+        return F.least(named, *self._conditions.values()) if self._conditions else named
+
+    def outcome(self, winner: Column) -> Column:
+        """The column's value under the rule at position `winner`; unchanged where that is null."""
+        kind = F.get(constant([rule.rule_kind for rule in self.rules], "array<string>"), winner)
+        text = F.get(constant([rule.rule_text for rule in self.rules], "array<string>"), winner)
+        value = F.when(kind == "set", text).when(kind == "old_city", F.col("city"))
+        for position, rule in enumerate(self.rules):
+            if rule.rule_kind == "remove" and rule.rule_text:
+                phrase = "(?iu)" + re.escape(rule.rule_text)
+                value = value.when(winner == position, F.regexp_replace(self.column, phrase, ""))
+        return value.otherwise(F.col(self.column))
+
+
+def with_place_keys(listings: DataFrame) -> DataFrame:
+    """Add `city_key` and `neighborhood_key`, the forms that rules are matched against."""
+    return listings.withColumns({f"{column}_key": name_key(column) for column in PLACE})
 
 
 def standardize_places(listings: DataFrame, rules: Sequence[PlaceRule]) -> DataFrame:
@@ -54,9 +67,13 @@ def standardize_places(listings: DataFrame, rules: Sequence[PlaceRule]) -> DataF
 
     City and neighborhood are both decided from the incoming values, once: rules do not chain.
     """
-    winners = {f"{column}_rule": F.array_min(matching_rules(rules, column)) for column in PLACE}
-    outcomes = {column: rule_outcome(rules, column, F.col(f"{column}_rule")) for column in PLACE}
-    return listings.withColumns(winners).withColumns(outcomes).drop(*winners)
+    lists = {f"{column}_rule": RuleList(rules, column) for column in PLACE}
+    return (
+        with_place_keys(listings)
+        .withColumns({name: own.winner() for name, own in lists.items()})
+        .withColumns({own.column: own.outcome(F.col(name)) for name, own in lists.items()})
+        .drop("city_key", "neighborhood_key", *lists)
+    )
 
 
 def _in_capital() -> Column:

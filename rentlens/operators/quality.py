@@ -127,8 +127,9 @@ def imputation_backtest(listings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("listings"))
     )
     field_of_city = ["city", "field_name"]
+    levels = [_FIELD_OF_PLACE, field_of_city]
     values = Distribution(
-        counts, _FIELD_OF_PLACE, {"value": "value"}, "listings", [_FIELD_OF_PLACE, field_of_city]
+        counts, _FIELD_OF_PLACE, {"value": "value"}, weight="listings", levels=levels, margin="1"
     )
     ranks = [f"(ranks_total - {less}) DIV 2 + {step}" for less in (2, 1) for step in (0, 1)]
     middle = F.array(*(values.at_rank("value", rank) for rank in ranks))
@@ -137,11 +138,13 @@ def imputation_backtest(listings: DataFrame) -> DataFrame:
     city_wide = middles.where("level > 0").selectExpr(*field_of_city, "middle AS city_wide")
     prediction = f"coalesce({_median_without_value('nearby')}, {_median_without_value('city_wide')})"
     tested = (
-        lookup_join(lookup_join(counts, nearby, _FIELD_OF_PLACE), city_wide, field_of_city, "inner")
-    ).withColumn("error", F.expr(f"double(abs(value - {prediction}))"))
-    errors = Distribution(tested, field_of_city, {"error": "error"}, weight="listings")
-    return errors.agg(
-        tested=errors.rows(),
-        mean_abs_error=errors.mean("error"),
-        median_abs_error=errors.median("error"),
+        lookup_join(counts, nearby, _FIELD_OF_PLACE)
+        .transform(lookup_join, city_wide, field_of_city, "inner")
+        .withColumn("error", F.expr(f"double(abs(value - {prediction}))"))
     )
+    means = tested.groupBy(*field_of_city).agg(
+        F.expr("sum(listings) AS tested"),
+        F.expr("sum(error * listings) / sum(listings) AS mean_abs_error"),
+    )
+    errors = Distribution(tested, field_of_city, {"median_abs_error": "error"}, weight="listings")
+    return means.join(errors.medians(), field_of_city)

@@ -1,7 +1,9 @@
 """Exact medians and percentiles for groups of any size.
 
-Spark's own `median` gathers all different values of a group in the memory of one task. Here
-values are counted, the counts are ranked in parallel, and a percentile is read off at its rank.
+Spark's own `median` gathers all different values of a group in the memory of one task. Here a first
+pass only counts the values in thin slices of magnitude, which shows the slice that holds a wanted
+rank. A second pass ranks the different values of just that slice. Both passes aggregate before
+they shuffle, and neither shuffles or sorts the rows themselves.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,27 +11,67 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.operators.running import with_preceding
+from rentlens.operators.joins import attach
+from rentlens.operators.running import slice_of
 
+Levels = Sequence[Sequence[str]]
 
-def rollup_levels(keys: Sequence[str]) -> list[Sequence[str]]:
+
+def rollup_levels(keys: Sequence[str]) -> Levels:
     """The grouping sets of a hierarchy, from all keys down to the grand total."""
     return [keys[:size] for size in range(len(keys), -1, -1)]
 
 
+def _grouping_id(keys: Sequence[str], level: Sequence[str]) -> int:
+    return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in level)
+
+
+def _slices_near(
+    values: DataFrame, keys: Sequence[str], levels: Levels, fractions: Sequence[float], margin: str
+) -> DataFrame:
+    """The slices that hold wanted ranks, once for each group (`level`, `group_<key>`) wanting them.
+
+    Slices stay keyed by all keys, so coarser levels cost no extra work per input row.
+    """
+
+    def group(level: Sequence[str]) -> str:
+        masked = (f"if({key in level}, {key}, NULL) AS group_{key}" for key in keys)
+        return f"struct({', '.join([f'{_grouping_id(keys, level)}L AS level', *masked])})"
+
+    partition = ", ".join(["measure", "level", *(f"group_{key}" for key in keys)])
+    up_to = f"OVER (PARTITION BY {partition} ORDER BY slice_no RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    ranks = "sum(if(slice_no IS NULL, 0, copies))"
+    wanted = (
+        f"{fraction}BD * (ranks_total - 1) BETWEEN slice_start - 1 - {margin} AND slice_end + {margin}"
+        for fraction in fractions
+    )
+    return (
+        values.groupBy(*keys, "measure", "slice_no")
+        .agg(F.expr("sum(copies) AS copies"))
+        .selectExpr("*", f"inline(array({', '.join(map(group, levels))}))")
+        .selectExpr(
+            "* EXCEPT (copies)",
+            f"sum(copies) {up_to} UNBOUNDED FOLLOWING) AS rows_total",
+            f"{ranks} {up_to} UNBOUNDED FOLLOWING) AS ranks_total",
+            f"coalesce({ranks} {up_to} 1 PRECEDING), 0) AS slice_start",
+            f"{ranks} {up_to} CURRENT ROW) AS slice_end",
+        )
+        .where(" OR ".join(["ranks_total = 0", *wanted]))
+    )
+
+
 class Distribution:
-    """The values of some measures within each group of rows, counted and ranked.
+    """Order statistics of some measures within each group of rows. Building it runs the first pass.
 
-        rents = Distribution(listings, ["state"], {"rent": "price"})
+        rents = Distribution(listings, ["state"], {"rent": "price"}, fractions=[0.9])
         rents.agg(listings=rents.rows(), p90=rents.percentile("rent", 0.9))
 
     Measures share one type: decimals stay exact unless one of them is a double. `weight` names a
     column that says how many rows each row stands for. With `levels`, a list of grouping sets
     over `keys`, results also have the column `level`, Spark's `grouping_id` of the keys.
 
-    `ranked` has one row per group, `measure` (its position) and `value`, with the number of
-    `copies`, of lower values (`ranks_before`) and of all values (`ranks_total`). Nulls are
-    counted in `copies` but take no rank.
+    `ranked` has the different values within `margin` ranks of the `fractions`. Each `value` takes
+    so many `ranks`, after `ranks_before` others, out of its group's `ranks_total`. Nulls take none.
     """
 
     def __init__(
@@ -37,33 +79,39 @@ class Distribution:
         rows: DataFrame,
         keys: Sequence[str],
         measures: Mapping[str, Column | str],
+        *,
         weight: str = "1",
-        levels: Sequence[Sequence[str]] | None = None,
+        levels: Levels | None = None,
+        fractions: Sequence[float] = (0.5,),
+        margin: str = "0",
     ):
-        self.measures = list(measures)
-        self.keys = [*keys, "level"] if levels else list(keys)
-        self._total_level = 2 ** len(keys) - 1 if levels and not all(levels) else None
-
-        values = F.posexplode(F.array(*measures.values())).alias("measure", "value")
-        stacked = rows.select(*keys, F.expr(f"{weight} AS copies"), values)
-        copies = F.expr("sum(copies) AS copies")
-        counts = stacked.groupBy("measure", "value", *keys).agg(copies)
-        if levels:
-            # Coarser levels add up the finest counts, so input rows are not copied per level.
-            sets = [["measure", "value", *level] for level in levels]
-            grouped = counts.groupingSets(sets, "measure", "value", *keys)
-            counts = grouped.agg(copies, F.expr("grouping_id() AS level"))
-        counts = counts.selectExpr("*", "if(value IS NULL, 0, copies) AS ranks")
-        ranked = with_preceding(counts, [*self.keys, "measure"], ["value"], ["ranks"])
-        self.ranked = ranked.withColumn("ranks_before", F.expr("coalesce(ranks_before, 0)"))
+        self.measures, self.fractions = list(measures), fractions
+        self._group, self._hidden = [*keys, "level"], [] if levels else ["level"]
+        levels = levels or [keys]
+
+        stacked = F.posexplode(F.array(*measures.values())).alias("measure", "value")
+        values = rows.select(*keys, F.expr(f"{weight} AS copies"), stacked).selectExpr(
+            "*", f"{slice_of('value')} AS slice_no"
+        )
+        slices = _slices_near(values, keys, levels, fractions, margin)
+        place = ["level", "measure", "value", "slice_start", "ranks_total", "rows_total"]
+        counts = (
+            attach(values, slices, [*keys, "measure", "slice_no"], "inner")
+            .groupBy(*(F.expr(f"group_{key} AS {key}") for key in keys), *place)
+            .agg(F.expr("sum(copies) AS ranks"))
+        )
+        if not all(levels):
+            total = rows.sparkSession.sql(f"SELECT {_grouping_id(keys, ())}L AS level")
+            counts = counts.unionByName(total, allowMissingColumns=True)
+        in_slice = f"PARTITION BY {', '.join(self._group)}, measure, slice_start ORDER BY value"
+        self.ranked = counts.repartition(*self._group).selectExpr(
+            "*", f"slice_start + sum(ranks) OVER ({in_slice}) - ranks AS ranks_before"
+        )
 
     def agg(self, **results: Column) -> DataFrame:
         """One row per group with the named results. A grand total is there even without rows."""
-        ranked = self.ranked
-        if self._total_level is not None:
-            total = ranked.sparkSession.sql(f"SELECT {self._total_level}L AS level")
-            ranked = ranked.unionByName(total, allowMissingColumns=True)
-        return ranked.groupBy(*self.keys).agg(*(c.alias(name) for name, c in results.items()))
+        named = (result.alias(name) for name, result in results.items())
+        return self.ranked.groupBy(*self._group).agg(*named).drop(*self._hidden)
 
     def medians(self, **other_results: Column) -> DataFrame:
         """`agg` of the other results, then of each measure's median under the measure's name."""
@@ -71,25 +119,19 @@ class Distribution:
 
     def rows(self) -> Column:
         """The number of rows, with or without values."""
-        return F.expr(f"coalesce({self._of(self.measures[0], 'sum', 'copies')}, 0)")
+        return F.expr("coalesce(max(rows_total), 0)")
 
     def count(self, measure: str) -> Column:
         """The number of non-null values."""
-        return F.expr(f"coalesce({self._of(measure, 'sum', 'ranks')}, 0)")
-
-    def mean(self, measure: str) -> Column:
-        """The arithmetic mean."""
-        total = self._of(measure, "sum", "double(value) * ranks")
-        return F.expr(f"try_divide({total}, {self._of(measure, 'sum', 'ranks')})")
+        return F.expr(self._count(measure))
 
     def at_rank(self, measure: str, rank: str) -> Column:
-        """The value at a rank from 0, given as SQL that may use `ranks_total`."""
+        """The value at a rank within the margin, counted from 0, as SQL over `ranks_total`."""
         return F.expr(self._at(measure, rank))
 
     def exact_median(self, measure: str) -> Column:
         """The mean of the two middle values, as a decimal if the measures are decimals."""
-        lower = self._at(measure, "(ranks_total - 1) DIV 2")
-        upper = self._at(measure, "ranks_total DIV 2")
+        lower, upper = self._neighbours(measure, 0.5)
         return F.expr(f"({lower} + {upper}) * 0.5")
 
     def median(self, measure: str) -> Column:
@@ -98,16 +140,19 @@ class Distribution:
 
     def percentile(self, measure: str, fraction: float) -> Column:
         """The value at position `fraction * (n - 1)`, interpolated between its neighbours."""
+        lower, upper = self._neighbours(measure, fraction)
+        share = f"{fraction}BD * ({self._count(measure)} - 1) % 1"
+        return F.expr(f"double({lower}) + double({upper} - {lower}) * double({share})")
+
+    def _neighbours(self, measure: str, fraction: float) -> list[str]:
+        if fraction not in self.fractions:
+            raise ValueError(f"{fraction} is not among the ranked fractions {self.fractions}")
         position = f"{fraction}BD * (ranks_total - 1)"
-        lower, upper = (self._at(measure, f"{end}({position})") for end in ("floor", "ceil"))
-        share = self._of(measure, "max", "ranks_total")
-        return F.expr(
-            f"double({lower}) + double({upper} - {lower}) * double({fraction}BD * ({share} - 1) % 1)"
-        )
+        return [self._at(measure, f"{end}({position})") for end in ("floor", "ceil")]
 
-    def _at(self, measure: str, rank: str) -> str:
-        covers = f"ranks_before <= {rank} AND {rank} < ranks_before + ranks"
-        return self._of(measure, "max", f"if({covers}, value, NULL)")
+    def _count(self, measure: str) -> str:
+        return f"max(if(measure = {self.measures.index(measure)}, ranks_total, 0))"
 
-    def _of(self, measure: str, aggregate: str, value: str) -> str:
-        return f"{aggregate}(if(measure = {self.measures.index(measure)}, {value}, NULL))"
+    def _at(self, measure: str, rank: str) -> str:
+        reached = f"measure = {self.measures.index(measure)} AND ranks_before <= {rank}"
+        return f"max(if({reached}, value, NULL))"

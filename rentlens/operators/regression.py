@@ -8,24 +8,27 @@ from pyspark.sql import functions as F
 from rentlens.operators.joins import attach
 
 # Comparing extremes tells constant columns apart exactly, where a variance has rounding noise.
-_AREAS_DIFFER = "min(area_m2) < max(area_m2)"
-_PRICES_DIFFER = " < ".join(f"{end}(if(area_m2 IS NULL, NULL, price))" for end in ("min", "max"))
-_R = f"""if(
-    {_AREAS_DIFFER} AND {_PRICES_DIFFER},
-    try_divide(regr_sxy(price, area_m2), sqrt(regr_sxx(price, area_m2) * regr_syy(price, area_m2))),
-    NULL
-)"""
+_SLOPE = "if(min(x) < max(x), try_divide(covar_pop(x, y), var_pop(x)), NULL)"
+_R = f"if(min(y) < max(y), {_SLOPE} * sqrt(try_divide(var_pop(x), var_pop(y))), NULL)"
 _STATISTICS = {
-    "pairs": "count(area_m2)",
-    "slope": f"if({_AREAS_DIFFER}, regr_slope(price, area_m2), NULL)",
-    "intercept": f"if({_AREAS_DIFFER}, regr_intercept(price, area_m2), NULL)",
+    "pairs": "count(x)",
+    "slope": _SLOPE,
+    "intercept": f"avg(y) - {_SLOPE} * avg(x)",
     "r": _R,
     "r2": f"pow({_R}, 2)",
 }
 
 
+def with_points(listings: DataFrame) -> DataFrame:
+    """Add size and rent as the doubles `x` and `y`; both are null if either is unknown."""
+    known = "area_m2 IS NOT NULL AND price IS NOT NULL"
+    return listings.selectExpr(
+        "*", f"if({known}, double(area_m2), NULL) AS x", f"if({known}, double(price), NULL) AS y"
+    )
+
+
 def line_statistics(*names: str) -> list[Column]:
-    """Aggregates over the rows with an area, out of `pairs`, `slope`, `intercept`, `r` and `r2`.
+    """Aggregates over `with_points` rows, out of `pairs`, `slope`, `intercept`, `r` and `r2`.
 
     The line is null without two different areas; `r` and `r2` also need two different prices.
     All have a state of fixed size, so they suit any group size and streams.
@@ -35,13 +38,14 @@ def line_statistics(*names: str) -> list[Column]:
 
 def price_size_regression(listings: DataFrame, by: str = "state") -> DataFrame:
     """Line, R and R² per group, and for the whole market under a null group."""
-    per_group = listings.groupBy(by).agg(*line_statistics())
-    return per_group.unionByName(listings.agg(*line_statistics()), allowMissingColumns=True)
+    points = with_points(listings)
+    per_group = points.groupBy(by).agg(*line_statistics())
+    return per_group.unionByName(points.agg(*line_statistics()), allowMissingColumns=True)
 
 
 def regression_points(listings: DataFrame, by: Sequence[str] = ("state",)) -> DataFrame:
     """The scatter plot: each sized listing with the rent that its group's line gives it."""
-    lines = listings.groupBy(*by).agg(*line_statistics("slope", "intercept"))
+    lines = with_points(listings).groupBy(*by).agg(*line_statistics("slope", "intercept"))
     points = listings.where("area_m2 IS NOT NULL").select("id", *by, "area_m2", "price")
     return attach(points, lines, by).selectExpr(
         *points.columns, "intercept + slope * area_m2 AS fitted_price"

@@ -5,8 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Values in one slice differ by about 0.2%. All 18-digit amounts fit in 40,000 slices.
-_SLICES_PER_LOG_UNIT = 512
+
+def slice_of(number: str) -> str:
+    """SQL that maps numbers, in order, to slices about 0.2% wide; 18 digits need 400,000 at most.
+
+    Square roots are exactly rounded, so unlike logarithms they agree on every machine.
+    """
+    return f"floor(2048 * signum({number}) * sqrt(sqrt(sqrt(abs(double({number}))))))"
 
 
 def with_preceding(
@@ -26,8 +31,7 @@ def with_preceding(
     Equal values of `order[0]` share a slice, so pre-aggregate them. `<amount>_before` is null for
     a group's first row.
     """
-    position = f"asinh(double({order[0]})) * {_SLICES_PER_LOG_UNIT}"
-    sliced = rows.selectExpr("*", f"floor({position}) AS slice_no", "false AS is_carry")
+    sliced = rows.selectExpr("*", f"{slice_of(order[0])} AS slice_no", "false AS is_carry")
     slice_keys = [*keys, "slice_no"]
     group = f"PARTITION BY {', '.join(keys)} ORDER BY slice_no"
     in_slice = f"PARTITION BY {', '.join(slice_keys)} ORDER BY is_carry DESC, {', '.join(order)}"

@@ -10,6 +10,7 @@ from rentlens.functions.dates import week_start
 from rentlens.functions.measures import dollar_value
 from rentlens.operators.quantiles import Distribution
 from rentlens.settings import DOLLARS, PESOS, CleaningSettings
+from rentlens.sources.scratch import materialize
 
 
 def _week_before(column: str, keys: Sequence[str]) -> Column:
@@ -22,7 +23,7 @@ def _week_before(column: str, keys: Sequence[str]) -> Column:
 def _latest_per_week(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Each ad's last value of the week, the highest if several were scraped at once."""
     weekly = rows.where("id IS NOT NULL").groupBy(
-        key, "id", week_start("fecha_scrape").alias("week_start")
+        "id", key, week_start("fecha_scrape").alias("week_start")
     )
     return weekly.agg(F.expr(f"max(struct(fecha_scrape, {value})).{value} AS {value}"))
 
@@ -54,8 +55,10 @@ def weekly_rent_trend(
     """Median dollar rent per region and week, over four weeks, and against the week before."""
     rents = snapshots.withColumn("rent", dollar_value("precio", "moneda", rate))
     weekly = _latest_per_week(rents.where(f"precio > 0 AND rent <= {max_rent}"), "region", "rent")
-    reaching = weekly.withColumn("age", F.explode(F.lit([0, 7, 14, 21]))).withColumn(
-        "week_start", F.date_add("week_start", "age")
+    reaching = (
+        materialize(weekly.drop("id"))
+        .withColumn("age", F.explode(F.lit([0, 7, 14, 21])))
+        .withColumn("week_start", F.date_add("week_start", "age"))
     )
     measures = {"median_rent": F.expr("if(age = 0, rent, NULL)"), "median_rent_4w": "rent"}
     values = Distribution(reaching, ["region", "week_start"], measures)

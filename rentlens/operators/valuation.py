@@ -10,7 +10,7 @@ from rentlens.functions.geography import MAP_UNIT, PLACE, map_unit, place_keys
 from rentlens.functions.measures import price_per_m2, rounded_price_per_m2
 from rentlens.functions.text import name_key, word_set
 from rentlens.operators.joins import attach, lookup_join
-from rentlens.operators.quantiles import Distribution, rollup_levels
+from rentlens.operators.quantiles import Distribution
 from rentlens.operators.running import with_preceding
 from rentlens.sources.scratch import materialize
 
@@ -54,16 +54,16 @@ def listing_percentiles(listings: DataFrame) -> DataFrame:
     priced = listings.where("area_m2 > 0").select(
         "id", name_key("city").alias("city"), rounded_price_per_m2().alias("price_per_m2")
     )
-    values = Distribution(priced, ["city"], {"value": "price_per_m2"}, levels=rollup_levels(["city"]))
-    shares = materialize(
-        values.ranked.selectExpr(
-            "level", "city", "value AS price_per_m2", "ranks_before / ranks_total AS share"
-        )
-    )
+    counts = (
+        priced.groupingSets([["price_per_m2", "city"], ["price_per_m2"]], "price_per_m2", "city")
+    ).agg(F.expr("grouping(city) = 1 AS market_wide"), F.expr("count(*) AS flats"))
+    ranked = with_preceding(counts, ["market_wide", "city"], ["price_per_m2"], ["flats"])
+    share = "coalesce(flats_before, 0) / flats_total AS share"
+    shares = materialize(ranked.selectExpr("market_wide", "city", "price_per_m2", share))
     in_city = shares.where("city IS NOT NULL").selectExpr(
         "city", "price_per_m2", "share AS cheaper_in_city"
     )
-    in_market = shares.where("level = 1").selectExpr("price_per_m2", "share AS cheaper_in_market")
+    in_market = shares.where("market_wide").selectExpr("price_per_m2", "share AS cheaper_in_market")
     with_city = lookup_join(priced, in_city, ["city", "price_per_m2"])
     return lookup_join(with_city, in_market, ["price_per_m2"])
 

@@ -14,7 +14,7 @@ from rentlens.operators.cleaning import clean_rows, repair_listings
 from rentlens.operators.currency import convert_price
 from rentlens.operators.history import price_changes
 from rentlens.operators.joins import attach, lookup_join
-from rentlens.operators.regression import line_statistics
+from rentlens.operators.regression import line_statistics, with_points
 from rentlens.operators.snapshots import to_raw_listings
 from rentlens.operators.valuation import place_norms
 from rentlens.schemas import DOUBLE, LOCAL_TIME, LONG, TEXT, UNIT_PRICE
@@ -159,7 +159,7 @@ def unit_lines(spark: SparkSession, output: str) -> DataFrame:
 def fit_unit_lines(spark: SparkSession, inbox: str, output: str) -> DataStreamWriter:
     """Keep each map unit's rent-size line current, from a few running moments per unit."""
     lines = (
-        watch(spark, inbox, schemas.CLEAN_LISTINGS)
+        with_points(watch(spark, inbox, schemas.CLEAN_LISTINGS))
         .where("area_m2 IS NOT NULL")
         .groupBy("state", map_unit().alias("unit"))
         .agg(*line_statistics("pairs", "slope", "intercept", "r"))

@@ -26,7 +26,14 @@ def summary(rows) -> tuple:
 @settings(max_examples=15, deadline=None, derandomize=True)
 @given(rows=ROWS)
 def test_weighted_percentiles_match_numpy_at_every_level(spark, rows):
-    values = Distribution(table(spark, rows), ["key"], {"x": "amount"}, "times", rollup_levels(["key"]))
+    values = Distribution(
+        table(spark, rows),
+        ["key"],
+        {"x": "amount"},
+        weight="times",
+        levels=rollup_levels(["key"]),
+        fractions=[0.5, 0.9],
+    )
     result = values.agg(
         rows=values.rows(),
         known=values.count("x"),
