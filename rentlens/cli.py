@@ -202,7 +202,8 @@ def learn_comunas(call: Call) -> DataFrame:
 @_command()
 def learn_segments(call: Call) -> DataFrame:
     """The clean table to market segments and each listing's segment; shows the segments."""
-    Table(call.spark, f"{call.output}/predictions").replace(build_segments(call.clean(), call.output))
+    segmented = build_segments(call.clean(), call.output)
+    Table(call.spark, f"{call.output}/predictions").replace(segmented)
     return Table(call.spark, f"{call.output}/segments").read().sort("segment_no")
 
 
@@ -270,8 +271,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("rentlens", description="Rental-listing jobs on Spark.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     for job, options in _COMMANDS.items():
-        summary = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=summary, description=summary)
+        name, summary = job.__name__.replace("_", "-"), inspect.getdoc(job)
+        command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job)
         command.add_argument("source", help="table or folder to read")
         command.add_argument("output", help="folder to write to")
@@ -294,4 +295,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif result is not None and call.follow:
         result.start().awaitTermination()
     elif result is not None:
-        catch_up(result)
+        catch_up(call.spark, result)

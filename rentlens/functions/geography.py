@@ -32,6 +32,6 @@ def street_block(address: Column | str) -> Column:
 
 
 def plain_address(address: Column | str) -> Column:
-    """An address without what advertisers write as they please: `Av. Río al 200` gives `rio 200`."""
+    """An address without its optional parts: `Av. Río al 200` gives `rio 200`."""
     optional = r"\b(?:av|avda|avenida|calle|pasaje|pje)\b\.?\s*|\bal\s+(?=[0-9])|[.,]"
     return F.regexp_replace(plain_text(address), optional, "")

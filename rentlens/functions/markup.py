@@ -17,7 +17,7 @@ _TEXT_ONLY = "script|style|title|textarea|iframe|noembed|noframes|xmp"
 # Groups: the tag, the name of a text-only element, and that element's content.
 _MARKUP = re.compile(
     rf"""<(?:
-        ((?:({_TEXT_ONLY})(?=[\s/>])|/?[a-z]){_TAG_REST}) (?(2)(.*?)(?=</\2[\s/>]|\Z))
+        ((?:({_TEXT_ONLY})(?=[\s/>])|/?[a-z]){_TAG_REST}) (?(2)((?:[^<]+|<(?!/\2[\s/>]))*))
         | !--(?:-?>|.*?(?:--!?>|\Z))
         | (?:[!?]|/(?!\0\Z))[^>]*>?
     )""",
@@ -57,10 +57,17 @@ _ENDS_SIBLING = {
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _ITEM_BARRIERS)),
     **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
 }
+# The start tags that can end open elements, and the parents under which they surely do not.
+_PLAIN_PARENTS = _STRUCTURE - _HEADINGS - {"p"}
+_MAY_END_OTHERS = dict.fromkeys(_BLOCKS, _PLAIN_PARENTS) | {
+    name: (barriers & _PLAIN_PARENTS) - ended for name, (ended, barriers) in _ENDS_SIBLING.items()
+}
 
 
 def _attribute_text(value: str) -> str:
     """Decode entities, but leave query strings such as `?a=1&copy=2` alone."""
+    if "&" not in value:
+        return value
     return _ENTITY.sub(lambda m: unescape(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], value)
 
 
@@ -88,7 +95,7 @@ class _Page:
                 targets = _HEADINGS if name in _HEADINGS else (name,)
                 self._close(targets, _BARRIERS.get(name, _STRUCTURE), at)
             elif name:
-                if name in _BLOCKS or name in _ENDS_SIBLING:
+                if name in _MAY_END_OTHERS and names[-1] not in _MAY_END_OTHERS[name]:
                     self._close_implied(name, at)
                 for selector in selectors:
                     self.selected[selector].append(at)
@@ -132,10 +139,12 @@ class _Page:
         """All text inside an element, with entities decoded and comments left out."""
         if element is None:
             return None
-        text = "".join(
-            (self.verbatim[at] or "") + unescape(self.text_after[at])
-            for at in range(element, self.ends[element])
-        ).replace("\0", "")
+        inside = slice(element, self.ends[element])
+        text = "".join(self.text_after[inside])
+        if "&" in text or any(self.verbatim[inside]):
+            pieces = zip(self.verbatim[inside], self.text_after[inside], strict=True)
+            text = "".join((verbatim or "") + unescape(after) for verbatim, after in pieces)
+        text = text.replace("\0", "")
         return text.strip(_WHITE_SPACE) if strip else text
 
 
@@ -190,5 +199,6 @@ class CardReader:
             # The location is later cut at a fixed offset, so its leading space matters.
             fields[field] = page.text(page.first(selector, card), strip=field != "location_text")
         for field, selector in self.icons.items():
-            fields[field] = page.text(page.first("span", page.parents.get(page.first(selector, card))))
+            around_icon = page.parents.get(page.first(selector, card))
+            fields[field] = page.text(page.first("span", around_icon))
         return fields

@@ -49,3 +49,8 @@ def whole_number(text: Column | str) -> Column:
 def word_set(text: Column | str, word: str = r"[\p{L}0-9]+") -> Column:
     """The different words of the lower-cased text, in order of first appearance."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(word), 0))
+
+
+def digest(*values: Column | str) -> Column:
+    """A 32-byte SHA-256 key that stands for long values in shuffles. Nulls equal each other."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.functions.card_fields import parse_rooms
 from rentlens.functions.measures import dollar_value
 from rentlens.functions.text import plain_text
 from rentlens.models import log_linear
@@ -20,34 +19,33 @@ _RAW_PLACE = ("district", "neighborhood")
 def _describe(raw: DataFrame, settings: CleaningSettings) -> DataFrame:
     """Rent and expenses say more about size where rooms are unknown, so there they count twice."""
     rent = dollar_value("price", "currency", settings.ars_per_usd)
+    expenses = F.col("expenses").cast("double") / float(settings.ars_per_usd)
     measured = raw.withColumns(
         {
             "log_rent": log_linear.log_within(rent, 100, 10_000),
-            "log_expenses": log_linear.log_within(F.col("expenses") / settings.ars_per_usd, 5, 2_000),
-            "room_count": F.coalesce("rooms", parse_rooms("title")),
+            "log_expenses": log_linear.log_within(expenses, 5, 2_000),
         }
     )
-    no_layout = F.expr("room_count IS NULL AND bedrooms IS NULL")
+    no_layout = F.expr("rooms IS NULL AND bedrooms IS NULL")
     tokens = log_linear.tokens(
         "title",
         district=F.trim(plain_text("district")),
         neighborhood=F.trim(plain_text("neighborhood")),
-        rooms="room_count",
+        rooms="rooms",
         bedrooms="bedrooms",
-        layout=F.format_string("%s/%s", "room_count", "bedrooms"),
+        layout=F.expr("string(array(rooms, bedrooms))"),
         gaps=F.concat_ws("/", no_layout, F.isnull("log_rent"), F.isnull("log_expenses")),
     )
     alone = {f"{name}_alone": F.when(no_layout, F.col(name)) for name in _NUMBERS[:2]}
-    return measured.withColumns({"tokens": tokens, **alone}).drop("room_count")
+    return measured.withColumns({"tokens": tokens, **alone})
 
 
 def predict_areas(
     raw: DataFrame, output: str, settings: CleaningSettings = CleaningSettings()
 ) -> DataFrame:
     """Add `predicted_m2` by the model saved in an output folder."""
-    store = Table(raw.sparkSession, f"{output}/model")
-    described = _describe(raw, settings)
-    return log_linear.predict(described, _NUMBERS, store, "predicted_m2", settings.min_area_m2)
+    described, smallest = _describe(raw, settings), settings.min_area_m2
+    return log_linear.predict(described, _NUMBERS, f"{output}/model", "predicted_m2", smallest)
 
 
 def _report(predictions: DataFrame, min_area: int) -> DataFrame:
@@ -77,7 +75,7 @@ def build_area_model(
     labelled = F.expr(f"coalesce(surface_m2 >= {settings.min_area_m2}, false)")
     split = raw.withColumn("is_test", labelled & log_linear.is_held_out())
     training = _describe(split.where(labelled & ~F.col("is_test")), settings)
-    log_linear.train(training, "surface_m2", _NUMBERS, Table(spark, f"{output}/model"))
+    log_linear.train(training, "surface_m2", _NUMBERS, f"{output}/model")
     scored = predict_areas(split, output, settings)
     predictions = Table(spark, f"{output}/predictions").replace(
         scored.select("id", *_RAW_PLACE, "surface_m2", "is_test", "predicted_m2")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.geography import plain_address, street_block
-from rentlens.functions.text import first_match, plain_text, word_set
+from rentlens.functions.text import digest, first_match, plain_text, word_set
 from rentlens.models.log_linear import is_held_out
 from rentlens.operators.joins import lookup_join
 from rentlens.settings import CAPITAL
@@ -16,8 +16,9 @@ from rentlens.sources.scratch import materialize
 from rentlens.sources.tables import Table
 
 _ANY_LISTING = "#any"
-# A clue points to a comuna if at least this share of the listings that show it lie there.
-_MIN_SHARE = 0.25
+# A clue points to a comuna if this share of the listings that show it lie there, and that is this
+# much more than among all listings.
+_MIN_SHARE, _MIN_LIFT = 0.25, 0.1
 # Pseudo-counts that a clue has to outweigh: a word needs more support than an address.
 _ADDRESS_DOUBT, _WORD_DOUBT = 0.2, 10
 
@@ -42,26 +43,25 @@ def learn_comunas(labelled: DataFrame) -> DataFrame:
     )
     totals = counts.groupBy("clue").agg(F.sum("listings").alias("total"))
     shares = lookup_join(counts, totals, ["clue"]).withColumn("share", F.expr("listings / total"))
-    is_prior = F.col("clue") == _ANY_LISTING
-    priors = shares.where(is_prior).selectExpr("comuna", "share AS prior")
+    everyone = counts.where(F.col("clue") == _ANY_LISTING)
+    total = everyone.agg(F.sum("listings")).scalar()
+    priors = everyone.select("comuna", (F.col("listings") / total).alias("prior"))
     doubt = f"if(clue LIKE '#%', {_ADDRESS_DOUBT}, {_WORD_DOUBT})"
-    evidence = F.expr(f"bigint(1000 * share * ln(1 + listings / ({doubt} * prior)))")
-    return (
+    evidence = f"bigint(1000 * share * ln(1 + listings / ({doubt} * prior))) AS evidence"
+    pointers = (
         lookup_join(shares, priors, ["comuna"])
-        .where(is_prior | F.expr(f"share >= {_MIN_SHARE} AND share > prior + 0.1"))
-        .select(
-            "clue",
-            "comuna",
-            F.when(is_prior, 0).otherwise(evidence).alias("evidence"),
-            F.expr("bigint(1000 * ln(prior)) AS prior"),
-        )
+        .where(f"share >= {_MIN_SHARE} AND share > prior + {_MIN_LIFT}")
+        .selectExpr("clue", "comuna", evidence, "prior")
     )
+    most_common = priors.orderBy(F.desc("prior"), "comuna").limit(1)
+    fallback = most_common.selectExpr(f"'{_ANY_LISTING}'", "comuna", "0L", "prior")
+    return pointers.union(fallback).withColumn("prior", F.expr("bigint(1000 * ln(prior))"))
 
 
 def predict_comunas(listings: DataFrame, output: str) -> DataFrame:
     """Add `predicted_comuna` by the model saved in an output folder."""
     model = Table(listings.sparkSession, f"{output}/model").read()
-    wording = F.expr("unhex(md5(to_json(array(address, title))))")
+    wording = digest("address", "title")
     verdicts = (
         listings.select("address", "title")
         .distinct()
@@ -90,6 +90,7 @@ def build_comuna_model(listings: DataFrame, output: str) -> DataFrame:
         predict_comunas(capital, output).select("id", "comuna", "is_test", "predicted_comuna")
     )
     accuracy = F.expr("count_if(predicted_comuna = comuna) / count(*) AS accuracy")
-    report = predictions.where("is_test").groupBy("comuna").agg(F.expr("count(*) test_rows"), accuracy)
+    tested = predictions.where("is_test").groupBy("comuna")
+    report = tested.agg(F.count("*").alias("test_rows"), accuracy)
     Table(spark, f"{output}/report").replace(report)
     return predictions

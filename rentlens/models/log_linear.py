@@ -1,23 +1,27 @@
 """A multiplicative model for positive amounts: ridge regression on the logarithm, with Spark ML.
 
-Examples have a column `tokens` of categorical facts and words, and some numeric columns.
+Examples have a column `tokens` of categorical facts and words, and some numeric columns. The saved
+model is a table of each `term` and its `effect` on the logarithm, which an analyst can read.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentlens import schemas
+from rentlens.functions.literals import constant
 from rentlens.functions.text import plain_text, word_set
+from rentlens.sources.small import collect_at_most, small_frame
 from rentlens.sources.tables import Table
 
 # The normal equations hold a square of this size per task, which keeps a fit to one pass.
 _VOCABULARY = 600
-_ALWAYS = "*"
+_BASE = "#base"
+_MODEL = schemas.struct(term=schemas.TEXT, effect=schemas.DOUBLE)
 _LARGEST_LOG = 40.0
 
 
@@ -27,8 +31,8 @@ def is_held_out() -> Column:
 
 
 def tokens(title: str, **facts: Column | str) -> Column:
-    """The title's words, and a `name=value` token per fact; a missing value is a token too."""
-    words = F.coalesce(word_set(plain_text(title), r"\p{L}{3,}"), F.array())
+    """The title's words and counts (`2 dor`), and a `name=value` token per fact, known or not."""
+    words = F.coalesce(word_set(plain_text(title), "[0-9]+ ?[a-z]{3}|[a-z]{3,}"), F.array())
     named = (F.concat_ws("=", F.lit(f"#{name}"), value) for name, value in facts.items())
     return F.concat(words, F.array(*named))
 
@@ -38,41 +42,46 @@ def log_within(value: Column, low: float, high: float) -> Column:
     return F.when(value.between(low, high), F.ln(value))
 
 
-def train(examples: DataFrame, target: str, numbers: Sequence[str], store: Table) -> None:
-    """Learn a positive `target` and save the model in `store`.
+def train(examples: DataFrame, target: str, numbers: Sequence[str], path: str) -> None:
+    """Learn a positive `target` and publish the model at `path`.
 
     Placeholders would bend a least-squares fit, so the model is fitted again without the examples
     that the first fit misses by more than a factor of two.
     """
     spark = examples.sparkSession
-    rows = examples.select("tokens", *numbers, F.ln(target).alias("label"), F.lit(1.0).alias("weight"))
+    rows = examples.selectExpr("tokens", *numbers, f"ln({target}) AS label", "1D AS weight")
     # A nearly weightless example keeps the fit defined when there is nothing to learn from.
-    anchor = spark.sql(f"SELECT array('{_ALWAYS}') AS tokens, 0D AS label, 1e-9 AS weight")
+    anchor = spark.sql("SELECT array('') AS tokens, 0D AS label, 1e-9 AS weight")
     rows = rows.unionByName(anchor, allowMissingColumns=True).fillna(0.0, list(numbers)).persist()
     try:
         counts = rows.select(F.explode("tokens").alias("token")).groupBy("token").count()
-        common = counts.orderBy(F.desc("count"), "token").limit(_VOCABULARY).collect()
-        encoders = [
-            CountVectorizerModel.from_vocabulary([row.token for row in common], "tokens", "terms"),
-            VectorAssembler(inputCols=[*numbers, "terms"], outputCol="features"),
-        ]
-        encoded = PipelineModel(encoders).transform(rows)
-        regression = LinearRegression(solver="normal", regParam=0.003, weightCol="weight")
+        common = counts.orderBy(F.desc("count"), "token").limit(_VOCABULARY)
+        vocabulary = [row.token for row in common.collect()]
+        counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "terms")
+        assembler = VectorAssembler(inputCols=[*numbers, "terms"], outputCol="features")
+        encoded = assembler.transform(counter.transform(rows))
+        regression = GeneralizedLinearRegression(regParam=0.005, weightCol="weight")
         rough = regression.fit(encoded).transform(encoded)
         believable = rough.where(f"abs(label - prediction) <= {math.log(2)} OR weight < 1")
-        model = PipelineModel([*encoders, regression.fit(believable.drop("prediction"))])
+        fit = regression.fit(believable.drop("prediction"))
     finally:
         rows.unpersist()
-    with store.transaction() as commit:
-        model.save(commit.path)
+    effects = zip([_BASE, *numbers, *vocabulary], [fit.intercept, *fit.coefficients], strict=True)
+    Table(spark, path).replace(small_frame(spark, effects, _MODEL).coalesce(1))
 
 
 def predict(
-    examples: DataFrame, numbers: Sequence[str], store: Table, name: str, at_least: float
+    examples: DataFrame, numbers: Sequence[str], path: str, name: str, at_least: float
 ) -> DataFrame:
-    """Add the column `name` with the saved model's estimate, finite and rounded to hundredths."""
-    scored = PipelineModel.load(store.folder()).transform(examples.fillna(0.0, list(numbers)))
-    estimate = F.round(F.exp(F.least("prediction", F.lit(_LARGEST_LOG))), 2)
-    return scored.withColumn(name, F.greatest(estimate, F.lit(float(at_least)))).drop(
-        "tokens", *numbers, "terms", "features", "prediction"
+    """Add the column `name` with the estimate of the model at `path`, finite and in hundredths."""
+    saved = Table(examples.sparkSession, path, _MODEL).read()
+    effects = dict(collect_at_most(saved, 1 + len(numbers) + _VOCABULARY, "model terms"))
+    if not effects:
+        raise FileNotFoundError(f"no model has been published at {path}")
+    start = effects.pop(_BASE) + sum(effects.pop(n) * F.zeroifnull(n) for n in numbers)
+    by_token = constant(effects, "map<string, double>")
+    log = F.aggregate(
+        "tokens", start, lambda total, t: total + F.zeroifnull(F.try_element_at(by_token, t))
     )
+    estimate = F.round(F.exp(F.least(log, F.lit(_LARGEST_LOG))), 2)
+    return examples.withColumn(name, F.greatest(estimate, F.lit(at_least))).drop("tokens", *numbers)

@@ -35,8 +35,8 @@ def _describe(listings: DataFrame) -> DataFrame:
 
 def predict_rents(listings: DataFrame, output: str) -> DataFrame:
     """Add `predicted_price` by the model saved in an output folder."""
-    store = Table(listings.sparkSession, f"{output}/model")
-    return log_linear.predict(_describe(listings), _NUMBERS, store, "predicted_price", 0.01)
+    described = _describe(listings)
+    return log_linear.predict(described, _NUMBERS, f"{output}/model", "predicted_price", 0.01)
 
 
 def build_rent_model(listings: DataFrame, output: str) -> DataFrame:
@@ -47,8 +47,7 @@ def build_rent_model(listings: DataFrame, output: str) -> DataFrame:
     spark = listings.sparkSession
     split = listings.withColumn("is_test", log_linear.is_held_out())
     training = split.where("NOT is_test")
-    store = Table(spark, f"{output}/model")
-    log_linear.train(_describe(training.where("price > 0")), "price", _NUMBERS, store)
+    log_linear.train(_describe(training.where("price > 0")), "price", _NUMBERS, f"{output}/model")
     predictions = Table(spark, f"{output}/predictions").replace(
         predict_rents(split, output).select("id", "area_m2", "price", "is_test", "predicted_price")
     )

@@ -80,7 +80,8 @@ def _fit_mixture(histogram: np.ndarray, rate: float) -> tuple[np.ndarray, list[t
         support = pooled @ total[:3] + 1
         centre = start + pooled @ (held[:, :3] * (ratio - start)).sum(axis=0) / support
         variance = (pooled @ (held[:, :3] * (ratio - centre) ** 2).sum(axis=0) + 0.25) / support
-        share, word_use = (total + 1) / (total.sum() + 4), (held.T @ words + 1) / (total[:, None] + 2)
+        share = (total + 1) / (total.sum() + len(KINDS))
+        word_use = (held.T @ words + 1) / (total[:, None] + 2)
     typical, spread = [*np.exp(centre), None], [*np.sqrt(variance), None]
     return belief, list(zip(KINDS, share, typical, spread, *word_use.T, strict=True))
 

@@ -1,62 +1,71 @@
 """Which ads offer the same flat, although each words, measures and prices it a little differently.
 
-This is probabilistic record linkage (Fellegi and Sunter, 1969). Candidates are the ads of one
-street block that are close in area and rent. Each pair is reduced to a pattern of agreement. How
-often patterns arise by chance is measured on decoys, ads just as close but on different blocks;
-how they look for true matches is learned by expectation maximisation on the pattern counts.
+This is probabilistic record linkage (Fellegi and Sunter, 1969). A pair of ads is reduced to a
+pattern of agreement. How often patterns arise by chance is measured on decoys, which are ads of
+like size and rent on different street blocks. How they look for true matches is learned by
+expectation maximisation on the pattern counts of the candidates.
+
+Candidates come from locality-sensitive hashes of an ad's block and clues. Each ad is compared with
+a randomly drawn leader of each of its buckets, and matches are joined up transitively (Carey et
+al., "Stars: tera-scale graph building", 2022). Work is therefore linear in the number of ads.
 """
 
 import math
-from itertools import product
+import random
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.geography import plain_address, street_block
 from rentlens.functions.measures import dollar_value
-from rentlens.functions.text import first_match, plain_text, word_set
+from rentlens.functions.text import digest, first_match, plain_text, word_set
 from rentlens.operators.cleaning import null_small_area, relabel_currency
 from rentlens.operators.graph import connected_clusters
-from rentlens.operators.joins import tiled_join
+from rentlens.operators.joins import lookup_join
 from rentlens.settings import CleaningSettings
 from rentlens.sources.scratch import materialize
 from rentlens.sources.small import collect_at_most, small_frame
 from rentlens.sources.tables import Table
 
 # How far two ads for one flat may differ, as differences of logarithms.
-_TOLERANCES = {"area": 0.06, "rent": 0.12}
-_DECOYS_PER_CELL = 16
-_LEVELS = 4
-_TITLE_OVERLAP = (
-    "try_divide(size(array_intersect(a.words, b.words)), size(array_union(a.words, b.words)))"
+_TOLERANCES = {"area": 0.06, "rent": 0.15, "expenses": 0.1}
+# The clues hashed into each bucket. Few clues find the matches on ordinary blocks, and many
+# clues tell the flats of a crowded block apart.
+_BUCKETS = (
+    *[("area", "rent")] * 3,
+    ("rent", "expenses"),
+    ("area", "word"),
+    ("door", "floor", "word", "word"),
+    *[("area", "rent", "expenses", "word", "word")] * 2,
+    *[("area", "rent", "expenses", "rooms", "word", "word", "word", "word")] * 2,
 )
-
-
-def _graded(distance: str, *limits: float) -> str:
-    return " + ".join(f"int({distance} > {limit})" for limit in limits)
-
-
-# Each comparison gives a level from 0 (agreement) upwards, or null if either ad lacks the field.
+_ORDINARY_BLOCK = 100
+_DECOYS_PER_CELL = 64
+_TITLE_DISTANCE = """1 - try_divide(
+    size(array_intersect(a.words, b.words)), size(array_union(a.words, b.words))
+)"""
+# For each comparison, a distance and the limits between its levels. Level 0 is agreement.
 _COMPARISONS = {
-    "title": _graded(f"1 - {_TITLE_OVERLAP}", 0.25, 0.5, 0.7),
-    "door": "int(a.door <> b.door)",
-    "floor": "int(a.floor <> b.floor)",
-    "layout": "int(coalesce(a.rooms <> b.rooms, a.bedrooms <> b.bedrooms))",
-    "area": _graded("abs(a.area - b.area)", 0.001, 0.03),
-    "rent": _graded("abs(a.rent - b.rent)", 0.001, 0.06),
-    "expenses": _graded("abs(a.expenses - b.expenses)", 0.001, 0.05, 0.15),
+    "title": (_TITLE_DISTANCE, (0.25, 0.5, 0.7)),
+    "door": ("int(a.door <> b.door)", (0,)),
+    "floor": ("int(a.floor <> b.floor)", (0,)),
+    "layout": ("int(coalesce(a.rooms <> b.rooms, a.bedrooms <> b.bedrooms))", (0,)),
+    "area": ("abs(a.area - b.area)", (0.01, 0.03)),
+    "rent": ("abs(a.rent - b.rent)", (0.01, 0.07)),
+    "expenses": ("abs(a.expenses - b.expenses)", (0.01, 0.05, 0.15)),
 }
+_LEVELS = _UNKNOWN = 4
+_POSSIBLE = np.array([np.arange(_LEVELS) <= len(limits) for _, limits in _COMPARISONS.values()])
 
 
 def _describe(listings: DataFrame, settings: CleaningSettings) -> DataFrame:
-    """Each `id` with the comparable form of its ad, and a digest of that as `offer`."""
-    address = plain_address("address")
+    """Each `id` with the comparable form of its `ad`, and a digest of that as `offer`."""
     ad = F.struct(
-        street_block(address).alias("block"),
+        street_block("address").alias("block"),
         # A house number that ends in 00 only names the block.
-        first_match(address, r"\A[^0-9]*+[0-9]++(?<!00)").alias("door"),
-        first_match(address, r"(?<=piso )[0-9]+|(?<![0-9])[0-9]++(?=[°º])").alias("floor"),
+        first_match("address", r"\A[^0-9]*+[0-9]++(?<!00)").alias("door"),
+        first_match("address", r"(?<=piso )[0-9]+|(?<![0-9])[0-9]++(?=[°º])").alias("floor"),
         F.sort_array(word_set(plain_text("title"), r"\p{L}{4,}")).alias("words"),
         "rooms",
         "bedrooms",
@@ -66,68 +75,92 @@ def _describe(listings: DataFrame, settings: CleaningSettings) -> DataFrame:
     )
     return (
         null_small_area(relabel_currency(listings, settings), settings)
+        .withColumn("address", plain_address("address"))
         .select("id", ad.alias("ad"))
-        .where("ad.block IS NOT NULL")
-        .withColumn("offer", F.expr("unhex(md5(to_json(ad)))"))
+        .withColumn("offer", digest("ad"))
     )
 
 
-def _cell(area_shift: int = 0, rent_shift: int = 0) -> Column:
-    """The grid cell, two tolerances wide, of an ad moved by so many tolerances; 0 where unknown."""
-    shifts = zip(_TOLERANCES.items(), (area_shift, rent_shift), strict=True)
-    sides = (f"coalesce(floor((a.{name} / {step} + {by}) / 2), 0)" for (name, step), by in shifts)
-    return F.expr(f"xxhash64({', '.join(sides)})")
+def _hashed(clues: tuple[str, ...], seed: int) -> str:
+    """SQL for values that similar ads tend to share: shifted grid cells and min-hashed words."""
+    draw = random.Random(seed)
+
+    def part(clue: str) -> str:
+        if clue == "word":
+            return f"array_min(transform(a.words, word -> hash({draw.getrandbits(31)}, word)))"
+        if clue in _TOLERANCES:
+            return f"floor(a.{clue} / {3 * _TOLERANCES[clue]}D + {draw.random()}D)"
+        return f"a.{clue}"
+
+    return ", ".join([str(seed), *map(part, clues)])
 
 
 def _patterns(pairs: DataFrame) -> DataFrame:
-    """Of the pairs within the tolerances, the two ids and the level of each comparison."""
-    close = " AND ".join(
-        f"(a.{name} <=> b.{name} OR abs(a.{name} - b.{name}) <= {tolerance})"
-        for name, tolerance in _TOLERANCES.items()
+    """For the pairs of ads `a` and `b` close in area and rent, the level of each comparison."""
+    far = " OR ".join(f"abs(a.{v} - b.{v}) > {_TOLERANCES[v]}" for v in ("area", "rent"))
+    levels = {
+        name: " + ".join(f"int({distance} > {limit})" for limit in limits)
+        for name, (distance, limits) in _COMPARISONS.items()
+    }
+    return pairs.where(f"({far}) IS NOT TRUE").selectExpr(
+        "a.block",
+        "a.id AS a",
+        "b.id AS b",
+        *(f"coalesce({level}, {_UNKNOWN}) AS {name}" for name, level in levels.items()),
     )
-    levels = (f"coalesce({level}, {_LEVELS}) AS {name}" for name, level in _COMPARISONS.items())
-    return pairs.where(close).selectExpr("a.id AS a", "b.id AS b", *levels)
 
 
 def _candidates(offers: DataFrame) -> DataFrame:
-    """An exact band join: whatever is within the tolerances lies in one of four cells."""
-    reach = F.array_distinct(F.array(*(_cell(*shift) for shift in product((-1, 1), repeat=2))))
-    residents = offers.select("a.block", _cell().alias("cell"), "a")
-    visitors = offers.select("a.block", F.explode(reach).alias("cell"), F.col("a").alias("b"))
-    return _patterns(tiled_join(residents, visitors, ["block", "cell"]).where("a.id < b.id"))
+    buckets = ", ".join(f"xxhash64(a.block, {_hashed(c, n)})" for n, c in enumerate(_BUCKETS))
+    members = materialize(offers.selectExpr("a.id", f"explode(array({buckets})) AS bucket"))
+    leaders = (
+        members.groupBy("bucket")
+        .agg(F.expr("min_by(id, xxhash64(bucket, id)) AS leader"), F.expr("count(*) AS size"))
+        .where("size > 1")
+    )
+    pairs = lookup_join(members, leaders, ["bucket"], "inner").where("id <> leader")
+    return _patterns(
+        pairs.selectExpr("least(id, leader) AS id_a", "greatest(id, leader) AS id_b")
+        .distinct()
+        .join(offers.selectExpr("a.id AS id_a", "a"), "id_a")
+        .join(offers.selectExpr("a.id AS id_b", "a AS b"), "id_b")
+    )
 
 
 def _decoys(offers: DataFrame) -> DataFrame:
-    """Pairs that cannot be one flat: two ads drawn by lot from a cell, on different blocks."""
-    drawn = (
-        offers.groupBy(_cell(), F.pmod(F.hash("offer"), _DECOYS_PER_CELL))
-        .agg(F.min_by("a", "offer").alias("a"), F.max_by("a", "offer").alias("b"))
-        .where("a.block <> b.block")
+    cell = f"xxhash64(pmod(hash(offer), {_DECOYS_PER_CELL}), {_hashed(('area', 'rent'), 0)})"
+    drawn = offers.groupBy(F.expr(cell)).agg(
+        F.min_by("a", "offer").alias("a"), F.max_by("a", "offer").alias("b")
     )
-    return _patterns(drawn)
+    return _patterns(drawn.where("a.block <> b.block"))
 
 
 def _pattern_counts(patterns: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The different patterns as one-hot levels (all zero where unknown), and their counts."""
-    limit = (_LEVELS + 1) ** len(_COMPARISONS)
+    limit = math.prod(len(limits) + 2 for _, limits in _COMPARISONS.values())
     rows = sorted(collect_at_most(patterns.groupBy(*_COMPARISONS).count(), limit, "patterns"))
     table = np.array(rows, np.int64).reshape(-1, len(_COMPARISONS) + 1)
     return np.eye(_LEVELS + 1)[table[:, :-1], :_LEVELS], table[:, -1]
 
 
-def _level_shares(levels: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    seen = np.tensordot(counts, levels, 1) + prior
-    return seen / seen.sum(axis=1, keepdims=True)
+def _shares(amounts: np.ndarray) -> np.ndarray:
+    return amounts / (amounts * _POSSIBLE).sum(axis=1, keepdims=True)
 
 
 def _learn_weights(candidates: DataFrame, decoys: DataFrame) -> tuple[float, np.ndarray]:
-    """The log odds of a match among candidates, and what each level of each comparison adds."""
-    mostly_agree = 4.0 ** -np.arange(_LEVELS) * 4
-    by_chance = _level_shares(*_pattern_counts(decoys), np.ones(_LEVELS))
+    """The log odds of a match among candidates, and what each level of each comparison adds.
+
+    A fifth of the prior belief that matches mostly agree is always kept. Otherwise the many exact
+    reposts would teach the model that any small difference rules a match out.
+    """
+    mostly_agree = _shares(np.ones(_POSSIBLE.shape) / 10 ** np.arange(_LEVELS))
+    levels, counts = _pattern_counts(decoys)
+    by_chance = _shares(np.tensordot(counts, levels, 1) + 1)
     levels, counts = _pattern_counts(candidates)
     log_odds, matches = 0.0, np.zeros(len(counts))
     for _ in range(100):
-        weights = np.log(_level_shares(levels, matches, mostly_agree) / by_chance)
+        learned = _shares(np.tensordot(matches, levels, 1) + mostly_agree)
+        weights = np.log((0.8 * learned + 0.2 * mostly_agree) / by_chance)
         matches = counts / (1 + np.exp(-log_odds - np.tensordot(levels, weights)))
         log_odds = math.log((matches.sum() + 1) / ((counts - matches).sum() + 1))
     return log_odds, weights
@@ -141,27 +174,28 @@ def match_flats(
 ) -> DataFrame:
     """Each ad `id` with its `flat_id`, the lowest id offering that flat, and the flat's `flat_ads`.
 
-    Ads that agree in everything are one offer and are compared once. The table `weights` shows
-    what the model has learned.
+    On a crowded block look-alikes are likelier by chance, so a match needs that much more
+    evidence. The table `weights` shows what the model has learned.
     """
     spark = listings.sparkSession
     identified = listings.where("id IS NOT NULL")
-    ads = materialize(_describe(identified, settings))
+    ads = materialize(_describe(identified, settings)).where("ad.block IS NOT NULL")
     offers = materialize(
         ads.groupBy("offer").agg(F.first("ad").withField("id", F.min("id")).alias("a"))
     )
     candidates = materialize(_candidates(offers))
     log_odds, weights = _learn_weights(candidates, _decoys(offers))
-    by_comparison = dict(zip(_COMPARISONS, weights.tolist(), strict=True))
-    learned = [(name, *entry) for name, row in by_comparison.items() for entry in enumerate(row)]
-    Table(spark, f"{output}/weights").replace(
-        small_frame(
-            spark, [("prior", None, log_odds), *learned], "comparison string, level int, weight double"
-        )
-    )
-
-    evidence = sum(F.get(F.lit([*row, 0.0]), name) for name, row in by_comparison.items())
-    needed = math.log(min_probability / (1 - min_probability)) - log_odds
+    names = list(_COMPARISONS)
+    learned = [(names[i], level, weights[i, level]) for i, level in np.argwhere(_POSSIBLE)]
+    schema = "comparison string, level int, weight double"
+    summary = small_frame(spark, [("prior", None, log_odds), *learned], schema)
+    Table(spark, f"{output}/weights").replace(summary)
+
+    crowding = F.ln(F.count("*") / _ORDINARY_BLOCK).alias("crowding")
+    crowded = offers.groupBy("a.block").agg(crowding).where("crowding > 0")
+    evidence = sum(F.get(F.lit([*weights[i].tolist(), 0.0]), name) for i, name in enumerate(names))
+    needed = math.log(min_probability / (1 - min_probability)) - log_odds + F.zeroifnull("crowding")
+    matched = lookup_join(candidates, crowded, ["block"]).where(evidence >= needed)
     same_offer = ads.join(offers, "offer").selectExpr("a.id AS b", "id AS a")
-    links = candidates.where(evidence >= needed).select("a", "b").unionByName(same_offer)
+    links = matched.select("a", "b").unionByName(same_offer)
     return connected_clusters(identified, links).toDF("id", "flat_id", "flat_ads")

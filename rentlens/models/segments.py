@@ -38,12 +38,11 @@ def _standardize(points: DataFrame) -> tuple[dict[str, Column], np.ndarray]:
 
 
 def _starting_centres(points: DataFrame, count: int, seed: int) -> np.ndarray:
-    cell = (
-        F.expr(f"greatest(least(floor({v} * {_CELLS_PER_DEVIATION}), {_GRID_RADIUS}), -{_GRID_RADIUS})")
-        for v in _LOGS
-    )
-    grid = points.groupBy(*cell).agg(F.expr(f"array({_mean('x')}, {_mean('y')}, sum(listings)) AS v"))
-    cells = np.array(sorted(r.v for r in collect_at_most(grid, (2 * _GRID_RADIUS + 1) ** 2, "grid")))
+    steps = (f"floor({axis} * {_CELLS_PER_DEVIATION})" for axis in _LOGS)
+    cell = (F.expr(f"greatest(least({step}, {_GRID_RADIUS}), -{_GRID_RADIUS})") for step in steps)
+    centroid = F.expr(f"array({_mean('x')}, {_mean('y')}, sum(listings)) AS centroid")
+    grid = collect_at_most(points.groupBy(*cell).agg(centroid), (2 * _GRID_RADIUS + 1) ** 2, "grid")
+    cells = np.array(sorted(row.centroid for row in grid))
     if len(cells) <= count:
         return cells.reshape(-1, 3)[:, :2]
     places, weights = cells[:, :2], cells[:, 2]

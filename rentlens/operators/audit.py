@@ -38,7 +38,8 @@ def _change(rows: DataFrame, name: str, step: Callable[..., DataFrame], *args) -
 
 def _drop(rows: DataFrame, name: str, condition: Column) -> DataFrame:
     """Note a filter in `dropped_by` instead of applying it."""
-    return rows.withColumn("dropped_by", F.coalesce("dropped_by", F.when(condition, _STEP_NO[name])))
+    dropped_here = F.when(condition, _STEP_NO[name])
+    return rows.withColumn("dropped_by", F.coalesce("dropped_by", dropped_here))
 
 
 def trace_cleaning(

@@ -131,21 +131,24 @@ def clean_rows(
     return classify_places(convert_to_usd(repaired, settings.ars_per_usd), rules)
 
 
-def clean_listings(
-    raw: DataFrame, rules: RuleBook, settings: CleaningSettings = _DEFAULTS
+def complete_listings(
+    raw: DataFrame, rules: Sequence[PlaceRule], settings: CleaningSettings = _DEFAULTS
 ) -> DataFrame:
-    """Repair, deduplicate, impute, convert to dollars and classify.
+    """Repair, deduplicate and impute; amounts stay in their own currency.
 
-    Deduplication is the only shuffle of whole rows. Its result is stored, so that the two median
+    Deduplication is the only shuffle of whole rows. Its result is stored, so that the median
     passes read just their few columns.
     """
-    return (
-        materialize(dedup_listings(repair_listings(raw, rules.places, settings)))
-        .transform(impute_by_location)
-        .transform(impute_by_area_bin)
-        .transform(convert_to_usd, settings.ars_per_usd)
-        .transform(classify_places, rules)
-    )
+    distinct = materialize(dedup_listings(repair_listings(raw, rules, settings)))
+    return impute_by_area_bin(impute_by_location(distinct))
+
+
+def clean_listings(
+    raw: DataFrame, rules: RuleBook, settings: CleaningSettings = _DEFAULTS
+) -> DataFrame:
+    """The whole cleaning: repair, deduplicate, impute, convert to dollars and classify."""
+    completed = complete_listings(raw, rules.places, settings)
+    return classify_places(convert_to_usd(completed, settings.ars_per_usd), rules)
 
 
 def preview(rows: DataFrame, count: int = 100, last: bool = False) -> DataFrame:

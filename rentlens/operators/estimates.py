@@ -16,7 +16,7 @@ from rentlens.sources.small import collect_at_most, small_frame
 
 
 def approx_unit_medians(listings: DataFrame, accuracy: int = 1_000) -> DataFrame:
-    """The KPIs of each map unit in one shuffle, with medians off by at most `1 / accuracy` in rank."""
+    """Each map unit's KPIs in one pass, with medians off by at most `1 / accuracy` in rank."""
     medians = (
         F.percentile_approx(value.cast("double"), 0.5, accuracy).alias(name)
         for name, value in kpi_measures().items()
@@ -41,7 +41,8 @@ def approx_distinct_listings(snapshots: DataFrame, sketch_bits: int = 14) -> Dat
         .groupingSets([["region", "scrape_day"], ["scrape_day"]], "region", "scrape_day")
         .agg(F.sum("row_count").alias("row_count"), F.hll_union_agg("ids").alias("ids"))
     )
-    four_weeks = Window.partitionBy("region").orderBy(F.unix_date("scrape_day")).rangeBetween(-27, 0)
+    by_day = Window.partitionBy("region").orderBy(F.unix_date("scrape_day"))
+    four_weeks = by_day.rangeBetween(-27, 0)
     return daily.withColumns(
         {
             "ids_day": F.hll_sketch_estimate("ids"),

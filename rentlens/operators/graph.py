@@ -1,6 +1,7 @@
 """Following links of any length in a logarithmic number of passes."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from rentlens.operators.joins import lookup_join
 from rentlens.sources.scratch import materialize
 
+_BATCHES_PER_CHUNK = 100
+
 
 def find_roots(parents: DataFrame) -> DataFrame:
     """Add `root` and `depth` to a table of `node` and `parent`; both are null ahead of a cycle.
@@ -40,21 +43,26 @@ def find_roots(parents: DataFrame) -> DataFrame:
             )
         )
     return state.selectExpr(
-        "node", "parent", "if(at_root, ancestor, NULL) AS root", "if(at_root, int(steps), NULL) AS depth"
+        "node",
+        "parent",
+        "if(at_root, ancestor, NULL) AS root",
+        "if(at_root, int(steps), NULL) AS depth",
     )
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each linked `node` a `leader`: the first, in a hashed order, that it is seen to reach.
 
-    Every Arrow batch of links is resolved on its own, so a task's memory does not depend on the
+    Each task resolves its links in chunks of a fixed size, so its memory does not depend on the
     size of a component or on how many links one node has.
     """
 
-    def resolve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = np.concatenate([batch["a"], batch["b"]])
-            lots = np.concatenate([batch["lot_a"], batch["lot_b"]])
+    def resolve_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            ends, lots = (
+                np.concatenate([batch[name] for name in names for batch in chunk])
+                for names in (("a", "b"), ("lot_a", "lot_b"))
+            )
             _, first, position = np.unique(lots, return_index=True, return_inverse=True)
             nodes, (a, b) = ends[first], np.split(position, 2)
             leader = np.arange(len(nodes))
@@ -66,9 +74,11 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
             yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
 
     # Hashing one 64-bit value is a bijection, so no two nodes draw the same lot.
-    lots = links.selectExpr("a", "b", *(f"xxhash64({seed}, {end}) AS lot_{end}" for end in "ab"))
+    lots = (f"xxhash64({seed}, {end}) AS lot_{end}" for end in "ab")
     return (
-        lots.mapInArrow(resolve_batches, "node bigint, leader bigint")
+        links.hint("rebalance", "b")
+        .selectExpr("a", "b", *lots)
+        .mapInArrow(resolve_chunks, "node bigint, leader bigint")
         .groupBy("node")
         .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
     )

@@ -9,6 +9,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentlens.schemas import CURRENT_FIELDS
+
 
 def _priced_sightings(snapshots: DataFrame) -> DataFrame:
     """One `asking` price per ad and scrape time, the highest, beside the day's `previous` one."""
@@ -27,16 +29,16 @@ def _by_day(sightings: DataFrame, **events: str) -> DataFrame:
 
     `<event>` counts it among the day's later sightings and `<event>_overnight` at its first.
     """
+    happened = {name: f"previous IS NOT NULL AND {event}" for name, event in events.items()}
     days = sightings.groupBy("id", "day").agg(
         F.expr("min(fecha_scrape) AS opened_at"),
         F.expr("min_by(asking, fecha_scrape) AS asking"),
         F.expr("max_by(asking, fecha_scrape) AS closing"),
-        *(F.expr(f"count_if(previous IS NOT NULL AND {e}) AS {name}") for name, e in events.items()),
+        *(F.expr(f"count_if({test}) AS {name}") for name, test in happened.items()),
     )
     previous = F.lag("closing").over(Window.partitionBy("id").orderBy("day"))
-    return days.withColumn("previous", previous).selectExpr(
-        "*", *(f"if(previous IS NOT NULL AND {e}, 1, 0) AS {n}_overnight" for n, e in events.items())
-    )
+    overnight = (f"if({test}, 1, 0) AS {name}_overnight" for name, test in happened.items())
+    return days.withColumn("previous", previous).selectExpr("*", *overnight)
 
 
 def price_history(snapshots: DataFrame) -> DataFrame:
@@ -127,11 +129,23 @@ def time_on_market(snapshots: DataFrame, max_gap_days: int = 14) -> DataFrame:
     )
 
 
-CURRENT_FIELDS = ("precio", "moneda", "expensas", "titulo", "region")
+def listing_survival(snapshots: DataFrame) -> DataFrame:
+    """The share of spells that last longer than so many days, by the Kaplan-Meier estimate.
+
+    A plain mean of `days_listed` is too low, because the longest spells are still open. Here an
+    open spell counts as at risk for as long as it has been seen, and never as ended.
+    """
+    days = time_on_market(snapshots).groupBy("days_listed").agg(
+        F.expr("count_if(NOT still_open) AS ended"), F.expr("count_if(still_open) AS still_open")
+    )
+    staying = "sum(ln(1 - ended / at_risk)) OVER (ORDER BY days_listed)"
+    return days.selectExpr(
+        "*", "sum(ended + still_open) OVER (ORDER BY days_listed DESC) AS at_risk"
+    ).selectExpr("*", f"if(ended = at_risk, 0, exp({staying})) AS survival")
 
 
 def current_listings(snapshots: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """One row per ad with its newest sighting's fields, merged with the `known` rows of earlier calls.
+    """One row per ad with the fields of its newest sighting, merged with earlier `known` rows.
 
     The merge takes minima and maxima only, so late, repeated or regrouped batches change nothing.
     """

@@ -39,9 +39,10 @@ def state_kpis(listings: DataFrame) -> DataFrame:
     return kpis.selectExpr("if(level = 0, state, 'ALL') AS state", *KPIS)
 
 
-def _kpis_and_lines(
+def kpis_and_lines(
     listings: DataFrame, by: Sequence[str], levels: Levels, *statistics: str
 ) -> DataFrame:
+    """`market_kpis` for several grouping sets, with the named `line_statistics` of each group."""
     lines = with_points(listings).groupingSets([list(level) for level in levels], *by).agg(
         F.expr("grouping_id() AS level"), *line_statistics(*statistics)
     )
@@ -52,7 +53,7 @@ def market_overview(listings: DataFrame) -> DataFrame:
     """KPIs, share of listings and rent-size line for the market, each state and each map unit."""
     line = ("slope", "intercept", "r", "r2")
     located = listings.withColumn("unit", map_unit())
-    overview = _kpis_and_lines(located, MAP_UNIT, rollup_levels(MAP_UNIT), *line)
+    overview = kpis_and_lines(located, MAP_UNIT, rollup_levels(MAP_UNIT), *line)
     geo_level = F.expr("CASE level WHEN 0 THEN 'unit' WHEN 1 THEN 'state' ELSE 'all' END")
     return overview.select(
         geo_level.alias("geo_level"), *MAP_UNIT, "listings", _share_of(listings), *KPIS[1:], *line
@@ -68,7 +69,7 @@ def kpi_cube(
         f"getbit(level, {len(filters) - position}) = 0 AS by_{name}"
         for position, name in enumerate(filters, 1)
     ]
-    cube = _kpis_and_lines(listings, filters, subsets, "r", "r2")
+    cube = kpis_and_lines(listings, filters, subsets, "r", "r2")
     return cube.selectExpr(*is_set, *filters, *KPIS, "r", "r2")
 
 
@@ -133,15 +134,12 @@ def rent_distribution(
     listings: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90)
 ) -> DataFrame:
     """Exact percentiles of `rent`, and of the `total` with expenses, by map unit and rooms."""
-    costs = (
-        listings.withColumn("unit", map_unit())
-        .selectExpr("*", "stack(2, 'rent', price + 0, 'total', price + expenses) AS (cost_kind, cost)")
-        .where("cost IS NOT NULL")
-    )
-    fractions = {f"p{percent}": percent / 100 for percent in percents}
-    keys, cost = [*MAP_UNIT, "rooms", "cost_kind"], {"cost": F.expr("double(cost)")}
-    values = Distribution(costs, keys, cost, fractions=list(fractions.values()))
-    percentiles = {name: values.percentile("cost", share) for name, share in fractions.items()}
+    kinds = "stack(2, 'rent', double(price), 'total', double(price + expenses))"
+    costs = listings.withColumn("unit", map_unit()).selectExpr("*", f"{kinds} AS (cost_kind, cost)")
+    known = costs.where("cost IS NOT NULL")
+    keys = [*MAP_UNIT, "rooms", "cost_kind"]
+    values = Distribution(known, keys, {"cost": "cost"}, percents=percents)
+    percentiles = {f"p{percent}": values.percentile("cost", percent) for percent in percents}
     return values.agg(listings=values.rows(), **percentiles)
 
 
@@ -150,7 +148,8 @@ def neighborhood_ranking(listings: DataFrame, min_listings: int = 10) -> DataFra
     located = listings.where("city IS NOT NULL AND area_m2 > 0").withColumns(place_keys())
     keys, city = ["state", *PLACE], ["state", "city"]
     median = F.col("median_price_per_m2")
-    values = Distribution(located, keys, {"median_price_per_m2": price_per_m2()}, levels=[keys, city])
+    measures = {"median_price_per_m2": price_per_m2()}
+    values = Distribution(located, keys, measures, levels=[keys, city])
     # Both windows see one row per neighborhood, however many listings it has.
     city_median = F.max(F.when(F.col("level") == 1, median)).over(Window.partitionBy(*city))
     dearest_first = Window.partitionBy("state").orderBy(F.round(median, 6).desc())

@@ -31,10 +31,9 @@ def unmapped_places(listings: DataFrame, rules: RuleBook) -> DataFrame:
     return (
         classify_places(standardize_places(normalize_text(listings), rules.places), rules)
         .withColumns({"problem": problem, **place_keys()})
-        .groupBy(*PLACE)
-        .agg(F.max("problem").alias("problem"), F.count("problem").alias("listings"))
+        .groupBy("problem", *PLACE)
+        .agg(F.count("problem").alias("listings"))
         .where("listings > 0")
-        .select("problem", *PLACE, "listings")
     )
 
 
@@ -77,7 +76,10 @@ def place_rule_hits(listings: DataFrame, rules: Sequence[PlaceRule]) -> DataFram
 def neighborhood_by_block(listings: DataFrame) -> DataFrame:
     """For each vaguely placed capital listing, the neighborhood most named on its street block."""
     capital = listings.where(F.col("state") == CAPITAL).select(
-        "id", "address", street_block("address").alias("block"), name_key("neighborhood").alias("name")
+        "id",
+        "address",
+        street_block("address").alias("block"),
+        name_key("neighborhood").alias("name"),
     )
     vague = F.expr(f"coalesce(name, '') IN ('', '{VAGUE_NEIGHBORHOOD}')")
     verdicts = (

@@ -37,7 +37,8 @@ class RuleList:
     def matches(self) -> Column:
         """The positions of all matching rules."""
         named = F.try_element_at(constant(self._by_city, "map<string, array<int>>"), "city_key")
-        return F.array_compact(F.concat(F.ifnull(named, F.array()), F.array(*self._conditions.values())))
+        others = F.array_compact(F.array(*self._conditions.values()))
+        return F.concat(F.ifnull(named, F.array()), others)
 
     def winner(self) -> Column:
         """The position of the first matching rule, or null."""
@@ -95,7 +96,10 @@ def assign_comuna(listings: DataFrame, rules: Sequence[ComunaRule]) -> DataFrame
 def patch_by_address(listings: DataFrame, rules: Sequence[AddressRule]) -> DataFrame:
     """Replace the capital's vague `Centro` by the real neighborhood of known addresses."""
     address, unchanged = F.lower("address"), F.col("neighborhood")
-    known = [F.when(address.contains(r.address_text.lower()), r.neighborhood) for r in sorted(rules)]
+    known = [
+        F.when(address.contains(rule.address_text.lower()), rule.neighborhood)
+        for rule in sorted(rules)
+    ]
     vague = _in_capital() & (name_key("neighborhood") == VAGUE_NEIGHBORHOOD)
     patched = F.when(vague, F.coalesce(*known, unchanged)).otherwise(unchanged)
     return listings.withColumn("neighborhood", patched)

@@ -136,11 +136,11 @@ def imputation_backtest(listings: DataFrame) -> DataFrame:
     middles = materialize(values.agg(middle=middle, size=values.rows()).where("size > 1"))
     nearby = middles.where("level = 0").selectExpr(*_FIELD_OF_PLACE, "middle AS nearby")
     city_wide = middles.where("level > 0").selectExpr(*field_of_city, "middle AS city_wide")
-    prediction = f"coalesce({_median_without_value('nearby')}, {_median_without_value('city_wide')})"
+    predictions = ", ".join(map(_median_without_value, ("nearby", "city_wide")))
     tested = (
         lookup_join(counts, nearby, _FIELD_OF_PLACE)
         .transform(lookup_join, city_wide, field_of_city, "inner")
-        .withColumn("error", F.expr(f"double(abs(value - {prediction}))"))
+        .withColumn("error", F.expr(f"double(abs(value - coalesce({predictions})))"))
     )
     means = tested.groupBy(*field_of_city).agg(
         F.expr("sum(listings) AS tested"),

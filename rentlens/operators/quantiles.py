@@ -26,8 +26,13 @@ def _grouping_id(keys: Sequence[str], level: Sequence[str]) -> int:
     return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in level)
 
 
+def _ranks_around(percent: int) -> list[str]:
+    """SQL for the ranks just below and above a percentile's position."""
+    return [f"((ranks_total - 1) * {percent} + {up}) DIV 100" for up in (0, 99)]
+
+
 def _slices_near(
-    values: DataFrame, keys: Sequence[str], levels: Levels, fractions: Sequence[float], margin: str
+    values: DataFrame, keys: Sequence[str], levels: Levels, percents: Sequence[int], margin: str
 ) -> DataFrame:
     """The slices that hold wanted ranks, once for each group (`level`, `group_<key>`) wanting them.
 
@@ -39,11 +44,12 @@ def _slices_near(
         return f"struct({', '.join([f'{_grouping_id(keys, level)}L AS level', *masked])})"
 
     partition = ", ".join(["measure", "level", *(f"group_{key}" for key in keys)])
-    up_to = f"OVER (PARTITION BY {partition} ORDER BY slice_no RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    in_order = f"PARTITION BY {partition} ORDER BY slice_no"
+    up_to = f"OVER ({in_order} RANGE BETWEEN UNBOUNDED PRECEDING AND"
     ranks = "sum(if(slice_no IS NULL, 0, copies))"
     wanted = (
-        f"{fraction}BD * (ranks_total - 1) BETWEEN slice_start - 1 - {margin} AND slice_end + {margin}"
-        for fraction in fractions
+        f"{lower} - {margin} < slice_end AND {upper} + {margin} >= slice_start"
+        for lower, upper in map(_ranks_around, percents)
     )
     return (
         values.groupBy(*keys, "measure", "slice_no")
@@ -63,14 +69,14 @@ def _slices_near(
 class Distribution:
     """Order statistics of some measures within each group of rows. Building it runs the first pass.
 
-        rents = Distribution(listings, ["state"], {"rent": "price"}, fractions=[0.9])
-        rents.agg(listings=rents.rows(), p90=rents.percentile("rent", 0.9))
+        rents = Distribution(listings, ["state"], {"rent": "price"}, percents=[90])
+        rents.agg(listings=rents.rows(), p90=rents.percentile("rent", 90))
 
     Measures share one type: decimals stay exact unless one of them is a double. `weight` names a
     column that says how many rows each row stands for. With `levels`, a list of grouping sets
     over `keys`, results also have the column `level`, Spark's `grouping_id` of the keys.
 
-    `ranked` has the different values within `margin` ranks of the `fractions`. Each `value` takes
+    `ranked` has the different values within `margin` ranks of the `percents`. Each `value` takes
     so many `ranks`, after `ranks_before` others, out of its group's `ranks_total`. Nulls take none.
     """
 
@@ -82,10 +88,10 @@ class Distribution:
         *,
         weight: str = "1",
         levels: Levels | None = None,
-        fractions: Sequence[float] = (0.5,),
+        percents: Sequence[int] = (50,),
         margin: str = "0",
     ):
-        self.measures, self.fractions = list(measures), fractions
+        self.measures, self.percents = list(measures), percents
         self._group, self._hidden = [*keys, "level"], [] if levels else ["level"]
         levels = levels or [keys]
 
@@ -93,7 +99,7 @@ class Distribution:
         values = rows.select(*keys, F.expr(f"{weight} AS copies"), stacked).selectExpr(
             "*", f"{slice_of('value')} AS slice_no"
         )
-        slices = _slices_near(values, keys, levels, fractions, margin)
+        slices = _slices_near(values, keys, levels, percents, margin)
         place = ["level", "measure", "value", "slice_start", "ranks_total", "rows_total"]
         counts = (
             attach(values, slices, [*keys, "measure", "slice_no"], "inner")
@@ -131,24 +137,23 @@ class Distribution:
 
     def exact_median(self, measure: str) -> Column:
         """The mean of the two middle values, as a decimal if the measures are decimals."""
-        lower, upper = self._neighbours(measure, 0.5)
+        lower, upper = self._neighbours(measure, 50)
         return F.expr(f"({lower} + {upper}) * 0.5")
 
     def median(self, measure: str) -> Column:
         """The median as a double; null without values."""
         return self.exact_median(measure).cast("double")
 
-    def percentile(self, measure: str, fraction: float) -> Column:
-        """The value at position `fraction * (n - 1)`, interpolated between its neighbours."""
-        lower, upper = self._neighbours(measure, fraction)
-        share = f"{fraction}BD * ({self._count(measure)} - 1) % 1"
-        return F.expr(f"double({lower}) + double({upper} - {lower}) * double({share})")
-
-    def _neighbours(self, measure: str, fraction: float) -> list[str]:
-        if fraction not in self.fractions:
-            raise ValueError(f"{fraction} is not among the ranked fractions {self.fractions}")
-        position = f"{fraction}BD * (ranks_total - 1)"
-        return [self._at(measure, f"{end}({position})") for end in ("floor", "ceil")]
+    def percentile(self, measure: str, percent: int) -> Column:
+        """The value at position `(n - 1) * percent / 100`, interpolated between its neighbours."""
+        lower, upper = self._neighbours(measure, percent)
+        share = f"({self._count(measure)} - 1) * {percent} % 100 / 100"
+        return F.expr(f"double({lower}) + double({upper} - {lower}) * ({share})")
+
+    def _neighbours(self, measure: str, percent: int) -> list[str]:
+        if percent not in self.percents:
+            raise ValueError(f"{percent} is not among the ranked percents {self.percents}")
+        return [self._at(measure, rank) for rank in _ranks_around(percent)]
 
     def _count(self, measure: str) -> str:
         return f"max(if(measure = {self.measures.index(measure)}, ranks_total, 0))"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.geography import street_block
 from rentlens.functions.literals import constant
-from rentlens.functions.text import name_key, word_set
+from rentlens.functions.text import digest, name_key, word_set
 from rentlens.operators.cleaning import duplicate_key
 from rentlens.operators.graph import connected_clusters
 from rentlens.operators.joins import attach, lookup_join, tiled_join
@@ -27,10 +27,9 @@ def repost_clusters(listings: DataFrame) -> DataFrame:
     """
     ads = listings.where("id IS NOT NULL")
     linking = ads.where("title IS NOT NULL AND address RLIKE '[0-9]'")
-    posts = linking.select(*duplicate_key(), "id").distinct()
-    key = posts.columns[:-1]
-    shared = posts.groupBy(*key).agg(F.min("id").alias("b"), F.count("*").alias("ids"))
-    links = lookup_join(posts, shared.where("ids > 1"), key, "inner").withColumnRenamed("id", "a")
+    posts = linking.select(digest(*duplicate_key()).alias("post"), F.col("id").alias("a"))
+    shared = posts.groupBy("post").agg(F.min("a").alias("b"), F.max("a").alias("highest"))
+    links = lookup_join(posts, shared.where("b < highest"), ["post"], "inner")
     return connected_clusters(ads, links)
 
 
@@ -87,20 +86,19 @@ def near_duplicate_pairs(listings: DataFrame, threshold: Fraction = Fraction(4,
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
-    block = F.to_json(F.struct(name_key("city"), street_block("address"), "bedrooms"))
+    places = {"city": name_key("city"), "street": street_block("address")}
     ads = materialize(
-        listings.where("id IS NOT NULL AND city IS NOT NULL")
-        .where(street_block("address").isNotNull())
-        .select("id", block.alias("block"), F.sort_array(word_set("title")).alias("words"))
-        .where("size(words) > 0")
-        .selectExpr(
+        listings.where("id IS NOT NULL AND city IS NOT NULL AND title IS NOT NULL")
+        .withColumns({**places, "words": F.sort_array(word_set("title"))})
+        .where("street IS NOT NULL")
+        .select(
             "id",
-            "unhex(md5(concat_ws(' ', block, words))) AS wording",
-            "unhex(md5(block)) AS block",
-            "transform(words, word -> xxhash64(word)) AS words",
+            F.struct(*places, "bedrooms").alias("block"),
+            digest(*places, "bedrooms", "words").alias("wording"),
+            F.expr("transform(words, word -> xxhash64(word)) AS words"),
         )
         .distinct()
-    )
+    ).where("size(words) > 0")
     wordings = ads.groupBy("wording", "block", "words").agg(F.count("*").alias("ids"))
     same = wordings.where("ids > 1").selectExpr("wording", "wording AS other", "1D AS similarity")
     matches = _similar_wordings(wordings, threshold).union(same)
@@ -108,6 +106,7 @@ def near_duplicate_pairs(listings: DataFrame, threshold: Fraction = Fraction(4,
     return (
         tiled_join(ads.selectExpr("wording AS other", "id AS other_id"), halves, ["other"])
         .where("id <> other_id")
-        .groupBy(F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b"))
+        .selectExpr("least(id, other_id) AS id_a", "greatest(id, other_id) AS id_b", "similarity")
+        .groupBy("id_a", "id_b")
         .agg(F.max("similarity").alias("similarity"))
     )

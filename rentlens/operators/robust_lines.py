@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rentlens.functions.literals import constant
+from rentlens.operators.regression import with_points
 from rentlens.sources.scratch import materialize
 from rentlens.sources.small import collect_at_most, small_frame
 
 _MAX_STATES = 1_000
 _MAX_CELLS = 1_000_000
 _LINES_BY_STATE = "map<string, array<struct<slope: double, intercept: double, reach: double>>>"
-_RESIDUAL = "(price - line.intercept - line.slope * area_m2)"
+_RESIDUAL = "(y - line.intercept - line.slope * x)"
 _SUMS = ("sum(copies) AS n", "sum(area_m2 * copies) AS x", "sum(price * copies) AS y")
 _PRODUCT_SUMS = (
     "sum(area_m2 * area_m2 * copies) AS xx",
@@ -32,7 +33,8 @@ _PRODUCT_SUMS = (
 
 def _points(listings: DataFrame) -> DataFrame:
     sized = listings.where("area_m2 IS NOT NULL")
-    return materialize(sized.groupBy("state", "area_m2", "price").agg(F.count("*").alias("copies")))
+    counts = sized.groupBy("state", "area_m2", "price").agg(F.count("*").alias("copies"))
+    return materialize(with_points(counts))
 
 
 def _with_lines(points: DataFrame, lines: dict[str, list[dict]]) -> DataFrame:
@@ -49,8 +51,15 @@ class _Fit(NamedTuple):
     rms: float = 0.0
 
 
-def _least_squares(sums: Row) -> _Fit:
-    n, x, y, xx, xy, yy = (Fraction(sums[name]) for name in ("n", "x", "y", "xx", "xy", "yy"))
+def _moments(points: DataFrame) -> dict[str, np.ndarray]:
+    """Per state, the exact count and the sums of x, y and their products."""
+    sums = points.groupBy("state").agg(*map(F.expr, (*_SUMS, *_PRODUCT_SUMS)))
+    rows = collect_at_most(sums, _MAX_STATES, "states")
+    return {state: np.array([*map(Fraction, totals)]) for state, *totals in rows}
+
+
+def _least_squares(moments: np.ndarray) -> _Fit:
+    n, x, y, xx, xy, yy = moments
     sxx, sxy, syy = xx - x * x / n, xy - x * y / n, yy - y * y / n
     if not sxx:
         return _Fit()
@@ -67,37 +76,41 @@ def trimmed_price_lines(
     Far means beyond both `min_residual` and `deviations` times the root mean square residual.
     """
     points = _points(listings)
-    survives = f"lines IS NULL OR forall(lines, line -> abs({_RESIDUAL}) <= line.reach)"
-    sums = [F.expr(total) for total in (*_SUMS, *_PRODUCT_SUMS)]
-    bands, sizes, results = {}, defaultdict(list), []
-    while True:
-        remaining = _with_lines(points, bands).where(survives).groupBy("state").agg(*sums)
-        for row in collect_at_most(remaining, _MAX_STATES, "states"):
-            fit, seen = _least_squares(row), sizes[row.state]
-            settled = row.n in seen
-            if not settled:
-                seen.append(row.n)
-            if settled or fit.slope is None or len(seen) > max_passes:
-                results.append((row.state, len(seen) - 1, row.n, seen[0] - row.n, *fit[:3]))
-                bands.pop(row.state, None)
-            else:
-                reach = max(min_residual, deviations * fit.rms)
-                band = {"slope": fit.slope, "intercept": fit.intercept, "reach": reach}
-                bands.setdefault(row.state, []).append(band)
-        if not bands:
-            return small_frame(
-                listings.sparkSession,
-                results,
-                "state string, rounds int, rows_kept bigint, rows_dropped bigint,"
-                " slope double, intercept double, r2 double",
-            )
+    totals = _moments(points)
+    kept, bands = dict(totals), {state: [] for state in totals}
+    unsettled = list(totals)
+    for _ in range(max_passes):
+        trial = {}
+        for state in unsettled:
+            slope, intercept, _, rms = _least_squares(kept[state])
+            if slope is not None:
+                reach = max(min_residual, deviations * rms)
+                trial[state] = [*bands[state], dict(slope=slope, intercept=intercept, reach=reach)]
+        if not trial:
+            break
+        # The sums are exact, so only the few outliers need to be added up, and then taken off.
+        outliers = f"exists(lines, line -> abs({_RESIDUAL}) > line.reach)"
+        dropped = _moments(_with_lines(points, trial).where(outliers))
+        unsettled = [s for s in dropped if totals[s][0] - dropped[s][0] < kept[s][0]]
+        for state in unsettled:
+            kept[state], bands[state] = totals[state] - dropped[state], trial[state]
+    results = [
+        (state, len(bands[state]), int(m[0]), int(totals[state][0] - m[0]), *_least_squares(m)[:3])
+        for state, m in kept.items()
+    ]
+    return small_frame(
+        listings.sparkSession,
+        results,
+        "state string, rounds int, rows_kept bigint, rows_dropped bigint,"
+        " slope double, intercept double, r2 double",
+    )
 
 
 class _Cells:
     """Groups of points, each replaced by its centroid with the weight of its rows."""
 
     def __init__(self, sums: list[Row]):
-        centroids = sorted((float(cell.x / cell.n), float(cell.y / cell.n), cell.n) for cell in sums)
+        centroids = sorted((float(row.x / row.n), float(row.y / row.n), row.n) for row in sums)
         self.x, self.y, self.weight = np.array(centroids).T
         self.rows = sum(cell.n for cell in sums)
 
@@ -132,33 +145,28 @@ def median_price_lines(listings: DataFrame, tolerance: float = 2e-4) -> DataFram
     """
     points = _points(listings)
     cell = [
-        F.expr("floor(asinh(area_m2) * 8)"),
-        F.expr("floor(asinh(price) * 8)"),
+        F.expr("floor(asinh(x) * 8)"),
+        F.expr("floor(asinh(y) * 8)"),
         F.expr(f"transform(lines, line -> {_RESIDUAL} > 0)"),
     ]
+    summary = [F.expr(column) for column in (*_SUMS, "array(min(x), max(x)) AS areas")]
     tried, lower_bounds, results = {}, {}, []
     while True:
-        sums = _with_lines(points, tried).groupBy("state", *cell).agg(*map(F.expr, _SUMS))
+        sums = _with_lines(points, tried).groupBy("state", *cell).agg(*summary)
         by_state = defaultdict(list)
-        for row in collect_at_most(sums.select("state", "n", "x", "y"), _MAX_CELLS, "grid cells"):
+        for row in collect_at_most(sums, _MAX_CELLS, "grid cells"):
             by_state[row.state].append(row)
         for state, rows in by_state.items():
             cells = _Cells(rows)
-            if state in tried:
-                line, bound = tried[state][-1], lower_bounds[state]
-                if cells.error(**line) - bound <= tolerance * max(bound, 1):
-                    results.append((state, cells.rows, *line.values(), cells.error(**line)))
-                    del tried[state]
-                    continue
-            line = cells.best_line()
-            tried.setdefault(state, []).append(line)
-            lower_bounds[state] = cells.error(**line)
+            error = cells.error(**tried[state][-1]) if state in tried else math.inf
+            bound = lower_bounds.get(state, 0)
+            if error - bound <= tolerance * max(bound, 1):
+                results.append((state, cells.rows, *tried.pop(state)[-1].values(), error))
+            elif len({area for row in rows for area in row.areas}) > 1:
+                line = cells.best_line()
+                tried.setdefault(state, []).append(line)
+                lower_bounds[state] = cells.error(**line)
         if not tried:
             break
-    lines = small_frame(
-        listings.sparkSession,
-        results,
-        "state string, pairs bigint, slope double, intercept double, mean_abs_error double",
-    )
-    sloped = points.groupBy("state").agg(F.expr("min(area_m2) < max(area_m2) AS sloped"))
-    return lines.join(sloped.where("sloped"), "state", "left_semi")
+    schema = "state string, pairs bigint, slope double, intercept double, mean_abs_error double"
+    return small_frame(listings.sparkSession, results, schema)

@@ -84,3 +84,27 @@ def repeat_rent_index(snapshots: DataFrame) -> DataFrame:
         .withColumns({"week_ratio": F.exp("growth"), "rent_index": 100 * F.exp(growth_so_far)})
         .drop("growth")
     )
+
+
+def crawl_coverage(snapshots: DataFrame) -> DataFrame:
+    """Per region and week, an estimate of how many ads were on offer, and the share that was seen.
+
+    A run sees only some of the ads. The more are seen on just one day rather than two, the more
+    were missed altogether (the bias-corrected Chao2 estimator). It needs two crawl days.
+    """
+    weekday = F.expr("shiftleft(1, weekday(date(fecha_scrape)))")
+    unseen = "(crawl_days - 1) / crawl_days * seen_once * (seen_once - 1) / (2 * (seen_twice + 1))"
+    return (
+        snapshots.where("id IS NOT NULL")
+        .groupBy("region", week_start("fecha_scrape").alias("week_start"), "id")
+        .agg(F.bit_or(weekday).alias("days"))
+        .groupBy("region", "week_start")
+        .agg(
+            F.expr("bit_count(bit_or(days)) AS crawl_days"),
+            F.expr("count(*) AS seen_ids"),
+            F.expr("count_if(bit_count(days) = 1) AS seen_once"),
+            F.expr("count_if(bit_count(days) = 2) AS seen_twice"),
+        )
+        .withColumn("estimated_ids", F.expr(f"if(crawl_days > 1, seen_ids + {unseen}, NULL)"))
+        .withColumn("coverage", F.expr("seen_ids / estimated_ids"))
+    )

@@ -42,7 +42,9 @@ def best_value_listings(listings: DataFrame, top: int = 5) -> DataFrame:
         attach(priced, place_norms(identified, _PEER_GROUP), _PEER_GROUP, "inner")
         .where("price_per_m2 * 2 >= norm")
         .groupBy(*_PEER_GROUP, "id")
-        .agg(F.expr("min(price_per_m2) AS price_per_m2"), F.expr("double(min(norm)) AS group_median"))
+        .agg(
+            F.expr("min(price_per_m2) AS price_per_m2"), F.expr("double(min(norm)) AS group_median")
+        )
         .withColumn("value_rank", F.row_number().over(cheapest_first))
         .where(F.col("value_rank") <= top)
         .select(*_PEER_GROUP, "value_rank", "id", "price_per_m2", "group_median")
@@ -115,13 +117,14 @@ def price_size_frontier(listings: DataFrame, min_price: int = 100) -> DataFrame:
         .agg(F.count("*").alias("listings"), F.min("id").alias("example_id"))
     )
     ordered = with_preceding(offers, MAP_UNIT, ["price", "area_m2 DESC"], ["area_m2"], "max")
-    return ordered.where("area_m2_before IS NULL OR area_m2 > area_m2_before").select(offers.columns)
+    unbeaten = ordered.where("area_m2_before IS NULL OR area_m2 > area_m2_before")
+    return unbeaten.select(offers.columns)
 
 
 def budget_reach(
     listings: DataFrame, budgets: Sequence[int] = (300, 500, 750, 1000, 1500)
 ) -> DataFrame:
-    """Per map unit and monthly budget, how many flats it pays for, expenses included, and their size."""
+    """Per map unit and monthly budget, the number and size of flats it covers, with expenses."""
     tested = listings.withColumn("unit", map_unit()).withColumn(
         "budget", F.explode(F.lit(list(budgets)))
     )

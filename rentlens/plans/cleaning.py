@@ -57,12 +57,12 @@ def refresh_clean_table(
     rules: RuleBook,
     settings: CleaningSettings = CleaningSettings(),
 ) -> DataFrame:
-    """Append new deliveries to the warehouse's `raw` table, republish `clean`, and return the changes.
+    """Append new deliveries to the warehouse's `raw`, republish `clean`, and return the changes.
 
     Each file is taken once, across restarts. The clean table is always rebuilt from all raw rows,
     since new rows move medians and duplicates; the old one stays readable until the new is whole.
     """
-    catch_up(ingest_deliveries(spark, inbox, warehouse, "raw", to_raw_listings))
+    catch_up(spark, ingest_deliveries(spark, inbox, warehouse, "raw", to_raw_listings))
     stored = Table(spark, f"{warehouse}/raw", schemas.RAW_LISTINGS)
     clean = Table(spark, f"{warehouse}/clean", schemas.CLEAN_LISTINGS)
     before = clean.read()

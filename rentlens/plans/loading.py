@@ -26,7 +26,7 @@ def import_deliveries(spark: SparkSession, inbox: str, output: str) -> DataFrame
 
 
 def load_raw_table(snapshots: DataFrame, output: str, label: str = "full") -> DataFrame:
-    """Replace the table `raw` by the given snapshots, and count in `conversion_failures` what was lost."""
+    """Replace the table `raw` by the snapshots, and count lost values in `conversion_failures`."""
     spark = snapshots.sparkSession
     schemas.require_schema(snapshots.schema, schemas.SNAPSHOT, allow_extra=True)
     failures = Table(spark, f"{output}/conversion_failures").replace(conversion_failures(snapshots))
@@ -42,23 +42,25 @@ def publish_price_history(snapshots: DataFrame, target: str) -> DataFrame:
 
 def merge_batch(batch: DataFrame, output: str, label: str) -> None:
     """Merge snapshot rows into the table `current`, and add those without an id to `quarantine`."""
-    Table(batch.sparkSession, f"{output}/quarantine").append(batch.where("id IS NULL"), label)
-    current = Table(batch.sparkSession, f"{output}/current")
-    current.replace(current_listings(batch, current.read() if current.last() else None), label)
+    spark = batch.sparkSession
+    quarantine = Table(spark, f"{output}/quarantine", batch.schema)
+    quarantine.append(batch.where("id IS NULL").exceptAll(quarantine.read()), label)
+    current = Table(spark, f"{output}/current", schemas.CURRENT_LISTINGS)
+    current.replace(current_listings(batch, current.read()), label)
 
 
 def upsert_current_listings(snapshots: DataFrame, output: str) -> DataFrame:
     """Keep one current row per ad, merging one batch per month of `loaded_at`, oldest first.
 
-    A restart skips the merged months. A month whose rows have changed since is merged again.
+    A restart skips the merged months. A month that has got other rows since is merged again.
     """
     spark = snapshots.sparkSession
-    current = Table(spark, f"{output}/current", current_listings(snapshots).schema)
+    current = Table(spark, f"{output}/current", schemas.CURRENT_LISTINGS)
     dated = snapshots.withColumn("month", F.expr("trunc(date(loaded_at), 'month')"))
-    digest = F.sum(F.hash(*snapshots.columns).cast("decimal(28, 0)"))
+    digest = F.sum(F.hash("id", "fecha_scrape", "loaded_at").cast("decimal(28, 0)"))
     batches = dated.groupBy("month").agg(F.concat_ws("_", "month", F.count("*"), digest))
-    merged = current.labels()
-    pending = sorted(b for b in collect_at_most(batches, _MAX_MONTHS, "months") if b[1] not in merged)
+    merged, months = current.labels(), sorted(collect_at_most(batches, _MAX_MONTHS, "months"))
+    pending = [(month, label) for month, label in months if label not in merged]
     if pending:
         # Sorting the open months into folders saves a scan of the whole input per month.
         staging = f"{scratch_folder(spark, 'months')}/rows"

@@ -7,7 +7,7 @@ from rentlens.plans import cleaning as jobs
 from rentlens.sources.deliveries import unpack_deliveries
 from rentlens.sources.rules import read_place_rules, read_rule_book
 from rentlens.sources.scratch import scratch_folder
-from rentlens.sources.tables import load, spread, table_path
+from rentlens.sources.tables import load, table_path
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def refresh_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the delivered snapshot files change in the clean table, per state and city."""
     folder, rules = scratch_folder(spark, "warehouse"), read_rule_book(spark, data_dir)
     jobs.start_warehouse(load(spark, data_dir, "raw_listings"), folder, rules)
-    unpack_deliveries(spread(load(spark, data_dir, "snapshot_files")), f"{folder}/inbox")
+    unpack_deliveries(load(spark, data_dir, "snapshot_files"), f"{folder}/inbox")
     return jobs.refresh_clean_table(spark, f"{folder}/inbox", folder, rules)
 
 

@@ -2,6 +2,8 @@
 
 import re
 
+from rentlens.schemas import LISTING
+
 
 def name_key(column: str) -> str:
     """A text in the form in which names are compared."""
@@ -15,7 +17,7 @@ def exact_median(value: str) -> str:
 
 def rounded_quotient(dividend: str, divisor: str, decimals: int) -> str:
     """A quotient of amounts with halves away from zero, in integers since `/` uses doubles."""
-    top, bottom = (f"CAST(CAST({v} AS DECIMAL(30, 2)) * 100 AS HUGEINT)" for v in (dividend, divisor))
+    top, bottom = (f"CAST({v}::DECIMAL(30, 2) * 100 AS HUGEINT)" for v in (dividend, divisor))
     units = f"sign({top}) * ((2 * abs({top}) * {10**decimals} + {bottom}) // (2 * {bottom}))"
     return f"(CAST({units} AS DECIMAL(30, 0)) * {10**-decimals})"
 
@@ -70,11 +72,14 @@ _OUTLIER_STEPS = {
     "missing_price": "SELECT * FROM given WHERE price IS NOT NULL",
     "relabel_currency": f"""
         SELECT * REPLACE (CASE
-            WHEN {_CURRENCY} = 'usd' AND price > if(contains(lower(title), 'alquiler'), 65000, 390000)
+            WHEN {_CURRENCY} = 'usd'
+                AND price > if(contains(lower(title), 'alquiler'), 65000, 390000)
             THEN '$' ELSE currency
         END AS currency) FROM given
     """,
-    "price_outlier": f"SELECT * FROM given WHERE price <= 30000 OR {_CURRENCY} IS DISTINCT FROM 'usd'",
+    "price_outlier": f"""
+        SELECT * FROM given WHERE price <= 30000 OR {_CURRENCY} IS DISTINCT FROM 'usd'
+    """,
     "known_error": "SELECT * REPLACE (if(id = 14122968, NULL, expenses) AS expenses) FROM given",
     "small_area": "SELECT * REPLACE (if(area_m2 < 14, NULL, area_m2) AS area_m2) FROM given",
 }
@@ -107,7 +112,9 @@ def _filled_by_size(column: str) -> str:
 _BY_LOCATION = f"""
 SELECT * REPLACE ({_filled_by_location("area_m2")}, {_filled_by_location("expenses")}) FROM given
 """
-_BY_SIZE = f"SELECT * REPLACE ({_filled_by_size('rooms')}, {_filled_by_size('bedrooms')}) FROM given"
+_BY_SIZE = f"""
+SELECT * REPLACE ({_filled_by_size("rooms")}, {_filled_by_size("bedrooms")}) FROM given
+"""
 
 CONVERT = f"""
 SELECT * REPLACE (
@@ -152,6 +159,7 @@ IMPUTE_BY_LOCATION = chain(RAW, _BY_LOCATION)
 IMPUTE_BY_AREA_BIN = chain(RAW, _BY_SIZE)
 CONVERT_TO_USD = chain(RAW, CONVERT)
 CLASSIFY_PLACES = chain(RAW, CLASSIFY)
+COMPLETE_LISTINGS = chain(RAW, NORMALIZE, STANDARDIZE, *FIX, _DEDUP, _BY_LOCATION, _BY_SIZE)
 CLEAN_LISTINGS = chain(RAW, *_STEPS.values())
 
 LOCATION_MEDIANS = f"""
@@ -172,9 +180,7 @@ SELECT CAST(round(surface_m2, -1) AS BIGINT) AS area_bin, count(*) AS listings,
 FROM raw_listings WHERE surface_m2 IS NOT NULL GROUP BY ALL
 """
 
-_COLUMNS = (
-    "id, link, address, title, city, neighborhood, price, currency, expenses, area_m2, bedrooms, rooms"
-)
+_COLUMNS = ", ".join(LISTING.names)
 
 PREVIEW_LISTINGS = f"""
 SELECT CAST(row_number() OVER (ORDER BY {_COLUMNS}, state, comuna) AS INTEGER) AS row_no, *

@@ -43,12 +43,14 @@ def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl run, the pages that failed, were recovered or are still missing."""
-    return pages.crawl_run_audit(load(spark, data_dir, "search_pages"), read_regions(spark, data_dir))
+    stored = load(spark, data_dir, "search_pages")
+    return pages.crawl_run_audit(stored, read_regions(spark, data_dir))
 
 
 def extract_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listing card of any stored page, with its raw text fields."""
-    return cards.explode_cards(spread(load(spark, data_dir, "search_pages").select("page_id", "html")))
+    bodies = load(spark, data_dir, "search_pages").select("page_id", "html")
+    return cards.explode_cards(spread(bodies))
 
 
 def selector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,8 @@ def selector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_seen_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first card of each ad in a run, up to where the feed starts to repeat itself."""
-    return feed.first_seen_cards(load(spark, data_dir, "listing_cards"), read_regions(spark, data_dir))
+    logged = load(spark, data_dir, "listing_cards")
+    return feed.first_seen_cards(logged, read_regions(spark, data_dir))
 
 
 def early_stop_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +84,8 @@ def parse_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The larger and the smaller place in each card's heading."""
     place = card_fields.split_location("location_text").alias("place")
-    return load(spark, data_dir, "listing_cards").select("card_id", place).select("card_id", "place.*")
+    places = load(spark, data_dir, "listing_cards").select("card_id", place)
+    return places.select("card_id", "place.*")
 
 
 def parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ FROM runs
 JUDGED_CARDS = """
 WITH placed AS (
     SELECT *,
-        row_number() OVER (PARTITION BY region, run_ts ORDER BY page_no, card_pos, card_id) AS place,
+        row_number() OVER (PARTITION BY region, run_ts ORDER BY page_no, card_pos, card_id)
+            AS place,
         row_number() OVER (PARTITION BY region, run_ts, id ORDER BY page_no, card_pos, card_id) = 1
             AS fresh
     FROM listing_cards WHERE has_anchor

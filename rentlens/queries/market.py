@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlens.operators import estimates, market, regression, robust_lines, valuation
+from rentlens.operators import estimates, market, regression, robust_lines, sensitivity, valuation
 from rentlens.operators.cleaning import clean_listings
 from rentlens.plans import reporting
 from rentlens.sources.rules import read_regions, read_rule_book
@@ -30,9 +30,22 @@ def region_price_per_m2(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.region_price_per_m2(clean)
 
 
+def exchange_rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's KPIs if the raw table is cleaned at the fixed, lowest and highest rate."""
+    raw, rates = load(spark, data_dir, "raw_listings"), load(spark, data_dir, "exchange_rates")
+    return sensitivity.exchange_rate_sensitivity(raw, rates, read_rule_book(spark, data_dir))
+
+
+def imputation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's KPIs and R after cleaning, apart for stated and for filled-in areas."""
+    raw = load(spark, data_dir, "raw_listings")
+    return sensitivity.imputation_impact(raw, read_rule_book(spark, data_dir))
+
+
 def market_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPIs, shares and rent-size lines for the whole market, each state and each map unit."""
-    return reporting.refresh_dashboard(_published(spark, data_dir), scratch_folder(spark, "dashboard"))
+    output = scratch_folder(spark, "dashboard")
+    return reporting.refresh_dashboard(_published(spark, data_dir), output)
 
 
 def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,13 @@
 """The market queries in plain DuckDB SQL."""
 
-from rentlens.queries.cleaning_sql import CLEAN_LISTINGS, exact_median, name_key, rounded_quotient
+from rentlens.queries.cleaning_sql import (
+    CLEAN_LISTINGS,
+    COMPLETE_LISTINGS,
+    dollars,
+    exact_median,
+    name_key,
+    rounded_quotient,
+)
 
 # The published table with comparable place names and the measures that the queries share.
 LISTINGS = f"""(
@@ -22,7 +29,8 @@ LINE = """
     if(count(DISTINCT x) > 1, regr_intercept(y, x), NULL) AS intercept
 """
 CORRELATION = """
-    if(count(DISTINCT x) > 1 AND count(DISTINCT y) FILTER (x IS NOT NULL) > 1, corr(y, x), NULL) AS r
+    if(count(DISTINCT x) > 1 AND count(DISTINCT y) FILTER (x IS NOT NULL) > 1, corr(y, x), NULL)
+        AS r
 """
 _STATE_MEDIANS = """
     median(per_m2) FILTER (state = 'Capital Federal') AS capital_median,
@@ -34,6 +42,37 @@ SELECT state, count(*) AS listings, median(price / area_m2) AS median_price_per_
 FROM ({CLEAN_LISTINGS}) GROUP BY state
 """
 
+_POINT = "CAST(area_m2 AS DOUBLE) AS x, CAST(price AS DOUBLE) AS y, y / x AS per_m2"
+
+EXCHANGE_RATE_SENSITIVITY = f"""
+WITH scenarios AS (
+    SELECT
+        if({name_key("city")} = 'capital federal', 'Capital Federal', 'Gran Buenos Aires') AS state,
+        price, currency, area_m2, unnest(['fixed', 'lowest', 'highest']) AS scenario,
+        unnest((
+            SELECT [1410, min(ars_per_usd), max(ars_per_usd)]
+            FROM exchange_rates WHERE ars_per_usd > 0
+        )) AS rate
+    FROM ({COMPLETE_LISTINGS})
+), converted AS (
+    SELECT * REPLACE (
+        if({name_key("currency")} = '$', {dollars("price", "rate", 0)}, price) AS price
+    )
+    FROM scenarios WHERE rate IS NOT NULL
+)
+SELECT scenario, rate AS ars_per_usd, state, count(*) AS listings, {_MEDIANS}
+FROM (SELECT *, {_POINT} FROM converted) GROUP BY ALL
+"""
+
+_MARKED = "(SELECT *, if(surface_m2 >= 14, 'stated', 'unstated') AS origin FROM raw_listings)"
+
+IMPUTATION_IMPACT = f"""
+SELECT state, coalesce(origin, 'all') AS area_source, count(*) AS listings,
+    {_MEDIANS}, {CORRELATION}
+FROM (SELECT *, {_POINT} FROM ({CLEAN_LISTINGS.replace("raw_listings", _MARKED)}))
+GROUP BY state, ROLLUP (origin)
+"""
+
 MARKET_KPIS = f"SELECT count(*) AS listings, {_MEDIANS} FROM {LISTINGS}"
 
 MARKET_DASHBOARD = f"""
@@ -142,7 +181,8 @@ FROM ads QUALIFY value_rank <= 5
 LISTING_PERCENTILES = f"""
 SELECT id, city, price_per_m2,
     CASE WHEN city IS NOT NULL THEN
-        (rank() OVER (PARTITION BY city ORDER BY price_per_m2) - 1) / count(*) OVER (PARTITION BY city)
+        (rank() OVER (PARTITION BY city ORDER BY price_per_m2) - 1)
+            / count(*) OVER (PARTITION BY city)
     END AS cheaper_in_city,
     (rank() OVER (ORDER BY price_per_m2) - 1) / count(*) OVER () AS cheaper_in_market
 FROM {LISTINGS} WHERE area_m2 > 0
@@ -150,7 +190,8 @@ FROM {LISTINGS} WHERE area_m2 > 0
 
 COMPARABLE_RENTS = f"""
 WITH used AS MATERIALIZED (
-    SELECT *, row_number() OVER () AS row_no, CAST(area_m2 AS DECIMAL(30, 2)) AS area FROM {LISTINGS}
+    SELECT *, row_number() OVER () AS row_no, CAST(area_m2 AS DECIMAL(30, 2)) AS area
+    FROM {LISTINGS}
     WHERE city IS NOT NULL AND neighborhood IS NOT NULL AND rooms IS NOT NULL AND area_m2 > 0
 )
 SELECT a.id, a.area_m2, a.price, count(b.row_no) AS comparables, avg(b.price) AS comparable_price

@@ -10,23 +10,24 @@ from rentlens.models.same_flat import match_flats
 from rentlens.models.segments import build_segments
 from rentlens.operators.cleaning import conform_listings
 from rentlens.sources.scratch import scratch_folder
-from rentlens.sources.tables import load
+from rentlens.sources.tables import load, spread
 
 
 def rent_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published listing with the rent that a model learned from the others gives it."""
-    published = load(spark, data_dir, "published_listings")
+    published = spread(load(spark, data_dir, "published_listings"))
     return build_rent_model(published, scratch_folder(spark, "model"))
 
 
 def area_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw listing with an area learned from its other fields."""
-    return build_area_model(load(spark, data_dir, "raw_listings"), scratch_folder(spark, "model"))
+    raw = spread(load(spark, data_dir, "raw_listings"))
+    return build_area_model(raw, scratch_folder(spark, "model"))
 
 
 def comuna_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every capital listing with a comuna learned from its address and title."""
-    published = load(spark, data_dir, "published_listings")
+    published = spread(load(spark, data_dir, "published_listings"))
     return build_comuna_model(published, scratch_folder(spark, "model"))
 
 
@@ -44,5 +45,5 @@ def sale_ad_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def same_flat_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw ad with the flat that it offers, shared by differently written ads."""
-    listings = conform_listings(load(spark, data_dir, "raw_listings"))
+    listings = conform_listings(spread(load(spark, data_dir, "raw_listings")))
     return match_flats(listings, scratch_folder(spark, "model"))

@@ -95,7 +95,8 @@ SELECT if(state = 'Capital Federal', 'no_comuna', 'unknown_city') AS problem,
 FROM ({chain(RAW, NORMALIZE, STANDARDIZE, CLASSIFY)}) l
 WHERE if(state = 'Capital Federal', comuna IS NULL, NOT EXISTS (
     SELECT 1 FROM place_rules
-    WHERE sets_column = 'city' AND rule_kind = 'set' AND {name_key("rule_text")} = {name_key("l.city")}
+    WHERE sets_column = 'city' AND rule_kind = 'set'
+        AND {name_key("rule_text")} = {name_key("l.city")}
 ))
 GROUP BY ALL
 """
@@ -156,7 +157,8 @@ WITH RECURSIVE links AS (
 ), reached AS (
     SELECT id, id AS origin FROM raw_listings WHERE id IS NOT NULL
     UNION
-    SELECT b, origin FROM reached JOIN (SELECT a, b FROM links UNION SELECT b, a FROM links) ON id = a
+    SELECT b, origin
+    FROM reached JOIN (SELECT a, b FROM links UNION SELECT b, a FROM links) ON id = a
     WHERE origin < b
 )
 SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size

@@ -86,6 +86,33 @@ SELECT id, CAST(spell AS INTEGER) AS spell_no, min(fecha_scrape) AS first_seen,
 FROM spells GROUP BY id, spell
 """
 
+LISTING_SURVIVAL = f"""
+WITH spells AS MATERIALIZED ({TIME_ON_MARKET}), days AS (
+    SELECT days_listed, count(*) FILTER (NOT still_open) AS ended,
+        count(*) FILTER (still_open) AS still_open,
+        (SELECT count(*) FROM spells longer WHERE longer.days_listed >= s.days_listed) AS at_risk
+    FROM spells s GROUP BY days_listed
+)
+SELECT *, product(1 - ended / at_risk) OVER (ORDER BY days_listed) AS survival FROM days
+"""
+
+CRAWL_COVERAGE = f"""
+WITH seen AS (
+    SELECT *, count(*) OVER (PARTITION BY region, week_start, id) AS times
+    FROM (
+        SELECT DISTINCT region, {_WEEK} AS week_start, CAST(fecha_scrape AS DATE) AS scraped, id
+        FROM snapshot_rows WHERE id IS NOT NULL
+    )
+)
+SELECT region, week_start, CAST(count(DISTINCT scraped) AS INTEGER) AS crawl_days,
+    count(DISTINCT id) AS seen_ids, count(DISTINCT id) FILTER (times = 1) AS seen_once,
+    count(DISTINCT id) FILTER (times = 2) AS seen_twice,
+    seen_ids + (1 - 1 / nullif(crawl_days, 1)) * seen_once * (seen_once - 1) / (2 * seen_twice + 2)
+        AS estimated_ids,
+    seen_ids / estimated_ids AS coverage
+FROM seen GROUP BY region, week_start
+"""
+
 WEEKLY_LISTING_CHANGES = f"""
 WITH seen AS (
     SELECT DISTINCT region, id, {_WEEK} AS week_start FROM snapshot_rows WHERE id IS NOT NULL

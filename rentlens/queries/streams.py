@@ -24,7 +24,7 @@ def stream_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's kept cards and stop page, kept current as cards arrive."""
     output, regions = scratch_folder(spark, "stream"), read_regions(spark, data_dir)
     job = partial(crawl.track_early_stop, spark, output=output, regions=regions)
-    replay(load(spark, data_dir, "listing_cards"), "card_id", job)
+    replay(load(spark, data_dir, "listing_cards").select(*crawl.FEED_COLUMNS), "card_id", job)
     return crawl.run_statuses(spark, output)
 
 
@@ -40,8 +40,7 @@ def stream_clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered snapshot files, cleaned row by row as they land."""
     output, rules = scratch_folder(spark, "stream"), read_rule_book(spark, data_dir)
     job = partial(listings.clean_snapshots, spark, output=output, rules=rules)
-    stored_files = spread(load(spark, data_dir, "snapshot_files"))
-    replay(stored_files, "landed_at", job, lay_out=unpack_deliveries)
+    replay(load(spark, data_dir, "snapshot_files"), "landed_at", job, lay_out=unpack_deliveries)
     return listings.cleaned_snapshots(spark, output)
 
 
@@ -49,8 +48,10 @@ def stream_bargain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving ads priced well below the published median of their neighborhood."""
     output, rules = scratch_folder(spark, "stream"), read_place_rules(spark, data_dir)
     published = load(spark, data_dir, "published_listings")
-    job = partial(listings.alert_on_bargains, spark, output=output, published=published, rules=rules)
-    replay(load(spark, data_dir, "snapshot_rows"), "loaded_at", job)
+    job = partial(
+        listings.alert_on_bargains, spark, output=output, published=published, rules=rules
+    )
+    replay(spread(load(spark, data_dir, "snapshot_rows")), "loaded_at", job)
     return listings.bargain_alerts(spark, output)
 
 
@@ -58,7 +59,8 @@ def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's raises, cuts and currency switches, kept current as snapshots arrive."""
     output = scratch_folder(spark, "stream")
     job = partial(listings.follow_price_changes, spark, output=output)
-    replay(load(spark, data_dir, "snapshot_rows"), "loaded_at", job)
+    rows = load(spark, data_dir, "snapshot_rows")
+    replay(rows.select(*listings.PRICE_COLUMNS, "loaded_at"), "loaded_at", job)
     return listings.repriced_ads(spark, output)
 
 
@@ -66,5 +68,5 @@ def stream_price_size_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each map unit's rent-size line, kept current as clean listings arrive."""
     output = scratch_folder(spark, "stream")
     job = partial(listings.fit_unit_lines, spark, output=output)
-    replay(load(spark, data_dir, "published_listings"), "id", job)
+    replay(load(spark, data_dir, "published_listings").drop("link", "address", "title"), "id", job)
     return listings.unit_lines(spark, output)

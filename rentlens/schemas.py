@@ -55,6 +55,13 @@ SNAPSHOT = struct(
 REGIONAL_SNAPSHOT = struct(*SNAPSHOT, region=TEXT)
 SNAPSHOT_ROWS = struct(*REGIONAL_SNAPSHOT, loaded_at=LOCAL_TIME)
 SNAPSHOT_FILES = struct(file_name=TEXT, content=TEXT, landed_at=LOCAL_TIME)
+CURRENT_FIELDS = ("precio", "moneda", "expensas", "titulo", "region")
+CURRENT_LISTINGS = struct(
+    id=TEXT,
+    first_seen=LOCAL_TIME,
+    last_seen=LOCAL_TIME,
+    **{name: REGIONAL_SNAPSHOT[name].dataType for name in CURRENT_FIELDS},
+)
 
 RAW_LISTINGS = struct(
     id=LONG,

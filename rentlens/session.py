@@ -1,7 +1,7 @@
 """Spark session set-up."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,3 +37,9 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark lists many small files with a task per core, not a task per path."""
+    cores = spark.sparkContext.defaultParallelism
+    return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})

@@ -1,14 +1,22 @@
 """Snapshot CSV files as crawlers deliver them: possibly cut off, hand-edited or from Windows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens import schemas
 from rentlens.functions.text import first_match, whole_number
-from rentlens.sources.snapshot_csv import CSV_DIALECT, listing_many_folders
+from rentlens.sources import files
+from rentlens.sources.snapshot_csv import CSV_DIALECT
 
-# A delivery is a file of this name, or a folder of this name that holds one part file.
-_DELIVERY = r"(?s)/(?:file_name=)?(datos_scrape_([^/]+)[0-9]{8}_[0-9]{6}\.csv)(?:/part-[^/]*)?\z"
+# A delivery's name is the prefix, the region and the suffix, in which each 0 stands for a digit.
+_PREFIX, _SUFFIX = "datos_scrape_", "00000000_000000.csv"
 _TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{6})?\z"
 _FIELDS = schemas.SNAPSHOT.names
 _AS_TEXT = schemas.struct(**dict.fromkeys([*_FIELDS, "malformed"], schemas.TEXT))
@@ -16,43 +24,60 @@ _OPTIONS = {
     **CSV_DIALECT,
     "header": True,
     "recursiveFileLookup": True,
+    "pathGlobFilter": f"{_PREFIX}?*{_SUFFIX.replace('0', '[0-9]')}",
     "columnNameOfCorruptRecord": "malformed",
 }
 
 QUARANTINE = schemas.struct(file_name=schemas.TEXT, reason=schemas.TEXT, record=schemas.TEXT)
 
 
-def unpack_deliveries(stored_files: DataFrame, folder: str, *subfolders: str) -> None:
-    """Lay out a table of `file_name` and `content` as files, under the given partition columns."""
-    contents = stored_files.select(*subfolders, "file_name", "content").where("file_name <> ''")
-    contents.write.partitionBy(*subfolders, "file_name").text(folder)
+def unpack_deliveries(stored_files: DataFrame, folder: str, *partition_by: str) -> None:
+    """Lay out a table of `file_name` and `content` as files, in `column=value` subfolders if asked.
+
+    Spark's writers cannot name files, so tasks write them through Arrow's file systems. Each is
+    moved into place when complete, which makes a retried task harmless.
+    """
+    spark = stored_files.sparkSession
+    files.make_folder(spark, folder)
+    uri = re.sub("^s3a:", "s3:", files.uri(spark, folder))
+
+    def write_files(rows: Iterator[Row]) -> None:
+        system, root = FileSystem.from_uri(uri)
+        for row in rows:
+            parent = posixpath.join(root, *(f"{name}={row[name]}" for name in partition_by))
+            unfinished = f"{parent}/_{uuid.uuid4().hex}"
+            system.create_dir(parent)
+            with system.open_output_stream(unfinished) as file:
+                file.write(row.content.encode())
+            system.move(unfinished, f"{parent}/{quote(row.file_name, safe='')}")
+
+    named = stored_files.where(F.col("file_name").startswith(_PREFIX))
+    named.select("file_name", "content", *partition_by).foreachPartition(write_files)
 
 
 def read_deliveries(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Every record of the files named `datos_scrape_<region><yyyyMMdd_HHmmss>.csv` in a folder.
 
-    Records come typed, with their `file_name` and `region`. A bad one also has a `reason` and its
-    text as `record`; split them with `good_records` and `bad_records`.
+    Records come typed, with their `file_name` and `region`. A bad one also has its first fault as
+    `reason` and its text as `record`; split them with `good_records` and `bad_records`.
     """
     reader = spark.readStream if streaming else spark.read
-    with listing_many_folders(spark):
-        records = reader.schema(_AS_TEXT).options(**_OPTIONS).csv(folder)
-    path = _unescape(F.col("_metadata.file_path"))
-    name, region = (F.regexp_extract("path", _DELIVERY, group) for group in (1, 2))
-    located = records.withColumn("path", path).withColumns(
-        {"file_name": _unescape(name), "region": _unescape(region)}
-    )
-    return _validate(_without_carriage_returns(located.where("file_name <> ''")))
+    # Spark escapes the name once more than `unpack_deliveries` did.
+    file_name = _unescape(_unescape(F.col("_metadata.file_name")))
+    region = f"substr(left(file_name, length(file_name) - {len(_SUFFIX)}), {len(_PREFIX) + 1})"
+    records = reader.schema(_AS_TEXT).options(**_OPTIONS).csv(folder)
+    located = records.withColumn("file_name", file_name).withColumn("region", F.expr(region))
+    return _validate(_without_carriage_returns(located))
 
 
-def _unescape(path: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
+def _unescape(name: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
 def _without_carriage_returns(records: DataFrame) -> DataFrame:
     """Records are split at LF, since files mix line endings. Remove what CRLF leaves behind."""
     blank_line = r"malformed IS NOT NULL AND id <=> '\r' AND malformed NOT LIKE '%,%'"
-    last_field = F.regexp_replace(_FIELDS[-1], r"\r?\n?\z", "")
+    last_field = F.regexp_replace(_FIELDS[-1], r"\r\z", "")
     return records.where(f"NOT ({blank_line})").withColumn(_FIELDS[-1], last_field)
 
 
@@ -89,3 +114,13 @@ def good_records(records: DataFrame) -> DataFrame:
 def bad_records(records: DataFrame) -> DataFrame:
     """The file name, reason and text of each record that failed validation."""
     return records.where("reason IS NOT NULL").select(QUARANTINE.names)
+
+
+def delivery_quality(records: DataFrame) -> DataFrame:
+    """Per region and `outcome` (`good`, or the reason), the records and the files holding them."""
+    per_file = records.fillna("good", "reason").groupBy("file_name", "region", "reason").count()
+    return per_file.groupBy("region", F.col("reason").alias("outcome")).agg(
+        F.sum("count").alias("records"),
+        F.count("*").alias("files"),
+        F.min("file_name").alias("example_file"),
+    )

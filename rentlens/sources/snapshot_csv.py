@@ -1,13 +1,11 @@
 """The snapshot folder: CSV under `region=<region>/run=<yyyyMMdd_HHmmss>`, one output per run."""
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens import schemas
 from rentlens.functions.dates import run_stamp
-from rentlens.session import configured
+from rentlens.session import listing_per_core
 from rentlens.sources import files
 
 OUTPUT = ("region", "run")
@@ -29,12 +27,6 @@ _OPTIONS = {
 }
 
 
-def listing_many_folders(spark: SparkSession) -> AbstractContextManager:
-    """Within the block, Spark lists folders with a task per core instead of a task per folder."""
-    cores = spark.sparkContext.defaultParallelism
-    return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
-
-
 def _replace_outputs(rows: DataFrame, folder: str, header: bool) -> None:
     rows.write.partitionBy(*OUTPUT).mode("overwrite").options(
         partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE, header=header, **_OPTIONS
@@ -46,7 +38,8 @@ def write_snapshots(snapshots: DataFrame, folder: str) -> None:
 
     A run is usually one file. Rebalancing splits an outsized run over several tasks and files.
     """
-    rows = snapshots.select(*schemas.REGIONAL_SNAPSHOT.names, run_stamp("fecha_scrape").alias("run"))
+    run = run_stamp("fecha_scrape").alias("run")
+    rows = snapshots.select(*schemas.REGIONAL_SNAPSHOT.names, run)
     _replace_outputs(rows.hint("rebalance", *OUTPUT), folder, header=True)
 
 
@@ -62,7 +55,7 @@ def empty_outputs(runs: DataFrame, folder: str) -> None:
 
 def _read(spark: SparkSession, folder: str) -> DataFrame:
     schema = schemas.struct(*schemas.REGIONAL_SNAPSHOT, run=schemas.TEXT)
-    with listing_many_folders(spark):
+    with listing_per_core(spark):
         return spark.read.schema(schema).options(header=True, **_OPTIONS).csv(folder)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from rentlens import schemas
 from rentlens.sources import files
+from rentlens.sources.small import small_frame
 
 _MARKER = "_COMMITTED"
 _REPLACE, _APPEND = "replace", "append"
@@ -109,7 +110,10 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not show in the returned DataFrame."""
         schema = self.schema or self.spark.read.parquet(self.folder()).schema
-        return self.spark.read.schema(schema).parquet(*(commit.path for commit in self.current()))
+        paths = [commit.path for commit in self.current()]
+        if not paths:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class KeyedTable:

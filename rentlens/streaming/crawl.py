@@ -16,6 +16,8 @@ from rentlens.settings import CrawlSettings, Region
 from rentlens.sources.tables import KeyedTable, Table
 from rentlens.streaming.sinks import once_per_batch, upsert_into, watch
 
+FEED_COLUMNS = (*RUN, *FEED_ORDER, "id", "has_anchor")
+
 _HEALTH_COUNTS = {
     "page_count": "true",
     "transport_errors": "status IS NULL",
@@ -82,7 +84,7 @@ def track_early_stop(
     cards = (
         watch(spark, inbox, schemas.LISTING_CARDS)
         .where("has_anchor")
-        .selectExpr(*RUN, *FEED_ORDER, "id", "has_anchor", "date(run_ts) AS run_day")
+        .selectExpr(*FEED_COLUMNS, "date(run_ts) AS run_day")
     )
     history, statuses = Table(spark, f"{output}/cards", cards.schema), _status_table(spark, output)
 

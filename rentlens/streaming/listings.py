@@ -23,6 +23,8 @@ from rentlens.sources import deliveries
 from rentlens.sources.tables import KeyedTable, Table
 from rentlens.streaming.sinks import once_per_batch, upsert_into, watch
 
+PRICE_COLUMNS = ("id", "fecha_scrape", "precio", "moneda")
+
 _CLEANED = schemas.struct(*schemas.CLEAN_LISTINGS, region=TEXT, fecha_scrape=LOCAL_TIME)
 
 
@@ -33,7 +35,7 @@ def ingest_deliveries(
     table_name: str,
     transform: Callable[[DataFrame], DataFrame],
 ) -> DataStreamWriter:
-    """Append the transformed good records of arriving CSV files to a table, the bad to `quarantine`."""
+    """Append arriving CSV files: good records, transformed, to a table; the bad to `quarantine`."""
     table, quarantine = Table(spark, f"{output}/{table_name}"), Table(spark, f"{output}/quarantine")
 
     def append(records: DataFrame, label: str) -> None:
@@ -101,7 +103,8 @@ def alert_on_bargains(
     )
     alerts = (
         attach(listings, place_norms(published), place_keys(), "inner")
-        .where(f"price_per_m2 >= norm * {believable_from}BD AND price_per_m2 < norm * {cheap_below}BD")
+        .where(F.col("price_per_m2") >= F.col("norm") * believable_from)
+        .where(F.col("price_per_m2") < F.col("norm") * cheap_below)
         .groupBy("id")
         .agg(
             F.min("fecha_scrape").alias("first_bargain_at"),
@@ -127,12 +130,13 @@ def follow_price_changes(spark: SparkSession, inbox: str, output: str) -> DataSt
     """Keep each ad's raises, cuts and currency switches current, in scrape order.
 
     A late row can fall anywhere in an ad's history, so the ads of a batch are counted again from
-    their stored prices. These are a table, not one state value per ad, which a paid ad would outgrow.
+    their stored prices, at the cost of one scan of that narrow table per batch. One state value
+    per ad would avoid the scan, but a paid ad that is in every run would outgrow it.
     """
     prices = (
         watch(spark, inbox, schemas.SNAPSHOT_ROWS)
         .where("id IS NOT NULL AND precio IS NOT NULL")
-        .select("id", "fecha_scrape", "precio", "moneda")
+        .select(*PRICE_COLUMNS)
     )
     history = Table(spark, f"{output}/prices", prices.schema)
     changes = _price_changes_table(spark, output)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rentlens.session import listing_per_core
 from rentlens.sources import files
 from rentlens.sources.scratch import scratch_folder
 
@@ -35,11 +36,12 @@ def replay(
     lay_out(numbered.drop("borders"), staging, "batch_no")
 
     files.make_folder(spark, inbox)
-    query = job(inbox).start()
-    try:
-        for number in range(batches):
-            if files.exists(spark, f"{staging}/batch_no={number}"):
-                files.move(spark, f"{staging}/batch_no={number}", f"{inbox}/batch-{number}")
-                query.processAllAvailable()
-    finally:
-        query.stop()
+    with listing_per_core(spark):
+        query = job(inbox).start()
+        try:
+            for number in range(batches):
+                if files.exists(spark, f"{staging}/batch_no={number}"):
+                    files.move(spark, f"{staging}/batch_no={number}", f"{inbox}/batch-{number}")
+                    query.processAllAvailable()
+        finally:
+            query.stop()

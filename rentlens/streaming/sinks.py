@@ -1,7 +1,7 @@
 """Reading arriving files, and writing micro-batches exactly once.
 
 Jobs return a `DataStreamWriter`. Call `start()` to keep one running, or pass it to `catch_up` from
-a scheduler. Its checkpoint lies in the job's output folder, so either way it goes on where it stopped.
+a scheduler. Its checkpoint lies in the job's output folder, so it always goes on where it stopped.
 """
 
 from collections.abc import Callable
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from rentlens.session import listing_per_core
 from rentlens.sources.tables import KeyedTable, Table
 
 
@@ -44,6 +45,7 @@ def upsert_into(updates: DataFrame, output: str, table: KeyedTable) -> DataStrea
     return once_per_batch(updates, output, table.log, table.upsert)
 
 
-def catch_up(job: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
     """Process everything that has arrived so far, then stop."""
-    job.trigger(availableNow=True).start().awaitTermination()
+    with listing_per_core(spark):
+        job.trigger(availableNow=True).start().awaitTermination()

@@ -53,7 +53,10 @@ _CARD_TEXTS = {
         *("9" * 18, "9" * 19, "٣", "\N{EM SPACE}12\n3", "-5", "$ 705.000"),
     ],
     "expenses_text": [None, "", "+ $141.000\nexpensas", f"$1 ${NBSP}9.500\r\nx", "+ $1 exp", "12"],
-    "area_text": [None, "", "43,50 m²", "1.200 m²", "1.200,5 m²", "45m²", " 4", "5,", "nan", "45\n"],
+    "area_text": [
+        *(None, "", "43,50 m²", "1.200 m²", "1.200,5 m²"),
+        *("45m²", " 4", "5,", "nan", "45\n"),
+    ],
     "bedrooms_text": [None, "", "2 dorm.", "Monoam.", "1.5 dorm.", f"2{NBSP}dorm.", "03"],
 }
 
@@ -135,7 +138,8 @@ def _delivery(pick, number: int) -> dict:
     content.write(pick(["", "\N{BYTE ORDER MARK}"]) + ",".join(schemas.SNAPSHOT.names) + "\r\n")
     for _ in range(pick([0, 1, 30, 60])):
         record = list(_snapshot(pick).values())[: pick([13] * 10 + [3, 12, 14])]
-        record[-1] = pick([record[-1]] * 12 + ["2025-02-30 00:00:00", "2025-01-01 00:00:00.5", None])
+        wrong_times = ["2025-02-30 00:00:00", "2025-01-01 00:00:00.5", None]
+        record[-1] = pick([record[-1]] * 12 + wrong_times)
         line = io.StringIO()
         csv.writer(line, quoting=pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(record)
         content.write(line.getvalue()[:-2] + pick(["\n", "\r\n", "\n\n", "\r\n\r\n"]))
@@ -181,10 +185,12 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         "crawl_regions": [region._asdict() for region in defaults.REGIONS],
         "place_rules": [rule._asdict() for rule in place_rules],
         "comuna_rules": [
-            rule._asdict() for rule in (ComunaRule(99, "RECOLETA", "Loses"), *defaults.RULES.comunas)
+            rule._asdict()
+            for rule in (ComunaRule(99, "RECOLETA", "Loses"), *defaults.RULES.comunas)
         ],
         "address_rules": [
-            rule._asdict() for rule in (AddressRule(9, "0%_REAL", "Boedo"), *defaults.RULES.addresses)
+            rule._asdict()
+            for rule in (AddressRule(9, "0%_REAL", "Boedo"), *defaults.RULES.addresses)
         ],
         "exchange_rates": [
             {"rate_date": day, "ars_per_usd": rate}

@@ -52,7 +52,8 @@ def _text(elements: list[Element]) -> str | None:
 
 
 def _card_fields(card: Element) -> dict:
-    texts = {name: _text(_with_class(card, getattr(_LAYOUT, name))) for name in schemas.CARD_FIELDS[2:8]}
+    by_class = [name for name in schemas.CARD_FIELDS if hasattr(_LAYOUT, name)]
+    texts = {name: _text(_with_class(card, getattr(_LAYOUT, name))) for name in by_class}
     parents = {child: parent for parent in card.iter() for child in parent}
     for name, token in (("area_text", _LAYOUT.area_icon), ("bedrooms_text", _LAYOUT.bedrooms_icon)):
         icons = _with_class(card, token)
@@ -71,7 +72,8 @@ def _card_fields(card: Element) -> dict:
 @cache
 def cards(data_dir: str) -> list[dict]:
     """The cards of all stored pages, each with its page's columns and scan outcome."""
-    scans = {row["page_id"]: row for row in run_sql(extraction_sql.SCAN_PAGES, data_dir).to_pylist()}
+    outcomes = run_sql(extraction_sql.SCAN_PAGES, data_dir).to_pylist()
+    scans = {row["page_id"]: row for row in outcomes}
     found = []
     for page in stored_rows(data_dir, "search_pages"):
         marked = _with_class(_Tree(page.pop("html") or "").open[0], _LAYOUT.card)
@@ -83,7 +85,8 @@ def cards(data_dir: str) -> list[dict]:
 
 def snapshots(data_dir: str, stored_before: datetime = datetime.max) -> pa.Table:
     """What extraction makes of the pages stored before a time."""
-    pages = [page for page in stored_rows(data_dir, "search_pages") if page["stored_at"] < stored_before]
+    stored = stored_rows(data_dir, "search_pages")
+    pages = [page for page in stored if page["stored_at"] < stored_before]
     scans = run_sql(
         extraction_sql.SCAN_PAGES, data_dir, search_pages=arrow_table(pages, schemas.SEARCH_PAGES)
     )
@@ -105,32 +108,37 @@ def snapshots(data_dir: str, stored_before: datetime = datetime.max) -> pa.Table
 
 
 def _typed(record: list[str]) -> dict:
+    if len(record) != len(schemas.SNAPSHOT):
+        raise ValueError("field_count")
     row = {name: text or None for name, text in zip(schemas.SNAPSHOT.names, record, strict=True)}
     forms = {
-        **dict.fromkeys(("precio", "expensas", "dormitorios", "ambientes"), (r"\d{1,18}", int)),
+        **dict.fromkeys(("precio", "expensas"), (r"\d{1,18}", int)),
         "superficie": (r"\d+(\.\d+)?", float),
+        **dict.fromkeys(("dormitorios", "ambientes"), (r"\d{1,18}", int)),
         "fecha_scrape": (r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{6})?", datetime.fromisoformat),
     }
     for name, (form, convert) in forms.items():
         if row[name] is not None or name == "fecha_scrape":
-            if not re.fullmatch(form, row[name] or "", re.ASCII):
-                raise ValueError(name)
-            row[name] = convert(row[name])
+            try:
+                row[name] = convert(re.fullmatch(form, row[name], re.ASCII)[0])
+            except (TypeError, ValueError):
+                raise ValueError(f"bad_{name}") from None
     return row
 
 
-def delivered(data_dir: str) -> tuple[pa.Table, list[str]]:
-    """The good records of the delivered files, and the file name of each bad one."""
-    good, bad = [], []
+def delivered(data_dir: str) -> tuple[pa.Table, list[tuple[str, str, str]]]:
+    """The good records of the delivered files, and each record's region, outcome and file name."""
+    good, outcomes = [], []
     for file in stored_rows(data_dir, "snapshot_files"):
         name = re.fullmatch(r"datos_scrape_(.+)\d{8}_\d{6}\.csv", file["file_name"])
-        records = [record for record in csv.reader(io.StringIO(file["content"], newline="")) if record]
+        records = list(filter(None, csv.reader(io.StringIO(file["content"], newline=""))))
         for record in records[1:] if name else ():
             try:
                 good.append({**_typed(record), "region": name[1]})
-            except ValueError:
-                bad.append(file["file_name"])
-    return arrow_table(good, schemas.REGIONAL_SNAPSHOT), bad
+                outcomes.append((name[1], "good", name[0]))
+            except ValueError as reason:
+                outcomes.append((name[1], str(reason), name[0]))
+    return arrow_table(good, schemas.REGIONAL_SNAPSHOT), outcomes
 
 
 def raw_rows(data_dir: str, snapshot_rows: pa.Table) -> pa.Table:

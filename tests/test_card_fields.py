@@ -63,7 +63,8 @@ CASES = {
 
 @pytest.mark.parametrize("function", CASES, ids=lambda function: function.__name__)
 def test_worked_cases(spark, function):
-    texts = frame(spark, [{"text": text} for text in CASES[function]], schemas.struct(text=schemas.TEXT))
+    rows = [{"text": text} for text in CASES[function]]
+    texts = frame(spark, rows, schemas.struct(text=schemas.TEXT))
     assert dict(texts.select("text", function("text")).collect()) == CASES[function]
 
 

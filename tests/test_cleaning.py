@@ -103,13 +103,15 @@ def test_built_in_rules_act_like_the_rule_tables(spark, sample_dir):
 
 
 def test_price_limits_are_exclusive(spark):
-    ads = [(30000, ""), (30001, ""), (65000, "alquiler"), (65001, "alquiler"), (390000, ""), (390001, "")]
-    fixed = cleaning.fix_outliers(listings(spark, "price title currency", [(*ad, "USD") for ad in ads]))
-    assert_same_rows(fixed.select("price", "currency"), [(30000, "USD"), (65001, "$"), (390001, "$")])
+    titles = {30000: "", 30001: "", 65000: "alquiler", 65001: "alquiler", 390000: "", 390001: ""}
+    given = listings(spark, "price title currency", [(*ad, "USD") for ad in titles.items()])
+    fixed = cleaning.fix_outliers(given).select("price", "currency")
+    assert_same_rows(fixed, [(30000, "USD"), (65001, "$"), (390001, "$")])
 
 
 def test_missing_and_empty_neighborhoods_have_their_own_medians(spark):
-    areas = [(None, 20), (None, None), ("", 60), ("", None), ("x", 40.01), ("x", 40.02), ("x", None)]
+    groups = {None: [20, None], "": [60, None], "x": [40.01, 40.02, None]}
+    areas = [(name, area) for name, group in groups.items() for area in group]
     given = listings(spark, "neighborhood area_m2 city", [(*row, "Lanus") for row in areas])
     expected = [20, 20, 60, 60, *map(Decimal, ["40.01", "40.02", "40.02"])]
     assert_same_rows(impute.impute_by_location(given).select("area_m2"), zip(expected))
@@ -136,14 +138,19 @@ def test_audit_keeps_dropped_rows_as_they_came(spark, worked_raw, tmp_path):
     jobs.audit_cleaning(worked_raw, str(tmp_path), defaults.RULES)
     assert_same_rows(
         Table(spark, str(tmp_path)).read().select("id", "step_name", "district"),
-        [(4, "dedup_listings", "Palermo"), (7, "price_outlier", "Wilde"), (8, "missing_price", "Wilde")],
+        [
+            (4, "dedup_listings", "Palermo"),
+            (7, "price_outlier", "Wilde"),
+            (8, "missing_price", "Wilde"),
+        ],
     )
 
 
 def test_refresh_report_matches_brute_force(spark, data_dir):
     old_raw = run_sql("FROM raw_listings", data_dir)
     added = brute_force.raw_rows(data_dir, brute_force.delivered(data_dir)[0])
-    old, new = (brute_force.clean_rows(data_dir, r) for r in (old_raw, pa.concat_tables([old_raw, added])))
+    old = brute_force.clean_rows(data_dir, old_raw)
+    new = brute_force.clean_rows(data_dir, pa.concat_tables([old_raw, added]))
     sql = """
         SELECT state, lower(rtrim(city, ' ')) AS city,
             count(*) FILTER (side = 1) AS rows_before, count(*) FILTER (side = 2) AS rows_after,

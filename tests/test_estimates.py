@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -24,7 +25,8 @@ def unit_rows(data_dir: str, columns: str, condition: str = "true") -> dict[tupl
 
 
 def test_approximate_medians_are_within_one_percent_of_the_middle(spark, data_dir):
-    units, result = unit_rows(data_dir, "y, x, per_m2"), by_unit(market.approx_unit_medians(spark, data_dir))
+    units = unit_rows(data_dir, "y, x, per_m2")
+    result = by_unit(market.approx_unit_medians(spark, data_dir))
     assert result.keys() == units.keys()
     for unit, [(listings, *medians)] in result.items():
         assert listings == len(units[unit])
@@ -43,7 +45,7 @@ def test_distinct_ads_are_within_five_percent(spark, data_dir):
     assert_same_rows([row[:3] for row in result], [(*key, len(ids)) for key, ids in days.items()])
     for region, day, _, *estimated in result:
         for estimate, span in zip(estimated, (1, 28), strict=True):
-            lists = [ids for (r, d), ids in days.items() if r == region and 0 <= (day - d).days < span]
+            lists = [days.get((region, day - timedelta(back)), []) for back in range(span)]
             assert estimate == pytest.approx(len(set().union(*lists)), rel=0.05, abs=2)
 
 
@@ -58,9 +60,9 @@ def test_samples_resemble_their_units_in_any_row_order(spark, data_dir):
         assert {row[3] for row in drawn} == {len(rows) / len(drawn)}
         assert Counter(row[:3] for row in drawn) <= Counter(rows)
         for column in (1, 2):
-            whole, part = (np.sort([float(row[column]) for row in group]) for group in (rows, drawn))
-            shares = [np.searchsorted(group, whole, "right") / len(group) for group in (whole, part)]
-            assert abs(shares[0] - shares[1]).max() <= 0.2
+            whole, part = (np.sort([float(r[column]) for r in group]) for group in (rows, drawn))
+            in_whole, in_part = (np.searchsorted(v, whole, "right") / len(v) for v in (whole, part))
+            assert abs(in_whole - in_part).max() <= 0.2
     shuffled = load(spark, data_dir, "published_listings").repartition(5)
     assert_same_rows(estimates.scatter_sample(shuffled), sample)
 

@@ -13,6 +13,7 @@ from tests import brute_force, markup
 from tests.support import (
     Stopped,
     arrow_table,
+    as_tuples,
     assert_same_rows,
     assert_same_table,
     files_under,
@@ -25,7 +26,8 @@ MONDAY, TUESDAY = datetime(2025, 9, 1, 8), datetime(2025, 9, 2, 8)
 
 def page(page_id, ids, slug="lanus", page_no=1, run_ts=MONDAY, status=200):
     html = markup.page({"id": ad} for ad in ids)
-    return dict(page_id=page_id, url=markup.url(slug, page_no), html=html, status=status, run_ts=run_ts)
+    url = markup.url(slug, page_no)
+    return {"page_id": page_id, "url": url, "html": html, "status": status, "run_ts": run_ts}
 
 
 @pytest.fixture
@@ -35,7 +37,8 @@ def run(spark, tmp_path):
     def attempt(job, pages, regions=defaults.REGIONS, **settings):
         stored = frame(spark, pages, schemas.SEARCH_PAGES)
         job(stored, regions, str(tmp_path), CrawlSettings(**settings))
-        return "".join(sorted(row.id for row in extraction.snapshots(spark, str(tmp_path)).collect()))
+        written = extraction.snapshots(spark, str(tmp_path))
+        return "".join(sorted(row.id for row in written.collect()))
 
     return attempt
 
@@ -52,15 +55,16 @@ def test_written_snapshots_match_brute_force(spark, data_dir):
 
 def test_resumed_run_sizes_match_brute_force(spark, data_dir):
     before, after = (
-        Counter((r["region"], r["fecha_scrape"]) for r in brute_force.snapshots(data_dir, t).to_pylist())
-        for t in (datetime(2025, 11, 1), datetime.max)
+        Counter(as_tuples(brute_force.snapshots(data_dir, time).select(["region", "fecha_scrape"])))
+        for time in (datetime(2025, 11, 1), datetime.max)
     )
     expected = [(*run, before[run], after[run]) for run in before | after]
     assert_same_rows(queries.resume_extraction(spark, data_dir), expected)
 
 
 def test_selector_coverage_matches_brute_force(spark, data_dir):
-    cards = [c for c in brute_force.cards(data_dir) if c["has_anchor"] and (c["status"] or 400) < 400]
+    fetched = [card for card in brute_force.cards(data_dir) if (card["status"] or 400) < 400]
+    cards = [card for card in fetched if card["has_anchor"]]
     expected = []
     for field in schemas.CARD_FIELDS:
         found = Counter(card["run_ts"].date() for card in cards if card[field])

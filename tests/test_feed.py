@@ -26,7 +26,8 @@ def cards_of(spark, runs: dict[str, str]):
         for place, letter in enumerate(letters)
     ]
     random.Random(0).shuffle(rows)
-    return frame(spark, [{**row, "card_id": n} for n, row in enumerate(rows)], schemas.LISTING_CARDS)
+    numbered = [{**row, "card_id": number} for number, row in enumerate(rows)]
+    return frame(spark, numbered, schemas.LISTING_CARDS)
 
 
 def kept_letters(kept) -> dict[str, str]:
@@ -49,13 +50,15 @@ def crawl(letters: str, stop_after: int) -> tuple[str, int]:
 
 @pytest.mark.parametrize("keep", OPERATORS)
 def test_worked_runs(spark, keep):
-    runs = {**{letters: letters for letters in WORKED}, "avellaneda": "AAAAAAA-B", "banner": "AAA-AAAB"}
+    runs = {"avellaneda": "AAAAAAA-B", "banner": "AAA-AAAB", **{ids: ids for ids in WORKED}}
     kept = kept_letters(keep(cards_of(spark, runs), defaults.REGIONS))
     assert kept == {**WORKED, "avellaneda": "AAAAAAAB", "banner": "A"}
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize(("seed", "length", "stop_after"), [(1, 14, 5), (2, 40, 5), (3, 90, 9), (4, 20, 1)])
+@pytest.mark.parametrize(
+    ("seed", "length", "stop_after"), [(1, 14, 5), (2, 40, 5), (3, 90, 9), (4, 20, 1)]
+)
 def test_streaks_carry_across_partitions(spark, seed, length, stop_after):
     draw = random.Random(seed)
     runs = {region: "".join(draw.choices("AAAAAAAA-BCDEFG", k=length)) for region in "xyz"}

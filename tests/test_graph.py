@@ -13,14 +13,12 @@ def test_clusters_of_a_long_chain_a_hub_and_loners(spark):
     ids = random.Random(0).sample(range(-(10**6), 10**6), 1_200)
     chain, star, pair, loners = ids[:700], ids[700:1_100], ids[1_100:1_102], ids[1_102:]
     links = [*pairwise(chain), *((star[0], spoke) for spoke in star), pair, pair[::-1]]
-    clusters = connected_clusters(
-        frame(spark, [{"id": node} for node in ids + chain], schemas.struct(id=schemas.LONG)),
-        frame(
-            spark, [{"a": a, "b": b} for a, b in links], schemas.struct(a=schemas.LONG, b=schemas.LONG)
-        ).repartition(16),
-    )
+    nodes = frame(spark, [{"id": node} for node in ids + chain], schemas.struct(id=schemas.LONG))
+    ends = schemas.struct(a=schemas.LONG, b=schemas.LONG)
+    edges = frame(spark, [{"a": a, "b": b} for a, b in links], ends).repartition(16)
     groups = [chain, star, pair, *([node] for node in loners)]
-    assert_same_rows(clusters, [(node, min(group), len(group)) for group in groups for node in group])
+    expected = [(node, min(group), len(group)) for group in groups for node in group]
+    assert_same_rows(connected_clusters(nodes, edges), expected)
 
 
 def test_roots_of_a_deep_path_and_none_ahead_of_a_cycle(spark):

@@ -1,4 +1,6 @@
+import math
 import random
+from collections import defaultdict
 from datetime import datetime
 
 import pytest
@@ -8,7 +10,7 @@ from rentlens.operators.snapshots import union_regions
 from rentlens.plans import loading
 from rentlens.queries import snapshots as queries
 from rentlens.queries import snapshots_sql
-from rentlens.sources import deliveries, snapshot_csv
+from rentlens.sources import snapshot_csv
 from rentlens.sources.tables import Table, load
 from tests import brute_force
 from tests.support import (
@@ -29,10 +31,12 @@ def test_delivered_records_match_the_csv_module(spark, data_dir):
     assert_same_table(queries.read_snapshots(spark, data_dir), brute_force.delivered(data_dir)[0])
 
 
-def test_every_bad_record_is_set_aside(spark, awkward_dir, tmp_path):
-    deliveries.unpack_deliveries(load(spark, awkward_dir, "snapshot_files"), f"{tmp_path}/inbox")
-    bad = deliveries.bad_records(deliveries.read_deliveries(spark, f"{tmp_path}/inbox"))
-    assert_same_rows(bad.select("file_name"), zip(brute_force.delivered(awkward_dir)[1]))
+def test_every_record_is_accounted_for(spark, data_dir):
+    names = defaultdict(list)
+    for region, outcome, file_name in brute_force.delivered(data_dir)[1]:
+        names[region, outcome].append(file_name)
+    expected = [(*key, len(files), len(set(files)), min(files)) for key, files in names.items()]
+    assert_same_rows(queries.delivery_quality(spark, data_dir), expected)
 
 
 def test_quarantine_names_file_reason_and_record(spark, tmp_path):
@@ -57,7 +61,7 @@ def test_quarantine_names_file_reason_and_record(spark, tmp_path):
 
 def test_any_text_survives_the_csv_round_trip_and_a_rerun(spark, tmp_path):
     draw = random.Random(1)
-    pieces = [*'",\\\r\n\t #\0ñ🏡', "\r\n", '""', "null", "\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}"]
+    pieces = [*'",\\\r\n\t #\0ñ🏡\N{BYTE ORDER MARK}\N{LINE SEPARATOR}', "\r\n", '""', "null"]
     texts = [field.name for field in schemas.SNAPSHOT if field.dataType == schemas.TEXT]
     rows = [
         {name: "".join(draw.choices(pieces, k=draw.randint(1, 4))) for name in texts}
@@ -71,11 +75,12 @@ def test_any_text_survives_the_csv_round_trip_and_a_rerun(spark, tmp_path):
 
 
 def test_raw_load_replaces_the_table_and_counts_lost_values(spark, tmp_path):
-    rows = [{"id": "emp-1", "precio": 10**17}, {"id": "007", "superficie": float("nan"), "precio": 5}]
+    rows = [{"id": "emp-1", "precio": 10**17}, {"id": "007", "superficie": math.nan, "precio": 5}]
     snapshots = frame(spark, rows, schemas.SNAPSHOT)
     loading.load_raw_table(union_regions(snapshots, snapshots), str(tmp_path))
     loading.load_raw_table(snapshots, str(tmp_path))
-    assert_same_rows(Table(spark, f"{tmp_path}/raw").read().select("id", "price"), [(None, None), (7, 5)])
+    raw = Table(spark, f"{tmp_path}/raw").read()
+    assert_same_rows(raw.select("id", "price"), [(None, None), (7, 5)])
     failures = Table(spark, f"{tmp_path}/conversion_failures").read().where("given_values > 0")
     assert_same_rows(failures, [("id", 2, 1), ("price", 2, 1), ("surface_m2", 1, 1)])
 
@@ -108,9 +113,12 @@ def test_upsert_goes_on_after_a_stop_and_ignores_replays(spark, awkward_dir, tmp
 def test_upsert_takes_in_a_month_that_has_grown(spark, tmp_path):
     def sighting(ad, day, price):
         time = datetime(2025, 9, day)
-        return {"id": ad, "precio": price, "fecha_scrape": time, "loaded_at": time, "region": "caba"}
+        return dict(id=ad, precio=price, fecha_scrape=time, loaded_at=time, region="caba")
 
     first = [sighting("1", 10, 500), sighting(None, 10, 1)]
     for rows in (first, [*first, sighting("1", 20, None), sighting("1", 5, 400)]):
-        table = loading.upsert_current_listings(frame(spark, rows, schemas.SNAPSHOT_ROWS), str(tmp_path))
-    assert_same_rows(table.selectExpr("day(first_seen)", "day(last_seen)", "precio"), [(5, 20, None)])
+        loaded = frame(spark, rows, schemas.SNAPSHOT_ROWS)
+        table = loading.upsert_current_listings(loaded, str(tmp_path))
+    days_and_price = table.selectExpr("day(first_seen)", "day(last_seen)", "precio")
+    assert_same_rows(days_and_price, [(5, 20, None)])
+    assert Table(spark, f"{tmp_path}/quarantine").read().count() == 1

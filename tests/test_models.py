@@ -9,7 +9,7 @@ from rentlens import schemas
 from rentlens.models.area import build_area_model
 from rentlens.models.comuna import build_comuna_model
 from rentlens.models.rent import build_rent_model
-from rentlens.models.sale_ads import detect_sale_ads
+from rentlens.models.sale_ads import KINDS, detect_sale_ads
 from rentlens.models.same_flat import match_flats
 from rentlens.models.segments import build_segments
 from rentlens.queries import models
@@ -19,14 +19,14 @@ from tests.support import assert_same_rows, frame, run_sql, stored_rows
 
 
 @pytest.mark.parametrize(
-    ("build", "table", "target", "prediction", "baseline", "gain"),
+    ("build", "table", "target", "baseline", "gain"),
     [
-        (build_rent_model, "published_listings", "price", "predicted_price", "size_line_error", 0.8),
-        (build_area_model, "raw_listings", "surface_m2", "predicted_m2", "location_median_error", 0.7),
+        (build_rent_model, "published_listings", "price", "size_line_error", 0.8),
+        (build_area_model, "raw_listings", "surface_m2", "location_median_error", 0.7),
     ],
 )
 def test_regressions_beat_their_baselines_without_seeing_test_rows(
-    spark, sample_dir, tmp_path, build, table, target, prediction, baseline, gain
+    spark, sample_dir, tmp_path, build, table, target, baseline, gain
 ):
     rows = load(spark, sample_dir, table)
     predictions = build(rows, str(tmp_path))
@@ -36,7 +36,7 @@ def test_regressions_beat_their_baselines_without_seeing_test_rows(
 
     altered = F.expr(f"if(id % 5 = 0, 77, {target})").cast(schemas.AMOUNT)
     retrained = build(rows.withColumn(target, altered), str(tmp_path))
-    assert_same_rows(retrained.select("id", prediction), predictions.select("id", prediction))
+    assert_same_rows(retrained.drop(target, "is_test"), predictions.drop(target, "is_test"))
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
@@ -44,7 +44,7 @@ def test_regressions_beat_their_baselines_without_seeing_test_rows(
     ("query", "table", "least"),
     [(models.rent_model, "published_listings", 0.01), (models.area_model, "raw_listings", 14)],
 )
-def test_regressions_give_every_odd_row_a_finite_estimate(spark, request, folder, query, table, least):
+def test_every_odd_row_gets_a_finite_estimate(spark, request, folder, query, table, least):
     data_dir = request.getfixturevalue(folder)
     estimates = np.array([row[-1] for row in query(spark, data_dir).collect()])
     assert len(estimates) == len(stored_rows(data_dir, table))
@@ -79,11 +79,13 @@ def test_every_capital_row_gets_a_known_comuna(spark, data_dir):
     """
     assert_same_rows(predictions.drop("predicted_comuna"), run_sql(sql, data_dir))
     rows = predictions.collect()
-    assert {r.predicted_comuna for r in rows} <= {r.comuna for r in rows if r.comuna and not r.is_test}
+    learned = {row.comuna for row in rows if row.comuna and not row.is_test}
+    assert {row.predicted_comuna for row in rows} <= learned
 
 
 def test_no_comuna_is_predicted_without_training_rows(spark, tmp_path):
-    held_out = frame(spark, [{"id": 5, "state": CAPITAL, "comuna": "Comuna 1"}], schemas.CLEAN_LISTINGS)
+    rows = [{"id": 5, "state": CAPITAL, "comuna": "Comuna 1"}]
+    held_out = frame(spark, rows, schemas.CLEAN_LISTINGS)
     assert_same_rows(build_comuna_model(held_out, str(tmp_path)), [(5, "Comuna 1", True, None)])
 
 
@@ -126,13 +128,13 @@ def test_dollar_prices_are_told_apart_better_than_by_fixed_limits(spark, tmp_pat
     for number in range(3_000):
         area = draw.randint(18, 220)
         rent = 11 * area * draw.lognormvariate(0, 0.3)
-        kind = draw.choices(["peso ad", "rent", "pesos", "sale", "placeholder"], [50, 35, 7, 7, 1])[0]
+        (kind,) = draw.choices(["peso ad", *KINDS], [50, 35, 7, 7, 1])
         prices = {"rent": rent, "sale": rent * 190, "placeholder": draw.choice([1, 9_999_999_999])}
         truth[number] = kind
         ads.append(
             {
                 "id": number,
-                "title": "Venta" if kind == "sale" and number % 2 else draw.choice(["Alquiler", None]),
+                "title": draw.choice(["Venta" if kind == "sale" else "Alquiler", "Alquiler", None]),
                 "price": round(prices.get(kind, rent * 1410)),
                 "currency": "$" if kind == "peso ad" else "USD",
                 "area_m2": area if number % 8 else None,
@@ -141,15 +143,17 @@ def test_dollar_prices_are_told_apart_better_than_by_fixed_limits(spark, tmp_pat
         )
     verdicts = detect_sale_ads(frame(spark, ads, schemas.LISTING), str(tmp_path)).collect()
     assert {row.id for row in verdicts} == {n for n, kind in truth.items() if kind != "peso ad"}
-    learned, fixed = (np.mean([r[c] == truth[r.id] for r in verdicts]) for c in ("kind", "kind_by_limits"))
+    learned = np.mean([row.kind == truth[row.id] for row in verdicts])
+    fixed = np.mean([row.kind_by_limits == truth[row.id] for row in verdicts])
     assert learned >= 0.99 and fixed < 0.95
 
 
 def test_reworded_ads_are_matched_to_their_flat(spark, tmp_path):
     draw, ads = random.Random(0), []
-    features = [first + second for first in ("balc", "pati", "lumi", "coch") for second in "abcdefghij"]
+    features = [stem + end for stem in ("balc", "pati", "lumi", "coch") for end in "abcdefghij"]
     for flat in range(1_500):
         street, door = f"Calle{'abcdefghijkl'[flat % 12]}", draw.randint(101, 499)
+        addresses = [f"{street} {door}", f"Av. {street} al {door // 100}00"]
         area, words = draw.randint(25, 120), draw.sample(features, 6)
         rent, expenses = (area * level * draw.lognormvariate(0, 0.3) for level in (11, 2_500))
         for advertiser in range(draw.choice([1, 1, 2, 3])):
@@ -157,7 +161,7 @@ def test_reworded_ads_are_matched_to_their_flat(spark, tmp_path):
             ads.append(
                 {
                     "id": 10 * flat + advertiser,
-                    "address": draw.choice([f"{street} {door}", f"Av. {street} al {door // 100}00"]),
+                    "address": draw.choice(addresses),
                     "title": " ".join([*draw.sample(words, 5), draw.choice(features)]),
                     "price": round(rent * draw.uniform(0.97, 1.03) * (1410 if in_pesos else 1)),
                     "currency": "$" if in_pesos else "USD",
@@ -177,7 +181,9 @@ def test_reworded_ads_are_matched_to_their_flat(spark, tmp_path):
 
 
 def test_open_ended_models_cover_their_rows(spark, data_dir):
-    dollar_ads = "SELECT id, price FROM raw_listings WHERE rtrim(currency) ILIKE 'usd' AND price NOT NULL"
+    dollar_ads = """
+        SELECT id, price FROM raw_listings WHERE rtrim(currency) ILIKE 'usd' AND price IS NOT NULL
+    """
     verdicts = models.sale_ad_detection(spark, data_dir)
     assert_same_rows(verdicts.select("id", "price"), run_sql(dollar_ads, data_dir))
     ids = run_sql("SELECT DISTINCT id FROM raw_listings WHERE id IS NOT NULL", data_dir)

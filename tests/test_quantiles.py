@@ -10,7 +10,8 @@ from tests.support import assert_same_rows, frame
 
 SCHEMA = schemas.struct(key=schemas.TEXT, amount=schemas.DOUBLE, times=schemas.LONG)
 AMOUNTS = st.none() | st.sampled_from([0.0, 500.0, 500.01]) | st.floats(-1e9, 1e9)
-ROWS = st.lists(st.tuples(st.sampled_from([None, "a", "b"]), AMOUNTS, st.integers(1, 4)), max_size=60)
+KEYS = st.sampled_from([None, "a", "b"])
+ROWS = st.lists(st.tuples(KEYS, AMOUNTS, st.integers(1, 4)), max_size=60)
 
 
 def table(spark, rows):
@@ -32,13 +33,13 @@ def test_weighted_percentiles_match_numpy_at_every_level(spark, rows):
         {"x": "amount"},
         weight="times",
         levels=rollup_levels(["key"]),
-        fractions=[0.5, 0.9],
+        percents=[50, 90],
     )
     result = values.agg(
         rows=values.rows(),
         known=values.count("x"),
         median=values.median("x"),
-        p90=values.percentile("x", 0.9),
+        p90=values.percentile("x", 90),
     )
     groups = [(k, 0, *summary([r for r in rows if r[0] == k])) for k in {row[0] for row in rows}]
     assert_same_rows(result, [*groups, (None, 1, *summary(rows))])

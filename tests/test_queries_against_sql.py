@@ -13,10 +13,11 @@ from rentlens.queries import (
 )
 from tests.support import assert_same_table, run_sql
 
+SQL_MODULES = (extraction_sql, snapshots_sql, cleaning_sql, quality_sql, market_sql, streams_sql)
 STATED = [
     pytest.param(query, getattr(module, name.upper()), id=name)
     for name, query in catalog().items()
-    for module in (extraction_sql, snapshots_sql, cleaning_sql, quality_sql, market_sql, streams_sql)
+    for module in SQL_MODULES
     if module.__name__ == f"{query.__module__}_sql" and hasattr(module, name.upper())
 ]
 

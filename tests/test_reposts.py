@@ -23,8 +23,10 @@ def test_a_crowded_block_loses_no_pair_at_any_title_length(spark, threshold):
         for number, words in enumerate(titles)
     ]
     similarities = {
-        (i, j): Fraction(len(a & b), len(a | b)) for (i, a), (j, b) in combinations(enumerate(titles), 2)
+        (i, j): Fraction(len(a & b), len(a | b))
+        for (i, a), (j, b) in combinations(enumerate(titles), 2)
     }
     expected = [(*pair, float(share)) for pair, share in similarities.items() if share >= threshold]
     assert len(expected) > 50
-    assert_same_rows(near_duplicate_pairs(frame(spark, ads, schemas.CLEAN_LISTINGS), threshold), expected)
+    found = near_duplicate_pairs(frame(spark, ads, schemas.CLEAN_LISTINGS), threshold)
+    assert_same_rows(found, expected)

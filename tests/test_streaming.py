@@ -4,7 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rentlens import defaults, schemas
+from rentlens import schemas
+from rentlens.defaults import REGIONS, RULES
 from rentlens.queries import cleaning_sql, snapshots_sql, streams, streams_sql
 from rentlens.sources.rules import read_place_rules
 from rentlens.sources.tables import KeyedTable, Table, load
@@ -52,7 +53,7 @@ def test_first_seen_emits_nothing_twice_across_restarts(spark, awkward_dir, tmp_
     pages, inbox = stored_rows(awkward_dir, "search_pages"), tmp_path / "inbox"
     for batch in (pages[100:], pages):
         deliver(inbox, batch, "search_pages")
-        catch_up(crawl.emit_first_seen(spark, str(inbox), str(tmp_path), defaults.REGIONS))
+        catch_up(spark, crawl.emit_first_seen(spark, str(inbox), str(tmp_path), REGIONS))
     assert_same_rows(crawl.seen_ids(spark, str(tmp_path)), first_sightings(awkward_dir))
 
 
@@ -61,33 +62,41 @@ def test_a_horizon_ignores_pages_of_much_older_runs(spark, tmp_path):
     for ad, age in (("new", 0), ("new", 0), ("late", 5), ("too late", 50)):
         page = {"url": markup.url("lanus", 1), "html": markup.page([{"id": ad}]), "status": 200}
         deliver(inbox, [{**page, "run_ts": datetime(2025, 12, 1) - timedelta(age)}], "search_pages")
-        catch_up(crawl.emit_first_seen(spark, str(inbox), output, defaults.REGIONS, horizon="30 days"))
+        job = crawl.emit_first_seen(spark, str(inbox), output, REGIONS, horizon="30 days")
+        catch_up(spark, job)
     assert_same_rows(crawl.seen_ids(spark, output).select("id"), [("new",), ("late",)])
 
 
-@pytest.mark.parametrize("name", ["early_stop", "fetch_health", "bargain_alerts", "price_changes", "price_size_fit"])
+@pytest.mark.parametrize(
+    "name", ["early_stop", "fetch_health", "bargain_alerts", "price_changes", "price_size_fit"]
+)
 def test_stops_and_another_arrival_order_change_nothing(spark, awkward_dir, tmp_path, name):
     inbox, output = tmp_path / "inbox", str(tmp_path)
     table, job, arguments, result = {
-        "early_stop": ("listing_cards", crawl.track_early_stop, [defaults.REGIONS], crawl.run_statuses),
-        "fetch_health": ("search_pages", crawl.watch_fetch_health, [defaults.REGIONS], crawl.fetch_health),
+        "early_stop": ("listing_cards", crawl.track_early_stop, [REGIONS], crawl.run_statuses),
+        "fetch_health": ("search_pages", crawl.watch_fetch_health, [REGIONS], crawl.fetch_health),
         "bargain_alerts": (
             "snapshot_rows",
             listings.alert_on_bargains,
             [load(spark, awkward_dir, "published_listings"), read_place_rules(spark, awkward_dir)],
             listings.bargain_alerts,
         ),
-        "price_changes": ("snapshot_rows", listings.follow_price_changes, [], listings.repriced_ads),
+        "price_changes": (
+            "snapshot_rows",
+            listings.follow_price_changes,
+            [],
+            listings.repriced_ads,
+        ),
         "price_size_fit": ("published_listings", listings.fit_unit_lines, [], listings.unit_lines),
     }[name]
     rows = stored_rows(awkward_dir, table)
 
     # Stop once with a batch stored but not yet in the checkpoint, and once before it is stored.
-    for batch, stop_point in ((rows[1::2], (KeyedTable, "upsert")), (rows[::2], (Table, "current"))):
+    for batch, *stop_point in ((rows[1::2], KeyedTable, "upsert"), (rows[::2], Table, "current")):
         deliver(inbox, batch, table)
         with stop_after(*stop_point), pytest.raises(StreamingQueryException, match="Stopped"):
-            catch_up(job(spark, str(inbox), output, *arguments))
-    catch_up(job(spark, str(inbox), output, *arguments))
+            catch_up(spark, job(spark, str(inbox), output, *arguments))
+    catch_up(spark, job(spark, str(inbox), output, *arguments))
     expected = run_sql(getattr(streams_sql, f"STREAM_{name.upper()}"), awkward_dir)
     assert_same_rows(result(spark, output), expected)
 
@@ -99,11 +108,13 @@ def test_a_delivery_is_appended_once_despite_stops(spark, tmp_path):
     (tmp_path / "inbox/datos_scrape_caba20250901_000000.csv").write_text("\n".join(lines))
 
     def run():
-        catch_up(listings.clean_snapshots(spark, f"{tmp_path}/inbox", str(tmp_path), defaults.RULES))
+        job = listings.clean_snapshots(spark, f"{tmp_path}/inbox", str(tmp_path), RULES)
+        catch_up(spark, job)
 
     for appends in (1, 2):
         with stop_after(Table, "append", appends), pytest.raises(StreamingQueryException):
             run()
     run()
-    assert_same_rows(listings.cleaned_snapshots(spark, str(tmp_path)).select("id", "price"), [(1, 1)])
+    cleaned = listings.cleaned_snapshots(spark, str(tmp_path))
+    assert_same_rows(cleaned.select("id", "price"), [(1, 1)])
     assert Table(spark, f"{tmp_path}/quarantine").read().count() == 1

@@ -69,7 +69,8 @@ def test_a_result_that_must_be_small_is_never_cut_short(spark):
 
 
 def test_temporary_settings_are_restored(spark):
-    with configured(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.files.minPartitionNum": 2}):
+    settings = {"spark.sql.shuffle.partitions": 3, "spark.sql.files.minPartitionNum": 2}
+    with configured(spark, settings):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
