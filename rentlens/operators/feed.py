@@ -29,13 +29,13 @@ def keeps_repeats(regions: Sequence[Region]) -> Column:
 def trim_capped_runs(
     cards: DataFrame, regions: Sequence[Region], stop_after: int = _STOP_AFTER
 ) -> DataFrame:
-    """The fresh cards before each run's stop, with all their columns.
+    """The fresh cards before each run's stop, with all their columns, partitioned by run.
 
     Each run is handled by one task, so it must be bounded: extraction passes at most one copy of
     each of `max_pages` pages.
     """
-    run = Window.partitionBy(*RUN).orderBy("page_no", "card_pos")
-    same_ad = Window.partitionBy(*RUN, "id").orderBy("page_no", "card_pos")
+    run = Window.partitionBy("run_ts", "region").orderBy("page_no", "card_pos")
+    same_ad = Window.partitionBy("id", *RUN).orderBy("page_no", "card_pos")
     recent_repeats = F.count_if("is_repeat").over(run.rowsBetween(1 - stop_after, 0))
     return (
         cards.where("has_anchor")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.literals import constant
-from rentlens.operators.joins import lookup_join
+from rentlens.operators.joins import attach
 from rentlens.settings import CrawlSettings, Region
 from rentlens.sources.scratch import materialize
 
@@ -42,6 +42,22 @@ def drop_failed_pages(pages: DataFrame) -> DataFrame:
     return pages.where(was_fetched())
 
 
+def mark_repeats(pages: DataFrame) -> DataFrame:
+    """Add `is_repeat`: whether a `fetched` copy of the same page of a run has a lower `page_id`.
+
+    Only the few pages that were stored twice are looked up, so wide rows need not be shuffled.
+    """
+    repeated = (
+        pages.where("fetched AND region IS NOT NULL")
+        .groupBy(*PAGE)
+        .agg(F.min("page_id").alias("first_page_id"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .drop("copies")
+    )
+    is_repeat = F.expr("coalesce(page_id > first_page_id, false)")
+    return attach(pages, repeated, PAGE).withColumn("is_repeat", is_repeat).drop("first_page_id")
+
+
 def scan_pages(
     pages: DataFrame, regions: Sequence[Region], max_pages: int = CrawlSettings.max_pages
 ) -> DataFrame:
@@ -51,21 +67,14 @@ def scan_pages(
     `repeat` of a page that was fetched before. Bodies are read once and never shuffled.
     """
     tagged = tag_pages(pages, regions).select("page_id", *PAGE, was_fetched().alias("fetched"))
-    tagged = materialize(tagged)
-    repeated = (
-        tagged.where("fetched AND region IS NOT NULL")
-        .groupBy(*PAGE)
-        .agg(F.min("page_id").alias("first_page_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
     outcome = f"""CASE
         WHEN region IS NULL THEN 'unknown_url'
         WHEN page_no NOT BETWEEN 1 AND {max_pages} THEN 'out_of_range'
         WHEN NOT fetched THEN 'failed'
-        WHEN page_id > first_page_id THEN 'repeat'
+        WHEN is_repeat THEN 'repeat'
         ELSE 'ok'
     END AS outcome"""
-    return lookup_join(tagged, repeated, PAGE).selectExpr("page_id", *PAGE, outcome)
+    return mark_repeats(materialize(tagged)).selectExpr("page_id", *PAGE, outcome)
 
 
 def crawl_run_audit(

@@ -7,14 +7,14 @@ for resumable extraction, the record `finished_runs/`.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens import schemas
 from rentlens.functions.dates import run_stamp
 from rentlens.operators.cards import read_cards, to_snapshot
 from rentlens.operators.feed import trim_capped_runs
-from rentlens.operators.pages import PAGE, crawled_pages, was_fetched
+from rentlens.operators.pages import PAGE, crawled_pages, mark_repeats, was_fetched
 from rentlens.settings import CrawlSettings, Region
 from rentlens.sources import files, snapshot_csv
 from rentlens.sources.scratch import materialize
@@ -58,12 +58,11 @@ def _write_runs(
 ) -> None:
     spark, folder = crawled.sparkSession, f"{output}/snapshots"
     # Bodies are read once and parsed where they lie; only their much smaller cards are shuffled.
-    bodies = crawled.select(
-        *PAGE, "run", "page_id", "url", "status", F.when(was_fetched(), F.col("html")).alias("html")
+    bodies = crawled.withColumn("fetched", was_fetched()).selectExpr(
+        *PAGE, "run", "page_id", "url", "status", "fetched", "if(fetched, html, NULL) AS html"
     )
     parsed = materialize(read_cards(bodies, settings.layout))
-    copy_no = F.row_number().over(Window.partitionBy(*PAGE).orderBy("page_id"))
-    usable = parsed.where("cards IS NOT NULL").withColumn("copy_no", copy_no).where("copy_no = 1")
+    usable = mark_repeats(parsed).where("fetched AND NOT is_repeat")
 
     # A late page can take all listings from a run that was written before.
     runs = parsed.select(*OUTPUT).distinct()
@@ -71,10 +70,10 @@ def _write_runs(
     snapshot_csv.empty_outputs(runs.join(with_listings, list(OUTPUT), "left_anti"), folder)
     cards = usable.selectExpr(*PAGE, "inline(cards)")
     kept = trim_capped_runs(cards, regions, settings.stop_after_repeats)
-    snapshot_csv.write_snapshots(to_snapshot(kept, settings.host), folder)
+    snapshot_csv.write_snapshots(to_snapshot(kept, settings.host), folder, grouped_by_run=True)
 
     report = failed_pages(spark, output)
-    failed = parsed.where("cards IS NULL").select(report.schema.names)
+    failed = parsed.where("NOT fetched").select(report.schema.names)
     if report.last():
         failed = failed.unionByName(report.read().join(runs, list(OUTPUT), "left_anti"))
     report.replace(failed)

@@ -9,7 +9,7 @@ from rentlens import schemas
 from rentlens.operators.history import current_listings, price_history
 from rentlens.operators.snapshots import conversion_failures, to_raw_listings
 from rentlens.sources import deliveries
-from rentlens.sources.scratch import materialize, scratch_folder
+from rentlens.sources.scratch import materialize, scratch_folder, write_split
 from rentlens.sources.small import collect_at_most
 from rentlens.sources.tables import Table
 
@@ -64,9 +64,8 @@ def upsert_current_listings(snapshots: DataFrame, output: str) -> DataFrame:
     if pending:
         # Sorting the open months into folders saves a scan of the whole input per month.
         staging = f"{scratch_folder(spark, 'months')}/rows"
-        dated.where(F.col("month").isin([month for month, _ in pending])).write.parquet(
-            staging, partitionBy="month"
-        )
+        is_pending = F.col("month").isin([month for month, _ in pending])
+        write_split(dated.where(is_pending), staging, "month")
         for month, label in pending:
             batch = spark.read.schema(snapshots.schema).parquet(f"{staging}/month={month}")
             merge_batch(batch, output, label)

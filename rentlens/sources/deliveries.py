@@ -61,7 +61,7 @@ def read_deliveries(spark: SparkSession, folder: str, streaming: bool = False) -
     Records come typed, with their `file_name` and `region`. A bad one also has its first fault as
     `reason` and its text as `record`; split them with `good_records` and `bad_records`.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.options(**files.FILES_OF_ANY_AGE) if streaming else spark.read
     # Spark escapes the name once more than `unpack_deliveries` did.
     file_name = _unescape(_unescape(F.col("_metadata.file_name")))
     region = f"substr(left(file_name, length(file_name) - {len(_SUFFIX)}), {len(_PREFIX) + 1})"

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Without this option, a stream ignores files modified over a week before the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

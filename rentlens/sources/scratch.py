@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentlens.session import configured
 from rentlens.sources import files
 
 
@@ -36,3 +37,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "stage")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def write_split(rows: DataFrame, folder: str, column: str) -> None:
+    """Write a new Parquet folder with a `column=value` subfolder for each of a few values.
+
+    Each task keeps a file open per value, which saves the sort that Spark would do first.
+    """
+    with configured(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 6}):
+        rows.write.parquet(folder, partitionBy=column)

@@ -33,14 +33,16 @@ def _replace_outputs(rows: DataFrame, folder: str, header: bool) -> None:
     ).csv(folder)
 
 
-def write_snapshots(snapshots: DataFrame, folder: str) -> None:
+def write_snapshots(snapshots: DataFrame, folder: str, grouped_by_run: bool = False) -> None:
     """Write the 13 snapshot columns of each run, replacing those runs and leaving all others.
 
-    A run is usually one file. Rebalancing splits an outsized run over several tasks and files.
+    A run is usually one file. Rebalancing splits an outsized run over several tasks and files;
+    it is skipped for rows that are already `grouped_by_run` in tasks of a bounded size.
     """
     run = run_stamp("fecha_scrape").alias("run")
     rows = snapshots.select(*schemas.REGIONAL_SNAPSHOT.names, run)
-    _replace_outputs(rows.hint("rebalance", *OUTPUT), folder, header=True)
+    grouped = rows if grouped_by_run else rows.hint("rebalance", *OUTPUT)
+    _replace_outputs(grouped, folder, header=True)
 
 
 def empty_outputs(runs: DataFrame, folder: str) -> None:

@@ -8,11 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rentlens.session import listing_per_core
 from rentlens.sources import files
-from rentlens.sources.scratch import scratch_folder
-
-
-def _as_parquet(rows: DataFrame, folder: str, subfolder: str) -> None:
-    rows.write.parquet(folder, partitionBy=subfolder)
+from rentlens.sources.scratch import scratch_folder, write_split
 
 
 def replay(
@@ -20,7 +16,7 @@ def replay(
     arrival: str,
     job: Callable[[str], DataStreamWriter],
     batches: int = 3,
-    lay_out: Callable[[DataFrame, str, str], None] = _as_parquet,
+    lay_out: Callable[[DataFrame, str, str], None] = write_split,
 ) -> None:
     """Deliver `rows` to `job(inbox)` in batches of about equal size, ordered by `arrival`.
 

@@ -11,12 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rentlens.session import listing_per_core
+from rentlens.sources.files import FILES_OF_ANY_AGE
 from rentlens.sources.tables import KeyedTable, Table
 
 
 def watch(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """The stream of the Parquet files that arrive anywhere under a folder."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+    reader = spark.readStream.options(recursiveFileLookup=True, **FILES_OF_ANY_AGE)
+    return reader.schema(schema).parquet(inbox)
 
 
 def once_per_batch(

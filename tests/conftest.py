@@ -1,10 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from rentlens.queries import catalog
 from rentlens.session import configured
+from rentlens.sources.scratch import materialize
 from tests import awkward
 from tests.support import write_tables
 
@@ -56,3 +59,22 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
 def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def started_queries(request, spark, data_dir):
+    """The queries that the selected tests need, run side by side since each is mostly planning."""
+
+    def run(name: str):
+        return materialize(catalog()[name](spark.newSession(), data_dir))
+
+    marks = (mark for item in request.session.items for mark in item.iter_markers("query"))
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(mark.args[0] for mark in marks)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started_queries):
+    """The result, on `data_dir`, of the query that the test's `query` mark names."""
+    return started_queries[request.node.get_closest_marker("query").args[0]].result()

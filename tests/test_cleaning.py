@@ -7,7 +7,6 @@ from rentlens import defaults, schemas
 from rentlens.functions.text import NO_BREAK_SPACE
 from rentlens.operators import cleaning, impute, places
 from rentlens.plans import cleaning as jobs
-from rentlens.queries import cleaning as queries
 from rentlens.settings import CAPITAL, SUBURBS, CleaningSettings
 from rentlens.sources.rules import read_regions, read_rule_book
 from rentlens.sources.tables import Table, load
@@ -146,7 +145,8 @@ def test_audit_keeps_dropped_rows_as_they_came(spark, worked_raw, tmp_path):
     )
 
 
-def test_refresh_report_matches_brute_force(spark, data_dir):
+@pytest.mark.query("refresh_clean_table")
+def test_refresh_report_matches_brute_force(result, data_dir):
     old_raw = run_sql("FROM raw_listings", data_dir)
     added = brute_force.raw_rows(data_dir, brute_force.delivered(data_dir)[0])
     old = brute_force.clean_rows(data_dir, old_raw)
@@ -163,7 +163,7 @@ def test_refresh_report_matches_brute_force(spark, data_dir):
         ) GROUP BY ALL
     """
     expected = run_sql(sql, data_dir, earlier=old, later=new)
-    assert_same_table(queries.refresh_clean_table(spark, data_dir), expected)
+    assert_same_table(result, expected)
 
 
 def test_a_failed_refresh_keeps_the_old_table_and_takes_each_file_once(spark, worked_raw, tmp_path):

@@ -6,7 +6,7 @@ import pytest
 
 from rentlens import schemas
 from rentlens.operators import estimates
-from rentlens.queries import market, market_sql, snapshots
+from rentlens.queries import market, market_sql
 from rentlens.settings import CAPITAL, SUBURBS
 from rentlens.sources.tables import load
 from tests.support import as_tuples, assert_same_rows, frame, run_sql, stored_rows
@@ -24,11 +24,12 @@ def unit_rows(data_dir: str, columns: str, condition: str = "true") -> dict[tupl
     return by_unit(run_sql(sql, data_dir))
 
 
-def test_approximate_medians_are_within_one_percent_of_the_middle(spark, data_dir):
+@pytest.mark.query("approx_unit_medians")
+def test_approximate_medians_are_within_one_percent_of_the_middle(result, data_dir):
     units = unit_rows(data_dir, "y, x, per_m2")
-    result = by_unit(market.approx_unit_medians(spark, data_dir))
-    assert result.keys() == units.keys()
-    for unit, [(listings, *medians)] in result.items():
+    estimated = by_unit(result)
+    assert estimated.keys() == units.keys()
+    for unit, [(listings, *medians)] in estimated.items():
         assert listings == len(units[unit])
         for median, column in zip(medians, zip(*units[unit], strict=True), strict=True):
             values = np.array([value for value in column if value is not None])
@@ -36,23 +37,24 @@ def test_approximate_medians_are_within_one_percent_of_the_middle(spark, data_di
             assert median is None or max(np.mean(values < median), np.mean(values > median)) <= 0.51
 
 
-def test_distinct_ads_are_within_five_percent(spark, data_dir):
+@pytest.mark.query("approx_distinct_listings")
+def test_distinct_ads_are_within_five_percent(result, data_dir):
     days = defaultdict(list)
     for row in stored_rows(data_dir, "snapshot_rows"):
         for region in (row["region"], None) if row["id"] is not None else ():
             days[region, row["fecha_scrape"].date()].append(row["id"])
-    result = snapshots.approx_distinct_listings(spark, data_dir).collect()
-    assert_same_rows([row[:3] for row in result], [(*key, len(ids)) for key, ids in days.items()])
-    for region, day, _, *estimated in result:
+    rows = result.collect()
+    assert_same_rows([row[:3] for row in rows], [(*key, len(ids)) for key, ids in days.items()])
+    for region, day, _, *estimated in rows:
         for estimate, span in zip(estimated, (1, 28), strict=True):
             lists = [days.get((region, day - timedelta(back)), []) for back in range(span)]
             assert estimate == pytest.approx(len(set().union(*lists)), rel=0.05, abs=2)
 
 
-def test_samples_resemble_their_units_in_any_row_order(spark, data_dir):
-    sample = market.scatter_sample(spark, data_dir)
+@pytest.mark.query("scatter_sample")
+def test_samples_resemble_their_units_in_any_row_order(spark, result, data_dir):
     units = unit_rows(data_dir, "id, area_m2, price", "area_m2 IS NOT NULL")
-    drawn_by_unit = by_unit(sample)
+    drawn_by_unit = by_unit(result)
     assert drawn_by_unit.keys() == units.keys()
     for unit, drawn in drawn_by_unit.items():
         rows = units[unit]
@@ -64,7 +66,7 @@ def test_samples_resemble_their_units_in_any_row_order(spark, data_dir):
             in_whole, in_part = (np.searchsorted(v, whole, "right") / len(v) for v in (whole, part))
             assert abs(in_whole - in_part).max() <= 0.2
     shuffled = load(spark, data_dir, "published_listings").repartition(5)
-    assert_same_rows(estimates.scatter_sample(shuffled), sample)
+    assert_same_rows(estimates.scatter_sample(shuffled), result)
 
 
 def test_copies_of_one_row_get_their_share_of_the_sample(spark):

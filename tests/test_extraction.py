@@ -6,7 +6,6 @@ import pytest
 
 from rentlens import defaults, schemas
 from rentlens.plans import extraction
-from rentlens.queries import extraction as queries
 from rentlens.settings import CrawlSettings
 from rentlens.sources import snapshot_csv
 from tests import brute_force, markup
@@ -43,26 +42,30 @@ def run(spark, tmp_path):
     return attempt
 
 
-def test_cards_match_a_document_tree(spark, data_dir):
+@pytest.mark.query("extract_cards")
+def test_cards_match_a_document_tree(result, data_dir):
     schema = schemas.struct(schemas.SEARCH_PAGES["page_id"], *schemas.CARD)
     expected = arrow_table(brute_force.cards(data_dir), schema)
-    assert_same_table(queries.extract_cards(spark, data_dir), expected)
+    assert_same_table(result, expected)
 
 
-def test_written_snapshots_match_brute_force(spark, data_dir):
-    assert_same_table(queries.extract_listings(spark, data_dir), brute_force.snapshots(data_dir))
+@pytest.mark.query("extract_listings")
+def test_written_snapshots_match_brute_force(result, data_dir):
+    assert_same_table(result, brute_force.snapshots(data_dir))
 
 
-def test_resumed_run_sizes_match_brute_force(spark, data_dir):
+@pytest.mark.query("resume_extraction")
+def test_resumed_run_sizes_match_brute_force(result, data_dir):
     before, after = (
         Counter(as_tuples(brute_force.snapshots(data_dir, time).select(["region", "fecha_scrape"])))
         for time in (datetime(2025, 11, 1), datetime.max)
     )
     expected = [(*run, before[run], after[run]) for run in before | after]
-    assert_same_rows(queries.resume_extraction(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_selector_coverage_matches_brute_force(spark, data_dir):
+@pytest.mark.query("selector_coverage")
+def test_selector_coverage_matches_brute_force(result, data_dir):
     fetched = [card for card in brute_force.cards(data_dir) if (card["status"] or 400) < 400]
     cards = [card for card in fetched if card["has_anchor"]]
     expected = []
@@ -71,7 +74,7 @@ def test_selector_coverage_matches_brute_force(spark, data_dir):
         for day, total in Counter(card["run_ts"].date() for card in cards).items():
             drifted = 2 * found[day] * len(cards) < found.total() * total
             expected.append((day, field, total, found[day], found[day] / total, drifted))
-    assert_same_rows(queries.selector_coverage(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_one_csv_per_run_and_a_report_of_failed_pages(spark, run, tmp_path):

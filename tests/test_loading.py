@@ -8,7 +8,6 @@ import pytest
 from rentlens import schemas
 from rentlens.operators.snapshots import union_regions
 from rentlens.plans import loading
-from rentlens.queries import snapshots as queries
 from rentlens.queries import snapshots_sql
 from rentlens.sources import snapshot_csv
 from rentlens.sources.tables import Table, load
@@ -27,16 +26,18 @@ HEADER = ",".join(schemas.SNAPSHOT.names)
 SCRAPED = datetime(2025, 9, 7, 0, 30, 0, 1)
 
 
-def test_delivered_records_match_the_csv_module(spark, data_dir):
-    assert_same_table(queries.read_snapshots(spark, data_dir), brute_force.delivered(data_dir)[0])
+@pytest.mark.query("read_snapshots")
+def test_delivered_records_match_the_csv_module(result, data_dir):
+    assert_same_table(result, brute_force.delivered(data_dir)[0])
 
 
-def test_every_record_is_accounted_for(spark, data_dir):
+@pytest.mark.query("delivery_quality")
+def test_every_record_is_accounted_for(result, data_dir):
     names = defaultdict(list)
     for region, outcome, file_name in brute_force.delivered(data_dir)[1]:
         names[region, outcome].append(file_name)
     expected = [(*key, len(files), len(set(files)), min(files)) for key, files in names.items()]
-    assert_same_rows(queries.delivery_quality(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_quarantine_names_file_reason_and_record(spark, tmp_path):

@@ -39,14 +39,15 @@ def test_regressions_beat_their_baselines_without_seeing_test_rows(
     assert_same_rows(retrained.drop(target, "is_test"), predictions.drop(target, "is_test"))
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(
-    ("query", "table", "least"),
-    [(models.rent_model, "published_listings", 0.01), (models.area_model, "raw_listings", 14)],
+    ("table", "least"),
+    [
+        pytest.param("published_listings", 0.01, marks=pytest.mark.query("rent_model")),
+        pytest.param("raw_listings", 14, marks=pytest.mark.query("area_model")),
+    ],
 )
-def test_every_odd_row_gets_a_finite_estimate(spark, request, folder, query, table, least):
-    data_dir = request.getfixturevalue(folder)
-    estimates = np.array([row[-1] for row in query(spark, data_dir).collect()])
+def test_every_row_gets_a_finite_estimate(result, data_dir, table, least):
+    estimates = np.array([row[-1] for row in result.collect()])
     assert len(estimates) == len(stored_rows(data_dir, table))
     assert np.isfinite(estimates).all() and (estimates >= least).all()
 
@@ -71,14 +72,14 @@ def test_comunas_are_learned_from_training_rows_in_any_case(spark, sample_dir, t
     assert_same_rows(*(rows.select("id", "predicted_comuna") for rows in (retrained, predictions)))
 
 
-def test_every_capital_row_gets_a_known_comuna(spark, data_dir):
-    predictions = models.comuna_model(spark, data_dir)
+@pytest.mark.query("comuna_model")
+def test_every_capital_row_gets_a_known_comuna(result, data_dir):
     sql = f"""
         SELECT id, comuna, coalesce(comuna IS NOT NULL AND id % 5 = 0, false)
         FROM published_listings WHERE state = '{CAPITAL}'
     """
-    assert_same_rows(predictions.drop("predicted_comuna"), run_sql(sql, data_dir))
-    rows = predictions.collect()
+    assert_same_rows(result.drop("predicted_comuna"), run_sql(sql, data_dir))
+    rows = result.collect()
     learned = {row.comuna for row in rows if row.comuna and not row.is_test}
     assert {row.predicted_comuna for row in rows} <= learned
 
@@ -180,11 +181,16 @@ def test_reworded_ads_are_matched_to_their_flat(spark, tmp_path):
     assert correct / pairs(lambda ad: ad.id // 10) >= 0.9
 
 
-def test_open_ended_models_cover_their_rows(spark, data_dir):
+@pytest.mark.query("sale_ad_detection")
+def test_every_dollar_price_is_judged(result, data_dir):
     dollar_ads = """
         SELECT id, price FROM raw_listings WHERE rtrim(currency) ILIKE 'usd' AND price IS NOT NULL
     """
-    verdicts = models.sale_ad_detection(spark, data_dir)
-    assert_same_rows(verdicts.select("id", "price"), run_sql(dollar_ads, data_dir))
+    assert_same_rows(result.select("id", "price"), run_sql(dollar_ads, data_dir))
+    assert {row.kind for row in result.collect()} <= set(KINDS)
+
+
+@pytest.mark.query("same_flat_matching")
+def test_every_ad_gets_a_flat(result, data_dir):
     ids = run_sql("SELECT DISTINCT id FROM raw_listings WHERE id IS NOT NULL", data_dir)
-    assert_same_rows(models.same_flat_matching(spark, data_dir).select("id"), ids)
+    assert_same_rows(result.select("id"), ids)

@@ -15,14 +15,13 @@ from tests.support import assert_same_table, run_sql
 
 SQL_MODULES = (extraction_sql, snapshots_sql, cleaning_sql, quality_sql, market_sql, streams_sql)
 STATED = [
-    pytest.param(query, getattr(module, name.upper()), id=name)
+    pytest.param(getattr(module, name.upper()), id=name, marks=pytest.mark.query(name))
     for name, query in catalog().items()
     for module in SQL_MODULES
     if module.__name__ == f"{query.__module__}_sql" and hasattr(module, name.upper())
 ]
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    expected = run_sql(sql, data_dir)
-    assert_same_table(query(spark, data_dir), expected)
+@pytest.mark.parametrize("sql", STATED)
+def test_query_matches_its_sql(result, data_dir, sql):
+    assert_same_table(result, run_sql(sql, data_dir))

@@ -1,3 +1,4 @@
+import os
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -6,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from rentlens import schemas
 from rentlens.defaults import REGIONS, RULES
-from rentlens.queries import cleaning_sql, snapshots_sql, streams, streams_sql
+from rentlens.queries import cleaning_sql, snapshots_sql, streams_sql
 from rentlens.sources.rules import read_place_rules
 from rentlens.sources.tables import KeyedTable, Table, load
 from rentlens.streaming import crawl, listings
@@ -33,11 +34,13 @@ def deliver(inbox, rows, table: str) -> None:
     pq.write_table(arrow_table(rows, schemas.BY_TABLE[table]), file)
 
 
-def test_first_seen_matches_brute_force(spark, data_dir):
-    assert_same_rows(streams.stream_first_seen(spark, data_dir), first_sightings(data_dir))
+@pytest.mark.query("stream_first_seen")
+def test_first_seen_matches_brute_force(result, data_dir):
+    assert_same_rows(result, first_sightings(data_dir))
 
 
-def test_cleaned_deliveries_match_brute_force(spark, data_dir):
+@pytest.mark.query("stream_clean_snapshots")
+def test_cleaned_deliveries_match_brute_force(result, data_dir):
     loaded = f"(SELECT {snapshots_sql.RAW_COLUMNS}, region, fecha_scrape FROM delivered)"
     sql = cleaning_sql.chain(
         cleaning_sql.RAW.replace("raw_listings", loaded),
@@ -46,7 +49,7 @@ def test_cleaned_deliveries_match_brute_force(spark, data_dir):
         "SELECT * EXCLUDE (region, fecha_scrape), region, fecha_scrape FROM given",
     )
     expected = run_sql(sql, data_dir, delivered=brute_force.delivered(data_dir)[0])
-    assert_same_table(streams.stream_clean_snapshots(spark, data_dir), expected)
+    assert_same_table(result, expected)
 
 
 def test_first_seen_emits_nothing_twice_across_restarts(spark, awkward_dir, tmp_path):
@@ -118,3 +121,13 @@ def test_a_delivery_is_appended_once_despite_stops(spark, tmp_path):
     cleaned = listings.cleaned_snapshots(spark, str(tmp_path))
     assert_same_rows(cleaned.select("id", "price"), [(1, 1)])
     assert Table(spark, f"{tmp_path}/quarantine").read().count() == 1
+
+
+def test_a_delivery_counts_however_old_its_file_is(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for region, written in (("caba", datetime(2025, 12, 1)), ("lanus", datetime(2025, 9, 1))):
+        file = tmp_path / f"inbox/datos_scrape_{region}20250901_000000.csv"
+        file.write_text("header\n1,,,,,,1410,$,,,,,2025-09-01 00:00:00")
+        os.utime(file, (written.timestamp(), written.timestamp()))
+        catch_up(spark, listings.clean_snapshots(spark, f"{tmp_path}/inbox", str(tmp_path), RULES))
+    assert listings.cleaned_snapshots(spark, str(tmp_path)).count() == 2
