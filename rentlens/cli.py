@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 
@@ -26,11 +27,18 @@ from rentlens.sources.tables import Table, read_table, spread
 from rentlens.streaming import crawl, listings
 from rentlens.streaming.sinks import catch_up
 
+
+def _rate(text: str) -> Decimal:
+    if not re.fullmatch(r"[0-9]+(\.[0-9]+)?", text) or not Decimal(text):
+        raise argparse.ArgumentTypeError(f"{text!r} is not a positive number")
+    return Decimal(text)
+
+
 _OPTIONS = {
     "rules": {"metavar": "DIR", "help": "folder of region and rule tables (default: built in)"},
     "regions": {"nargs": "+", "metavar": "TAG", "help": "regions to work on (default: all)"},
     "host": {"default": CrawlSettings.host, "help": "site name that links start with"},
-    "rate": {"type": Decimal, "default": CleaningSettings.ars_per_usd, "help": "pesos per dollar"},
+    "rate": {"type": _rate, "default": CleaningSettings.ars_per_usd, "help": "pesos per dollar"},
     "csv": {"action": "store_true", "help": "the source is a CSV snapshot folder, not Parquet"},
     "seed": {"metavar": "RAW", "help": "raw table that a new warehouse starts from"},
     "published": {"metavar": "CLEAN", "required": True, "help": "clean table that sets the norms"},

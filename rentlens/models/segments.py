@@ -5,36 +5,81 @@ over all points, one aggregation per pass. Sums are decimals, so the same rows a
 segments, which Spark ML's sampled start would not.
 """
 
+import math
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rentlens.sources.scratch import materialize
 from rentlens.sources.small import collect_at_most, small_frame
 from rentlens.sources.tables import Table
 
-_LOGS = {"x": "round(ln(area_m2), 12)", "y": "round(ln(double(price) / area_m2), 12)"}
-_CELLS_PER_DEVIATION, _GRID_RADIUS = 12, 96
-_TRIES, _MAX_PASSES, _SETTLED_SHARE = 12, 100, 0.002
+# Rounding makes equal ratios equal points, whatever the floating-point error of the division.
+_LOGS = {
+    "x": "rint(1e12 * ln(area_m2)) / 1e12",
+    "y": "rint(1e12 * ln(double(price) / area_m2)) / 1e12",
+}
+_CELLS_PER_DEVIATION = 12
+_GRID_RADIUS = 8 * _CELLS_PER_DEVIATION
+_TRIES = 12
+_MAX_PASSES = 100
+_SETTLED_SHARE = 0.002
+
+
+class _Scale(NamedTuple):
+    mean: float
+    deviation: float
 
 
 def _mean(value: str) -> str:
     return f"double(sum(CAST({value} * listings AS DECIMAL(38, 20)))) / sum(listings)"
 
 
-def _standardize(points: DataFrame) -> tuple[dict[str, Column], np.ndarray]:
-    """Expressions for `x` and `y` at mean 0 and variance 1, and each one's mean and deviation."""
-    logs = points.withColumns({axis: F.expr(value) for axis, value in _LOGS.items()})
-    lowest = logs.selectExpr(*(f"coalesce(min({axis}), 0)" for axis in _LOGS)).first()
-    shifted = [f"({axis} - {low!r}D)" for axis, low in zip(_LOGS, lowest, strict=True)]
-    moments = (f"coalesce({_mean(f'pow({v}, {power})')}, 0)" for power in (1, 2) for v in shifted)
-    first, second = np.reshape(logs.selectExpr(*moments).first(), (2, 2))
-    scale = np.array([first + lowest, np.sqrt(np.maximum(second - first**2, 0))])
-    coordinates = {
-        axis: (F.expr(value) - mean) / (deviation or 1.0)
-        for (axis, value), (mean, deviation) in zip(_LOGS.items(), scale.T.tolist(), strict=True)
-    }
-    return coordinates, scale
+def _with_logs(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", *(f"{log} AS {axis}" for axis, log in _LOGS.items()))
+
+
+def _scales(points: DataFrame) -> dict[str, _Scale]:
+    """Mean and deviation per axis, from offsets to the minimum so that a constant gives just 0."""
+    lowest = points.selectExpr(*(f"coalesce(min({axis}), 0) AS {axis}" for axis in _LOGS)).first()
+    offsets = {axis: f"({axis} - {lowest[axis]!r}D)" for axis in _LOGS}
+    moments = points.selectExpr(
+        *(f"array({_mean(v)}, {_mean(f'{v} * {v}')}) AS {axis}" for axis, v in offsets.items())
+    ).first()
+    scales = {}
+    for axis in _LOGS:
+        first, second = (moment or 0.0 for moment in moments[axis])
+        scales[axis] = _Scale(lowest[axis] + first, math.sqrt(max(second - first**2, 0)))
+    return scales
+
+
+def _standardized(rows: DataFrame, scales: dict[str, _Scale]) -> DataFrame:
+    return rows.withColumns(
+        {axis: (F.col(axis) - mean) / (spread or 1) for axis, (mean, spread) in scales.items()}
+    )
+
+
+def _grid_k_means(
+    places: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """One try of weighted k-means++ on grid cells: its sum of squares and its centres."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return (places[:, :1] - centres[:, 0]) ** 2 + (places[:, 1:] - centres[:, 1]) ** 2
+
+    centres = random.choice(places, 1, p=weights / weights.sum())
+    while len(centres) < count:
+        pull = weights * distances(centres).min(axis=1)
+        centres = np.vstack([centres, random.choice(places, p=pull / pull.sum())])
+    for _ in range(_MAX_PASSES):
+        members = np.eye(count)[distances(centres).argmin(axis=1)].T * weights
+        sizes = members.sum(axis=1, keepdims=True)
+        previous, centres = centres, np.where(sizes, members @ places / sizes.clip(1), centres)
+        if np.array_equal(previous, centres):
+            break
+    return distances(centres).min(axis=1) @ weights, centres
 
 
 def _starting_centres(points: DataFrame, count: int, seed: int) -> np.ndarray:
@@ -42,29 +87,14 @@ def _starting_centres(points: DataFrame, count: int, seed: int) -> np.ndarray:
     cell = (F.expr(f"greatest(least({step}, {_GRID_RADIUS}), -{_GRID_RADIUS})") for step in steps)
     centroid = F.expr(f"array({_mean('x')}, {_mean('y')}, sum(listings)) AS centroid")
     grid = collect_at_most(points.groupBy(*cell).agg(centroid), (2 * _GRID_RADIUS + 1) ** 2, "grid")
-    cells = np.array(sorted(row.centroid for row in grid))
-    if len(cells) <= count:
-        return cells.reshape(-1, 3)[:, :2]
+    cells = np.array(sorted(row.centroid for row in grid)).reshape(-1, 3)
     places, weights = cells[:, :2], cells[:, 2]
+    if len(cells) <= count:
+        return places
     random = np.random.default_rng(seed)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return (places[:, :1] - centres[:, 0]) ** 2 + (places[:, 1:] - centres[:, 1]) ** 2
-
-    def attempt() -> np.ndarray:
-        centres = random.choice(places, 1, p=weights / weights.sum())
-        while len(centres) < count:
-            pull = weights * distances(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(places, p=pull / pull.sum())])
-        for _ in range(_MAX_PASSES):
-            members = np.eye(count)[distances(centres).argmin(axis=1)].T * weights
-            sizes = members.sum(axis=1, keepdims=True)
-            previous, centres = centres, np.where(sizes, members @ places / sizes.clip(1), centres)
-            if np.array_equal(previous, centres):
-                break
-        return centres
-
-    return min((attempt() for _ in range(_TRIES)), key=lambda c: distances(c).min(axis=1) @ weights)
+    tries = (_grid_k_means(places, weights, count, random) for _ in range(_TRIES))
+    _, centres = min(tries, key=lambda attempt: attempt[0])
+    return centres
 
 
 def _nearest(centres: np.ndarray) -> Column:
@@ -76,22 +106,30 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.expr(f"array_min(array({options}))")
 
 
-def _settle(points: DataFrame, centres: np.ndarray, count: int) -> tuple[np.ndarray, list]:
-    """Centres whose segments hardly change when they move to their means, and those segments."""
+def _segments_around(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> list[Row]:
+    """One pass: each non-empty segment's mean, size, newcomers and farthest point."""
+    summary = (
+        points.withColumns({"new": _nearest(centres), "old": _nearest(earlier)})
+        .groupBy(F.col("new.index").alias("centre"))
+        .agg(
+            F.expr(f"array({_mean('x')}, {_mean('y')}) AS mean"),
+            F.expr("sum(listings) AS listings"),
+            F.expr("sum(if(new.index = old.index, 0, listings)) AS moved"),
+            F.expr("min(x) < max(x) OR min(y) < max(y) AS divisible"),
+            F.expr("max(array(new.distance, x, y)) AS farthest"),
+        )
+    )
+    return sorted(collect_at_most(summary, len(centres), "segments"))
+
+
+def _settle(points: DataFrame, centres: np.ndarray, count: int) -> tuple[np.ndarray, list[Row]]:
+    """Centres whose segments hardly change when they move to their means, and those segments.
+
+    While segments are missing, the farthest point of one that can be divided starts a new one.
+    """
     segments, assigned_by = [], centres
     for _ in range(_MAX_PASSES):
-        summary = (
-            points.withColumns({"new": _nearest(centres), "old": _nearest(assigned_by)})
-            .groupBy(F.col("new.index").alias("centre"))
-            .agg(
-                F.expr(f"array({_mean('x')}, {_mean('y')}) AS mean"),
-                F.expr("sum(listings) AS listings"),
-                F.expr("sum(if(new.index = old.index, 0, listings)) AS moved"),
-                F.expr("min(array(x, y)) < max(array(x, y)) AS divisible"),
-                F.expr("max(array(new.distance, x, y)) AS farthest"),
-            )
-        )
-        found = sorted(collect_at_most(summary, count, "segments"))
+        found = _segments_around(points, centres, assigned_by)
         outliers = [row.farthest for row in found if row.divisible]
         complete = len(found) == count or not outliers
         moved, total = (sum(row[name] for row in found) for name in ("moved", "listings"))
@@ -99,7 +137,7 @@ def _settle(points: DataFrame, centres: np.ndarray, count: int) -> tuple[np.ndar
             break
         segments, assigned_by = found, centres
         centres = np.array([row.mean for row in found] + ([] if complete else [max(outliers)[1:]]))
-    return assigned_by, sorted(segments, key=lambda row: row.mean)
+    return assigned_by, segments
 
 
 def build_segments(
@@ -111,17 +149,19 @@ def build_segments(
     """
     spark = listings.sparkSession
     used = listings.where(f"area_m2 > 0 AND price >= {min_price}").select("id", "area_m2", "price")
-    points = materialize(used.groupBy("area_m2", "price").agg(F.count("*").alias("listings")))
-    coordinates, (mean, deviation) = _standardize(points)
-    points = points.withColumns(coordinates)
+    counts = used.groupBy("area_m2", "price").agg(F.count("*").alias("listings"))
+    logs = materialize(_with_logs(counts))
+    scales = _scales(logs)
+    points = _standardized(logs, scales)
     centres, segments = _settle(points, _starting_centres(points, count, seed), count)
 
-    numbers = [0] * count
-    summary = []
-    for number, segment in enumerate(segments, 1):
+    numbers, summary = [0] * count, []
+    for number, segment in enumerate(sorted(segments, key=lambda row: row.mean), 1):
         numbers[segment.centre] = number
-        summary.append((number, segment.listings, *np.exp(mean + deviation * segment.mean)))
+        axes = zip(scales.values(), segment.mean, strict=True)
+        centre = (math.exp(scale.mean + scale.deviation * at) for scale, at in axes)
+        summary.append((number, segment.listings, *centre))
     schema = "segment_no int, listings bigint, area_m2 double, price_per_m2 double"
     Table(spark, f"{output}/segments").replace(small_frame(spark, summary, schema))
     segment_no = F.get(F.lit(numbers), _nearest(centres)["index"]).alias("segment_no")
-    return used.withColumns(coordinates).select(*used.columns, segment_no)
+    return _standardized(_with_logs(used), scales).select(*used.columns, segment_no)

@@ -1,6 +1,6 @@
 """Stored search pages to snapshot CSV files, one output per region and run.
 
-The output folder holds `snapshots/`, a report `failed_pages/` of the pages to fetch again and,
+The output folder holds `snapshots/`, a report `failed_pages/` of the failed requests and,
 for resumable extraction, the record `finished_runs/`.
 """
 
@@ -80,6 +80,19 @@ def _write_runs(
     log.info("wrote snapshots to %s; failed pages are listed in %s", folder, report.path)
 
 
+def _reopen(record: Table, runs: DataFrame) -> DataFrame:
+    """Strike runs from the record before rewriting them, and return the rest of the record."""
+    if not record.last():
+        return record.read()
+    return record.replace(record.read().join(runs.select(*OUTPUT).distinct(), list(OUTPUT), "anti"))
+
+
+def _pages_of(crawled: DataFrame, runs: DataFrame) -> DataFrame:
+    """The pages of some runs. The bound on `page_id` lets Parquet skip the files of older ones."""
+    lowest = runs.agg(F.min("first_page_id")).scalar()
+    return crawled.where(F.col("page_id") >= lowest).join(runs, list(OUTPUT), "left_semi")
+
+
 def extract_listings(
     pages: DataFrame,
     regions: Sequence[Region],
@@ -95,13 +108,6 @@ def extract_listings(
     _write_runs(crawled, regions, output, settings)
 
 
-def _reopen(record: Table, runs: DataFrame) -> DataFrame:
-    """Strike runs from the record before rewriting them, and return the rest of the record."""
-    if not record.last():
-        return record.read()
-    return record.replace(record.read().join(runs.select(*OUTPUT).distinct(), list(OUTPUT), "anti"))
-
-
 def resume_extraction(
     pages: DataFrame,
     regions: Sequence[Region],
@@ -124,13 +130,16 @@ def resume_extraction(
         F.count("*"),
         F.bit_xor(F.xxhash64("page_id")),
     )
-    runs = crawled.groupBy(*OUTPUT).agg(made_from.alias("made_from"))
+    runs = crawled.groupBy(*OUTPUT).agg(
+        made_from.alias("made_from"), F.min("page_id").alias("first_page_id")
+    )
     open_runs = materialize(runs.join(record.read(), _FINISHED.names, "left_anti"))
     if open_runs.isEmpty():
         files.make_folder(spark, f"{output}/snapshots")
         log.info("all runs in %s are finished", output)
     else:
+        to_extract = _pages_of(crawled, open_runs) if record.last() else crawled
         untouched = _reopen(record, open_runs)
-        _write_runs(crawled.join(open_runs, list(OUTPUT), "left_semi"), regions, output, settings)
-        record.replace(untouched.unionByName(open_runs))
+        _write_runs(to_extract, regions, output, settings)
+        record.replace(untouched.union(open_runs.select(_FINISHED.names)))
     return open_runs.select(*OUTPUT)

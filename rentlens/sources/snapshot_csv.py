@@ -25,6 +25,11 @@ _OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# The columns of Spark's file listing source. It opens no file unless `content` is selected.
+_LISTING = (
+    "path string, modificationTime timestamp, length bigint, content binary,"
+    " region string, run string"
+)
 
 
 def _replace_outputs(rows: DataFrame, folder: str, header: bool) -> None:
@@ -50,17 +55,15 @@ def empty_outputs(runs: DataFrame, folder: str) -> None:
     spark = runs.sparkSession
     if not files.exists(spark, folder) or runs.isEmpty():
         return
-    written = _read(spark, folder).join(runs, list(OUTPUT), "left_semi").select(*OUTPUT).distinct()
+    with listing_per_core(spark):
+        listing = spark.read.format("binaryFile").schema(_LISTING).load(folder)
+    written = runs.join(listing, list(OUTPUT), "left_semi")
     header = {name: F.lit(name) for name in schemas.SNAPSHOT.names}
     _replace_outputs(written.withColumns(header), folder, header=False)
 
 
-def _read(spark: SparkSession, folder: str) -> DataFrame:
-    schema = schemas.struct(*schemas.REGIONAL_SNAPSHOT, run=schemas.TEXT)
-    with listing_per_core(spark):
-        return spark.read.schema(schema).options(header=True, **_OPTIONS).csv(folder)
-
-
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of a snapshot folder with their region, as written but for null in place of `''`."""
-    return _read(spark, folder).drop("run")
+    schema = schemas.struct(*schemas.REGIONAL_SNAPSHOT, run=schemas.TEXT)
+    with listing_per_core(spark):
+        return spark.read.schema(schema).options(header=True, **_OPTIONS).csv(folder).drop("run")

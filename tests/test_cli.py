@@ -61,3 +61,10 @@ def test_a_stream_catches_up_and_stops(spark, data, tmp_path):
 def test_mistakes_end_with_a_plain_message(data, tmp_path, command, options, message):
     with pytest.raises(SystemExit, match=message):
         main([command, f"{data}/search_pages.parquet", str(tmp_path), *options])
+
+
+@pytest.mark.parametrize("rate", ["0", "1,410", "nan"])
+def test_an_unusable_rate_is_refused(capsys, rate):
+    with pytest.raises(SystemExit):
+        main(["clean", "raw", "clean", "--rate", rate])
+    assert "not a positive number" in capsys.readouterr().err
