@@ -25,7 +25,7 @@ from rentlens.sources import snapshot_csv
 from rentlens.sources.rules import read_regions, read_rule_book
 from rentlens.sources.tables import Table, read_table, spread
 from rentlens.streaming import crawl, listings
-from rentlens.streaming.sinks import catch_up
+from rentlens.streaming.sinks import catch_up, follow
 
 
 def _rate(text: str) -> Decimal:
@@ -300,7 +300,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"the input is not the table that this job reads: {mismatch}") from None
     if isinstance(result, DataFrame):
         result.show(100, truncate=60)
-    elif result is not None and call.follow:
-        result.start().awaitTermination()
     elif result is not None:
-        catch_up(call.spark, result)
+        run_stream = follow if call.follow else catch_up
+        run_stream(call.spark, result)

@@ -27,6 +27,7 @@ _NAME = re.compile(r"/?([^\s/>]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _CLASS_TOKEN = re.compile(r"\S+", re.ASCII)
 _ENTITY = re.compile(r"&(#?[a-zA-Z0-9]+[;=]?)")
+_LONG_CODE = re.compile(r"(?<=&#)[0-9]{10,}")
 _WHITE_SPACE = "\t\n\v\f\r" + "".join(filter(str.isspace, map(chr, range(0x20, 0x3001))))
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -64,11 +65,16 @@ _MAY_END_OTHERS = dict.fromkeys(_BLOCKS, _PLAIN_PARENTS) | {
 }
 
 
+def _decode(text: str) -> str:
+    """Decode entities. Overlong character codes are shortened, as `int` would refuse them."""
+    return unescape(_LONG_CODE.sub(lambda code: code[0].lstrip("0")[:9] or "0", text))
+
+
 def _attribute_text(value: str) -> str:
     """Decode entities, but leave query strings such as `?a=1&copy=2` alone."""
     if "&" not in value:
         return value
-    return _ENTITY.sub(lambda m: unescape(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], value)
+    return _ENTITY.sub(lambda m: _decode(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], value)
 
 
 def _attributes(tag: str) -> dict[str, str]:
@@ -143,7 +149,7 @@ class _Page:
         text = "".join(self.text_after[inside])
         if "&" in text or any(self.verbatim[inside]):
             pieces = zip(self.verbatim[inside], self.text_after[inside], strict=True)
-            text = "".join((verbatim or "") + unescape(after) for verbatim, after in pieces)
+            text = "".join((verbatim or "") + _decode(after) for verbatim, after in pieces)
         text = text.replace("\0", "")
         return text.strip(_WHITE_SPACE) if strip else text
 

@@ -45,7 +45,9 @@ def read_cards(pages: DataFrame, layout: CardLayout = CardLayout()) -> DataFrame
             yield batch.append_column("cards", pa.array(cards, arrow_type)).drop_columns("html")
 
     kept = (field for field in pages.schema if field.name != "html")
-    return pages.mapInArrow(read_batches, schemas.struct(*kept, cards=cards_type))
+    # A body may be cut off in the middle of a character.
+    readable = pages.withColumn("html", F.make_valid_utf8("html"))
+    return readable.mapInArrow(read_batches, schemas.struct(*kept, cards=cards_type))
 
 
 def explode_cards(pages: DataFrame, layout: CardLayout = CardLayout()) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rentlens import schemas
 from rentlens.functions.geography import PLACE
 from rentlens.functions.measures import is_currency
-from rentlens.functions.text import name_key, without_acutes
+from rentlens.functions.text import NO_BREAK_SPACE, name_key, without_acutes
 from rentlens.operators.currency import convert_to_usd
 from rentlens.operators.impute import impute_by_area_bin, impute_by_location
 from rentlens.operators.places import classify_places, standardize_places
@@ -30,10 +30,20 @@ def conform_listings(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed(schemas.CLEAN_NAMES)
 
 
+def fold_accents(listings: DataFrame, columns: Sequence[str] = ("title", *PLACE)) -> DataFrame:
+    """Make acute vowels plain and no-break spaces ordinary; `ñ` and `ü` stay."""
+    return listings.withColumns({name: without_acutes(name) for name in columns})
+
+
+def clean_spaces(listings: DataFrame, columns: Sequence[str] = PLACE) -> DataFrame:
+    """Make no-break spaces ordinary, and trim spaces from both ends."""
+    spaces = F.lit(NO_BREAK_SPACE), F.lit(" ")
+    return listings.withColumns({name: F.trim(F.replace(name, *spaces)) for name in columns})
+
+
 def normalize_text(listings: DataFrame) -> DataFrame:
     """Remove acute accents and no-break spaces from titles and places, and trim the places."""
-    places = {name: F.trim(without_acutes(name)) for name in PLACE}
-    return listings.withColumns({"title": without_acutes("title"), **places})
+    return clean_spaces(fold_accents(listings))
 
 
 def is_unpriced() -> Column:

@@ -51,8 +51,9 @@ def find_roots(parents: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked `node` a `leader`: the first, in a hashed order, that it is seen to reach.
+    """For each linked `node` a `leader`: the node with the lowest lot that it is seen to reach.
 
+    With seed 0 the lots are the ids, which collapses any star around its lowest id at once.
     Each task resolves its links in chunks of a fixed size, so its memory does not depend on the
     size of a component or on how many links one node has.
     """
@@ -73,17 +74,24 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
                     leader = leader[leader]
             yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
 
-    # Hashing one 64-bit value is a bijection, so no two nodes draw the same lot.
-    lots = (f"xxhash64({seed}, {end}) AS lot_{end}" for end in "ab")
+    def lot(node: str) -> str:
+        # Hashing one 64-bit value is a bijection, so no two nodes draw the same lot.
+        return f"xxhash64({seed}, {node})" if seed else node
+
     return (
-        links.hint("rebalance", "b")
-        .selectExpr("a", "b", *lots)
+        links.hint("rebalance", "a", "b")
+        .selectExpr("a", "b", f"{lot('a')} AS lot_a", f"{lot('b')} AS lot_b")
         .mapInArrow(resolve_chunks, "node bigint, leader bigint")
         .groupBy("node")
-        .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
+        .agg(F.expr(f"min_by(leader, {lot('leader')}) AS leader"))
     )
 
 
+def _different_links(links: DataFrame) -> DataFrame:
+    ordered = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize(ordered.distinct())
+
+
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
     moves = leaders.selectExpr(f"node AS {column}", "leader AS moved_to")
@@ -98,13 +106,12 @@ def connected_clusters(ids: DataFrame, links: DataFrame) -> DataFrame:
     leaders until no link is left (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). It shrinks by a constant factor per pass, even along a chain.
     """
-    links = materialize(links.where("a <> b").select("a", "b"))
+    links = _different_links(links)
     contractions = []
     while not links.isEmpty():
         leaders = materialize(_choose_leaders(links, seed=len(contractions)))
         contractions.append(leaders)
-        contracted = _follow(_follow(links, "a", leaders), "b", leaders).where("a <> b")
-        links = materialize(contracted.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
+        links = _different_links(_follow(_follow(links, "a", leaders), "b", leaders))
 
     members = ids.selectExpr("id", "id AS component").distinct()
     if contractions:

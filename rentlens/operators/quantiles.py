@@ -36,7 +36,8 @@ def _slices_near(
 ) -> DataFrame:
     """The slices that hold wanted ranks, once for each group (`level`, `group_<key>`) wanting them.
 
-    Slices stay keyed by all keys, so coarser levels cost no extra work per input row.
+    Slices stay keyed by all keys, so coarser levels cost no extra work per input row. A coarse
+    group's window then has a row per subgroup and slice, so levels suit keys with few values.
     """
 
     def group(level: Sequence[str]) -> str:

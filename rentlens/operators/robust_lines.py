@@ -24,11 +24,9 @@ _MAX_CELLS = 1_000_000
 _LINES_BY_STATE = "map<string, array<struct<slope: double, intercept: double, reach: double>>>"
 _RESIDUAL = "(y - line.intercept - line.slope * x)"
 _SUMS = ("sum(copies) AS n", "sum(area_m2 * copies) AS x", "sum(price * copies) AS y")
-_PRODUCT_SUMS = (
-    "sum(area_m2 * area_m2 * copies) AS xx",
-    "sum(area_m2 * price * copies) AS xy",
-    "sum(price * price * copies) AS yy",
-)
+_PRODUCTS = ("area_m2 * area_m2", "area_m2 * price", "price * price")
+# Products are summed in two parts, split here, so that no placeholder overflows 38 digits.
+_SPLIT = 10**16
 
 
 def _points(listings: DataFrame) -> DataFrame:
@@ -53,9 +51,14 @@ class _Fit(NamedTuple):
 
 def _moments(points: DataFrame) -> dict[str, np.ndarray]:
     """Per state, the exact count and the sums of x, y and their products."""
-    sums = points.groupBy("state").agg(*map(F.expr, (*_SUMS, *_PRODUCT_SUMS)))
-    rows = collect_at_most(sums, _MAX_STATES, "states")
-    return {state: np.array([*map(Fraction, totals)]) for state, *totals in rows}
+    high = (f"sum(CAST({product} DIV {_SPLIT} AS DECIMAL(18)) * copies)" for product in _PRODUCTS)
+    low = (f"sum({product} % {_SPLIT} * copies)" for product in _PRODUCTS)
+    sums = points.groupBy("state").agg(*map(F.expr, (*_SUMS, *high, *low)))
+    moments = {}
+    for state, *totals in collect_at_most(sums, _MAX_STATES, "states"):
+        plain, highs, lows = np.reshape([*map(Fraction, totals)], (3, 3))
+        moments[state] = np.concatenate([plain, highs * _SPLIT + lows])
+    return moments
 
 
 def _least_squares(moments: np.ndarray) -> _Fit:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 
 def slice_of(number: str) -> str:
-    """SQL that maps numbers, in order, to slices about 0.2% wide; 18 digits need 400,000 at most.
+    """SQL that maps numbers, in order, to slices about 0.4% wide; 18 digits need 200,000 at most.
 
     Square roots are exactly rounded, so unlike logarithms they agree on every machine.
     """
-    return f"floor(2048 * signum({number}) * sqrt(sqrt(sqrt(abs(double({number}))))))"
+    return f"floor(1024 * signum({number}) * sqrt(sqrt(sqrt(abs(double({number}))))))"
 
 
 def with_preceding(

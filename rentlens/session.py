@@ -5,7 +5,11 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# Row-wise cleaning fuses into a generated method that the JVM finds too long to compile, and then
+# runs at less than half speed. With this limit Spark splits such a method up.
+_COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 _SETTINGS = {
+    **_COMPILABLE_METHODS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split hot join keys even where that costs the next stage a shuffle.
@@ -43,3 +47,10 @@ def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark lists many small files with a task per core, not a task per path."""
     cores = spark.sparkContext.defaultParallelism
     return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
+@contextmanager
+def tuned_for_streams(spark: SparkSession) -> Iterator[None]:
+    """The settings under which this library starts streams, whoever made the session."""
+    with listing_per_core(spark), configured(spark, _COMPILABLE_METHODS):
+        yield

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rentlens.session import listing_per_core
+from rentlens.session import tuned_for_streams
 from rentlens.sources import files
 from rentlens.sources.scratch import scratch_folder, write_split
 
@@ -32,7 +32,7 @@ def replay(
     lay_out(numbered.drop("borders"), staging, "batch_no")
 
     files.make_folder(spark, inbox)
-    with listing_per_core(spark):
+    with tuned_for_streams(spark):
         query = job(inbox).start()
         try:
             for number in range(batches):

@@ -1,7 +1,7 @@
 """Reading arriving files, and writing micro-batches exactly once.
 
-Jobs return a `DataStreamWriter`. Call `start()` to keep one running, or pass it to `catch_up` from
-a scheduler. Its checkpoint lies in the job's output folder, so it always goes on where it stopped.
+Jobs return a `DataStreamWriter`. Pass it to `follow` to keep it running, or to `catch_up` from a
+scheduler. Its checkpoint lies in the job's output folder, so it always goes on where it stopped.
 """
 
 from collections.abc import Callable
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from rentlens.session import listing_per_core
+from rentlens.session import tuned_for_streams
 from rentlens.sources.files import FILES_OF_ANY_AGE
 from rentlens.sources.tables import KeyedTable, Table
 
@@ -49,5 +49,11 @@ def upsert_into(updates: DataFrame, output: str, table: KeyedTable) -> DataStrea
 
 def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
     """Process everything that has arrived so far, then stop."""
-    with listing_per_core(spark):
+    with tuned_for_streams(spark):
         job.trigger(availableNow=True).start().awaitTermination()
+
+
+def follow(spark: SparkSession, job: DataStreamWriter, every: str = "1 minute") -> None:
+    """Process what arrives at a fixed interval, until the job is stopped."""
+    with tuned_for_streams(spark):
+        job.trigger(processingTime=every).start().awaitTermination()

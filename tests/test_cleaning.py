@@ -116,6 +116,13 @@ def test_missing_and_empty_neighborhoods_have_their_own_medians(spark):
     assert_same_rows(impute.impute_by_location(given).select("area_m2"), zip(expected))
 
 
+def test_medians_of_the_largest_amounts_keep_their_cents(spark):
+    amounts = ["9999999999999999.99", "0.02", None]
+    given = listings(spark, "id expenses city", [(*row, "Lanus") for row in enumerate(amounts)])
+    filled = impute.impute_by_location(given).where("id = 2").first()
+    assert filled.expenses == Decimal("5000000000000000.01")
+
+
 def test_rebuild_replaces_the_table_and_refuses_a_clean_one(spark, worked_raw, tmp_path):
     source, target = f"{tmp_path}/raw", f"{tmp_path}/clean"
     worked_raw.write.parquet(source)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from rentlens import defaults, schemas
+from rentlens.operators.cards import explode_cards
 from rentlens.plans import extraction
 from rentlens.settings import CrawlSettings
 from rentlens.sources import snapshot_csv
@@ -77,6 +78,13 @@ def test_selector_coverage_matches_brute_force(result, data_dir):
     assert_same_rows(result, expected)
 
 
+def test_a_body_cut_off_within_a_character_is_read(spark):
+    # The last byte of the text is cut off on purpose.
+    body = '<div class="listing__item"><p class="card__title">balcó'.encode()[:-1]
+    pages = spark.range(1).selectExpr(f"string(x'{body.hex()}') AS html")
+    assert explode_cards(pages).first().title == "balc\N{REPLACEMENT CHARACTER}"
+
+
 def test_one_csv_per_run_and_a_report_of_failed_pages(spark, run, tmp_path):
     pages = [page(1, "A", status=503), page(2, "BC", page_no=2), page(3, "", run_ts=TUESDAY)]
     assert run(extraction.extract_listings, pages) == "BC"

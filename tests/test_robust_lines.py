@@ -60,6 +60,13 @@ def test_trimmed_lines_match_numpy(spark, listings):
     assert_same_rows(trimmed_price_lines(frame(spark, listings, schemas.CLEAN_LISTINGS)), expected)
 
 
+def test_the_largest_placeholders_are_trimmed_without_overflow(spark):
+    flats = [{"state": "x", "area_m2": area, "price": 7 * area + 3} for area in range(20, 60)] * 200
+    placeholders = [{"state": "x", "area_m2": 40, "price": "9999999999999999.99"}] * 200
+    lines = trimmed_price_lines(frame(spark, flats + placeholders, schemas.CLEAN_LISTINGS))
+    assert_same_rows(lines, [("x", 1, len(flats), len(placeholders), 7.0, 3.0, 1.0)])
+
+
 def test_median_lines_are_near_the_optimum_in_any_row_order(spark, listings):
     lines = median_price_lines(frame(spark, listings, schemas.CLEAN_LISTINGS)).collect()
     sloped = {state: p for state, p in points_by_state(listings).items() if len(set(p[0])) > 1}

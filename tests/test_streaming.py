@@ -1,4 +1,6 @@
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -11,7 +13,7 @@ from rentlens.queries import cleaning_sql, snapshots_sql, streams_sql
 from rentlens.sources.rules import read_place_rules
 from rentlens.sources.tables import KeyedTable, Table, load
 from rentlens.streaming import crawl, listings
-from rentlens.streaming.sinks import catch_up
+from rentlens.streaming.sinks import catch_up, follow
 from tests import brute_force, markup
 from tests.support import (
     arrow_table,
@@ -131,3 +133,22 @@ def test_a_delivery_counts_however_old_its_file_is(spark, tmp_path):
         os.utime(file, (written.timestamp(), written.timestamp()))
         catch_up(spark, listings.clean_snapshots(spark, f"{tmp_path}/inbox", str(tmp_path), RULES))
     assert listings.cleaned_snapshots(spark, str(tmp_path)).count() == 2
+
+
+def test_a_followed_job_takes_files_until_it_is_stopped(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = listings.fit_unit_lines(spark, f"{tmp_path}/inbox", str(tmp_path))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(follow, spark, job, "100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            flat = {"state": "x", "area_m2": 40, "price": 500}
+            deliver(tmp_path / "elsewhere", [flat], "published_listings")
+            (tmp_path / "elsewhere").rename(tmp_path / "inbox/late")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        running.result()
+    assert listings.unit_lines(spark, str(tmp_path)).first().pairs == 1
