@@ -57,9 +57,11 @@ class Call(argparse.Namespace):
     def rule_book(self) -> RuleBook:
         return read_rule_book(self.spark, self.rules) if self.rules else defaults.RULES
 
-    def chosen_regions(self) -> list[Region]:
-        known = read_regions(self.spark, self.rules) if self.rules else defaults.REGIONS
-        by_tag = {region.region: region for region in known}
+    def all_regions(self) -> Sequence[Region]:
+        return read_regions(self.spark, self.rules) if self.rules else defaults.REGIONS
+
+    def chosen_regions(self) -> Sequence[Region]:
+        by_tag = {region.region: region for region in self.all_regions()}
         if unknown := set(self.regions or ()) - set(by_tag):
             raise SystemExit(f"unknown regions {sorted(unknown)}; choose from {sorted(by_tag)}")
         return [by_tag[tag] for tag in self.regions or by_tag]
@@ -237,16 +239,16 @@ def watch_new_ads(call: Call) -> DataStreamWriter:
     return crawl.emit_first_seen(call.spark, call.source, call.output, call.chosen_regions())
 
 
-@_command("rules", "regions", "follow")
+@_command("rules", "follow")
 def watch_early_stop(call: Call) -> DataStreamWriter:
     """Arriving cards to each run's stop page."""
-    return crawl.track_early_stop(call.spark, call.source, call.output, call.chosen_regions())
+    return crawl.track_early_stop(call.spark, call.source, call.output, call.all_regions())
 
 
-@_command("rules", "regions", "follow")
+@_command("rules", "follow")
 def watch_fetch_health(call: Call) -> DataStreamWriter:
     """Arriving pages to counts of failed and late requests."""
-    return crawl.watch_fetch_health(call.spark, call.source, call.output, call.chosen_regions())
+    return crawl.watch_fetch_health(call.spark, call.source, call.output, call.all_regions())
 
 
 @_command("rules", "rate", "follow")

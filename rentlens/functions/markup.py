@@ -157,20 +157,24 @@ class _Page:
 class _TagFacts(dict):
     """Name, direction and selectors of each tag, remembered because a site repeats its tags."""
 
+    MAX_TAGS, MAX_TAG_LENGTH = 20_000, 500
+
     def __init__(self, selectors: Collection[str]):
         super().__init__()
         self.selectors = set(selectors)
 
     def __missing__(self, tag: str | None) -> tuple:
-        if len(self) > 20_000:
-            self.clear()
         if tag is None or not tag.endswith(">"):
             return "", False, ()
         name = _NAME.match(tag)[1].lower()
         tokens = _CLASS_TOKEN.findall(_attributes(tag).get("class", ""))
         offered = {name, *(f"{scope}.{token}" for token in tokens for scope in ("", name))}
-        self[tag] = name, tag.startswith("/"), tuple(offered & self.selectors)
-        return self[tag]
+        facts = name, tag.startswith("/"), tuple(offered & self.selectors)
+        if len(self) >= self.MAX_TAGS:
+            self.clear()
+        if len(tag) <= self.MAX_TAG_LENGTH:
+            self[tag] = facts
+        return facts
 
 
 class CardReader:

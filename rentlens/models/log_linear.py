@@ -45,7 +45,7 @@ def log_within(value: Column, low: float, high: float) -> Column:
 def train(examples: DataFrame, target: str, numbers: Sequence[str], path: str) -> None:
     """Learn a positive `target` and publish the model at `path`.
 
-    Placeholders would bend a least-squares fit, so the model is fitted again without the examples
+    Mistakes would bend a least-squares fit, so the model is fitted again without the examples
     that the first fit misses by more than a factor of two.
     """
     spark = examples.sparkSession

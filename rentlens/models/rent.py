@@ -10,6 +10,7 @@ from rentlens.operators.regression import line_statistics, with_points
 from rentlens.sources.tables import Table
 
 _NUMBERS = ("log_area", "log_expenses")
+_NO_PLACEHOLDER = "price BETWEEN 10 AND 100000"
 
 
 def _describe(listings: DataFrame) -> DataFrame:
@@ -47,7 +48,8 @@ def build_rent_model(listings: DataFrame, output: str) -> DataFrame:
     spark = listings.sparkSession
     split = listings.withColumn("is_test", log_linear.is_held_out())
     training = split.where("NOT is_test")
-    log_linear.train(_describe(training.where("price > 0")), "price", _NUMBERS, f"{output}/model")
+    examples = _describe(training.where(_NO_PLACEHOLDER))
+    log_linear.train(examples, "price", _NUMBERS, f"{output}/model")
     predictions = Table(spark, f"{output}/predictions").replace(
         predict_rents(split, output).select("id", "area_m2", "price", "is_test", "predicted_price")
     )

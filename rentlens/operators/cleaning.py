@@ -164,5 +164,6 @@ def clean_listings(
 def preview(rows: DataFrame, count: int = 100, last: bool = False) -> DataFrame:
     """The first or last rows in order of all columns, numbered as `row_no`, for a check by eye."""
     order = [(F.desc_nulls_first if last else F.asc_nulls_last)(name) for name in rows.columns]
+    # Rows are numbered after the top-k, so this window sees no more than `count` of them.
     row_no = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(count).select(row_no.alias("row_no"), "*")

@@ -135,13 +135,18 @@ def listing_survival(snapshots: DataFrame) -> DataFrame:
     A plain mean of `days_listed` is too low, because the longest spells are still open. Here an
     open spell counts as at risk for as long as it has been seen, and never as ended.
     """
-    days = time_on_market(snapshots).groupBy("days_listed").agg(
-        F.expr("count_if(NOT still_open) AS ended"), F.expr("count_if(still_open) AS still_open")
-    )
+    # Both windows see one row per number of days.
     staying = "sum(ln(1 - ended / at_risk)) OVER (ORDER BY days_listed)"
-    return days.selectExpr(
-        "*", "sum(ended + still_open) OVER (ORDER BY days_listed DESC) AS at_risk"
-    ).selectExpr("*", f"if(ended = at_risk, 0, exp({staying})) AS survival")
+    return (
+        time_on_market(snapshots)
+        .groupBy("days_listed")
+        .agg(
+            F.expr("count_if(NOT still_open) AS ended"),
+            F.expr("count_if(still_open) AS still_open"),
+        )
+        .selectExpr("*", "sum(ended + still_open) OVER (ORDER BY days_listed DESC) AS at_risk")
+        .selectExpr("*", f"if(ended = at_risk, 0, exp({staying})) AS survival")
+    )
 
 
 def current_listings(snapshots: DataFrame, known: DataFrame | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ def _exact_location_medians(listings: DataFrame) -> DataFrame:
         listings.withColumns(place_keys()), PLACE, _BY_LOCATION, levels=[PLACE, ["city"]]
     )
     medians = values.agg(**{name: values.exact_median(name) for name in _BY_LOCATION})
+    # This window sees one row per neighborhood, and the city's own row at level 1.
     city_wide = {
         f"city_{name}": F.expr(f"max(if(level = 1, {name}, NULL))").over(Window.partitionBy("city"))
         for name in _BY_LOCATION

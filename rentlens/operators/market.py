@@ -43,9 +43,8 @@ def kpis_and_lines(
     listings: DataFrame, by: Sequence[str], levels: Levels, *statistics: str
 ) -> DataFrame:
     """`market_kpis` for several grouping sets, with the named `line_statistics` of each group."""
-    lines = with_points(listings).groupingSets([list(level) for level in levels], *by).agg(
-        F.expr("grouping_id() AS level"), *line_statistics(*statistics)
-    )
+    groups = with_points(listings).groupingSets([list(level) for level in levels], *by)
+    lines = groups.agg(F.expr("grouping_id() AS level"), *line_statistics(*statistics))
     return lookup_join(market_kpis(listings, by, levels), lines, [*by, "level"])
 
 
@@ -104,6 +103,7 @@ def size_adjusted_premium(listings: DataFrame) -> DataFrame:
     """
     values = _both_states(listings.withColumn("area_bin", area_bin()), ["area_bin"])
     weight = "if(price_ratio IS NULL, NULL, capital_listings + suburbs_listings)"
+    # This window sees one row per size class.
     mean_ratio = f"sum(price_ratio * {weight}) OVER () / sum({weight}) OVER ()"
     return (
         values.medians(

@@ -27,6 +27,11 @@ def open_session(app_name: str = "rentlens") -> SparkSession:
     return active or SparkSession.builder.appName(app_name).config(map=_SETTINGS).getOrCreate()
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then restore the session's own."""
@@ -51,6 +56,12 @@ def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
 
 @contextmanager
 def tuned_for_streams(spark: SparkSession) -> Iterator[None]:
-    """The settings under which this library starts streams, whoever made the session."""
-    with listing_per_core(spark), configured(spark, _COMPILABLE_METHODS):
+    """The settings under which this library starts streams, whoever made the session.
+
+    Every state partition commits files in every batch, and Spark never merges them, so a single
+    machine gets one per core.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = {"spark.sql.shuffle.partitions": cores} if runs_locally(spark) else {}
+    with listing_per_core(spark), configured(spark, _COMPILABLE_METHODS | partitions):
         yield

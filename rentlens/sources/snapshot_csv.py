@@ -9,7 +9,6 @@ from rentlens.session import listing_per_core
 from rentlens.sources import files
 
 OUTPUT = ("region", "run")
-ROWS_PER_FILE = 500_000
 
 # Doubled quotes and line breaks inside fields. A fixed `lineSep` keeps carriage returns as data.
 CSV_DIALECT = {
@@ -25,6 +24,14 @@ _OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_WRITE_OPTIONS = {
+    **_OPTIONS,
+    "partitionOverwriteMode": "dynamic",
+    "maxRecordsPerFile": 500_000,
+    # On a local disk, write no hidden checksum files: they make a CSV unreadable once it is edited.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 # The columns of Spark's file listing source. It opens no file unless `content` is selected.
 _LISTING = (
     "path string, modificationTime timestamp, length bigint, content binary,"
@@ -33,9 +40,8 @@ _LISTING = (
 
 
 def _replace_outputs(rows: DataFrame, folder: str, header: bool) -> None:
-    rows.write.partitionBy(*OUTPUT).mode("overwrite").options(
-        partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE, header=header, **_OPTIONS
-    ).csv(folder)
+    writer = rows.write.partitionBy(*OUTPUT).mode("overwrite")
+    writer.options(header=header, **_WRITE_OPTIONS).csv(folder)
 
 
 def write_snapshots(snapshots: DataFrame, folder: str, grouped_by_run: bool = False) -> None:

@@ -52,6 +52,16 @@ def test_every_row_gets_a_finite_estimate(result, data_dir, table, least):
     assert np.isfinite(estimates).all() and (estimates >= least).all()
 
 
+def test_a_third_of_placeholder_prices_does_not_bend_the_rents(spark, tmp_path):
+    rows = [
+        {"id": number, "area_m2": area, "price": 10 * area if number % 3 else 1}
+        for number, area in enumerate([*range(20, 120)] * 6)
+    ]
+    predictions = build_rent_model(frame(spark, rows, schemas.CLEAN_LISTINGS), str(tmp_path))
+    for row in predictions.where("price > 1").collect():
+        assert row.predicted_price == pytest.approx(float(row.price), rel=0.05)
+
+
 def test_rents_are_estimated_even_without_training_rows(spark, tmp_path):
     only_held_out = frame(spark, [{"id": 5, "price": 500}], schemas.CLEAN_LISTINGS)
     assert build_rent_model(only_held_out, str(tmp_path)).first().predicted_price > 0
