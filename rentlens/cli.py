@@ -262,7 +262,9 @@ def watch_deliveries(call: Call) -> DataStreamWriter:
 def watch_bargains(call: Call) -> DataStreamWriter:
     """Arriving snapshots to alerts on cheap ads."""
     published, rules = call.clean(call.published), call.rule_book().places
-    return listings.alert_on_bargains(published, call.source, call.output, rules, call.cleaning())
+    return listings.alert_on_bargains(
+        call.spark, call.source, call.output, published, rules, call.cleaning()
+    )
 
 
 @_command("follow")

@@ -5,8 +5,9 @@ import pytest
 
 from rentlens.cli import main
 from rentlens.plans.reporting import dashboard_table
-from rentlens.sources.tables import Table
-from rentlens.streaming.crawl import fetch_health
+from rentlens.sources.deliveries import unpack_deliveries
+from rentlens.sources.tables import Table, load, table_path
+from rentlens.streaming import crawl, listings
 from tests import markup
 from tests.support import assert_same_rows, write_tables
 
@@ -47,10 +48,27 @@ def test_a_named_query_is_published(spark, data, tmp_path):
     assert Table(spark, str(tmp_path)).read().count() == 2
 
 
-def test_a_stream_catches_up_and_stops(spark, data, tmp_path):
-    spark.read.parquet(f"{data}/search_pages.parquet").write.parquet(f"{tmp_path}/inbox")
-    main(["watch-fetch-health", f"{tmp_path}/inbox", str(tmp_path)])
-    assert fetch_health(spark, str(tmp_path)).count() == 8
+@pytest.mark.parametrize(
+    ("command", "table", "kept"),
+    [
+        ("watch-new-ads", "search_pages", crawl.seen_ids),
+        ("watch-early-stop", "listing_cards", crawl.run_statuses),
+        ("watch-fetch-health", "search_pages", crawl.fetch_health),
+        ("watch-deliveries", "snapshot_files", listings.cleaned_snapshots),
+        ("watch-bargains", "snapshot_rows", listings.bargain_alerts),
+        ("watch-prices", "snapshot_rows", listings.repriced_ads),
+        ("watch-lines", "published_listings", listings.unit_lines),
+    ],
+)
+def test_every_stream_catches_up_and_stops(spark, sample_dir, tmp_path, command, table, kept):
+    rows, inbox = load(spark, sample_dir, table), f"{tmp_path}/inbox"
+    if table == "snapshot_files":
+        unpack_deliveries(rows, inbox)
+    else:
+        rows.write.parquet(inbox)
+    norms = ["--published", table_path(sample_dir, "published_listings")]
+    main([command, inbox, str(tmp_path), *(norms if command == "watch-bargains" else [])])
+    assert not kept(spark, str(tmp_path)).isEmpty()
     assert not spark.streams.active
 
 

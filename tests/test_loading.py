@@ -9,6 +9,7 @@ from rentlens import schemas
 from rentlens.operators.snapshots import union_regions
 from rentlens.plans import loading
 from rentlens.queries import snapshots_sql
+from rentlens.session import configured
 from rentlens.sources import snapshot_csv
 from rentlens.sources.tables import Table, load
 from tests import brute_force
@@ -75,6 +76,16 @@ def test_any_text_survives_the_csv_round_trip_and_a_rerun(spark, tmp_path):
     assert_same_rows(snapshot_csv.read_snapshots(spark, str(tmp_path)), snapshots)
 
 
+def test_an_outsized_run_is_written_by_several_tasks(spark, tmp_path):
+    rows = [{"id": str(n), "fecha_scrape": SCRAPED, "region": "caba"} for n in range(20_000)]
+    snapshots = frame(spark, rows, schemas.REGIONAL_SNAPSHOT)
+    snapshots.repartition(8).write.parquet(f"{tmp_path}/rows")
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        snapshot_csv.write_snapshots(spark.read.parquet(f"{tmp_path}/rows"), f"{tmp_path}/csv")
+    assert len(list(tmp_path.glob("csv/region=caba/run=20250907_003000/*.csv"))) > 1
+    assert_same_rows(snapshot_csv.read_snapshots(spark, f"{tmp_path}/csv"), snapshots)
+
+
 def test_raw_load_replaces_the_table_and_counts_lost_values(spark, tmp_path):
     rows = [{"id": "emp-1", "precio": 10**17}, {"id": "007", "superficie": math.nan, "precio": 5}]
     snapshots = frame(spark, rows, schemas.SNAPSHOT)
