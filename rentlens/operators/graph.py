@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.functions.forest import unite
 from rentlens.operators.joins import lookup_join
 from rentlens.sources.scratch import materialize
 
@@ -33,7 +34,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
     while not state.where("just_arrived").isEmpty():
         ahead = state.selectExpr("node AS ancestor", "struct(ancestor, steps, at_root) AS ahead")
         state = materialize(
-            state.join(ahead, "ancestor").selectExpr(
+            lookup_join(state, ahead, ["ancestor"], "inner").selectExpr(
                 "node",
                 "parent",
                 "ahead.ancestor",
@@ -66,12 +67,7 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
             )
             _, first, position = np.unique(lots, return_index=True, return_inverse=True)
             nodes, (a, b) = ends[first], np.split(position, 2)
-            leader = np.arange(len(nodes))
-            while (leader[a] != leader[b]).any():
-                low, high = np.sort([leader[a], leader[b]], axis=0)
-                np.minimum.at(leader, high, low)
-                while (leader[leader] != leader).any():
-                    leader = leader[leader]
+            leader = unite(np.arange(len(nodes)), a, b)
             yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
 
     def lot(node: str) -> str:
@@ -95,12 +91,12 @@ def _different_links(links: DataFrame) -> DataFrame:
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
     moves = leaders.selectExpr(f"node AS {column}", "leader AS moved_to")
-    moved = rows.join(moves, column, "left").withColumn(column, F.coalesce("moved_to", column))
+    moved = lookup_join(rows, moves, [column]).withColumn(column, F.coalesce("moved_to", column))
     return moved.select(rows.columns)
 
 
-def connected_clusters(ids: DataFrame, links: DataFrame) -> DataFrame:
-    """Each different `id` with its `cluster_id`, the lowest id it is linked to, and `cluster_size`.
+def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
+    """Add `component`: some node that stands for all that the row's `node` is linked to.
 
     `links` has the bigint columns `a` and `b`. The graph is contracted onto randomly ranked
     leaders until no link is left (Bögeholz, Brand and Todor, "In-database connected component
@@ -113,13 +109,18 @@ def connected_clusters(ids: DataFrame, links: DataFrame) -> DataFrame:
         contractions.append(leaders)
         links = _different_links(_follow(_follow(links, "a", leaders), "b", leaders))
 
-    members = ids.selectExpr("id", "id AS component").distinct()
+    members = rows.withColumn("component", F.col(node))
     if contractions:
         final = contractions.pop()
         for leaders in reversed(contractions):
             final = _follow(leaders, "leader", final)
         members = _follow(members, "component", final)
-    members = materialize(members)
+    return materialize(members)
+
+
+def connected_clusters(ids: DataFrame, links: DataFrame) -> DataFrame:
+    """Each different `id` with `cluster_id`, the lowest id it is linked to, and `cluster_size`."""
+    members = with_components(ids.select("id").distinct(), "id", links)
     clusters = members.groupBy("component").agg(
         F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )

@@ -8,6 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlens.session import configured, runs_locally
 from rentlens.sources import files
 
+_STAGE_SETTINGS = {
+    # Split hot join keys even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Nothing reads a stage's shuffle files once its table is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -35,7 +42,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
-    rows.write.mode("append").parquet(path)
+    with configured(spark, _STAGE_SETTINGS):
+        rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
