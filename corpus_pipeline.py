@@ -18,6 +18,9 @@ from rentlens.llm.simhash import drop_near_duplicates
 from rentlens.llm.suffix_dedup import remove_repeats
 from rentlens.sources.scratch import materialize
 
+# Fifty words of prose take at least about this many bytes.
+PASSAGE_BYTES = 250
+
 
 def _shorten(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an operator that deletes from texts, and count the changed ones' characters anew."""
@@ -53,11 +56,11 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def dedup_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete every string of 400 bytes that occurs twice, and drop emptied documents.
+    """Delete every passage of some fifty words that occurs twice, and drop emptied documents.
 
     Null, empty and shorter texts stay as they are. Ids play no part, so repeated rows all go.
     """
-    return _shorten(docs, remove_repeats)
+    return _shorten(docs, lambda rows: remove_repeats(rows, PASSAGE_BYTES))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
