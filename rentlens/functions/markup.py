@@ -1,12 +1,12 @@
 """Finds the listing cards in one page of untidy HTML.
 
 No document tree is built. The page is split at its tags, and each element is reduced to the range
-of tags that it spans, with HTML5's rules for end tags that are left out or misplaced. Those rules
-of HTML5 that copy or move elements (reopened formatting tags, stray table content) are not applied.
+of tags that it spans, with HTML5's rules for end tags that are left out or misplaced. Of the rules
+that copy or move elements, only those for unclosed anchors are applied, as they decide a card's id.
 """
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Collection, Mapping
 from html import unescape
@@ -23,6 +23,8 @@ _MARKUP = re.compile(
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_SVG = re.compile(r"<svg(?=[\s>]).*?(?:</svg|\Z)", re.ASCII | re.DOTALL | re.IGNORECASE)
+_SELF_CLOSED = re.compile(rf"<({_TEXT_ONLY})(?=[\s/])([^<>]*)/>", re.ASCII | re.IGNORECASE)
 _NAME = re.compile(r"/?([^\s/>]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _CLASS_TOKEN = re.compile(r"\S+", re.ASCII)
@@ -38,9 +40,14 @@ _BLOCKS = _HEADINGS | set(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption "
     "figure footer form header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
-_TABLE_PARTS = {"table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
+_ONLY_IN_TABLES = {"caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
+_TABLE_PARTS = _ONLY_IN_TABLES | {"table"}
 _SCOPES = _TABLE_PARTS | {"object", "template"}
 _STRUCTURE = _BLOCKS | _SCOPES | {"button", "noscript", "select"}
+# The start tags before which an unclosed anchor is not reopened.
+_NOT_INLINE = _BLOCKS | _TABLE_PARTS | {*_TEXT_ONLY.split("|"), "link", "meta"}
+# HTML5 lifts no more than this many blocks out of a formatting element that ends inside them.
+_MAX_LIFTED = 8
 
 # For an end tag: the open elements that it cannot reach past.
 _BARRIERS = {
@@ -52,7 +59,6 @@ _BARRIERS = {
 # For a start tag: the unclosed siblings that it ends, and what it cannot reach past.
 _ITEM_BARRIERS = _STRUCTURE - {"address", "div", "p"}
 _ENDS_SIBLING = {
-    "a": ({"a"}, _SCOPES),
     "li": ({"li"}, _ITEM_BARRIERS),
     "tr": ({"tr"}, {"table"}),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _ITEM_BARRIERS)),
@@ -86,31 +92,57 @@ class _Page:
     """A page's elements, each known by the position of its start tag among all tags."""
 
     def __init__(self, html: str, tag_facts: Mapping):
+        # Inside SVG, even a text-only element can close itself.
+        html = _SVG.sub(lambda svg: _SELF_CLOSED.sub(r"<\1\2></\1>", svg[0]), html)
         # The final NUL, dropped from all text, keeps a cut-off tag from ending in a quoted ">".
         parts = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n") + "\0")
         self.tags, self.verbatim, self.text_after = parts[1::4], parts[3::4], parts[4::4]
-        self.ends = [len(self.tags)] * len(self.tags)
-        self.parents = {}
-        self.selected = defaultdict(list)
+        self.ends, self.parents, self.selected = {}, {}, defaultdict(list)
+        # The anchor that still lacks its end tag, and the originals of the copies between tags.
+        self._unclosed, self.originals = None, {}
         names, starts = self._open_names, self._open_starts = [""], [-1]
+        opened = self._starts_by_name = defaultdict(list)
         for at, (name, is_end, selectors) in enumerate(map(tag_facts.__getitem__, self.tags)):
+            if name == "a":
+                self._close(("a",), _SCOPES, at)
+                self._unclosed = None if is_end else at
             if is_end and name == names[-1]:
-                names.pop()
+                opened[names.pop()].pop()
                 self.ends[starts.pop()] = at
             elif is_end:
                 targets = _HEADINGS if name in _HEADINGS else (name,)
                 self._close(targets, _BARRIERS.get(name, _STRUCTURE), at)
-            elif name:
+            elif name and (name not in _ONLY_IN_TABLES or opened["table"]):
                 if name in _MAY_END_OTHERS and names[-1] not in _MAY_END_OTHERS[name]:
                     self._close_implied(name, at)
+                if self._unclosed not in (None, at) and not opened["a"] and name not in _NOT_INLINE:
+                    self._reopen_anchor(at - 0.5)
                 for selector in selectors:
                     self.selected[selector].append(at)
                     self.parents[at] = starts[-1]
-                if name in _NEVER_OPEN or (self.tags[at][-2] == "/" and "svg" in (name, *names)):
+                closes_itself = self.tags[at][-2] == "/" and (name == "svg" or opened["svg"])
+                if closes_itself or name in _NEVER_OPEN:
                     self.ends[at] = at
                 else:
                     names.append(name)
                     starts.append(at)
+                    opened[name].append(at)
+            if self._unclosed is not None and not opened["a"]:
+                if name in _SCOPES and (name == "table" or opened["table"]):
+                    self._unclosed = None
+                elif self.text_after[at].strip("\0"):
+                    self._reopen_anchor(at + 0.5)
+        self.ends.update(dict.fromkeys(starts, len(self.tags)))
+
+    def _copy_anchor(self, position: float, original: int) -> None:
+        insort(self.selected["a"], position)
+        self.originals[position] = original
+
+    def _reopen_anchor(self, position: float) -> None:
+        self._copy_anchor(position, self._unclosed)
+        self._open_names.append("a")
+        self._open_starts.append(position)
+        self._starts_by_name["a"].append(position)
 
     def _close_implied(self, name: str, at: int) -> None:
         if name in _ENDS_SIBLING:
@@ -122,16 +154,25 @@ class _Page:
 
     def _close(self, targets: Collection[str], barriers: Collection[str], at: int) -> None:
         """End the innermost open target with its content; blocks outlive a formatting tag."""
-        names, depth = self._open_names, len(self._open_names) - 1
-        while names[depth] not in targets:
-            if depth == 0 or names[depth] in barriers:
-                return
-            depth -= 1
-        staying = _STRUCTURE if names[depth] in _FORMATTING else ()
-        for inner in reversed(range(depth, len(names))):
-            if names[inner] not in staying:
-                del names[inner]
-                self.ends[self._open_starts.pop(inner)] = at
+        names, starts, opened = self._open_names, self._open_starts, self._starts_by_name
+        if not (candidates := [opened[name][-1] for name in targets if opened[name]]):
+            return
+        start = max(candidates)
+        depth, lifted = bisect_left(starts, start), 0
+        inside = names[depth:] if len(names) - depth < len(barriers) else barriers
+        if any(name in barriers and opened[name] and opened[name][-1] > start for name in inside):
+            return
+        target = names[depth]
+        while depth < len(names) and lifted < _MAX_LIFTED:
+            if target in _FORMATTING and names[depth] in _STRUCTURE:
+                if target == "a":
+                    self._copy_anchor(starts[depth] + 0.5, self.originals.get(start, start))
+                depth, lifted = depth + 1, lifted + 1
+            else:
+                index = depth if target in _FORMATTING else -1
+                same_name, ended = opened[names.pop(index)], starts.pop(index)
+                del same_name[bisect_left(same_name, ended)]
+                self.ends[ended] = at
 
     def first(self, selector: str, within: int | None) -> int | None:
         """The first descendant of `within` that has the selector."""
@@ -199,7 +240,7 @@ class CardReader:
 
     def _fields(self, page: _Page, card: int) -> dict:
         anchor = page.first("a", card)
-        link = {} if anchor is None else _attributes(page.tags[anchor])
+        link = {} if anchor is None else _attributes(page.tags[page.originals.get(anchor, anchor)])
         fields = {
             "has_anchor": anchor is not None,
             "id": link.get(self.id_attribute),
