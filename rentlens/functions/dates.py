@@ -10,5 +10,6 @@ def week_start(time: str) -> Column:
 
 
 def run_stamp(time: str) -> Column:
-    """A local timestamp as `yyyyMMdd_HHmmss`, the name of a run's output."""
-    return F.expr(f"translate(substring_index(string({time}), '.', 1), ' -:', '_')")
+    """The name of a run's output: `yyyyMMdd_HHmmss`, then `_` and the microseconds if any."""
+    digits = f"translate(string({time}), ' .-:', '__')"
+    return F.expr(f"if(length({digits}) > 15, rpad({digits}, 22, '0'), {digits})")

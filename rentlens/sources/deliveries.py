@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 from rentlens import schemas
 from rentlens.functions.text import first_match, whole_number
 from rentlens.sources import files
-from rentlens.sources.snapshot_csv import CSV_DIALECT
 
 # A delivery's name is the prefix, the region and the suffix, in which each 0 stands for a digit.
 _PREFIX, _SUFFIX = "datos_scrape_", "00000000_000000.csv"
 _TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{6})?\z"
 _FIELDS = schemas.SNAPSHOT.names
-_AS_TEXT = schemas.struct(**dict.fromkeys([*_FIELDS, "malformed"], schemas.TEXT))
+# Spark's CSV reader fails a whole job on a record with too many fields, so patterns do the cutting.
+# A quote counts only at the start of a field, and an unclosed one runs to the end of the file.
+_IN_QUOTES = '(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_IN_QUOTES}"?)?+[^,\n]*+'
+_RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
 _OPTIONS = {
-    **CSV_DIALECT,
-    "header": True,
+    "wholetext": True,
     "recursiveFileLookup": True,
     "pathGlobFilter": f"{_PREFIX}?*{_SUFFIX.replace('0', '[0-9]')}",
-    "columnNameOfCorruptRecord": "malformed",
 }
 
 QUARANTINE = schemas.struct(file_name=schemas.TEXT, reason=schemas.TEXT, record=schemas.TEXT)
@@ -58,6 +59,7 @@ def unpack_deliveries(stored_files: DataFrame, folder: str, *partition_by: str)
 def read_deliveries(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Every record of the files named `datos_scrape_<region><yyyyMMdd_HHmmss>.csv` in a folder.
 
+    A file holds one run and is read whole. Its first line that is not blank is the header.
     Records come typed, with their `file_name` and `region`. A bad one also has its first fault as
     `reason` and its text as `record`; split them with `good_records` and `bad_records`.
     """
@@ -65,20 +67,25 @@ def read_deliveries(spark: SparkSession, folder: str, streaming: bool = False) -
     # Spark escapes the name once more than `unpack_deliveries` did.
     file_name = _unescape(_unescape(F.col("_metadata.file_name")))
     region = f"substr(left(file_name, length(file_name) - {len(_SUFFIX)}), {len(_PREFIX) + 1})"
-    records = reader.schema(_AS_TEXT).options(**_OPTIONS).csv(folder)
-    located = records.withColumn("file_name", file_name).withColumn("region", F.expr(region))
-    return _validate(_without_carriage_returns(located))
+    content = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
+    records = F.posexplode(F.regexp_extract_all(content, F.lit(_RECORD), 0))
+    return _validate(
+        reader.load(folder, "text", "value string", **_OPTIONS)
+        .withColumn("file_name", file_name)
+        .select("file_name", F.expr(region).alias("region"), records.alias("record_no", "record"))
+        .where("record_no > 0")
+        .withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+    )
 
 
 def _unescape(name: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
-def _without_carriage_returns(records: DataFrame) -> DataFrame:
-    """Records are split at LF, since files mix line endings. Remove what CRLF leaves behind."""
-    blank_line = r"malformed IS NOT NULL AND id <=> '\r' AND malformed NOT LIKE '%,%'"
-    last_field = F.regexp_replace(_FIELDS[-1], r"\r\z", "")
-    return records.where(f"NOT ({blank_line})").withColumn(_FIELDS[-1], last_field)
+def _unquoted(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, f'(?s)"({_IN_QUOTES})"?(.*)', n) for n in (1, 2))
+    plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(~field.isin("", '"', '""'), F.when(field.startswith('"'), plain).otherwise(field))
 
 
 def _validate(records: DataFrame) -> DataFrame:
@@ -94,14 +101,16 @@ def _validate(records: DataFrame) -> DataFrame:
         f"WHEN {name} IS NULL AND text.{name} IS NOT NULL THEN 'bad_{name}'" for name in typed
     )
     reason = f"""CASE
-        WHEN malformed IS NOT NULL THEN 'field_count' {unreadable}
+        WHEN size(fields) <> {len(_FIELDS)} THEN 'field_count' {unreadable}
         WHEN fecha_scrape IS NULL THEN 'bad_fecha_scrape'
     END"""
-    record = F.coalesce("malformed", F.to_csv("text", {"escape": '"'}))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"))
     return (
-        records.withColumns({"text": F.struct(*_FIELDS), **typed})
+        records.withColumn("fields", F.transform(fields, _unquoted))
+        .withColumns({name: F.get("fields", place) for place, name in enumerate(_FIELDS)})
+        .withColumns({"text": F.struct(*_FIELDS), **typed})
         .withColumn("reason", F.expr(reason))
-        .withColumn("record", F.when(F.isnotnull("reason"), record))
+        .withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
         .selectExpr(*schemas.REGIONAL_SNAPSHOT.names, *QUARANTINE.names)
     )
 

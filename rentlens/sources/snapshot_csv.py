@@ -1,4 +1,4 @@
-"""The snapshot folder: CSV under `region=<region>/run=<yyyyMMdd_HHmmss>`, one output per run."""
+"""The snapshot folder: CSV under `region=<region>/run=<run_stamp>`, one output per run."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +11,12 @@ from rentlens.sources import files
 OUTPUT = ("region", "run")
 
 # Doubled quotes and line breaks inside fields. A fixed `lineSep` keeps carriage returns as data.
-CSV_DIALECT = {
+_OPTIONS = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": True,
     "encoding": "UTF-8",
-}
-_OPTIONS = {
-    **CSV_DIALECT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
