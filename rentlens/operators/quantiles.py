@@ -2,8 +2,9 @@
 
 Spark's own `median` gathers all different values of a group in the memory of one task. Here a first
 pass only counts the values in thin slices of magnitude, which shows the slice that holds a wanted
-rank. A second pass ranks the different values of just that slice. Both passes aggregate before
-they shuffle, and neither shuffles or sorts the rows themselves.
+rank. A second pass counts the different values of just that slice. While they are too many for one
+task to rank, they are sliced again. Both passes aggregate before they shuffle, and neither shuffles
+or sorts the rows themselves.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,11 +12,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.operators.joins import attach
+from rentlens.operators.joins import lookup_join
 from rentlens.operators.running import slice_of
+from rentlens.sources.scratch import materialize
 
 Levels = Sequence[Sequence[str]]
 
+_MAX_RANKED_VALUES = 10_000
+_SUBSLICES = 4096
+
 
 def rollup_levels(keys: Sequence[str]) -> Levels:
     """The grouping sets of a hierarchy, from all keys down to the grand total."""
@@ -31,9 +36,14 @@ def _ranks_around(percent: int) -> list[str]:
     return [f"((ranks_total - 1) * {percent} + {up}) DIV 100" for up in (0, 99)]
 
 
-def _slices_near(
-    values: DataFrame, keys: Sequence[str], levels: Levels, percents: Sequence[int], margin: str
-) -> DataFrame:
+def _holds_wanted_rank(percents: Sequence[int], margin: str) -> str:
+    return " OR ".join(
+        f"{lower} - {margin} < slice_end AND {upper} + {margin} >= slice_start"
+        for lower, upper in map(_ranks_around, percents)
+    )
+
+
+def _slices_near(values: DataFrame, keys: Sequence[str], levels: Levels, wanted: str) -> DataFrame:
     """The slices that hold wanted ranks, once for each group (`level`, `group_<key>`) wanting them.
 
     Slices stay keyed by all keys, so coarser levels cost no extra work per input row. A coarse
@@ -48,10 +58,6 @@ def _slices_near(
     in_order = f"PARTITION BY {partition} ORDER BY slice_no"
     up_to = f"OVER ({in_order} RANGE BETWEEN UNBOUNDED PRECEDING AND"
     ranks = "sum(if(slice_no IS NULL, 0, copies))"
-    wanted = (
-        f"{lower} - {margin} < slice_end AND {upper} + {margin} >= slice_start"
-        for lower, upper in map(_ranks_around, percents)
-    )
     return (
         values.groupBy(*keys, "measure", "slice_no")
         .agg(F.expr("sum(copies) AS copies"))
@@ -63,10 +69,36 @@ def _slices_near(
             f"coalesce({ranks} {up_to} 1 PRECEDING), 0) AS slice_start",
             f"{ranks} {up_to} CURRENT ROW) AS slice_end",
         )
-        .where(" OR ".join(["ranks_total = 0", *wanted]))
+        .where(f"ranks_total = 0 OR {wanted}")
     )
 
 
+def _narrowed(counts: DataFrame, group: Sequence[str], wanted: str) -> DataFrame:
+    """Cut slices into equal parts and keep the wanted ones, until each has few different values."""
+    slice_key = [*group, "measure", "slice_start"]
+    extent = ("double(min(value)) AS low", "double(max(value)) AS high", "count(*) AS different")
+    crowded = f"different > {_MAX_RANKED_VALUES} AND low < high"
+    part_no = F.expr(f"floor({_SUBSLICES} * try_divide(value - low, high - low))")
+    so_far = f"slice_start + sum(ranks) OVER (PARTITION BY {', '.join(slice_key)} ORDER BY part_no)"
+    while True:
+        counts = materialize(counts)
+        extents = materialize(counts.groupBy(*slice_key).agg(*map(F.expr, extent)))
+        if extents.where(crowded).isEmpty():
+            return counts
+        values = lookup_join(counts, extents, slice_key).withColumn("part_no", part_no)
+        parts = (
+            values.groupBy(*slice_key, "part_no", "ranks_total")
+            .agg(F.sum("ranks").alias("ranks"))
+            .selectExpr("*", f"{so_far} AS slice_end", "slice_start AS whole_start")
+            .withColumn("slice_start", F.expr("slice_end - ranks"))
+            .where(f"ranks_total = 0 OR {wanted}")
+            .select(*group, "measure", "whole_start", "part_no", "slice_start")
+            .toDF(*slice_key, "part_no", "part_start")
+        )
+        kept = lookup_join(values, materialize(parts), [*slice_key, "part_no"], "inner")
+        counts = kept.withColumn("slice_start", F.col("part_start")).select(counts.columns)
+
+
 class Distribution:
     """Order statistics of some measures within each group of rows. Building it runs the first pass.
 
@@ -100,13 +132,16 @@ class Distribution:
         values = rows.select(*keys, F.expr(f"{weight} AS copies"), stacked).selectExpr(
             "*", f"{slice_of('value')} AS slice_no"
         )
-        slices = _slices_near(values, keys, levels, percents, margin)
+        wanted = _holds_wanted_rank(percents, margin)
+        slices = materialize(_slices_near(values, keys, levels, wanted))
         place = ["level", "measure", "value", "slice_start", "ranks_total", "rows_total"]
         counts = (
-            attach(values, slices, [*keys, "measure", "slice_no"], "inner")
+            lookup_join(values, slices, [*keys, "measure", "slice_no"], "inner")
             .groupBy(*(F.expr(f"group_{key} AS {key}") for key in keys), *place)
             .agg(F.expr("sum(copies) AS ranks"))
         )
+        if not slices.where(f"slice_end - slice_start > {_MAX_RANKED_VALUES}").isEmpty():
+            counts = _narrowed(counts, self._group, wanted)
         if not all(levels):
             total = rows.sparkSession.sql(f"SELECT {_grouping_id(keys, ())}L AS level")
             counts = counts.unionByName(total, allowMissingColumns=True)

@@ -21,7 +21,7 @@ from rentlens.sources.small import collect_at_most, small_frame
 
 _MAX_STATES = 1_000
 _MAX_CELLS = 1_000_000
-_LINES_BY_STATE = "map<string, array<struct<slope: double, intercept: double, reach: double>>>"
+_MEDIAN_LINES = "state string, pairs bigint, slope double, intercept double, mean_abs_error double"
 _RESIDUAL = "(y - line.intercept - line.slope * x)"
 _SUMS = ("sum(copies) AS n", "sum(area_m2 * copies) AS x", "sum(price * copies) AS y")
 _PRODUCTS = ("area_m2 * area_m2", "area_m2 * price", "price * price")
@@ -35,9 +35,10 @@ def _points(listings: DataFrame) -> DataFrame:
     return materialize(with_points(counts))
 
 
-def _with_lines(points: DataFrame, lines: dict[str, list[dict]]) -> DataFrame:
-    """The points of the states in `lines` with their `lines` so far; at the start, all points."""
-    own_lines = F.try_element_at(constant(lines, _LINES_BY_STATE), F.col("state"))
+def _with_lines(points: DataFrame, lines: dict[str, list[dict]], extra: str) -> DataFrame:
+    """The points of the states in `lines` with their `lines`; at the start, all points."""
+    by_state = f"map<string, array<struct<slope: double, intercept: double, {extra}: double>>>"
+    own_lines = F.try_element_at(constant(lines, by_state), F.col("state"))
     with_lines = points.withColumn("lines", own_lines)
     return with_lines.where("lines IS NOT NULL") if lines else with_lines
 
@@ -93,7 +94,7 @@ def trimmed_price_lines(
             break
         # The sums are exact, so only the few outliers need to be added up, and then taken off.
         outliers = f"exists(lines, line -> abs({_RESIDUAL}) > line.reach)"
-        dropped = _moments(_with_lines(points, trial).where(outliers))
+        dropped = _moments(_with_lines(points, trial, "reach").where(outliers))
         unsettled = [s for s in dropped if totals[s][0] - dropped[s][0] < kept[s][0]]
         for state in unsettled:
             kept[state], bands[state] = totals[state] - dropped[state], trial[state]
@@ -120,11 +121,12 @@ class _Cells:
     def error(self, slope: float, intercept: float) -> float:
         return float(np.abs(self.y - intercept - slope * self.x) @ self.weight / self.rows)
 
+    def median(self, values: np.ndarray) -> float:
+        order = np.argsort(values)
+        return float(values[order[np.searchsorted(np.cumsum(self.weight[order]), self.rows / 2)]])
+
     def _line(self, slope: float) -> dict[str, float]:
-        heights = self.y - slope * self.x
-        order = np.argsort(heights)
-        middle = order[np.searchsorted(np.cumsum(self.weight[order]), self.rows / 2)]
-        return {"slope": float(slope), "intercept": float(heights[middle])}
+        return {"slope": float(slope), "intercept": self.median(self.y - slope * self.x)}
 
     def best_line(self) -> dict[str, float]:
         """Ternary search on the slope, in which the error of the best intercept is convex."""
@@ -138,38 +140,51 @@ class _Cells:
         return self._line((low + high) / 2)
 
 
-def median_price_lines(listings: DataFrame, tolerance: float = 2e-4) -> DataFrame:
+def _cells_along(points: DataFrame, lines: dict[str, list[dict]]) -> dict[str, list[Row]]:
+    """Per state, the sums of a grid whose cells are thin near its line, and ever wider from it.
+
+    Both axes are logarithmic, so 18-digit amounts give fewer than 400 by 400 cells per state.
+    """
+    line = F.coalesce(F.expr("lines[0]"), F.expr("struct(0D AS slope, 0D AS intercept, 0D AS at)"))
+    cell = [F.expr(f"floor(asinh(100 * {gap}) * 4)") for gap in ("(x - line.at)", _RESIDUAL)]
+    sums = (
+        _with_lines(points, lines, "at")
+        .withColumn("line", line)
+        .groupBy("state", *cell)
+        .agg(*map(F.expr, (*_SUMS, "array(min(x), max(x)) AS areas")))
+    )
+    by_state = defaultdict(list)
+    for row in collect_at_most(sums, _MAX_CELLS, "grid cells"):
+        by_state[row.state].append(row)
+    return by_state
+
+
+def median_price_lines(
+    listings: DataFrame, tolerance: float = 2e-4, max_passes: int = 30
+) -> DataFrame:
     """Per state, the line with the least mean absolute residual, to a proven `tolerance`.
 
     Points are merged into grid cells. The best line for the centroids has an error no greater
-    than the true optimum. Splitting the cells along that line gives the line's true error, and
-    finer cells for another try if the two are not yet close (Park and Klabjan, "An aggregate and
-    iterative disaggregate algorithm with proven optimality in machine learning", 2016).
+    than the true optimum. A new grid along that line gives the line's true error, and a better
+    line if the two are not yet close (after Park and Klabjan, "An aggregate and iterative
+    disaggregate algorithm with proven optimality in machine learning", 2016). The grid grows
+    neither with the rows nor with the passes. Raises if `max_passes` do not reach the tolerance.
     """
     points = _points(listings)
-    cell = [
-        F.expr("floor(asinh(x) * 8)"),
-        F.expr("floor(asinh(y) * 8)"),
-        F.expr(f"transform(lines, line -> {_RESIDUAL} > 0)"),
-    ]
-    summary = [F.expr(column) for column in (*_SUMS, "array(min(x), max(x)) AS areas")]
-    tried, lower_bounds, results = {}, {}, []
-    while True:
-        sums = _with_lines(points, tried).groupBy("state", *cell).agg(*summary)
-        by_state = defaultdict(list)
-        for row in collect_at_most(sums, _MAX_CELLS, "grid cells"):
-            by_state[row.state].append(row)
-        for state, rows in by_state.items():
+    trying, lower_bounds, results = {}, defaultdict(float), []
+    for _ in range(max_passes):
+        for state, rows in _cells_along(points, trying).items():
             cells = _Cells(rows)
-            error = cells.error(**tried[state][-1]) if state in tried else math.inf
-            bound = lower_bounds.get(state, 0)
-            if error - bound <= tolerance * max(bound, 1):
-                results.append((state, cells.rows, *tried.pop(state)[-1].values(), error))
-            elif len({area for row in rows for area in row.areas}) > 1:
+            if state in trying:
+                slope, intercept, _ = trying.pop(state)[0].values()
+                error, bound = cells.error(slope, intercept), lower_bounds[state]
+                if error - bound <= tolerance * max(bound, 1):
+                    results.append((state, cells.rows, slope, intercept, error))
+                    continue
+            if len({area for row in rows for area in row.areas}) > 1:
                 line = cells.best_line()
-                tried.setdefault(state, []).append(line)
-                lower_bounds[state] = cells.error(**line)
-        if not tried:
-            break
-    schema = "state string, pairs bigint, slope double, intercept double, mean_abs_error double"
-    return small_frame(listings.sparkSession, results, schema)
+                trying[state] = [{**line, "at": cells.median(cells.x)}]
+                lower_bounds[state] = max(lower_bounds[state], cells.error(**line))
+        if not trying:
+            return small_frame(listings.sparkSession, results, _MEDIAN_LINES)
+    raise RuntimeError(f"no line within the tolerance after {max_passes} passes for {[*trying]}")

@@ -45,6 +45,20 @@ def test_weighted_percentiles_match_numpy_at_every_level(spark, rows):
     assert_same_rows(result, [*groups, (None, 1, *summary(rows))])
 
 
+def test_a_million_close_values_are_narrowed_before_one_task_ranks_them(spark):
+    # One far value in the same slice makes the first narrowing useless.
+    amount = "if(id = 0, 500.4D, 500 + id / 1e12) AS amount"
+    rows = spark.range(1_000_001).selectExpr("id % 2 AS key", amount, "double(NULL) AS unknown")
+    measures = {"x": "amount", "y": "unknown"}
+    values = Distribution(rows, ["key"], measures, levels=rollup_levels(["key"]), percents=[50, 90])
+    assert values.ranked.count() < 5_000
+    amounts = np.append(500.4, 500 + np.arange(1, 1_000_001) / 1e12)
+    found = values.medians(p90=values.percentile("x", 90)).sort("key").collect()
+    for row, own in zip(found, (amounts, amounts[::2], amounts[1::2]), strict=True):
+        assert (row.x, row.y) == (np.median(own), None)
+        assert row.p90 == pytest.approx(np.quantile(own, 0.9), abs=1e-13, rel=0)
+
+
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("aggregate", [sum, max])
 def test_running_aggregates_carry_across_slices(spark, aggregate):

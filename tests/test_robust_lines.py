@@ -9,6 +9,7 @@ ODD_STATES = {
     "one area": [(40, 100), (40, 900)],
     "one price": [(30, 500), (60, 500), (90, 500)],
     "two close points": [(40, 500), (40.01, 501)],
+    "close areas": [(40 + n % 5 / 100, 500 + n % 5 * 90 + n * n % 13) for n in range(99)],
     "exact line": [(area, 7 * area + 3) for area in range(20, 60)],
     "outlier holds the only other area": [(40, 500)] * 60 + [(80, 0), (80, 9000)],
     "endless tail": [(30 + n % 7, 400) for n in range(200)] + [(33, 3**n) for n in range(7, 33)],
@@ -78,3 +79,9 @@ def test_median_lines_are_near_the_optimum_in_any_row_order(spark, listings):
         assert error <= max(1.001 * best, best + 0.001)
     shuffled = frame(spark, listings[::-1], schemas.CLEAN_LISTINGS).repartition(3)
     assert sorted(as_tuples(median_price_lines(shuffled))) == sorted(as_tuples(lines))
+
+
+def test_a_median_line_that_is_not_proven_in_time_is_refused(spark):
+    flats = [{"state": "x", "area_m2": 20 + n % 37, "price": 300 + n * n % 501} for n in range(400)]
+    with pytest.raises(RuntimeError, match="after 1 passes"):
+        median_price_lines(frame(spark, flats, schemas.CLEAN_LISTINGS), max_passes=1)
