@@ -14,6 +14,8 @@ from rentlens.sources.tables import Table
 
 _NUMBERS = ("log_rent", "log_expenses", "log_rent_alone", "log_expenses_alone")
 _RAW_PLACE = ("district", "neighborhood")
+# Numbers are taken relative to a typical flat, which stands in where no example lacked them.
+_TYPICAL_RENT, _TYPICAL_EXPENSES = 500, 100
 
 
 def _describe(raw: DataFrame, settings: CleaningSettings) -> DataFrame:
@@ -22,22 +24,22 @@ def _describe(raw: DataFrame, settings: CleaningSettings) -> DataFrame:
     expenses = F.col("expenses").cast("double") / float(settings.ars_per_usd)
     measured = raw.withColumns(
         {
-            "log_rent": log_linear.log_within(rent, 100, 10_000),
-            "log_expenses": log_linear.log_within(expenses, 5, 2_000),
+            "log_rent": F.ln(rent / _TYPICAL_RENT),
+            "log_expenses": F.ln(expenses / _TYPICAL_EXPENSES),
         }
     )
     no_layout = F.expr("rooms IS NULL AND bedrooms IS NULL")
+    place = {name: F.trim(plain_text(name)) for name in _RAW_PLACE}
     tokens = log_linear.tokens(
         "title",
-        district=F.trim(plain_text("district")),
-        neighborhood=F.trim(plain_text("neighborhood")),
+        **place,
         rooms="rooms",
         bedrooms="bedrooms",
         layout=F.expr("string(array(rooms, bedrooms))"),
         gaps=F.concat_ws("/", no_layout, F.isnull("log_rent"), F.isnull("log_expenses")),
     )
     alone = {f"{name}_alone": F.when(no_layout, F.col(name)) for name in _NUMBERS[:2]}
-    return measured.withColumns({"tokens": tokens, **alone})
+    return measured.withColumns({"tokens": tokens, "place": F.array(*place.values()), **alone})
 
 
 def predict_areas(
@@ -65,17 +67,21 @@ def _report(predictions: DataFrame, min_area: int) -> DataFrame:
 
 
 def build_area_model(
-    raw: DataFrame, output: str, settings: CleaningSettings = CleaningSettings()
+    raw: DataFrame,
+    output: str,
+    settings: CleaningSettings = CleaningSettings(),
+    sample_rows: int = log_linear.SAMPLE_ROWS,
 ) -> DataFrame:
     """Train and save the `model`, and publish its `predictions` for all raw rows.
 
     The `report` compares its median error in m² on held-out ads with that of location medians.
+    `sample_rows` bounds the examples behind the shared effects; places learn from all of theirs.
     """
     spark = raw.sparkSession
     labelled = F.expr(f"coalesce(surface_m2 >= {settings.min_area_m2}, false)")
     split = raw.withColumn("is_test", labelled & log_linear.is_held_out())
     training = _describe(split.where(labelled & ~F.col("is_test")), settings)
-    log_linear.train(training, "surface_m2", _NUMBERS, f"{output}/model")
+    log_linear.train(training, "surface_m2", _NUMBERS, f"{output}/model", sample_rows)
     scored = predict_areas(split, output, settings)
     predictions = Table(spark, f"{output}/predictions").replace(
         scored.select("id", *_RAW_PLACE, "surface_m2", "is_test", "predicted_m2")

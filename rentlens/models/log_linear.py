@@ -1,27 +1,36 @@
-"""A multiplicative model for positive amounts: ridge regression on the logarithm, with Spark ML.
+"""A multiplicative model for positive amounts: robust ridge regression on the logarithm.
 
-Examples have a column `tokens` of categorical facts and words, and some numeric columns. The saved
-model is a table of each `term` and its `effect` on the logarithm, which an analyst can read.
+Examples have a column `tokens` of categorical facts and words, some numeric columns and a `place`.
+Every token and number counts through a hashed slot, so there is no vocabulary. A number acts along
+a line that may bend at each whole value, so it needs no plausible range: placeholders get bends of
+their own. These shared effects are fitted on a bounded sample. What they leave unexplained in each
+place is then learned from all examples, as a table with a row for every place.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens import schemas
 from rentlens.functions.literals import constant
 from rentlens.functions.text import plain_text, word_set
-from rentlens.sources.small import collect_at_most, small_frame
+from rentlens.operators.joins import lookup_join
+from rentlens.operators.quantiles import Distribution
+from rentlens.sources.scratch import materialize
+from rentlens.sources.small import small_frame
 from rentlens.sources.tables import Table
 
-# The normal equations hold a square of this size per task, which keeps a fit to one pass.
-_VOCABULARY = 600
-_BASE = "#base"
-_MODEL = schemas.struct(term=schemas.TEXT, effect=schemas.DOUBLE)
+SAMPLE_ROWS = 100_000
+_SLOTS = 1 << 16
+# Every effect is pulled to zero with the weight of this many examples. The base and the straight
+# lines have values so large that the pull means nothing to them.
+_PRIOR_ROWS = 3
+_UNPULLED = 100.0
+# An example that the fit misses by this factor or more is taken for a mistake.
+_MISTAKE = math.log(3)
 _LARGEST_LOG = 40.0
 
 
@@ -37,51 +46,117 @@ def tokens(title: str, **facts: Column | str) -> Column:
     return F.concat(words, F.array(*named))
 
 
-def log_within(value: Column, low: float, high: float) -> Column:
-    """The logarithm of a plausible value, and null for a placeholder or typo."""
-    return F.when(value.between(low, high), F.ln(value))
-
-
-def train(examples: DataFrame, target: str, numbers: Sequence[str], path: str) -> None:
-    """Learn a positive `target` and publish the model at `path`.
-
-    Mistakes would bend a least-squares fit, so the model is fitted again without the examples
-    that the first fit misses by more than a factor of two.
+def _terms(numbers: Sequence[str]) -> Column:
+    """An example as an array of `slot` and `value`."""
+
+    def term(value: Column, *name: Column) -> Column:
+        slot = F.pmod(F.hash(*name), F.lit(_SLOTS))
+        return F.struct(slot.alias("slot"), F.zeroifnull(value).alias("value"))
+
+    terms = [term(F.lit(_UNPULLED), F.lit("#base"))]
+    for name in numbers:
+        value, bend, label = F.col(name), F.floor(name), F.lit(f"#{name}")
+        terms.append(term(value * _UNPULLED, label))
+        terms += [term(bend + 1 - value, label, bend), term(value - bend, label, bend + 1)]
+    return F.concat(F.array(*terms), F.transform("tokens", lambda token: term(F.lit(1.0), token)))
+
+
+class _Sample:
+    """Examples as a sparse matrix, in an order that does not depend on Spark's partitions."""
+
+    def __init__(self, examples: pa.Table):
+        examples = examples.sort_by("lot")
+        terms = examples["terms"].combine_chunks()
+        self.rows = terms.value_parent_indices().to_numpy()
+        self.slots, self.values = (field.to_numpy() for field in terms.flatten().flatten())
+        self.labels, self.copies = examples["label"].to_numpy(), examples["count"].to_numpy()
+
+    def _estimates(self, effects: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, effects[self.slots] * self.values)
+
+    def _by_slot(self, by_row: np.ndarray) -> np.ndarray:
+        return np.bincount(self.slots, by_row[self.rows] * self.values, _SLOTS)
+
+    def _improve(self, effects: np.ndarray, weights: np.ndarray, steps: int = 20) -> np.ndarray:
+        """Approach the weighted ridge fit by conjugate gradients, scaled by the diagonal."""
+        scale = np.bincount(self.slots, weights[self.rows] * self.values**2, _SLOTS) + _PRIOR_ROWS
+        misses = self.labels - self._estimates(effects)
+        rest = self._by_slot(weights * misses) - _PRIOR_ROWS * effects
+        direction, previous = np.zeros(_SLOTS), 1.0
+        for _ in range(steps):
+            if (size := (rest**2 / scale).sum()) < 1e-12:
+                break
+            direction, previous = rest / scale + direction * size / previous, size
+            change = self._by_slot(weights * self._estimates(direction)) + _PRIOR_ROWS * direction
+            length = size / (direction * change).sum()
+            effects, rest = effects + length * direction, rest - length * change
+        return effects
+
+    def fit(self) -> np.ndarray:
+        """Each slot's effect. Huber's loss finds the bulk, and Tukey's then ignores mistakes."""
+        effects = np.zeros(_SLOTS)
+        if not len(self.labels):
+            return effects
+        misses = np.abs(self.labels - np.median(self.labels))
+        for ignoring_mistakes in [False] * 5 + [True] * 3:
+            huber = 0.1 / np.maximum(misses, 0.1)
+            tukey = np.maximum(1 - (misses / _MISTAKE) ** 2, 0.01) ** 2
+            effects = self._improve(effects, self.copies * (tukey if ignoring_mistakes else huber))
+            misses = np.abs(self.labels - self._estimates(effects))
+        return effects
+
+
+def _shared_part(terms: Column, effects: list[float]) -> Column:
+    by_slot = constant(effects, "array<double>")
+    return F.aggregate(terms, F.lit(0.0), lambda sum_, t: sum_ + F.get(by_slot, t.slot) * t.value)
+
+
+def train(
+    examples: DataFrame,
+    target: str,
+    numbers: Sequence[str],
+    path: str,
+    sample_rows: int = SAMPLE_ROWS,
+) -> None:
+    """Learn `target` from the examples where it is positive, and publish the model at `path`.
+
+    The shared effects see at most `sample_rows` different examples, drawn by a hash. A null number
+    counts as 0, so scale numbers such that 0 is a typical value.
     """
-    spark = examples.sparkSession
-    rows = examples.selectExpr("tokens", *numbers, f"ln({target}) AS label", "1D AS weight")
-    # A nearly weightless example keeps the fit defined when there is nothing to learn from.
-    anchor = spark.sql("SELECT array('') AS tokens, 0D AS label, 1e-9 AS weight")
-    rows = rows.unionByName(anchor, allowMissingColumns=True).fillna(0.0, list(numbers)).persist()
-    try:
-        counts = rows.select(F.explode("tokens").alias("token")).groupBy("token").count()
-        common = counts.orderBy(F.desc("count"), "token").limit(_VOCABULARY)
-        vocabulary = [row.token for row in common.collect()]
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "terms")
-        assembler = VectorAssembler(inputCols=[*numbers, "terms"], outputCol="features")
-        encoded = assembler.transform(counter.transform(rows))
-        regression = GeneralizedLinearRegression(regParam=0.005, weightCol="weight")
-        rough = regression.fit(encoded).transform(encoded)
-        believable = rough.where(f"abs(label - prediction) <= {math.log(2)} OR weight < 1")
-        fit = regression.fit(believable.drop("prediction"))
-    finally:
-        rows.unpersist()
-    effects = zip([_BASE, *numbers, *vocabulary], [fit.intercept, *fit.coefficients], strict=True)
-    Table(spark, path).replace(small_frame(spark, effects, _MODEL).coalesce(1))
+    columns = "place", F.ln(target).alias("label"), _terms(numbers).alias("terms")
+    rows = materialize(examples.where(f"{target} > 0").select(*columns))
+    sample = (
+        rows.withColumn("lot", F.expr("shiftrightunsigned(xxhash64(terms, label), 1)"))
+        .where(F.col("lot") <= 2.0**63 * sample_rows / max(rows.count(), 1))
+        .groupBy("lot", "terms", "label")
+        .count()
+        .orderBy("lot")
+        .limit(sample_rows)
+    )
+    effects = _Sample(sample.toArrow()).fit().tolist()
+
+    miss = (F.col("label") - _shared_part(F.col("terms"), effects)).alias("miss")
+    misses = Distribution(materialize(rows.select("place", miss)), ["place"], {"miss": "miss"})
+    trust = misses.rows() / (misses.rows() + 1)
+    # The median of fewer than three examples could be a mistake.
+    own_effect = F.when(misses.rows() >= 3, trust * misses.median("miss"))
+    with Table(rows.sparkSession, path).transaction() as commit:
+        shared = small_frame(rows.sparkSession, [(effects,)], "effects array<double>")
+        shared.write.parquet(f"{commit.path}/shared")
+        misses.agg(place_effect=own_effect).write.parquet(f"{commit.path}/places")
 
 
 def predict(
     examples: DataFrame, numbers: Sequence[str], path: str, name: str, at_least: float
 ) -> DataFrame:
     """Add the column `name` with the estimate of the model at `path`, finite and in hundredths."""
-    saved = Table(examples.sparkSession, path, _MODEL).read()
-    effects = dict(collect_at_most(saved, 1 + len(numbers) + _VOCABULARY, "model terms"))
-    if not effects:
-        raise FileNotFoundError(f"no model has been published at {path}")
-    start = effects.pop(_BASE) + sum(effects.pop(n) * F.zeroifnull(n) for n in numbers)
-    by_token = constant(effects, "map<string, double>")
-    log = F.aggregate(
-        "tokens", start, lambda total, t: total + F.zeroifnull(F.try_element_at(by_token, t))
-    )
+    spark = examples.sparkSession
+    folder = Table(spark, path).folder()
+    effects = spark.read.parquet(f"{folder}/shared").first().effects
+    log = _shared_part(_terms(numbers), effects) + F.zeroifnull("place_effect")
     estimate = F.round(F.exp(F.least(log, F.lit(_LARGEST_LOG))), 2)
-    return examples.withColumn(name, F.greatest(estimate, F.lit(at_least))).drop("tokens", *numbers)
+    return (
+        lookup_join(examples, spark.read.parquet(f"{folder}/places"), ["place"])
+        .withColumn(name, F.greatest(estimate, F.lit(at_least)))
+        .drop("tokens", "place", "place_effect", *numbers)
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.functions.geography import place_keys
 from rentlens.functions.text import name_key
 from rentlens.models import log_linear
 from rentlens.operators.quantiles import Distribution
@@ -10,14 +11,15 @@ from rentlens.operators.regression import line_statistics, with_points
 from rentlens.sources.tables import Table
 
 _NUMBERS = ("log_area", "log_expenses")
-_NO_PLACEHOLDER = "price BETWEEN 10 AND 100000"
+# Numbers are taken relative to a typical flat, which stands in where no example lacked them.
+_TYPICAL_M2, _TYPICAL_EXPENSES = 50, 100
 
 
 def _describe(listings: DataFrame) -> DataFrame:
     measured = listings.withColumns(
         {
-            "log_area": log_linear.log_within(F.col("area_m2"), 10, 500),
-            "log_expenses": log_linear.log_within(F.col("expenses"), 5, 2_000),
+            "log_area": F.ln(F.col("area_m2") / _TYPICAL_M2),
+            "log_expenses": F.ln(F.col("expenses") / _TYPICAL_EXPENSES),
         }
     )
     tokens = log_linear.tokens(
@@ -31,7 +33,7 @@ def _describe(listings: DataFrame) -> DataFrame:
         has_area=F.isnotnull("log_area"),
         has_expenses=F.isnotnull("log_expenses"),
     )
-    return measured.withColumn("tokens", tokens)
+    return measured.withColumns({"tokens": tokens, "place": F.array(*place_keys().values())})
 
 
 def predict_rents(listings: DataFrame, output: str) -> DataFrame:
@@ -40,16 +42,18 @@ def predict_rents(listings: DataFrame, output: str) -> DataFrame:
     return log_linear.predict(described, _NUMBERS, f"{output}/model", "predicted_price", 0.01)
 
 
-def build_rent_model(listings: DataFrame, output: str) -> DataFrame:
+def build_rent_model(
+    listings: DataFrame, output: str, sample_rows: int = log_linear.SAMPLE_ROWS
+) -> DataFrame:
     """Train and save the `model`, and publish its `predictions` for all listings.
 
     The `report` compares its median relative error on held-out ads with the size-only line's.
+    `sample_rows` bounds the examples behind the shared effects; places learn from all of theirs.
     """
     spark = listings.sparkSession
     split = listings.withColumn("is_test", log_linear.is_held_out())
     training = split.where("NOT is_test")
-    examples = _describe(training.where(_NO_PLACEHOLDER))
-    log_linear.train(examples, "price", _NUMBERS, f"{output}/model")
+    log_linear.train(_describe(training), "price", _NUMBERS, f"{output}/model", sample_rows)
     predictions = Table(spark, f"{output}/predictions").replace(
         predict_rents(split, output).select("id", "area_m2", "price", "is_test", "predicted_price")
     )

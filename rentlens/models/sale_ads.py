@@ -28,10 +28,9 @@ _SELLING, _LETTING = r"\b(venta|vend[eo])\b", r"\balquil"
 _STEP, _MAX_STEPS = 0.05, 400
 _PLACEHOLDER_DENSITY = 1 / (2 * _STEP * _MAX_STEPS)
 _SALE_IN_RENTS = 150
-_MIN_ADS_PER_SIZE = 5
 
 
-def _against_peso_rents(listings: DataFrame, settings: CleaningSettings) -> DataFrame:
+def _against_peso_rents(listings: DataFrame, settings: CleaningSettings, min_ads: int) -> DataFrame:
     """The dollar ads with their `expected_rent` and their histogram cell."""
     size = f"""CASE
         WHEN area_m2 >= {settings.min_area_m2} THEN concat('area ', floor(4 * ln(area_m2)))
@@ -42,7 +41,7 @@ def _against_peso_rents(listings: DataFrame, settings: CleaningSettings) -> Data
     rent = F.col("price").cast("double") / float(settings.ars_per_usd)
     rents = Distribution(in_pesos, ["size"], {"rent": rent}, levels=rollup_levels(["size"]))
     norms = materialize(rents.medians(ads=rents.rows()))
-    by_size = norms.where(f"level = 0 AND ads >= {_MIN_ADS_PER_SIZE}").select("size", "rent")
+    by_size = norms.where(f"level = 0 AND ads >= {min_ads}").select("size", "rent")
     overall = norms.where("level = 1").select("rent").scalar()
     steps = f"round(ln(greatest(price, 0.01) / expected_rent) / {_STEP})"
     title = F.coalesce(plain_text("title"), F.lit(""))
@@ -87,14 +86,20 @@ def _fit_mixture(histogram: np.ndarray, rate: float) -> tuple[np.ndarray, list[t
 
 
 def detect_sale_ads(
-    listings: DataFrame, output: str, settings: CleaningSettings = CleaningSettings()
+    listings: DataFrame,
+    output: str,
+    settings: CleaningSettings = CleaningSettings(),
+    min_ads_per_size: int = 5,
 ) -> DataFrame:
     """Each priced dollar ad's most probable `kind`, beside the verdict of the fixed price limits.
 
+    A price is compared with the median peso rent of its size class, or with that of all peso ads
+    if the class has fewer than `min_ads_per_size`.
+
     The table `kinds` describes the fitted mixture. Without any peso ads, `kind` is null.
     """
     spark, cell = listings.sparkSession, ["step", "selling", "letting"]
-    ads = _against_peso_rents(listings, settings)
+    ads = _against_peso_rents(listings, settings, min_ads_per_size)
     counts = ads.groupBy(*cell).count().where("step IS NOT NULL")
     histogram = sorted(collect_at_most(counts, 4 * (2 * _MAX_STEPS + 1), "histogram"))
     belief, kinds = _fit_mixture(np.array(histogram, float).reshape(-1, 4), settings.ars_per_usd)

@@ -134,10 +134,10 @@ def _settle(points: DataFrame, centres: np.ndarray, count: int) -> tuple[np.ndar
         complete = len(found) == count or not outliers
         moved, total = (sum(row[name] for row in found) for name in ("moved", "listings"))
         if complete and len(segments) == len(found) and moved <= _SETTLED_SHARE * total:
-            break
+            return assigned_by, segments
         segments, assigned_by = found, centres
         centres = np.array([row.mean for row in found] + ([] if complete else [max(outliers)[1:]]))
-    return assigned_by, segments
+    raise RuntimeError(f"the segments did not settle in {_MAX_PASSES} passes; try another seed")
 
 
 def build_segments(
