@@ -5,24 +5,27 @@ pattern of agreement. How often patterns arise by chance is measured on decoys,
 like size and rent on different street blocks. How they look for true matches is learned by
 expectation maximisation on the pattern counts of the candidates.
 
-Candidates come from locality-sensitive hashes of an ad's block and clues. Each ad is compared with
-a randomly drawn leader of each of its buckets, and matches are joined up transitively (Carey et
-al., "Stars: tera-scale graph building", 2022). Work is therefore linear in the number of ads.
+Candidates share a bucket. The first bucket is the street block, and a crowded bucket is split on
+one more clue until few ads are left in it (Bawa, Condie and Ganesan, "LSH forest", 2005). Several
+trees split on different clues, so two ads that one tree parts meet in another. All ads of a final
+bucket are compared, and matches are joined up transitively.
 """
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.geography import plain_address, street_block
+from rentlens.functions.literals import constant
 from rentlens.functions.measures import dollar_value
 from rentlens.functions.text import digest, first_match, plain_text, word_set
 from rentlens.operators.cleaning import null_small_area, relabel_currency
 from rentlens.operators.graph import connected_clusters
-from rentlens.operators.joins import lookup_join
+from rentlens.operators.joins import attach, lookup_join, tiled_join
 from rentlens.settings import CleaningSettings
 from rentlens.sources.scratch import materialize
 from rentlens.sources.small import collect_at_most, small_frame
@@ -30,18 +33,16 @@ from rentlens.sources.tables import Table
 
 # How far two ads for one flat may differ, as differences of logarithms.
 _TOLERANCES = {"area": 0.06, "rent": 0.15, "expenses": 0.1}
-# The clues hashed into each bucket. Few clues find the matches on ordinary blocks, and many
-# clues tell the flats of a crowded block apart.
-_BUCKETS = (
-    *[("area", "rent")] * 3,
-    ("rent", "expenses"),
-    ("area", "word"),
-    ("door", "floor", "word", "word"),
-    *[("area", "rent", "expenses", "word", "word")] * 2,
-    *[("area", "rent", "expenses", "rooms", "word", "word", "word", "word")] * 2,
+# For each tree, the clues on which it splits at each depth. A clue that comes again is cut finer.
+_SIZE, _WORD, _COSTS = ("area", "rent"), ("word",), ("rent", "expenses")
+_EVERYTHING = ("door", "floor", "rooms", *[*_SIZE, "expenses", "word"] * 2)
+_TREES = (
+    *[(_SIZE, ("expenses",), _WORD, _WORD, ("area", "word"), _EVERYTHING)] * 4,
+    *[(_SIZE, ("expenses",), ("area", "expenses"), _WORD, _WORD, _EVERYTHING)] * 2,
+    *[(_SIZE, _WORD, _WORD, _SIZE, _WORD, _EVERYTHING)] * 2,
+    *[(_COSTS, _WORD, _WORD, _COSTS, _WORD, _EVERYTHING)] * 2,
 )
-_ORDINARY_BLOCK = 100
-_DECOYS_PER_CELL = 64
+_DEPTHS = len(_TREES[0]) + 1
 _TITLE_DISTANCE = """1 - try_divide(
     size(array_intersect(a.words, b.words)), size(array_union(a.words, b.words))
 )"""
@@ -55,6 +56,8 @@ _COMPARISONS = {
     "rent": ("abs(a.rent - b.rent)", (0.01, 0.07)),
     "expenses": ("abs(a.expenses - b.expenses)", (0.01, 0.05, 0.15)),
 }
+# An address names a building at best, so a match needs two of these comparisons as well.
+_OF_THE_FLAT = ("title", "layout", "area", "rent", "expenses")
 _LEVELS = _UNKNOWN = 4
 _POSSIBLE = np.array([np.arange(_LEVELS) <= len(limits) for _, limits in _COMPARISONS.values()])
 
@@ -64,7 +67,7 @@ def _describe(listings: DataFrame, settings: CleaningSettings) -> DataFrame:
     ad = F.struct(
         street_block("address").alias("block"),
         # A house number that ends in 00 only names the block.
-        first_match("address", r"\A[^0-9]*+[0-9]++(?<!00)").alias("door"),
+        F.right(first_match("address", r"\A[^0-9]*+[0-9]++(?<!00)"), F.lit(2)).alias("door"),
         first_match("address", r"(?<=piso )[0-9]+|(?<![0-9])[0-9]++(?=[°º])").alias("floor"),
         F.sort_array(word_set(plain_text("title"), r"\p{L}{4,}")).alias("words"),
         "rooms",
@@ -81,88 +84,128 @@ def _describe(listings: DataFrame, settings: CleaningSettings) -> DataFrame:
     )
 
 
-def _hashed(clues: tuple[str, ...], seed: int) -> str:
-    """SQL for values that similar ads tend to share: shifted grid cells and min-hashed words."""
-    draw = random.Random(seed)
+def _path(tree: tuple[tuple[str, ...], ...], seed: int) -> list[str]:
+    """Per depth, SQL for a hash of grid cells and min-hashes that similar ads tend to share."""
+    draw, uses = random.Random(seed), Counter()
 
     def part(clue: str) -> str:
+        uses[clue] += 1
         if clue == "word":
             return f"array_min(transform(a.words, word -> hash({draw.getrandbits(31)}, word)))"
         if clue in _TOLERANCES:
-            return f"floor(a.{clue} / {3 * _TOLERANCES[clue]}D + {draw.random()}D)"
+            width = 9 * _TOLERANCES[clue] / 3 ** uses[clue]
+            return f"floor(a.{clue} / {width}D + {draw.random()}D)"
         return f"a.{clue}"
 
-    return ", ".join([str(seed), *map(part, clues)])
+    return [f"xxhash64({seed}, {', '.join(map(part, clues))})" for clues in tree]
 
 
 def _patterns(pairs: DataFrame) -> DataFrame:
-    """For the pairs of ads `a` and `b` close in area and rent, the level of each comparison."""
-    far = " OR ".join(f"abs(a.{v} - b.{v}) > {_TOLERANCES[v]}" for v in ("area", "rent"))
+    """For the comparable ads `a` and `b` close in area and rent, the level of each comparison."""
+    far = " OR ".join(f"abs(a.{v} - b.{v}) > {_TOLERANCES[v]}" for v in _SIZE)
     levels = {
         name: " + ".join(f"int({distance} > {limit})" for limit in limits)
         for name, (distance, limits) in _COMPARISONS.items()
     }
-    return pairs.where(f"({far}) IS NOT TRUE").selectExpr(
-        "a.block",
-        "a.id AS a",
-        "b.id AS b",
-        *(f"coalesce({level}, {_UNKNOWN}) AS {name}" for name, level in levels.items()),
+    return (
+        pairs.where(f"({far}) IS NOT TRUE")
+        .selectExpr(
+            "depth",
+            "a.id AS a",
+            "b.id AS b",
+            *(f"coalesce({level}, {_UNKNOWN}) AS {name}" for name, level in levels.items()),
+        )
+        .where(" + ".join(f"int({name} < {_UNKNOWN})" for name in _OF_THE_FLAT) + " >= 2")
     )
 
 
-def _candidates(offers: DataFrame) -> DataFrame:
-    buckets = ", ".join(f"xxhash64(a.block, {_hashed(c, n)})" for n, c in enumerate(_BUCKETS))
-    members = materialize(offers.selectExpr("a.id", f"explode(array({buckets})) AS bucket"))
-    leaders = (
-        members.groupBy("bucket")
-        .agg(F.expr("min_by(id, xxhash64(bucket, id)) AS leader"), F.expr("count(*) AS size"))
-        .where("size > 1")
+def _final_buckets(offers: DataFrame, bucket_ads: int) -> DataFrame:
+    """The `bucket` and `depth` at which each `offer` comes to rest in each tree, unless alone."""
+
+    def with_sizes(members: DataFrame) -> DataFrame:
+        shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+        return attach(members, shared, ["bucket"], "inner")
+
+    blocks = with_sizes(offers.selectExpr("*", "xxhash64(a.block) AS bucket", "0 AS depth"))
+    paths = ", ".join(f"array({', '.join(_path(tree, n))})" for n, tree in enumerate(_TREES))
+    deeper = materialize(
+        blocks.where(f"size > {bucket_ads}")
+        .selectExpr("offer", "bucket", f"posexplode(array({paths})) AS (tree, path)")
+        .selectExpr("*", f"explode(sequence(1, {_DEPTHS - 1})) AS depth")
+        .selectExpr("offer", "tree", "depth", "xxhash64(bucket, slice(path, 1, depth)) AS bucket")
     )
-    pairs = lookup_join(members, leaders, ["bucket"], "inner").where("id <> leader")
-    return _patterns(
-        pairs.selectExpr("least(id, leader) AS id_a", "greatest(id, leader) AS id_b")
-        .distinct()
-        .join(offers.selectExpr("a.id AS id_a", "a"), "id_a")
-        .join(offers.selectExpr("a.id AS id_b", "a AS b"), "id_b")
+    resting = (
+        with_sizes(deeper)
+        .where(f"size <= {bucket_ads} OR depth = {_DEPTHS - 1}")
+        .groupBy("offer", "tree")
+        .agg(F.min_by("bucket", "depth").alias("bucket"), F.min("depth").alias("depth"))
+        .drop("tree")
+    )
+    return materialize(resting.union(blocks.where(f"size <= {bucket_ads}").select(resting.columns)))
+
+
+def _candidates(ads: DataFrame, offers: DataFrame, bucket_ads: int) -> DataFrame:
+    """The patterns of offers that share a bucket, and of each repost with its offer's first ad."""
+    members = _final_buckets(offers, bucket_ads)
+    pairs = (
+        tiled_join(members, members.selectExpr("bucket", "offer AS other"), ["bucket"])
+        .where("offer < other")
+        .groupBy("offer", "other")
+        .agg(F.min("depth").alias("depth"))
     )
+    others = offers.selectExpr("offer AS other", "a AS b")
+    different = lookup_join(lookup_join(pairs, offers, ["offer"]), others, ["other"])
+    reposts = lookup_join(ads.select("id", "offer").distinct(), offers, ["offer"])
+    equal = reposts.where("id > a.id").select(F.lit(0), "a", F.col("a").withField("id", F.col("id")))
+    return _patterns(different.select("depth", "a", "b").union(equal))
 
 
 def _decoys(offers: DataFrame) -> DataFrame:
-    cell = f"xxhash64(pmod(hash(offer), {_DECOYS_PER_CELL}), {_hashed(('area', 'rent'), 0)})"
-    drawn = offers.groupBy(F.expr(cell)).agg(
-        F.min_by("a", "offer").alias("a"), F.max_by("a", "offer").alias("b")
+    """The patterns of ads paired off at random among all those of like size and rent."""
+    cells = offers.withColumn("cell", F.expr(_path((_SIZE,), 0)[0]))
+    drawn = (
+        attach(cells, cells.groupBy("cell").count(), ["cell"])
+        .groupBy("cell", F.expr("pmod(xxhash64(offer), ceil(count / 2))"))
+        .agg(F.min_by("a", "offer").alias("a"), F.max_by("a", "offer").alias("b"))
     )
-    return _patterns(drawn.where("a.block <> b.block"))
+    return _patterns(drawn.where("a.block <> b.block").withColumn("depth", F.lit(0)))
 
 
-def _pattern_counts(patterns: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The different patterns as one-hot levels (all zero where unknown), and their counts."""
-    limit = math.prod(len(limits) + 2 for _, limits in _COMPARISONS.values())
-    rows = sorted(collect_at_most(patterns.groupBy(*_COMPARISONS).count(), limit, "patterns"))
-    table = np.array(rows, np.int64).reshape(-1, len(_COMPARISONS) + 1)
-    return np.eye(_LEVELS + 1)[table[:, :-1], :_LEVELS], table[:, -1]
+def _pattern_counts(patterns: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different patterns: their depths, one-hot levels (all zero where unknown) and counts."""
+    limit = _DEPTHS * math.prod(len(limits) + 2 for _, limits in _COMPARISONS.values())
+    counts = patterns.groupBy("depth", *_COMPARISONS).count()
+    table = np.array(sorted(collect_at_most(counts, limit, "patterns")), np.int64)
+    table = table.reshape(-1, len(_COMPARISONS) + 2)
+    return table[:, 0], np.eye(_LEVELS + 1)[table[:, 1:-1], :_LEVELS], table[:, -1]
 
 
 def _shares(amounts: np.ndarray) -> np.ndarray:
-    return amounts / (amounts * _POSSIBLE).sum(axis=1, keepdims=True)
+    return amounts / (amounts * _POSSIBLE).sum(axis=-1, keepdims=True)
 
 
-def _learn_weights(candidates: DataFrame, decoys: DataFrame) -> tuple[float, np.ndarray]:
-    """The log odds of a match among candidates, and what each level of each comparison adds.
+def _learn_weights(candidates: DataFrame, decoys: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Per depth, the log odds of a match, and what each level of each comparison adds to them.
 
-    A fifth of the prior belief that matches mostly agree is always kept. Otherwise the many exact
-    reposts would teach the model that any small difference rules a match out.
+    Deep buckets hold look-alikes, so each depth learns its own chance agreements on top of the
+    decoys'. A fifth of the prior belief that matches mostly agree is always kept. Otherwise the
+    many exact reposts would teach the model that any small difference rules a match out.
     """
     mostly_agree = _shares(np.ones(_POSSIBLE.shape) / 10 ** np.arange(_LEVELS))
-    levels, counts = _pattern_counts(decoys)
-    by_chance = _shares(np.tensordot(counts, levels, 1) + 1)
-    levels, counts = _pattern_counts(candidates)
-    log_odds, matches = 0.0, np.zeros(len(counts))
+    _, levels, counts = _pattern_counts(decoys)
+    among_decoys = np.tensordot(counts, levels, 1) + 1
+    depths, levels, counts = _pattern_counts(candidates)
+    at_depth = np.eye(_DEPTHS)[depths].T
+    matches = others = np.zeros(len(counts))
     for _ in range(100):
         learned = _shares(np.tensordot(matches, levels, 1) + mostly_agree)
+        by_chance = _shares(np.tensordot(at_depth * others, levels, 1) + among_decoys)
         weights = np.log((0.8 * learned + 0.2 * mostly_agree) / by_chance)
-        matches = counts / (1 + np.exp(-log_odds - np.tensordot(levels, weights)))
-        log_odds = math.log((matches.sum() + 1) / ((counts - matches).sum() + 1))
+        # Being a candidate never makes a match likelier than not.
+        log_odds = np.minimum(np.log((at_depth @ matches + 1) / (at_depth @ others + 1)), 0)
+        evidence = (levels * weights[depths]).sum(axis=(1, 2))
+        matches = counts / (1 + np.exp(-log_odds[depths] - evidence))
+        others = counts - matches
     return log_odds, weights
 
 
@@ -171,11 +214,12 @@ def match_flats(
     output: str,
     settings: CleaningSettings = CleaningSettings(),
     min_probability: float = 0.9,
+    bucket_ads: int = 16,
 ) -> DataFrame:
     """Each ad `id` with its `flat_id`, the lowest id offering that flat, and the flat's `flat_ads`.
 
-    On a crowded block look-alikes are likelier by chance, so a match needs that much more
-    evidence. The table `weights` shows what the model has learned.
+    Buckets of more than `bucket_ads` different ads are split; larger ones find a few more matches
+    for more work. The table `weights` shows what the model has learned.
     """
     spark = listings.sparkSession
     identified = listings.where("id IS NOT NULL")
@@ -183,19 +227,17 @@ def match_flats(
     offers = materialize(
         ads.groupBy("offer").agg(F.first("ad").withField("id", F.min("id")).alias("a"))
     )
-    candidates = materialize(_candidates(offers))
+    candidates = materialize(_candidates(ads, offers, bucket_ads))
     log_odds, weights = _learn_weights(candidates, _decoys(offers))
     names = list(_COMPARISONS)
-    learned = [(names[i], level, weights[i, level]) for i, level in np.argwhere(_POSSIBLE)]
-    schema = "comparison string, level int, weight double"
-    summary = small_frame(spark, [("prior", None, log_odds), *learned], schema)
-    Table(spark, f"{output}/weights").replace(summary)
-
-    crowding = F.ln(F.count("*") / _ORDINARY_BLOCK).alias("crowding")
-    crowded = offers.groupBy("a.block").agg(crowding).where("crowding > 0")
-    evidence = sum(F.get(F.lit([*weights[i].tolist(), 0.0]), name) for i, name in enumerate(names))
-    needed = math.log(min_probability / (1 - min_probability)) - log_odds + F.zeroifnull("crowding")
-    matched = lookup_join(candidates, crowded, ["block"]).where(evidence >= needed)
-    same_offer = ads.join(offers, "offer").selectExpr("a.id AS b", "id AS a")
-    links = matched.select("a", "b").unionByName(same_offer)
-    return connected_clusters(identified, links).toDF("id", "flat_id", "flat_ads")
+    learned = [(depth, "prior", None, odds) for depth, odds in enumerate(log_odds)]
+    for depth, i, level in np.argwhere(np.broadcast_to(_POSSIBLE, weights.shape)):
+        learned.append((depth, names[i], level, weights[depth, i, level]))
+    schema = "depth int, comparison string, level int, weight double"
+    Table(spark, f"{output}/weights").replace(small_frame(spark, learned, schema))
+
+    odds = F.get(constant(log_odds.tolist(), "array<double>"), "depth")
+    for name, by_depth in zip(names, np.pad(weights, ((0, 0), (0, 0), (0, 1))).swapaxes(0, 1)):
+        odds += F.get(F.get(constant(by_depth.tolist(), "array<array<double>>"), "depth"), name)
+    matched = candidates.where(odds >= math.log(min_probability / (1 - min_probability)))
+    return connected_clusters(identified, matched).toDF("id", "flat_id", "flat_ads")

@@ -62,6 +62,30 @@ def test_a_third_of_placeholder_prices_does_not_bend_the_rents(spark, tmp_path):
         assert row.predicted_price == pytest.approx(float(row.price), rel=0.05)
 
 
+@pytest.mark.parametrize("sample_rows", [100_000, 500])
+def test_a_thousand_neighborhoods_are_all_priced_well(spark, tmp_path, sample_rows):
+    levels = np.random.default_rng(0).lognormal(2.3, 0.3, 1_000)
+    rows = [
+        {"id": 100 * place + n, "neighborhood": f"n{place}", "area_m2": area}
+        | {"price": round(area * level, 2)}
+        for place, level in enumerate(levels)
+        for n, area in enumerate(range(25 + place % 7, 125, 2))
+    ]
+    listings = frame(spark, rows, schemas.CLEAN_LISTINGS)
+    tested = build_rent_model(listings, str(tmp_path), sample_rows).where("is_test").collect()
+    errors = [abs(row.predicted_price / float(row.price) - 1) for row in tested]
+    assert np.median(errors) < 0.02 and max(errors) < 0.1
+
+
+def test_large_flats_are_priced_along_the_same_curve(spark, tmp_path):
+    areas = [*range(20, 300)] * 3
+    rows = [{"id": 5 * n + 1, "area_m2": a, "price": 16 * a} for n, a in enumerate(areas)]
+    rows += [{"id": 5 * n, "area_m2": a, "price": 1} for n, a in enumerate([500, 501, None])]
+    predictions = build_rent_model(frame(spark, rows, schemas.CLEAN_LISTINGS), str(tmp_path))
+    estimates = [row.predicted_price for row in predictions.where("is_test").sort("id").collect()]
+    assert estimates == pytest.approx([8_000, 8_016, 800], rel=0.02)
+
+
 def test_rents_are_estimated_even_without_training_rows(spark, tmp_path):
     only_held_out = frame(spark, [{"id": 5, "price": 500}], schemas.CLEAN_LISTINGS)
     assert build_rent_model(only_held_out, str(tmp_path)).first().predicted_price > 0
@@ -134,6 +158,12 @@ def test_as_many_segments_are_used_as_the_points_allow(spark, tmp_path, flats):
     assert {row.segment_no for row in segmented} == set(range(1, len(set(flats)) + 1))
 
 
+def test_segments_that_do_not_settle_are_refused(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("rentlens.models.segments._MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        models.market_segments(spark, sample_dir)
+
+
 def test_dollar_prices_are_told_apart_better_than_by_fixed_limits(spark, tmp_path):
     draw, ads, truth = random.Random(0), [], {}
     for number in range(3_000):
@@ -159,11 +189,14 @@ def test_dollar_prices_are_told_apart_better_than_by_fixed_limits(spark, tmp_pat
     assert learned >= 0.99 and fixed < 0.95
 
 
-def test_reworded_ads_are_matched_to_their_flat(spark, tmp_path):
+@pytest.mark.parametrize(("n_flats", "n_crowded"), [(1_500, 0), (4_500, 1_500), (30_000, 10_000)])
+def test_reworded_ads_are_matched_to_their_flat(spark, tmp_path, n_flats, n_crowded):
     draw, ads = random.Random(0), []
     features = [stem + end for stem in ("balc", "pati", "lumi", "coch") for end in "abcdefghij"]
-    for flat in range(1_500):
+    for flat in range(n_flats):
         street, door = f"Calle{'abcdefghijkl'[flat % 12]}", draw.randint(101, 499)
+        if flat < n_crowded:
+            street, door = "Rivadavia", 1200 + door % 100
         addresses = [f"{street} {door}", f"Av. {street} al {door // 100}00"]
         area, words = draw.randint(25, 120), draw.sample(features, 6)
         rent, expenses = (area * level * draw.lognormvariate(0, 0.3) for level in (11, 2_500))
@@ -183,12 +216,25 @@ def test_reworded_ads_are_matched_to_their_flat(spark, tmp_path):
             )
     flats = match_flats(frame(spark, ads, schemas.LISTING), str(tmp_path)).collect()
 
-    def pairs(group_of) -> int:
-        return sum(size * (size - 1) for size in Counter(map(group_of, flats)).values())
+    def pairs(among, group_of) -> int:
+        return sum(size * (size - 1) for size in Counter(map(group_of, among)).values())
 
-    correct = pairs(lambda ad: (ad.flat_id, ad.id // 10))
-    assert correct / pairs(lambda ad: ad.flat_id) >= 0.95
-    assert correct / pairs(lambda ad: ad.id // 10) >= 0.9
+    for among in filter(None, (flats, [ad for ad in flats if ad.id // 10 < n_crowded])):
+        correct = pairs(among, lambda ad: (ad.flat_id, ad.id // 10))
+        assert correct / pairs(among, lambda ad: ad.flat_id) >= 0.95
+        assert correct / pairs(among, lambda ad: ad.id // 10) >= 0.9
+
+
+def test_equal_ads_are_one_flat_only_if_they_describe_one(spark, tmp_path):
+    described = {"title": "luminoso con balcon", "price": 500, "currency": "USD", "area_m2": 40}
+    kinds = [
+        {"address": "Av. Rivadavia al 1200"},
+        {"address": "Lavalle 815 piso 3"},
+        {"address": "Sarmiento 938", "rooms": 2, **described},
+    ]
+    ads = [{"id": number, **kinds[number // 3]} for number in range(9)]
+    flats = match_flats(frame(spark, ads, schemas.LISTING), str(tmp_path)).sort("id").collect()
+    assert [ad.flat_id for ad in flats] == [0, 1, 2, 3, 4, 5, 6, 6, 6]
 
 
 @pytest.mark.query("sale_ad_detection")
