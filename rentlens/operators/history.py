@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 
 from rentlens.schemas import CURRENT_FIELDS
 
+_SAME_CURRENCY = "asking.moneda <=> previous.moneda"
+_PRICE_CHANGES = {
+    "raises": f"{_SAME_CURRENCY} AND asking.precio > previous.precio",
+    "cuts": f"{_SAME_CURRENCY} AND asking.precio < previous.precio",
+    "currency_switches": f"NOT ({_SAME_CURRENCY})",
+}
+
 
 def _priced_sightings(snapshots: DataFrame) -> DataFrame:
     """One `asking` price per ad and scrape time, the highest, beside the day's `previous` one."""
@@ -24,21 +31,21 @@ def _priced_sightings(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _by_day(sightings: DataFrame, **events: str) -> DataFrame:
-    """Per ad and day, count each event, a condition on `asking` and `previous`.
-
-    `<event>` counts it among the day's later sightings and `<event>_overnight` at its first.
-    """
-    happened = {name: f"previous IS NOT NULL AND {event}" for name, event in events.items()}
-    days = sightings.groupBy("id", "day").agg(
+def _within_days(sightings: DataFrame, **events: str) -> DataFrame:
+    """Per ad and day, count each event, a condition on `asking` and the day's `previous` price."""
+    return sightings.groupBy("id", "day").agg(
         F.expr("min(fecha_scrape) AS opened_at"),
         F.expr("min_by(asking, fecha_scrape) AS asking"),
         F.expr("max_by(asking, fecha_scrape) AS closing"),
-        *(F.expr(f"count_if({test}) AS {name}") for name, test in happened.items()),
+        *(F.expr(f"count_if(previous IS NOT NULL AND {e}) AS {n}") for n, e in events.items()),
     )
+
+
+def _overnight(days: DataFrame, **events: str) -> DataFrame:
+    """Add `<event>_overnight`: 1 if the event happened at the first sighting of the day."""
     previous = F.lag("closing").over(Window.partitionBy("id").orderBy("day"))
-    overnight = (f"if({test}, 1, 0) AS {name}_overnight" for name, test in happened.items())
-    return days.withColumn("previous", previous).selectExpr("*", *overnight)
+    counts = (f"if(previous IS NOT NULL AND {e}, 1, 0) AS {n}_overnight" for n, e in events.items())
+    return days.withColumn("previous", previous).selectExpr("*", *counts)
 
 
 def price_history(snapshots: DataFrame) -> DataFrame:
@@ -48,7 +55,7 @@ def price_history(snapshots: DataFrame) -> DataFrame:
     same_day = Window.partitionBy("id", "day").orderBy("fecha_scrape")
     sightings = _priced_sightings(snapshots)
     changes_so_far = F.sum(F.expr("changes + changes_overnight")).over(all_days)
-    days = _by_day(sightings, changes=changed).select(
+    days = _overnight(_within_days(sightings, changes=changed), changes=changed).select(
         "id",
         "day",
         (1 + changes_so_far - F.col("changes")).alias("opening_version"),
@@ -72,22 +79,21 @@ def price_history(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def price_changes(snapshots: DataFrame) -> DataFrame:
-    """Per priced ad: its raises, cuts and currency switches in scrape order, and its last price."""
-    same_currency = "asking.moneda <=> previous.moneda"
-    events = {
-        "raises": f"{same_currency} AND asking.precio > previous.precio",
-        "cuts": f"{same_currency} AND asking.precio < previous.precio",
-        "currency_switches": f"NOT ({same_currency})",
-    }
+def daily_prices(snapshots: DataFrame) -> DataFrame:
+    """Per priced ad and `day`: its first and last price, and the changes between them."""
+    return _within_days(_priced_sightings(snapshots), **_PRICE_CHANGES).drop("opened_at")
+
+
+def price_changes(days: DataFrame) -> DataFrame:
+    """Each ad's raises, cuts and currency switches and its last price, from its `daily_prices`."""
     return (
-        _by_day(_priced_sightings(snapshots), **events)
+        _overnight(days, **_PRICE_CHANGES)
         .groupBy("id")
         .agg(
-            *(F.expr(f"sum({name} + {name}_overnight) AS {name}") for name in events),
+            *(F.expr(f"sum({name} + {name}_overnight) AS {name}") for name in _PRICE_CHANGES),
             F.expr("max_by(closing, day) AS latest"),
         )
-        .select("id", *events, "latest.*")
+        .select("id", *_PRICE_CHANGES, "latest.*")
     )
 
 
@@ -129,40 +135,45 @@ def time_on_market(snapshots: DataFrame, max_gap_days: int = 14) -> DataFrame:
     )
 
 
-def listing_survival(snapshots: DataFrame) -> DataFrame:
+def listing_survival(snapshots: DataFrame, max_gap_days: int = 14) -> DataFrame:
     """The share of spells that last longer than so many days, by the Kaplan-Meier estimate.
 
-    A plain mean of `days_listed` is too low, because the longest spells are still open. Here an
-    open spell counts as at risk for as long as it has been seen, and never as ended.
+    An end shows only after `max_gap_days` without a sighting. So all spells are followed just to
+    the last day on which every end has shown. Those seen after it count as `still_open` there, and
+    those that start after it are left out. Days count from a spell's first sighting.
     """
+    last_day = F.date_sub(F.max("fecha_scrape").cast("date"), max_gap_days + 1)
     # Both windows see one row per number of days.
     staying = "sum(ln(1 - ended / at_risk)) OVER (ORDER BY days_listed)"
     return (
-        time_on_market(snapshots)
-        .groupBy("days_listed")
+        time_on_market(snapshots, max_gap_days)
+        .withColumn("last_day", snapshots.agg(last_day).scalar())
+        .withColumn("followed", F.expr("datediff(last_day, date(first_seen))"))
+        .where("followed >= 0")
+        .groupBy(F.least("days_listed", "followed").alias("days"))
         .agg(
-            F.expr("count_if(NOT still_open) AS ended"),
-            F.expr("count_if(still_open) AS still_open"),
+            F.expr("count_if(days_listed <= followed) AS ended"),
+            F.expr("count_if(days_listed > followed) AS still_open"),
         )
+        .withColumnRenamed("days", "days_listed")
         .selectExpr("*", "sum(ended + still_open) OVER (ORDER BY days_listed DESC) AS at_risk")
         .selectExpr("*", f"if(ended = at_risk, 0, exp({staying})) AS survival")
     )
 
 
-def current_listings(snapshots: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """One row per ad with the fields of its newest sighting, merged with earlier `known` rows.
+def current_listings(snapshots: DataFrame) -> DataFrame:
+    """One row per ad: when it was first and last seen, and the fields of its newest sighting."""
+    sightings = snapshots.where("id IS NOT NULL").selectExpr(
+        "id", "fecha_scrape AS first_seen", "fecha_scrape AS last_seen", *CURRENT_FIELDS
+    )
+    return merge_current_listings(sightings)
+
+
+def merge_current_listings(rows: DataFrame) -> DataFrame:
+    """The `current_listings` of all sightings, from those of any batches of them.
 
     The merge takes minima and maxima only, so late, repeated or regrouped batches change nothing.
     """
-    rows = snapshots.where("id IS NOT NULL").selectExpr(
-        "id", "fecha_scrape AS first_seen", "fecha_scrape AS last_seen", *CURRENT_FIELDS
-    )
-    return (
-        (rows if known is None else known.unionByName(rows))
-        .groupBy("id")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max(F.struct("last_seen", *CURRENT_FIELDS)).alias("newest"),
-        )
-        .select("id", "first_seen", "newest.*")
-    )
+    newest = F.max(F.struct("last_seen", *CURRENT_FIELDS)).alias("newest")
+    merged = rows.groupBy("id").agg(F.min("first_seen").alias("first_seen"), newest)
+    return merged.select("id", "first_seen", "newest.*")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens import schemas
-from rentlens.operators.history import current_listings, price_history
+from rentlens.operators.history import current_listings, merge_current_listings, price_history
 from rentlens.operators.snapshots import conversion_failures, to_raw_listings
 from rentlens.sources import deliveries
 from rentlens.sources.scratch import materialize, scratch_folder, write_split
 from rentlens.sources.small import collect_at_most
-from rentlens.sources.tables import Table
+from rentlens.sources.tables import Commit, KeyedTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -40,13 +40,28 @@ def publish_price_history(snapshots: DataFrame, target: str) -> DataFrame:
     return Table(snapshots.sparkSession, target).replace(price_history(snapshots))
 
 
+def current_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The table of one current row per ad in an output folder."""
+    path, schema = f"{output}/current", schemas.CURRENT_LISTINGS
+    return KeyedTable(spark, path, schema, ["id"], merge=merge_current_listings)
+
+
 def merge_batch(batch: DataFrame, output: str, label: str) -> None:
-    """Merge snapshot rows into the table `current`, and add those without an id to `quarantine`."""
-    spark = batch.sparkSession
+    """Merge snapshot rows into the table `current`, and add those without an id to `quarantine`.
+
+    Only the batch's own ads are written. Of the quarantine, only its days of loading are read.
+    """
+    spark, unnamed = batch.sparkSession, batch.where("id IS NULL")
     quarantine = Table(spark, f"{output}/quarantine", batch.schema)
-    quarantine.append(batch.where("id IS NULL").exceptAll(quarantine.read()), label)
-    current = Table(spark, f"{output}/current", schemas.CURRENT_LISTINGS)
-    current.replace(current_listings(batch, current.read()), label)
+    days = unnamed.selectExpr("date(min(loaded_at))", "date(max(loaded_at))")
+    first, last = map(str, days.first())
+
+    def of_same_days(commit: Commit) -> bool:
+        its_first, its_last, _ = commit.label.split("_", 2)
+        return its_first <= last and first <= its_last
+
+    quarantine.append(unnamed.exceptAll(quarantine.read(of_same_days)), f"{first}_{last}_{label}")
+    current_table(spark, output).upsert(current_listings(batch), label)
 
 
 def upsert_current_listings(snapshots: DataFrame, output: str) -> DataFrame:
@@ -55,11 +70,13 @@ def upsert_current_listings(snapshots: DataFrame, output: str) -> DataFrame:
     A restart skips the merged months. A month that has got other rows since is merged again.
     """
     spark = snapshots.sparkSession
-    current = Table(spark, f"{output}/current", schemas.CURRENT_LISTINGS)
+    current = current_table(spark, output)
     dated = snapshots.withColumn("month", F.expr("trunc(date(loaded_at), 'month')"))
-    digest = F.sum(F.hash("id", "fecha_scrape", "loaded_at").cast("decimal(28, 0)"))
+    # A hash skips nulls, so where they stand is hashed as well.
+    content = F.xxhash64(*snapshots.columns, *map(F.isnull, snapshots.columns))
+    digest = F.sum(content.cast("decimal(28, 0)"))
     batches = dated.groupBy("month").agg(F.concat_ws("_", "month", F.count("*"), digest))
-    merged, months = current.labels(), sorted(collect_at_most(batches, _MAX_MONTHS, "months"))
+    merged, months = current.log.labels(), sorted(collect_at_most(batches, _MAX_MONTHS, "months"))
     pending = [(month, label) for month, label in months if label not in merged]
     if pending:
         # Sorting the open months into folders saves a scan of the whole input per month.

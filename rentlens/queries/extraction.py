@@ -8,13 +8,13 @@ from rentlens.operators import cards, feed, pages
 from rentlens.plans import extraction
 from rentlens.sources.rules import read_regions
 from rentlens.sources.scratch import materialize, scratch_folder
-from rentlens.sources.tables import load, spread
+from rentlens.sources.tables import load
 
 
 def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the stored pages of all regions into CSV snapshots, and return the written rows."""
     output = scratch_folder(spark, "extraction")
-    stored = spread(load(spark, data_dir, "search_pages"))
+    stored = load(spark, data_dir, "search_pages")
     extraction.extract_listings(stored, read_regions(spark, data_dir), output)
     return extraction.snapshots(spark, output)
 
@@ -24,7 +24,7 @@ def resume_extraction(
 ) -> DataFrame:
     """Listings per run after extracting the pages stored before a stop, and after resuming."""
     output, regions = scratch_folder(spark, "extraction"), read_regions(spark, data_dir)
-    stored = spread(load(spark, data_dir, "search_pages"))
+    stored = load(spark, data_dir, "search_pages")
 
     def attempt(visible: DataFrame, count_name: str) -> DataFrame:
         extraction.resume_extraction(visible, regions, output)
@@ -50,12 +50,12 @@ def crawl_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listing card of any stored page, with its raw text fields."""
     bodies = load(spark, data_dir, "search_pages").select("page_id", "html")
-    return cards.explode_cards(spread(bodies))
+    return cards.explode_cards(bodies)
 
 
 def selector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how often each card field is found, to notice changes in the site's markup."""
-    return cards.selector_coverage(spread(load(spark, data_dir, "search_pages")))
+    return cards.selector_coverage(load(spark, data_dir, "search_pages"))
 
 
 def first_seen_cards(spark: SparkSession, data_dir: str) -> DataFrame:

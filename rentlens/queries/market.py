@@ -7,7 +7,7 @@ from rentlens.operators.cleaning import clean_listings
 from rentlens.plans import reporting
 from rentlens.sources.rules import read_regions, read_rule_book
 from rentlens.sources.scratch import scratch_folder
-from rentlens.sources.tables import load, spread
+from rentlens.sources.tables import load
 
 
 def _published(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def _published(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage, from stored pages to the KPIs of each state and of the whole market."""
     return reporting.market_report(
-        spread(load(spark, data_dir, "search_pages")),
+        load(spark, data_dir, "search_pages"),
         read_regions(spark, data_dir),
         read_rule_book(spark, data_dir),
         scratch_folder(spark, "report"),

@@ -87,7 +87,13 @@ FROM spells GROUP BY id, spell
 """
 
 LISTING_SURVIVAL = f"""
-WITH spells AS MATERIALIZED ({TIME_ON_MARKET}), days AS (
+WITH horizon AS (
+    SELECT CAST(max(fecha_scrape) AS DATE) - 15 AS last_day FROM snapshot_rows
+), spells AS MATERIALIZED (
+    SELECT CAST(least(last_seen::DATE, last_day) - first_seen::DATE AS INTEGER) AS days_listed,
+        last_seen::DATE > last_day AS still_open
+    FROM ({TIME_ON_MARKET}), horizon WHERE first_seen::DATE <= last_day
+), days AS (
     SELECT days_listed, count(*) FILTER (NOT still_open) AS ended,
         count(*) FILTER (still_open) AS still_open,
         (SELECT count(*) FROM spells longer WHERE longer.days_listed >= s.days_listed) AS at_risk

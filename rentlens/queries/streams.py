@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlens.sources.deliveries import unpack_deliveries
 from rentlens.sources.rules import read_place_rules, read_regions, read_rule_book
 from rentlens.sources.scratch import scratch_folder
-from rentlens.sources.tables import load, spread
+from rentlens.sources.tables import load
 from rentlens.streaming import crawl, listings
 from rentlens.streaming.replay import replay
 
@@ -16,7 +16,7 @@ def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad once per region and run, extracted as pages arrive."""
     output, regions = scratch_folder(spark, "stream"), read_regions(spark, data_dir)
     job = partial(crawl.emit_first_seen, spark, output=output, regions=regions)
-    replay(spread(load(spark, data_dir, "search_pages")), "stored_at", job)
+    replay(load(spark, data_dir, "search_pages"), "stored_at", job)
     return crawl.seen_ids(spark, output)
 
 
@@ -51,7 +51,7 @@ def stream_bargain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(
         listings.alert_on_bargains, spark, output=output, published=published, rules=rules
     )
-    replay(spread(load(spark, data_dir, "snapshot_rows")), "loaded_at", job)
+    replay(load(spark, data_dir, "snapshot_rows"), "loaded_at", job)
     return listings.bargain_alerts(spark, output)
 
 

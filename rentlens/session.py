@@ -8,16 +8,24 @@ from pyspark.sql import SparkSession
 # Row-wise cleaning fuses into a generated method that the JVM finds too long to compile, and then
 # runs at less than half speed. With this limit Spark splits such a method up.
 _COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# Split hot join keys even where that costs the next stage a shuffle.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 _SETTINGS = {
     **_COMPILABLE_METHODS,
+    **SPLIT_HOT_KEYS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split hot join keys even where that costs the next stage a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Stored pages unpack to some twenty times their size, so their scans need small splits.
+    "spark.sql.files.maxPartitionBytes": "32m",
+}
+_STREAM_SETTINGS = {
+    **_COMPILABLE_METHODS,
+    **SPLIT_HOT_KEYS,
     # Keep streaming state, which has an entry per ad, off the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -63,5 +71,5 @@ def tuned_for_streams(spark: SparkSession) -> Iterator[None]:
     """
     cores = spark.sparkContext.defaultParallelism
     partitions = {"spark.sql.shuffle.partitions": cores} if runs_locally(spark) else {}
-    with listing_per_core(spark), configured(spark, _COMPILABLE_METHODS | partitions):
+    with listing_per_core(spark), configured(spark, _STREAM_SETTINGS | partitions):
         yield

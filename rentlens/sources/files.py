@@ -42,6 +42,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself made in this run."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
+def data_files(spark: SparkSession, folder: str) -> list[int]:
+    """The size of each Parquet file in a folder."""
+    system, location = _resolve(spark, f"{folder}/*.parquet")
+    return [status.getLen() for status in system.globStatus(location) or ()]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _resolve(spark, path)

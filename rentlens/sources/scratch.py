@@ -5,12 +5,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlens.session import configured, runs_locally
+from rentlens.session import SPLIT_HOT_KEYS, configured, runs_locally
 from rentlens.sources import files
 
 _STAGE_SETTINGS = {
-    # Split hot join keys even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_KEYS,
     # Nothing reads a stage's shuffle files once its table is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }

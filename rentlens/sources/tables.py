@@ -2,7 +2,7 @@
 
 import hashlib
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -36,14 +36,15 @@ class Table:
     """An output folder with one subfolder per write, for one writer at a time.
 
     A write counts only once its marker file exists, so a job that dies half way leaves the table
-    as it was. The table holds the last replacement and everything appended since. Nothing is
-    deleted: running readers keep their files, and `superseded` lists what may be expired.
+    as it was. The table holds the last replacement and everything appended since. A write
+    deletes nothing, so running readers keep their files until someone calls `expire`.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._written: dict[int, str] = {}
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
@@ -60,9 +61,24 @@ class Table:
         start = max((i for i, commit in enumerate(commits) if commit.kind == _REPLACE), default=0)
         return commits[start:]
 
-    def superseded(self) -> list[Commit]:
-        """The writes that a later replacement made obsolete."""
-        return sorted(set(self.commits()) - set(self.current()))
+    def superseded(self, keep: int = 0) -> list[Commit]:
+        """The writes that replacements made obsolete, but for those of the last `keep` versions."""
+        if keep < 0:
+            raise ValueError("the number of versions to keep cannot be negative")
+        commits = self.commits()
+        starts = [i for i, commit in enumerate(commits) if commit.kind == _REPLACE]
+        return commits[: starts[-1 - keep]] if keep < len(starts) else []
+
+    def expire(self, keep: int = 0) -> list[str]:
+        """Remove the `superseded` writes that this object made, and return the others' folders.
+
+        The library deletes only what it wrote in the same run. The rest is for your storage tools.
+        """
+        expired = {commit.number: commit.path for commit in self.superseded(keep)}
+        for number in expired.keys() & self._written.keys():
+            files.remove(self.spark, self._written.pop(number))
+            del expired[number]
+        return list(expired.values())
 
     def last(self) -> Commit | None:
         """The newest finished write, if there is one."""
@@ -92,6 +108,7 @@ class Table:
         folder = f"{self.path}/{number:06d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
         yield Commit(number, kind, label, folder)
         files.touch(self.spark, f"{folder}/{_MARKER}")
+        self._written[number] = folder
 
     def replace(self, rows: DataFrame, label: str = "full") -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -107,10 +124,10 @@ class Table:
                 rows.write.parquet(commit.path)
         return self.spark.read.schema(rows.schema).parquet(commit.path)
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not show in the returned DataFrame."""
+    def read(self, wanted: Callable[[Commit], bool] | None = None) -> DataFrame:
+        """The rows as of now, of all writes or the `wanted` ones. Later writes do not show."""
         schema = self.schema or self.spark.read.parquet(self.folder()).schema
-        paths = [commit.path for commit in self.current()]
+        paths = [commit.path for commit in filter(wanted, self.current())]
         if not paths:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -119,8 +136,8 @@ class Table:
 class KeyedTable:
     """A table with one row per key that is updated by appending only the changed rows.
 
-    Readers take each key's newest row. After `fold_after` updates the changes are folded into
-    one replacement, which also bounds the number of stored rows per key.
+    Readers take each key's newest row, or what `merge` makes of its rows. After `fold_after`
+    updates the changes are folded into one replacement, which bounds the stored rows per key.
     """
 
     def __init__(
@@ -130,23 +147,26 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         fold_after: int = 20,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.log = Table(spark, path, schemas.struct(*schema, revision=schemas.INT))
         self.key = key
         self.fold_after = fold_after
+        self.merge = merge or self._newest
 
     def upsert(self, changes: DataFrame, label: str) -> None:
-        """Insert or overwrite the rows of `changes`, which has one row per key."""
+        """Insert or update the rows of `changes`, which has one row per key."""
         fold = len(self.log.current()) >= self.fold_after
         with self.log.transaction(label, append=not fold) as commit:
-            rows = changes.withColumn("revision", F.lit(commit.number))
+            revision = {"revision": F.lit(commit.number)}
+            rows = changes.withColumns(revision)
             if fold:
-                rows = self._newest(self.log.read().unionByName(rows))
+                rows = self.merge(self.log.read().unionByName(rows)).withColumns(revision)
             rows.write.parquet(commit.path)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self.log.read()).drop("revision")
+        return self.merge(self.log.read()).drop("revision")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("revision")))
@@ -173,12 +193,3 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
     return f"{data_dir}/{name}.parquet"
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows over all cores if they come from fewer files than there are cores.
-
-    For steps whose work per row dwarfs the scan. Larger inputs are left as they are.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -9,12 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from rentlens import schemas
 from rentlens.operators.cards import explode_cards
 from rentlens.operators.feed import FEED_ORDER, run_status
-from rentlens.operators.joins import lookup_join
 from rentlens.operators.pages import RUN, crawled_pages, drop_failed_pages, tag_pages
 from rentlens.schemas import INT, LOCAL_TIME, LONG, TEXT
 from rentlens.settings import CrawlSettings, Region
-from rentlens.sources.tables import KeyedTable, Table
-from rentlens.streaming.sinks import once_per_batch, upsert_into, watch
+from rentlens.sources.tables import KeyedTable
+from rentlens.streaming.sinks import once_per_batch, upsert_into, watch, with_same_days
 
 FEED_COLUMNS = (*RUN, *FEED_ORDER, "id", "has_anchor")
 
@@ -79,20 +78,17 @@ def track_early_stop(
     """Keep each run's count of kept cards and its stop page current as cards arrive.
 
     A late page can move or lift a stop, so a run is judged again from all its cards. These are
-    kept in a table rather than in one state value per run, which a long run would outgrow.
+    stored by day rather than in one state value per run, which a long run would outgrow.
     """
     cards = (
         watch(spark, inbox, schemas.LISTING_CARDS)
-        .where("has_anchor")
-        .selectExpr(*FEED_COLUMNS, "date(run_ts) AS run_day")
+        .where("has_anchor AND run_ts IS NOT NULL")
+        .selectExpr(*FEED_COLUMNS, "date(run_ts) AS day")
     )
-    history, statuses = Table(spark, f"{output}/cards", cards.schema), _status_table(spark, output)
+    statuses = _status_table(spark, output)
 
     def update(batch: DataFrame, label: str) -> None:
-        touched = history.append(batch, label).select(*RUN, "run_day").distinct()
-        # Parquet statistics let this filter skip the stored cards of all older days.
-        recent = history.read().where(F.col("run_day") >= touched.agg(F.min("run_day")).scalar())
-        affected = lookup_join(recent, touched, touched.columns, "inner")
+        affected = with_same_days(batch, f"{output}/cards", RUN)
         statuses.upsert(run_status(affected, regions, stop_after), label)
 
     return once_per_batch(cards, output, statuses.log, update)

@@ -12,8 +12,8 @@ from rentlens.functions.geography import MAP_UNIT, map_unit, place_keys
 from rentlens.functions.measures import rounded_price_per_m2
 from rentlens.operators.cleaning import clean_rows, repair_listings
 from rentlens.operators.currency import convert_price
-from rentlens.operators.history import price_changes
-from rentlens.operators.joins import attach, lookup_join
+from rentlens.operators.history import daily_prices, price_changes
+from rentlens.operators.joins import attach
 from rentlens.operators.regression import line_statistics, with_points
 from rentlens.operators.snapshots import to_raw_listings
 from rentlens.operators.valuation import place_norms
@@ -21,7 +21,7 @@ from rentlens.schemas import DOUBLE, LOCAL_TIME, LONG, TEXT, UNIT_PRICE
 from rentlens.settings import DOLLARS, CleaningSettings, PlaceRule, RuleBook
 from rentlens.sources import deliveries
 from rentlens.sources.tables import KeyedTable, Table
-from rentlens.streaming.sinks import once_per_batch, upsert_into, watch
+from rentlens.streaming.sinks import once_per_batch, upsert_into, watch, with_same_days
 
 PRICE_COLUMNS = ("id", "fecha_scrape", "precio", "moneda")
 
@@ -114,38 +114,36 @@ def alert_on_bargains(
     return upsert_into(alerts, output, _alert_table(spark, output))
 
 
-def _price_changes_table(spark: SparkSession, output: str) -> KeyedTable:
-    schema = schemas.struct(
-        id=TEXT, raises=LONG, cuts=LONG, currency_switches=LONG, precio=LONG, moneda=TEXT
-    )
-    return KeyedTable(spark, f"{output}/price_changes", schema, ["id"])
+def _daily_prices_table(spark: SparkSession, output: str) -> KeyedTable:
+    price = schemas.struct(precio=LONG, moneda=TEXT)
+    counts = dict.fromkeys(("raises", "cuts", "currency_switches"), LONG)
+    schema = schemas.struct(id=TEXT, day=schemas.DATE, asking=price, closing=price, **counts)
+    return KeyedTable(spark, f"{output}/daily_prices", schema, ["id", "day"])
 
 
 def repriced_ads(spark: SparkSession, output: str) -> DataFrame:
-    """The ads for which `follow_price_changes` has seen any change."""
-    return _price_changes_table(spark, output).read().where("raises + cuts + currency_switches > 0")
+    """The ads for which `follow_price_changes` has seen any change, summed over their days."""
+    changes = price_changes(_daily_prices_table(spark, output).read())
+    return changes.where("raises + cuts + currency_switches > 0")
 
 
 def follow_price_changes(spark: SparkSession, inbox: str, output: str) -> DataStreamWriter:
     """Keep each ad's raises, cuts and currency switches current, in scrape order.
 
-    A late row can fall anywhere in an ad's history, so the ads of a batch are counted again from
-    their stored prices, at the cost of one scan of that narrow table per batch. One state value
-    per ad would avoid the scan, but a paid ad that is in every run would outgrow it.
+    A late row can fall anywhere in an ad's history. So an ad is stored as one summary per day, and
+    a batch redoes only the summaries of its own ads and days, from the prices of those days.
     """
     prices = (
         watch(spark, inbox, schemas.SNAPSHOT_ROWS)
-        .where("id IS NOT NULL AND precio IS NOT NULL")
-        .select(*PRICE_COLUMNS)
+        .where("id IS NOT NULL AND precio IS NOT NULL AND fecha_scrape IS NOT NULL")
+        .selectExpr(*PRICE_COLUMNS, "date(fecha_scrape) AS day")
     )
-    history = Table(spark, f"{output}/prices", prices.schema)
-    changes = _price_changes_table(spark, output)
+    days = _daily_prices_table(spark, output)
 
     def update(batch: DataFrame, label: str) -> None:
-        touched = history.append(batch.distinct(), label).select("id").distinct()
-        changes.upsert(price_changes(lookup_join(history.read(), touched, ["id"], "inner")), label)
+        days.upsert(daily_prices(with_same_days(batch, f"{output}/prices", ["id"])), label)
 
-    return once_per_batch(prices, output, changes.log, update)
+    return once_per_batch(prices, output, days.log, update)
 
 
 def _line_table(spark: SparkSession, output: str) -> KeyedTable:

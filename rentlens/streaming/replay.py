@@ -11,6 +11,14 @@ from rentlens.sources import files
 from rentlens.sources.scratch import scratch_folder, write_split
 
 
+def with_batch_numbers(rows: DataFrame, arrival: str, batches: int) -> DataFrame:
+    """Add `batch_no`, from 0, for batches of about equal size in order of `arrival`."""
+    fractions = [(number + 1) / batches for number in range(batches)]
+    borders = rows.agg(F.percentile_approx(arrival, fractions)).scalar()
+    batch_no = F.coalesce(F.array_size(F.filter("borders", lambda b: b < F.col(arrival))), F.lit(0))
+    return rows.withColumn("borders", borders).withColumn("batch_no", batch_no).drop("borders")
+
+
 def replay(
     rows: DataFrame,
     arrival: str,
@@ -25,11 +33,7 @@ def replay(
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     staging, inbox = f"{folder}/staging", f"{folder}/inbox"
-    fractions = [(number + 1) / batches for number in range(batches)]
-    borders = rows.agg(F.percentile_approx(arrival, fractions)).scalar()
-    batch_no = F.coalesce(F.array_size(F.filter("borders", lambda b: b < F.col(arrival))), F.lit(0))
-    numbered = rows.withColumn("borders", borders).withColumn("batch_no", batch_no)
-    lay_out(numbered.drop("borders"), staging, "batch_no")
+    lay_out(with_batch_numbers(rows, arrival, batches), staging, "batch_no")
 
     files.make_folder(spark, inbox)
     with tuned_for_streams(spark):

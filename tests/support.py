@@ -2,7 +2,7 @@
 
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -115,3 +115,23 @@ def stop_after(owner: object, name: str, calls: int = 1) -> Iterator[None]:
 
     with mock.patch.object(owner, name, stopping):
         yield
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """After the block, tells how many rows its jobs read from and wrote to files."""
+    before = {stage.stageId() for stage in finished_stages(spark)}
+    yield lambda: sum(
+        stage.inputRecords() + stage.outputRecords()
+        for stage in finished_stages(spark)
+        if stage.stageId() not in before
+    )
+
+
+def finished_stages(spark: SparkSession) -> list:
+    """Spark's own record of its latest stages."""
+    context, java = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+    context.listenerBus().waitUntilEmpty()
+    none, no_quantiles = java.jvm.java.util.ArrayList(), java.new_array(java.jvm.double, 0)
+    stages = context.statusStore().stageList(none, False, False, no_quantiles, none).take(200)
+    return [stages.apply(i) for i in range(stages.size())]

@@ -19,6 +19,7 @@ from tests.support import (
     assert_same_table,
     files_under,
     frame,
+    rows_moved,
     run_sql,
     stop_after,
 )
@@ -61,6 +62,27 @@ def test_quarantine_names_file_reason_and_record(spark, tmp_path):
     assert_same_rows(quarantine, [(name, reason, record) for record, reason in bad.items()])
 
 
+def test_no_record_and_no_leading_blank_line_stops_an_import(spark, tmp_path):
+    # Records damaged on purpose.
+    wide, good = "," * 300_000, '1,"' + '""x\n' * 50_000 + '",,,,,,,,,,,2025-09-01 08:00:00'
+    (tmp_path / "inbox").mkdir()
+    content = "\r\n".join(["\N{BYTE ORDER MARK}", "", HEADER, good, wide, "", good, ""])
+    (tmp_path / "inbox/datos_scrape_caba20250901_080000.csv").write_bytes(content.encode())
+    loaded = loading.import_deliveries(spark, f"{tmp_path}/inbox", str(tmp_path))
+    assert_same_rows(loaded.select("id", "link"), [("1", '"x\n' * 50_000)] * 2)
+    quarantine = Table(spark, f"{tmp_path}/quarantine").read()
+    assert_same_rows(quarantine.select("reason", "record"), [("field_count", wide)])
+
+
+def test_runs_within_one_second_survive_separate_writes(spark, tmp_path):
+    times = [SCRAPED.replace(microsecond=fraction) for fraction in (0, 5, 500_000)]
+    for time in times:
+        run = frame(spark, [{"fecha_scrape": time, "region": "caba"}], schemas.REGIONAL_SNAPSHOT)
+        snapshot_csv.write_snapshots(run, str(tmp_path))
+    written = snapshot_csv.read_snapshots(spark, str(tmp_path))
+    assert_same_rows(written.select("fecha_scrape"), zip(times))
+
+
 def test_any_text_survives_the_csv_round_trip_and_a_rerun(spark, tmp_path):
     draw = random.Random(1)
     pieces = [*'",\\\r\n\t #\0ñ🏡\N{BYTE ORDER MARK}\N{LINE SEPARATOR}', "\r\n", '""', "null"]
@@ -82,7 +104,7 @@ def test_an_outsized_run_is_written_by_several_tasks(spark, tmp_path):
     snapshots.repartition(8).write.parquet(f"{tmp_path}/rows")
     with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
         snapshot_csv.write_snapshots(spark.read.parquet(f"{tmp_path}/rows"), f"{tmp_path}/csv")
-    assert len(list(tmp_path.glob("csv/region=caba/run=20250907_003000/*.csv"))) > 1
+    assert len(list(tmp_path.glob("csv/region=caba/run=20250907_003000_000001/*.csv"))) > 1
     assert_same_rows(snapshot_csv.read_snapshots(spark, f"{tmp_path}/csv"), snapshots)
 
 
@@ -105,14 +127,15 @@ def test_raw_load_refuses_another_schema(spark, tmp_path):
 def test_upsert_goes_on_after_a_stop_and_ignores_replays(spark, awkward_dir, tmp_path):
     rows, output = load(spark, awkward_dir, "snapshot_rows"), str(tmp_path)
     expected = run_sql(snapshots_sql.UPSERT_CURRENT_LISTINGS, awkward_dir)
-    current = Table(spark, f"{output}/current")
+    current = loading.current_table(spark, output)
     with stop_after(Table, "append", calls=3), pytest.raises(Stopped):
         loading.upsert_current_listings(rows, output)
-    finished = current.commits()
+    finished = current.log.commits()
     assert len(finished) == 2 and not current.read().isEmpty()
 
     assert_same_rows(loading.upsert_current_listings(rows, output), expected)
-    assert current.commits()[:2] == finished and len(current.labels()) == len(current.commits())
+    commits = current.log.commits()
+    assert commits[:2] == finished and len(current.log.labels()) == len(commits)
     assert_same_rows(Table(spark, f"{output}/quarantine").read(), rows.where("id IS NULL"))
     written = files_under(tmp_path)
     loading.upsert_current_listings(rows, output)
@@ -134,3 +157,27 @@ def test_upsert_takes_in_a_month_that_has_grown(spark, tmp_path):
     days_and_price = table.selectExpr("day(first_seen)", "day(last_seen)", "precio")
     assert_same_rows(days_and_price, [(5, 20, None)])
     assert Table(spark, f"{tmp_path}/quarantine").read().count() == 1
+
+
+def test_upsert_merges_a_month_again_whose_values_changed(spark, tmp_path):
+    sighting = {"id": "1", "fecha_scrape": SCRAPED, "loaded_at": SCRAPED, "region": "caba"}
+    for amounts in ({"expensas": 500}, {"precio": 500}, {"precio": 900}):
+        loaded = frame(spark, [sighting | amounts], schemas.SNAPSHOT_ROWS)
+        current = loading.upsert_current_listings(loaded, str(tmp_path))
+        assert current.first().precio == amounts.get("precio")
+
+
+def test_the_work_of_a_small_merge_does_not_grow_with_the_table(spark, tmp_path):
+    def batch(month: int, size: int):
+        time = datetime(2025, month, 1)
+        ids = [None, *map(str, range(size)), *[None] * size]
+        rows = [{"id": ad, "fecha_scrape": time, "loaded_at": time} for ad in ids]
+        return frame(spark, rows, schemas.SNAPSHOT_ROWS)
+
+    def work_after(history: int) -> int:
+        loading.merge_batch(batch(9, history), f"{tmp_path}/{history}", "old")
+        with rows_moved(spark) as moved:
+            loading.merge_batch(batch(10, 2), f"{tmp_path}/{history}", "new")
+        return moved()
+
+    assert 0 < work_after(5_000) == work_after(5)

@@ -19,6 +19,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     assert_same_table,
+    rows_moved,
     run_sql,
     stop_after,
     stored_rows,
@@ -60,6 +61,7 @@ def test_first_seen_emits_nothing_twice_across_restarts(spark, awkward_dir, tmp_
         deliver(inbox, batch, "search_pages")
         catch_up(spark, crawl.emit_first_seen(spark, str(inbox), str(tmp_path), REGIONS))
     assert_same_rows(crawl.seen_ids(spark, str(tmp_path)), first_sightings(awkward_dir))
+    assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
 
 
 def test_a_horizon_ignores_pages_of_much_older_runs(spark, tmp_path):
@@ -106,10 +108,36 @@ def test_stops_and_another_arrival_order_change_nothing(spark, awkward_dir, tmp_
     assert_same_rows(result(spark, output), expected)
 
 
+@pytest.mark.parametrize(
+    ("table", "job", "arguments"),
+    [
+        ("listing_cards", crawl.track_early_stop, [REGIONS]),
+        ("snapshot_rows", listings.follow_price_changes, []),
+    ],
+)
+def test_a_small_late_batch_does_not_read_the_history(spark, tmp_path, table, job, arguments):
+    def row(number: int, day: int) -> dict:
+        time = datetime(2025, 9, 1) + timedelta(day, number * bool(day))
+        card = {"card_id": number, "page_no": 1, "card_pos": 1, "has_anchor": True, "run_ts": time}
+        return {**card, "id": "paid", "region": "caba", "precio": number, "fecha_scrape": time}
+
+    def work_after(history: int) -> int:
+        inbox, output = tmp_path / f"inbox{history}", f"{tmp_path}/{history}"
+        deliver(inbox, [row(0, 0), *(row(n, 1 + n % 9) for n in range(1, history))], table)
+        catch_up(spark, job(spark, str(inbox), output, *arguments))
+        deliver(inbox, [row(-1, 0)], table)
+        with rows_moved(spark) as moved:
+            catch_up(spark, job(spark, str(inbox), output, *arguments))
+        return moved()
+
+    assert 0 < work_after(3_000) == work_after(3)
+
+
 def test_a_delivery_is_appended_once_despite_stops(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
-    # The second record is cut off on purpose.
+    # The second record is cut off, and the third is far too wide, on purpose.
     lines = [",".join(schemas.SNAPSHOT.names), "1,,,,,,1410,$,,,,,2025-09-01 00:00:00", "2,cut"]
+    lines.append("," * 21_000)
     (tmp_path / "inbox/datos_scrape_caba20250901_000000.csv").write_text("\n".join(lines))
 
     def run():
@@ -122,7 +150,7 @@ def test_a_delivery_is_appended_once_despite_stops(spark, tmp_path):
     run()
     cleaned = listings.cleaned_snapshots(spark, str(tmp_path))
     assert_same_rows(cleaned.select("id", "price"), [(1, 1)])
-    assert Table(spark, f"{tmp_path}/quarantine").read().count() == 1
+    assert Table(spark, f"{tmp_path}/quarantine").read().count() == 2
 
 
 def test_a_delivery_counts_however_old_its_file_is(spark, tmp_path):

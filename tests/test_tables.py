@@ -35,6 +35,17 @@ def test_an_unfinished_write_is_invisible_and_old_readers_go_on(spark, tmp_path)
     assert (first.count(), table.read().count()) == (1, 2)
 
 
+def test_expiry_removes_own_superseded_writes_and_only_lists_the_others(spark, tmp_path):
+    Table(spark, str(tmp_path)).replace(spark.range(1), "earlier run")
+    table = Table(spark, str(tmp_path))
+    for label in "abc":
+        table.replace(spark.range(2), label)
+    assert table.expire(keep=1) == [table.commits()[0].path]
+    assert table.labels() == {"earlier run", "b", "c"}
+    table.expire()
+    assert len(list(tmp_path.iterdir())) == 2 and table.read().count() == 2
+
+
 def test_reading_an_unpublished_table_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nothing has been published"):
         Table(spark, str(tmp_path)).read()
