@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rentlens.operators.joins import lookup_join
 from rentlens.operators.pages import RUN
 from rentlens.settings import CrawlSettings, Region
+from rentlens.sources.scratch import materialize
 
 FEED_ORDER = ("page_no", "card_pos", "card_id")
 _STOP_AFTER = CrawlSettings.stop_after_repeats
@@ -54,14 +55,14 @@ def first_seen(cards: DataFrame) -> DataFrame:
     return anchored.groupBy("id", *RUN).agg(F.min(F.struct(*FEED_ORDER)).alias("position"))
 
 
-def _stretches(cards: DataFrame, stop_after: int) -> DataFrame:
+def _stretches(cards: DataFrame, fresh: DataFrame, stop_after: int) -> DataFrame:
     """Cut runs into stretches of consecutive cards, one per range partition, and summarise each.
 
     `opening` holds the first few cards, where a streak carried in from earlier stretches could
     be completed. `own_stop` is where the stretch would stop without one.
     """
     every_card = cards.where("has_anchor").selectExpr(*RUN, *FEED_ORDER, "false AS fresh")
-    fresh_cards = first_seen(cards).selectExpr(*RUN, "position.*", "true AS fresh")
+    fresh_cards = fresh.selectExpr(*RUN, "position.*", "true AS fresh")
     stretch = Window.partitionBy(*RUN, "stretch").orderBy(*FEED_ORDER)
     so_far = stretch.rowsBetween(Window.unboundedPreceding, 0)
     last_fresh = F.max(F.expr("if(fresh, ordinal, 0)")).over(so_far)
@@ -93,11 +94,14 @@ def _stretches(cards: DataFrame, stop_after: int) -> DataFrame:
     )
 
 
-def summarize_runs(cards: DataFrame, stop_after: int = _STOP_AFTER) -> DataFrame:
+def summarize_runs(
+    cards: DataFrame, stop_after: int = _STOP_AFTER, fresh: DataFrame | None = None
+) -> DataFrame:
     """Per run: `cards`, `distinct_ids`, `longest_streak`, the `stop` position and `kept_ids`.
 
     Stretches are scanned in parallel. Only their summaries, at most one per shuffle partition,
-    are then put in order to follow streaks across the cuts.
+    are then put in order to follow streaks across the cuts. `fresh` is the cards' `first_seen`,
+    if the caller has it already.
     """
     earlier = Window.partitionBy(*RUN).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
 
@@ -111,7 +115,7 @@ def summarize_runs(cards: DataFrame, stop_after: int = _STOP_AFTER) -> DataFrame
         ELSE own_stop
     END"""
     return (
-        _stretches(cards, stop_after)
+        _stretches(cards, first_seen(cards) if fresh is None else fresh, stop_after)
         .withColumns({"cards_before": before("sum(cards)"), "ids_before": before("sum(ids)")})
         .withColumn("carried", F.col("cards_before") - last_fresh)
         .withColumn("stop", F.expr(stop))
@@ -133,8 +137,9 @@ def first_seen_cards(
     columns = ["card_id", *RUN, "page_no", "card_pos", "id"]
     exempt = keeps_repeats(regions)
     checked = cards.where(~exempt)
-    stops = summarize_runs(checked, stop_after).where("stop IS NOT NULL").select(*RUN, "stop")
-    kept = lookup_join(first_seen(checked), stops, RUN).where("stop IS NULL OR position < stop")
+    fresh = materialize(first_seen(checked))
+    stops = summarize_runs(checked, stop_after, fresh).select(*RUN, "stop").dropna(subset="stop")
+    kept = lookup_join(fresh, stops, RUN).where("stop IS NULL OR position < stop")
     unchecked = cards.where(exempt & F.col("has_anchor"))
     return unchecked.select(columns).unionByName(kept.select(*RUN, "id", "position.*"))
 

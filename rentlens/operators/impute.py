@@ -49,11 +49,13 @@ def impute_by_location(listings: DataFrame) -> DataFrame:
 
 
 def area_bin_medians(listings: DataFrame) -> DataFrame:
-    """Listings and their median rooms and bedrooms per 10 m² size class."""
-    sized = listings.where("area_m2 IS NOT NULL").withColumn("area_bin", area_bin())
-    counts = {median: F.col(column).cast("bigint") for median, column in _BY_AREA.items()}
-    values = Distribution(sized, ["area_bin"], counts)
-    return values.medians(listings=values.rows())
+    """Listings and their median rooms and bedrooms per 10 m² size class.
+
+    Rooms take few different values, so one pass that counts each of them is enough.
+    """
+    sized = listings.where("area_m2 IS NOT NULL").groupBy(area_bin().alias("area_bin"))
+    medians = (F.median(column).alias(median) for median, column in _BY_AREA.items())
+    return sized.agg(F.count("*").alias("listings"), *medians)
 
 
 def impute_by_area_bin(listings: DataFrame) -> DataFrame:

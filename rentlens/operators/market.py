@@ -21,8 +21,10 @@ def kpi_measures() -> dict[str, Column]:
     return dict(zip(KPIS[1:], (F.col("price"), F.col("area_m2"), price_per_m2()), strict=True))
 
 
-def _share_of(listings: DataFrame) -> Column:
-    return F.try_divide("listings", listings.agg(F.count("*")).scalar()).alias("listing_share")
+def _listing_share(*level: str) -> Column:
+    # This window sees one row per map unit.
+    total = F.sum("listings").over(Window.partitionBy(*level))
+    return F.try_divide("listings", total).alias("listing_share")
 
 
 def market_kpis(
@@ -54,9 +56,8 @@ def market_overview(listings: DataFrame) -> DataFrame:
     located = listings.withColumn("unit", map_unit())
     overview = kpis_and_lines(located, MAP_UNIT, rollup_levels(MAP_UNIT), *line)
     geo_level = F.expr("CASE level WHEN 0 THEN 'unit' WHEN 1 THEN 'state' ELSE 'all' END")
-    return overview.select(
-        geo_level.alias("geo_level"), *MAP_UNIT, "listings", _share_of(listings), *KPIS[1:], *line
-    )
+    counts = "listings", _listing_share("level")
+    return overview.select(geo_level.alias("geo_level"), *MAP_UNIT, *counts, *KPIS[1:], *line)
 
 
 def kpi_cube(
@@ -81,7 +82,7 @@ def region_price_per_m2(listings: DataFrame, by: Sequence[str] = ("state",)) ->
 def geo_unit_stats(listings: DataFrame) -> DataFrame:
     """The map: count, share and median rent per m² of each comuna and suburban county."""
     units = region_price_per_m2(listings.withColumn("unit", map_unit()), MAP_UNIT)
-    return units.select(*MAP_UNIT, "listings", _share_of(listings), "median_price_per_m2")
+    return units.select(*MAP_UNIT, "listings", _listing_share(), "median_price_per_m2")
 
 
 def _both_states(listings: DataFrame, by: Sequence[str]) -> Distribution:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.operators.joins import attach
+from rentlens.operators.joins import lookup_join
+from rentlens.sources.scratch import materialize
 
 # Comparing extremes tells constant columns apart exactly, where a variance has rounding noise.
 _SLOPE = "if(min(x) < max(x), try_divide(covar_pop(x, y), var_pop(x)), NULL)"
@@ -38,15 +39,22 @@ def line_statistics(*names: str) -> list[Column]:
 
 def price_size_regression(listings: DataFrame, by: str = "state") -> DataFrame:
     """Line, R and R² per group, and for the whole market under a null group."""
-    points = with_points(listings)
-    per_group = points.groupBy(by).agg(*line_statistics())
-    return per_group.unionByName(points.agg(*line_statistics()), allowMissingColumns=True)
+    # A row without a point gives the whole market its row even if there are no listings.
+    anchor = listings.sparkSession.sql("SELECT true AS is_anchor")
+    points = with_points(listings).unionByName(anchor, allowMissingColumns=True)
+    lines = points.groupingSets([[by, "is_anchor"], []], by, "is_anchor").agg(*line_statistics())
+    return lines.where("is_anchor IS NULL").drop("is_anchor")
 
 
-def regression_points(listings: DataFrame, by: Sequence[str] = ("state",)) -> DataFrame:
-    """The scatter plot: each sized listing with the rent that its group's line gives it."""
-    lines = with_points(listings).groupBy(*by).agg(*line_statistics("slope", "intercept"))
+def fitted_points(listings: DataFrame, lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each sized listing with the rent that the `slope` and `intercept` of its group give it."""
     points = listings.where("area_m2 IS NOT NULL").select("id", *by, "area_m2", "price")
-    return attach(points, lines, by).selectExpr(
+    return lookup_join(points, lines.select(*by, "slope", "intercept"), by).selectExpr(
         *points.columns, "intercept + slope * area_m2 AS fitted_price"
     )
+
+
+def regression_points(listings: DataFrame, by: Sequence[str] = ("state",)) -> DataFrame:
+    """The scatter plot: each sized listing with the rent that its group's line gives it."""
+    lines = with_points(listings).groupBy(*by).agg(*line_statistics("slope", "intercept"))
+    return fitted_points(listings, materialize(lines), by)

@@ -102,7 +102,7 @@ def near_duplicate_pairs(listings: DataFrame, threshold: Fraction = Fraction(4,
     wordings = ads.groupBy("wording", "block", "words").agg(F.count("*").alias("ids"))
     same = wordings.where("ids > 1").selectExpr("wording", "wording AS other", "1D AS similarity")
     matches = _similar_wordings(wordings, threshold).union(same)
-    halves = matches.join(ads.select("wording", "id"), "wording")
+    halves = tiled_join(ads.select("wording", "id"), matches, ["wording"])
     return (
         tiled_join(ads.selectExpr("wording AS other", "id AS other_id"), halves, ["other"])
         .where("id <> other_id")

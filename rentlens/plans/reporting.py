@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlens import schemas
 from rentlens.operators.cleaning import clean_listings
 from rentlens.operators.market import KPIS, market_overview, state_kpis
-from rentlens.operators.regression import regression_points
+from rentlens.operators.regression import fitted_points
 from rentlens.plans import extraction
 from rentlens.plans.loading import load_raw_table
 from rentlens.settings import CleaningSettings, CrawlSettings, Region, RuleBook
@@ -31,7 +31,7 @@ def refresh_dashboard(listings: DataFrame, output: str) -> DataFrame:
             "state", "unit", "listings", "listing_share", "median_price_per_m2"
         ),
         "lines": overview.select(*place, "slope", "intercept", "r", "r2"),
-        "points": regression_points(listings),
+        "points": fitted_points(listings, overview.where("geo_level = 'state'"), ["state"]),
     }
     with Table(listings.sparkSession, output).transaction() as commit:
         for name, rows in tables.items():
