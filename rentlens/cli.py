@@ -18,17 +18,17 @@ from rentlens.models.sale_ads import detect_sale_ads
 from rentlens.models.same_flat import match_flats
 from rentlens.models.segments import build_segments
 from rentlens.operators.cleaning import conform_listings
-from rentlens.plans import cleaning, extraction, loading, reporting
+from rentlens.plans import cleaning, compaction, extraction, loading, releasing, reporting
 from rentlens.session import open_session
 from rentlens.settings import CleaningSettings, CrawlSettings, Region, RuleBook
 from rentlens.sources import snapshot_csv
 from rentlens.sources.rules import read_regions, read_rule_book
-from rentlens.sources.tables import Table, read_table, spread
+from rentlens.sources.tables import Table, fingerprint, read_table
 from rentlens.streaming import crawl, listings
 from rentlens.streaming.sinks import catch_up, follow
 
 
-def _rate(text: str) -> Decimal:
+def _positive(text: str) -> Decimal:
     if not re.fullmatch(r"[0-9]+(\.[0-9]+)?", text) or not Decimal(text):
         raise argparse.ArgumentTypeError(f"{text!r} is not a positive number")
     return Decimal(text)
@@ -38,7 +38,11 @@ _OPTIONS = {
     "rules": {"metavar": "DIR", "help": "folder of region and rule tables (default: built in)"},
     "regions": {"nargs": "+", "metavar": "TAG", "help": "regions to work on (default: all)"},
     "host": {"default": CrawlSettings.host, "help": "site name that links start with"},
-    "rate": {"type": _rate, "default": CleaningSettings.ars_per_usd, "help": "pesos per dollar"},
+    "rate": {"type": _positive, "default": CleaningSettings.ars_per_usd, "help": "pesos a dollar"},
+    "live": {"metavar": "CLEAN", "required": True, "help": "published table to replace"},
+    "limit": {"type": _positive, "default": releasing.DRIFT_LIMIT, "help": "greatest distance"},
+    "keep": {"type": int, "default": 1, "help": "superseded versions to keep"},
+    "megabytes": {"type": int, "default": compaction.FILE_BYTES >> 20, "help": "size of a file"},
     "csv": {"action": "store_true", "help": "the source is a CSV snapshot folder, not Parquet"},
     "seed": {"metavar": "RAW", "help": "raw table that a new warehouse starts from"},
     "published": {"metavar": "CLEAN", "required": True, "help": "clean table that sets the norms"},
@@ -73,7 +77,7 @@ class Call(argparse.Namespace):
         return CleaningSettings(ars_per_usd=self.rate)
 
     def pages(self) -> DataFrame:
-        return spread(read_table(self.spark, self.source, schemas.SEARCH_PAGES, allow_extra=True))
+        return read_table(self.spark, self.source, schemas.SEARCH_PAGES, allow_extra=True)
 
     def snapshots(self) -> DataFrame:
         if self.csv:
@@ -146,6 +150,23 @@ def upsert(call: Call) -> None:
     loading.upsert_current_listings(rows, call.output)
 
 
+@_command()
+def store_snapshots(call: Call) -> None:
+    """One batch of loaded snapshots into the monthly snapshot store, once."""
+    rows = read_table(call.spark, call.source, schemas.SNAPSHOT_ROWS, allow_extra=True)
+    label = fingerprint(sorted(rows.inputFiles()))
+    compaction.SnapshotStore(call.spark, call.output).append(rows, label)
+
+
+@_command("keep", "megabytes")
+def compact(call: Call) -> DataFrame:
+    """Merge the snapshot store's small files and log its expired versions; outputs a report."""
+    store = compaction.SnapshotStore(call.spark, call.source)
+    months = Table(call.spark, call.output).replace(store.compact(call.megabytes << 20))
+    store.expire(call.keep)
+    return months.sort("month")
+
+
 @_command("rules", "rate")
 def clean(call: Call) -> None:
     """The raw table to the clean table; logs its first 100 rows."""
@@ -168,6 +189,25 @@ def audit(call: Call) -> DataFrame:
     return cleaning.audit_cleaning(call.raw(), call.output, call.rule_book(), call.cleaning())
 
 
+@_command("rules")
+def verify(call: Call) -> DataFrame:
+    """The clean table to its verified rows and a quarantine; shows each check's failures."""
+    return releasing.verify_clean_table(call.clean(), call.output, call.rule_book())
+
+
+@_command("live", "limit")
+def release(call: Call) -> DataFrame:
+    """A new clean table to the live one unless it has drifted; the output is for its review."""
+    comparison = releasing.release_unless_drifted(call.clean(), call.live, call.output, call.limit)
+    return comparison.sort("geo_level", "state", "unit", "field_name")
+
+
+@_command()
+def load_model(call: Call) -> None:
+    """The clean table into the dashboard's data model of places and listings."""
+    releasing.load_data_model(call.clean(), call.output)
+
+
 @_command()
 def dashboard(call: Call) -> DataFrame:
     """The clean table to the dashboard's four tables; shows the overview."""
@@ -230,7 +270,7 @@ def learn_same_flats(call: Call) -> DataFrame:
     """The raw table to the flat behind each ad; shows the learned weights."""
     flats = match_flats(conform_listings(call.raw()), call.output, call.cleaning())
     Table(call.spark, f"{call.output}/predictions").replace(flats)
-    return Table(call.spark, f"{call.output}/weights").read().sort("comparison", "level")
+    return Table(call.spark, f"{call.output}/weights").read().sort("depth", "comparison", "level")
 
 
 @_command("rules", "regions", "follow")

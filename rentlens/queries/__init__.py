@@ -10,14 +10,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlens.queries import cleaning, extraction, market, models, quality, snapshots, streams
+from rentlens.queries import (
+    cleaning,
+    extraction,
+    market,
+    models,
+    quality,
+    releases,
+    snapshots,
+    streams,
+)
 
 
 def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every ready-made query by its name."""
     return {
         name: query
-        for module in (extraction, snapshots, cleaning, quality, market, streams, models)
+        for module in (extraction, snapshots, cleaning, quality, releases, market, streams, models)
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if query.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -8,12 +8,21 @@ from rentlens.queries import (
     extraction_sql,
     market_sql,
     quality_sql,
+    releases_sql,
     snapshots_sql,
     streams_sql,
 )
 from tests.support import assert_same_table, run_sql
 
-SQL_MODULES = (extraction_sql, snapshots_sql, cleaning_sql, quality_sql, market_sql, streams_sql)
+SQL_MODULES = (
+    extraction_sql,
+    snapshots_sql,
+    cleaning_sql,
+    quality_sql,
+    releases_sql,
+    market_sql,
+    streams_sql,
+)
 STATED = [
     pytest.param(getattr(module, name.upper()), id=name, marks=pytest.mark.query(name))
     for name, query in catalog().items()
