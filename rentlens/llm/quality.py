@@ -62,7 +62,7 @@ def _standardized(rows: SparseRows, centres: np.ndarray, spreads: np.ndarray) ->
 
 
 def _training_sample(examples: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """The labelled examples whose ids hash lowest. Only their texts are read in full."""
+    """The labelled examples whose ids hash lowest. Only their texts are shuffled."""
     chosen = (
         labels.dropna()
         .groupBy("doc_id")

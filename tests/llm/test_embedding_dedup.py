@@ -72,8 +72,8 @@ def test_a_large_dense_group_is_counted_whole(spark):
     vectors = spark.range(6000).selectExpr(
         "id AS vec_id", "array(1D, if(id < 3000, 0, id / 1e5), 0D, 1D) AS embedding", "1 AS label"
     )
-    found = near_duplicate_vectors(vectors, tile_size=1000).groupBy("n_links", "component_id").count()
-    assert_same_rows(found, [(5999, 0, 6000)])
+    found = near_duplicate_vectors(vectors, tile_size=1000)
+    assert_same_rows(found.groupBy("n_links", "component_id").count(), [(5999, 0, 6000)])
 
 
 def test_an_empty_table_stays_empty(spark):

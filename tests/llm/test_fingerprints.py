@@ -15,7 +15,8 @@ SKETCHES = BottomK()
 
 
 def shingle_hashes(text: str | None) -> set[int]:
-    words = [struct.pack("<Q", xxh64_intdigest(w, 42)) for w in (text or "").lower().encode().split()]
+    spellings = (text or "").lower().encode().split()
+    words = [struct.pack("<Q", xxh64_intdigest(spelling, 42)) for spelling in spellings]
     shingles = (words[i : i + 5] for i in range(max(len(words) - 4, bool(words))))
     return {reduce(lambda seed, w: xxh64_intdigest(w, seed), s, 42) >> 1 for s in shingles}
 

@@ -76,8 +76,8 @@ def test_of_a_long_partner_only_the_named_page_is_shipped(spark):
 
 def test_odd_rows(spark):
     line, long = text_of("a"), "\n".join(f"line number {n} of a long text" for n in range(60_000))
-    stay = [(1, f"{line}\nYes."), (2, None), (3, ""), (4, "\n"), (5, "Yes."), (None, line), (8, long)]
-    stay += [(7, text_of("b")), (7, text_of("b")), (7, text_of("bc"))]
+    stay = [(1, f"{line}\nYes."), (2, None), (3, ""), (4, "\n"), (5, "Yes."), (None, line)]
+    stay += [(7, text_of("b")), (7, text_of("b")), (7, text_of("bc")), (8, long)]
     edited = [(6, f"new\r\n  {line}\r\n"), (9, f"{long}\nmore"), (10, f"{text_of('c')}\n ")]
     result = remove_copied_lines(with_extras(corpus(spark, stay + edited), "deduplicated"))
     assert plan_of(result).count("ArrowEvalPython") == 1

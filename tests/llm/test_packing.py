@@ -67,7 +67,8 @@ def test_a_hot_source_and_cluster_are_packed_whole_and_repeatably(spark, many_pa
 
 def test_odd_rows(spark):
     empty = [(1, None, "a", 1), (2, 0, "a", 2), (3, -5, "a", 3)]
-    rows = [*empty, (4, 20, "a", 4), (None, 5, None, None), (6, 5, None, None), *[(7, 2, "b", 7)] * 2]
+    rows = [*empty, (4, 20, "a", 4), (None, 5, None, None), (6, 5, None, None)]
+    rows += [(7, 2, "b", 7)] * 2
     docs = with_extras(small_frame(spark, rows, SCHEMA), "sequence_id", "pool", "lot", "length")
     sequences = defaultdict(list)
     for piece in pack_sequences(docs, capacity=10).collect():

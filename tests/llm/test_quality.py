@@ -23,7 +23,8 @@ def model(spark):
     texts = [prose(i, 60).upper().replace(" ", "!! ") if i % 2 else prose(i, 60) for i in range(80)]
     labels = [*((i, 1 - i % 2) for i in range(80)), (0, 1), (None, 0), (90, None), (999, 0)]
     docs = corpus(spark, [*enumerate(texts), (2, texts[2]), (90, None), (None, "x")])
-    return fit_quality(with_extras(docs, "label", "tags", "row"), labels_of(spark, labels), steps=100)
+    docs = with_extras(docs, "label", "tags", "row")
+    return fit_quality(docs, labels_of(spark, labels), steps=100)
 
 
 def test_linear_time_scores_equal_the_sum_over_all_pairs():
@@ -94,7 +95,8 @@ def test_without_labels_nothing_is_rejected(spark):
 def test_the_query_is_right_on_held_out_documents(spark, sample_dir):
     result = queries.quality_scores(spark, sample_dir)
     assert "Exchange" not in plan_of(result) and plan_of(result).count("ArrowEvalPython") == 1
-    rows, truth = result.collect(), {r["doc_id"]: r["quality"] for r in stored_rows(sample_dir, "labels")}
+    rows = result.collect()
+    truth = {r["doc_id"]: r["quality"] for r in stored_rows(sample_dir, "labels")}
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     for label, least in ((1, 0.98), (0, 0.85)):
         found = [r.predicted for r in rows if r.held_out and truth.get(r.doc_id) == label]

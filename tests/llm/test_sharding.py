@@ -20,7 +20,8 @@ def brute_force(rows: list[tuple], max_bytes: int, prefix: str = "") -> list[tup
     size = sum(len((text or "").encode()) for _, text in rows)
     if size <= max_bytes or len({doc_id for doc_id, _ in rows}) == 1:
         return [(*row, f"h{prefix}") for row in rows]
-    halves = {p: [r for r in rows if hash_bits(r[0]).startswith(p)] for p in (f"{prefix}0", f"{prefix}1")}
+    longer = f"{prefix}0", f"{prefix}1"
+    halves = {p: [row for row in rows if hash_bits(row[0]).startswith(p)] for p in longer}
     return [row for p, half in halves.items() for row in brute_force(half, max_bytes, p)]
 
 
@@ -31,8 +32,8 @@ def uneven_rows(count: int) -> list[tuple]:
 
 @pytest.mark.parametrize("max_bytes", [1, 700, 10**9])
 def test_only_oversized_buckets_split(spark, max_bytes):
-    odd = [(None, "a"), (None, "b"), (-1, None), (-2, ""), (-3, "x" * 500_000), *[(-4, "y" * 300)] * 3]
-    rows = uneven_rows(400) + odd
+    odd = [(None, "a"), (None, "b"), (-1, None), (-2, ""), (-3, "x" * 500_000)]
+    rows = uneven_rows(400) + odd + [(-4, "y" * 300)] * 3
     docs = with_extras(corpus(spark, rows), "shard", "depth", "prefix", "hashed")
     directory = shard_directory(docs, max_bytes)
     placed = assign_shards(docs, directory).collect()
@@ -70,6 +71,7 @@ def test_an_empty_table_has_no_shards(spark, tmp_path):
 
 def test_the_query_places_the_whole_sample(spark, sample_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in stored_rows(sample_dir, "documents")]
-    expected = [(i, len(t.encode()), shard) for i, t, shard in brute_force(rows, queries.SHARD_BYTES)]
+    placed = brute_force(rows, queries.SHARD_BYTES)
+    expected = [(doc_id, len(text.encode()), shard) for doc_id, text, shard in placed]
     result = queries.document_shards(spark, sample_dir)
     assert_same_rows(result.select("doc_id", "n_bytes", "shard"), expected)

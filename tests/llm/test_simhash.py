@@ -9,7 +9,14 @@ from xxhash import xxh64_intdigest
 from rentlens.llm import pigeonhole, queries
 from rentlens.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from rentlens.sources.small import small_frame
-from tests.llm.support import TRICKY_TEXTS, assert_extras_kept, components, corpus, prose, with_extras
+from tests.llm.support import (
+    TRICKY_TEXTS,
+    assert_extras_kept,
+    components,
+    corpus,
+    prose,
+    with_extras,
+)
 from tests.support import assert_same_rows, stored_rows
 
 
@@ -48,11 +55,11 @@ def crowded_values() -> list[int]:
     return values
 
 
-@pytest.mark.parametrize(("distance", "n_partitions"), [(3, None), (3, 2), (3, 3), (4, 7), (0, None)])
-def test_links_connect_what_all_pairs_do(spark, distance, n_partitions):
+@pytest.mark.parametrize(("distance", "parts"), [(3, None), (3, 2), (3, 3), (4, 7), (0, None)])
+def test_links_connect_what_all_pairs_do(spark, distance, parts):
     values = crowded_values()
     table = small_frame(spark, zip(values), "value bigint")
-    links = pigeonhole.hamming_links(table, distance, n_partitions, tile_size=4).collect()
+    links = pigeonhole.hamming_links(table, distance, parts, tile_size=4).collect()
     assert components(values, links) == close_groups(values, distance)
 
 
@@ -60,7 +67,7 @@ def test_thresholds_are_the_cheapest_that_find_everything():
     costs = np.random.default_rng(1).exponential(size=(50, 3, 5)).cumsum(axis=2)
     complete = [levels for levels in product(range(5), repeat=3) if sum(levels) == 4]
     for own, thresholds in zip(costs, pigeonhole.allocate_thresholds(costs), strict=True):
-        assert tuple(thresholds + 1) == min(complete, key=lambda levels: own[range(3), levels].sum())
+        assert tuple(thresholds + 1) == min(complete, key=lambda c: own[range(3), c].sum())
 
 
 def test_correlated_bits_share_a_partition():

@@ -65,9 +65,9 @@ def test_400_shared_bytes_go_and_399_stay_and_no_match_crosses_documents(spark):
 
 
 def test_a_passage_in_every_document_is_found_across_bucket_boundaries(spark, many_partitions):
-    # The passage alone is too short to go. Only documents 150 ids apart also share its surroundings.
+    # The passage alone is too short to go. Only ids 150 apart also share its surroundings.
     passage = prose(0, 60)[:300]
-    rows = [(i, prose(i % 150, 12) + passage + prose(i % 150 + 500, 12) + str(i)) for i in range(200)]
+    rows = [(i, f"{prose(i % 150, 12)}{passage}{prose(i % 150 + 500, 12)}{i}") for i in range(200)]
     assert_like_brute_force(spark, rows, 400, bucket_suffixes=10)
 
 
@@ -103,7 +103,7 @@ def test_an_empty_table_stays_empty_and_tiny_windows_are_refused(spark):
 def test_the_query_matches_brute_force_on_the_sample(spark, sample_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in stored_rows(sample_dir, "documents")]
     expected = [
-        (i, len(kept) + (n := sum(b - a for a, b in spans)), n, len(spans), sha256(kept).hexdigest())
-        for i, spans, kept in brute_force(rows, 400)
+        (i, size := len(text.encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
+        for (_, text), (i, spans, kept) in zip(rows, brute_force(rows, 400), strict=True)
     ]
     assert_same_rows(queries.repeated_substrings(spark, sample_dir), expected)

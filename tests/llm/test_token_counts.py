@@ -66,6 +66,7 @@ def test_other_kinds_of_tokenizer_are_refused(tmp_path):
 
 def test_the_query_counts_the_sample_without_a_shuffle(spark, sample_dir):
     result = queries.token_counts(spark, sample_dir)
-    expected = [(d["doc_id"], library_count(d["text"])) for d in stored_rows(sample_dir, "documents")]
+    docs = stored_rows(sample_dir, "documents")
+    expected = [(doc["doc_id"], library_count(doc["text"])) for doc in docs]
     assert_same_rows(result.select("doc_id", "n_tokens"), expected)
     assert "Exchange" not in plan_of(result) and plan_of(result).count("ArrowEvalPython") == 1
