@@ -4,6 +4,8 @@ Texts are read once, and only their 64-bit fingerprints are shuffled. Copies sha
 so a group of any size is a single value in the search, which `pigeonhole` does exactly.
 """
 
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice, repeat
 
 import numpy as np
@@ -20,14 +22,27 @@ from rentlens.operators.joins import lookup_join
 from rentlens.sources.scratch import materialize
 
 _SEED = 42
+_WHOLE_WORDS = re.compile(rb".{1,262144}\S*", re.DOTALL)
+
+
+def _shingle_blocks(text: bytes, shingle_words: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """A text's shingles, a block at a time, so that a long text is never all split at once."""
+    words, n_words = [], 0
+    for block in _WHOLE_WORDS.finditer(text):
+        new = block[0].lower().split()
+        words, n_words = words[max(len(words) - shingle_words + 1, 0) :] + new, n_words + len(new)
+        yield zip(*(islice(words, i, None) for i in range(shingle_words)))
+    if 0 < n_words < shingle_words:
+        yield [words]
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
-    words = text.lower().split()
-    shingles = zip(*(islice(words, i, None) for i in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
-    bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
-    return bits.sum(axis=0, dtype=np.uint32) > len(hashes) // 2
+    votes, n_shingles = np.zeros(64, np.uint32), 0
+    for shingles in _shingle_blocks(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
+        bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
+        votes, n_shingles = votes + bits.sum(axis=0, dtype=np.uint32), n_shingles + len(hashes)
+    return votes > n_shingles // 2
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:

@@ -7,7 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from rentlens.llm import pigeonhole, queries
-from rentlens.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from rentlens.llm.simhash import _majority_bits, drop_near_duplicates, near_duplicate_groups
 from rentlens.sources.small import small_frame
 from tests.llm.support import (
     TRICKY_TEXTS,
@@ -91,6 +91,13 @@ def test_partitions_widen_as_the_corpus_grows():
     assert [pigeonhole.partition_count(n, 3) for n in (10**5, 10**8, 10**10)] == [4, 3, 2]
 
 
+@pytest.mark.parametrize("n_words", [0, 1, 2, 3, 4, 90_000])
+def test_shingles_span_the_blocks_of_a_long_text(n_words):
+    text = prose(1, n_words).replace(" ", " " * 600_000, 3)
+    bits = _majority_bits(text.encode(), 3)
+    assert sum(1 << int(bit) for bit in np.flatnonzero(bits)) == fingerprint(text)
+
+
 def odd_rows() -> list[tuple]:
     base = prose(1, 2000)
     texts = [*TRICKY_TEXTS, None, "Two Words", "two\x0bwords", "É", "é", prose(2, 300_000)]
