@@ -150,3 +150,23 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "tokens.ids") -> Da
 
     decoded = rows.withColumn("decoded_bytes", batched(decode_ids, "binary", F.col(ids)))
     return decoded.withColumn("decoded_text", F.expr("make_valid_utf8(string(decoded_bytes))"))
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Encode and decode in one Python worker, which needs less memory than `encode` and `decode`.
+
+    Adds or replaces the struct `round_trip`. Its `packed_ids` are little-endian unsigned 32-bit
+    numbers, as training loaders read them, and its `decoded_bytes` are what they decode to. Odd
+    rows fare as in `encode`.
+    """
+    encoder, vocabulary = BatchEncoder(tokenizer), token_bytes(tokenizer)
+
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        id_lists = encoder.encode(texts).field("ids")
+        ids, offsets = ragged.from_lists(id_lists)
+        packed = ragged.to_binary(ids.astype("<u4").view(np.uint8), 4 * offsets)
+        fields = [packed, decode_batch(id_lists, vocabulary)]
+        return pa.StructArray.from_arrays(fields, ["packed_ids", "decoded_bytes"])
+
+    returns = "struct<packed_ids: binary, decoded_bytes: binary>"
+    return docs.withColumn("round_trip", batched(encode_and_decode, returns, utf8("text")))

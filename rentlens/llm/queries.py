@@ -7,12 +7,10 @@ variable TOKENIZER_DIR names, which only the submitting machine needs.
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import byte_bpe, ragged
-from rentlens.llm.batches import batched
+from rentlens.llm import byte_bpe
 from rentlens.llm.embedding_dedup import near_duplicate_vectors
 from rentlens.llm.line_dedup import mark_copied_lines
 from rentlens.llm.packing import pack_sequences
@@ -120,17 +118,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded bytes."""
-
-    def little_endian(id_lists: pa.Array) -> pa.Array:
-        ids, offsets = ragged.from_lists(id_lists)
-        return ragged.to_binary(ids.astype("<u4").view("u1"), 4 * offsets)
-
     tokenizer = byte_bpe.read_ranks(vocabulary_path(ENCODING_VOCABULARY))
-    return byte_bpe.decode(byte_bpe.encode(read(spark, data_dir), tokenizer), tokenizer).select(
+    return byte_bpe.round_trip(read(spark, data_dir), tokenizer).selectExpr(
         "doc_id",
-        F.size("tokens.ids").cast("bigint").alias("n_tokens"),
-        F.sha2(batched(little_endian, "binary", F.col("tokens.ids")), 256).alias("ids_sha256"),
-        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
+        "length(round_trip.packed_ids) DIV 4 AS n_tokens",
+        "sha2(round_trip.packed_ids, 256) AS ids_sha256",
+        "sha2(round_trip.decoded_bytes, 256) AS decoded_sha256",
     )
 
 

@@ -10,7 +10,6 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from rentlens.llm import byte_bpe, queries
-from rentlens.llm.pretokens import character_classes
 from rentlens.sources.small import small_frame
 from tests.llm.support import TRICKY_TEXTS, assert_extras_kept, corpus, plan_of, prose, with_extras
 from tests.support import assert_same_rows, stored_rows
@@ -44,6 +43,8 @@ def test_odd_and_long_rows_come_back(spark):
     back = byte_bpe.decode(byte_bpe.encode(docs, TOKENIZER), TOKENIZER).drop("tokens").collect()
     assert_extras_kept(back)
     assert_same_rows([(r.doc_id, r.decoded_text) for r in back], [(i, t or "") for i, t in rows])
+    in_one_pass = byte_bpe.round_trip(docs, TOKENIZER).select("doc_id", "round_trip.decoded_bytes")
+    assert_same_rows(in_one_pass, [(row.doc_id, row.decoded_bytes) for row in back])
 
 
 def test_split_characters_and_odd_ids(spark):
@@ -80,4 +81,4 @@ def test_the_query_digests_the_sample_without_a_shuffle(spark, sample_dir):
 
     result = queries.bpe_round_trip(spark, sample_dir)
     assert_same_rows(result, map(expected, stored_rows(sample_dir, "documents")))
-    assert "Exchange" not in plan_of(result) and plan_of(result).count("encode_texts") == 1
+    assert "Exchange" not in plan_of(result) and plan_of(result).count("ArrowEvalPython") == 1
