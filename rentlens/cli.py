@@ -109,7 +109,7 @@ def _command(*options: str) -> Callable[[Job], Job]:
 def extract(call: Call) -> DataFrame:
     """Stored pages to CSV snapshots per region and run; shows the failed pages."""
     extraction.extract_listings(call.pages(), call.chosen_regions(), call.output, call.crawl())
-    return extraction.failed_pages(call.spark, call.output).read()
+    return extraction.failed_pages(call.spark, call.output)
 
 
 @_command("rules", "regions", "host")

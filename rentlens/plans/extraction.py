@@ -7,7 +7,7 @@ for resumable extraction, the record `finished_runs/`.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlens import schemas
@@ -19,7 +19,7 @@ from rentlens.settings import CrawlSettings, Region
 from rentlens.sources import files, snapshot_csv
 from rentlens.sources.scratch import materialize
 from rentlens.sources.snapshot_csv import OUTPUT
-from rentlens.sources.tables import Table, fingerprint
+from rentlens.sources.tables import KeyedTable, fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +31,13 @@ def snapshots(spark: SparkSession, output: str) -> DataFrame:
     return snapshot_csv.read_snapshots(spark, f"{output}/snapshots")
 
 
-def failed_pages(spark: SparkSession, output: str) -> Table:
-    """The pages of the extracted runs whose request failed, with URL and status."""
+def _of_last_attempts(rows: DataFrame) -> DataFrame:
+    attempt = F.rank().over(Window.partitionBy(*OUTPUT).orderBy(F.desc("revision")))
+    return rows.withColumn("attempt", attempt).where("attempt = 1").drop("attempt")
+
+
+def _failure_report(spark: SparkSession, output: str) -> KeyedTable:
+    """For each run, a row without a page and the failed pages of its last extraction."""
     schema = schemas.struct(
         region=schemas.TEXT,
         run=schemas.TEXT,
@@ -41,12 +46,17 @@ def failed_pages(spark: SparkSession, output: str) -> Table:
         url=schemas.TEXT,
         status=schemas.INT,
     )
-    return Table(spark, f"{output}/failed_pages", schema)
+    return KeyedTable(spark, f"{output}/failed_pages", schema, OUTPUT, merge=_of_last_attempts)
+
+
+def failed_pages(spark: SparkSession, output: str) -> DataFrame:
+    """The pages of the extracted runs whose request failed, with URL and status."""
+    return _failure_report(spark, output).read().where("page_no IS NOT NULL")
 
 
-def finished_runs(spark: SparkSession, output: str) -> Table:
+def finished_runs(spark: SparkSession, output: str) -> KeyedTable:
     """The record of finished runs, each with a digest of the pages and settings it came from."""
-    return Table(spark, f"{output}/finished_runs", _FINISHED)
+    return KeyedTable(spark, f"{output}/finished_runs", _FINISHED, OUTPUT)
 
 
 def _crawled(pages: DataFrame, regions: Sequence[Region], settings: CrawlSettings) -> DataFrame:
@@ -72,19 +82,16 @@ def _write_runs(
     kept = trim_capped_runs(cards, regions, settings.stop_after_repeats)
     snapshot_csv.write_snapshots(to_snapshot(kept, settings.host), folder, grouped_by_run=True)
 
-    report = failed_pages(spark, output)
-    failed = parsed.where("NOT fetched").select(report.schema.names)
-    if report.last():
-        failed = failed.unionByName(report.read().join(runs, list(OUTPUT), "left_anti"))
-    report.replace(failed)
-    log.info("wrote snapshots to %s; failed pages are listed in %s", folder, report.path)
+    failed = parsed.where("NOT fetched").select(*OUTPUT, "page_no", "page_id", "url", "status")
+    report = _failure_report(spark, output)
+    report.upsert(failed.unionByName(runs, allowMissingColumns=True), "attempt")
+    log.info("wrote snapshots to %s; failed pages are listed in %s", folder, report.log.path)
 
 
-def _reopen(record: Table, runs: DataFrame) -> DataFrame:
-    """Strike runs from the record before rewriting them, and return the rest of the record."""
-    if not record.last():
-        return record.read()
-    return record.replace(record.read().join(runs.select(*OUTPUT).distinct(), list(OUTPUT), "anti"))
+def _reopen(record: KeyedTable, runs: DataFrame) -> None:
+    """Mark runs as unfinished before rewriting them."""
+    if record.log.last():
+        record.upsert(runs.selectExpr(*OUTPUT, "'' AS made_from").distinct(), "reopened")
 
 
 def _pages_of(crawled: DataFrame, runs: DataFrame) -> DataFrame:
@@ -138,8 +145,8 @@ def resume_extraction(
         files.make_folder(spark, f"{output}/snapshots")
         log.info("all runs in %s are finished", output)
     else:
-        to_extract = _pages_of(crawled, open_runs) if record.last() else crawled
-        untouched = _reopen(record, open_runs)
+        to_extract = _pages_of(crawled, open_runs) if record.log.last() else crawled
+        _reopen(record, open_runs)
         _write_runs(to_extract, regions, output, settings)
-        record.replace(untouched.union(open_runs.select(_FINISHED.names)))
+        record.upsert(open_runs.select(_FINISHED.names), "finished")
     return open_runs.select(*OUTPUT)

@@ -71,7 +71,7 @@ def market_report(
     extraction.resume_extraction(pages, regions, output, crawl)
     stage(
         raw,
-        (extraction.finished_runs(spark, output).last(),),
+        (extraction.finished_runs(spark, output).log.last(),),
         lambda label: load_raw_table(extraction.snapshots(spark, output), output, label),
     )
     stage(

@@ -46,20 +46,28 @@ class Table:
         self.schema = schema
         self._written: dict[int, str] = {}
 
+    def _newest_first(self, only_label: str | None = None) -> Iterator[Commit]:
+        """Finished writes. Markers are looked up one by one, as most callers need only a few."""
+        folders = files.matching(self.spark, f"{self.path}/[0-9]*-{{{_REPLACE},{_APPEND}}}-*")
+        started = []
+        for folder in folders:
+            number, kind, _, label = folder.rpartition("/")[2].split("-", 3)
+            started.append(Commit(int(number), kind, label, folder))
+        wanted = (c for c in sorted(started, reverse=True) if only_label in (None, c.label))
+        return (c for c in wanted if files.exists(self.spark, f"{c.path}/{_MARKER}"))
+
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        commits = []
-        for marker in files.matching(self.spark, f"{self.path}/*/{_MARKER}"):
-            folder = marker.rpartition("/")[0]
-            number, kind, _, label = folder.rpartition("/")[2].split("-", 3)
-            commits.append(Commit(int(number), kind, label, folder))
-        return sorted(commits)
+        return sorted(self._newest_first())
 
     def current(self) -> list[Commit]:
         """The writes that make up the table now."""
-        commits = self.commits()
-        start = max((i for i, commit in enumerate(commits) if commit.kind == _REPLACE), default=0)
-        return commits[start:]
+        commits = []
+        for commit in self._newest_first():
+            commits.append(commit)
+            if commit.kind == _REPLACE:
+                break
+        return commits[::-1]
 
     def superseded(self, keep: int = 0) -> list[Commit]:
         """The writes that replacements made obsolete, but for those of the last `keep` versions."""
@@ -80,9 +88,9 @@ class Table:
             del expired[number]
         return list(expired.values())
 
-    def last(self) -> Commit | None:
-        """The newest finished write, if there is one."""
-        return max(self.commits(), default=None)
+    def last(self, label: str | None = None) -> Commit | None:
+        """The newest finished write, of all or of those with this label, if there is one."""
+        return next(self._newest_first(label), None)
 
     def folder(self) -> str:
         """The folder of the newest finished write."""
@@ -118,7 +126,7 @@ class Table:
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add `rows`, unless they were added under this label before, and return them as stored."""
-        commit = next((commit for commit in self.commits() if commit.label == label), None)
+        commit = self.last(label)
         if commit is None:
             with self.transaction(label, append=True) as commit:
                 rows.write.parquet(commit.path)
@@ -155,7 +163,7 @@ class KeyedTable:
         self.merge = merge or self._newest
 
     def upsert(self, changes: DataFrame, label: str) -> None:
-        """Insert or update the rows of `changes`, which has one row per key."""
+        """Insert or update the keys of `changes`. Without a `merge`, it has one row per key."""
         fold = len(self.log.current()) >= self.fold_after
         with self.log.transaction(label, append=not fold) as commit:
             revision = {"revision": F.lit(commit.number)}

@@ -18,6 +18,7 @@ from rentlens.sources.small import collect_at_most
 from rentlens.sources.tables import KeyedTable, Table
 
 _MAX_DAYS = 366_000
+_EXPIRE_EVERY = 100
 
 
 def watch(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
@@ -32,16 +33,19 @@ def once_per_batch(
     """Call `write(batch, label)` for each micro-batch that `last_table` has not yet committed.
 
     Spark replays the batch that was in flight at a stop. `write` must commit `last_table` last,
-    under the label, and must be safe to repeat up to that point.
+    under the label, and must be safe to repeat up to that point. Now and then a running stream
+    removes the versions of that table that it has written and superseded twice.
     """
 
     def take(batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"
-        if label in last_table.labels():
+        if last_table.last(label):
             # The state of a stateful stream advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
             write(batch, label)
+            if batch_id % _EXPIRE_EVERY == _EXPIRE_EVERY - 1:
+                last_table.expire(keep=1)
 
     writer = stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
     return writer.outputMode("update").foreachBatch(take)

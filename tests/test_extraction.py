@@ -91,9 +91,12 @@ def test_one_csv_per_run_and_a_report_of_failed_pages(spark, run, tmp_path):
     (file,) = (tmp_path / "snapshots").rglob("*.csv")
     assert file.parent.relative_to(tmp_path) == Path("snapshots/region=lanus/run=20250901_080000")
     assert file.read_text().splitlines()[0] == ",".join(schemas.SNAPSHOT.names)
-    failed = extraction.failed_pages(spark, str(tmp_path)).read()
+    failed = extraction.failed_pages(spark, str(tmp_path))
     assert_same_rows(failed.select("page_id", "status"), [(1, 503)])
 
+    run(extraction.extract_listings, [page(4, "A"), page(5, "", slug="avellaneda", status=429)])
+    assert_same_rows(extraction.failed_pages(spark, str(tmp_path)).select("page_id"), [(5,)])
+
 
 def test_a_rerun_replaces_only_its_own_runs(run):
     run(extraction.extract_listings, [page(1, "A"), page(2, "B", slug="avellaneda")])
