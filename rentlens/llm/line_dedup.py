@@ -8,8 +8,9 @@
    if no rarer one has explained it, but none is ignored.
 3. The aligned blocks are deleted from the later document. The first holder of a line keeps it.
 
-Alignment needs only hashes, and of a partner only the pages that hold the naming lines. So the
-job stays linear even if one long document is everybody's partner. Texts are shuffled at most once.
+Alignment needs only hashes. Of a partner, a naming line fetches the page where it first stands, and
+the page at the line's own place, where a copy would have it. So the job stays linear even if one
+long document is everybody's partner. Texts are shuffled at most once.
 """
 
 from collections import defaultdict
@@ -52,7 +53,7 @@ def _pages(docs: DataFrame) -> DataFrame:
 
 def _partner_pages(docs: DataFrame) -> DataFrame:
     """Per `key`, the pages of earlier documents that its lines name, with those `naming` lines."""
-    pages = materialize(_pages(docs))
+    pages = materialize(_pages(docs).distinct())
     lines = pages.selectExpr("key", "page_no", "explode(array_distinct(hashes)) AS line")
     shared = (
         lines.groupBy("line")
@@ -65,8 +66,9 @@ def _partner_pages(docs: DataFrame) -> DataFrame:
         .drop("last_id")
     )
     named = (
-        attach(lines.drop("page_no"), shared, ["line"], "inner")
+        attach(lines, shared, ["line"], "inner")
         .where("origin.key.doc_id < key.doc_id")
+        .withColumn("origin", F.expr("explode(array(origin, struct(origin.key, page_no)))"))
         .groupBy("key", "origin")
         .agg(F.min("frequency").alias("frequency"), F.collect_set("line").alias("naming"))
     )

@@ -67,11 +67,17 @@ def test_lines_in_a_common_order_are_kept_exactly_once(spark, many_partitions):
     assert_same_rows(marked.select("doc_id", "deduplicated.text"), expected)
 
 
-def test_of_a_long_partner_only_the_named_page_is_shipped(spark):
+def test_of_a_long_partner_only_two_pages_per_line_are_shipped(spark):
     lines = [f"line number {n} of the collection" for n in range(50_000)]
     docs = corpus(spark, [(0, "\n".join(lines)), *((i, lines[30_000]) for i in range(1, 500))])
     sizes = _partner_pages(docs).selectExpr("size(flatten(pages.hashes))").collect()
-    assert [size for (size,) in sizes] == [64] * 499
+    assert [size for (size,) in sizes] == [2 * 64] * 499
+
+
+def test_a_copy_of_repeated_rows_of_repeated_lines_goes_whole(spark):
+    text = text_of("ab" * 300)
+    kept = remove_copied_lines(corpus(spark, [(1, text), (1, text), (2, text)]))
+    assert_same_rows(kept, [(1, text)] * 2)
 
 
 def test_odd_rows(spark):
