@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.operators.joins import lookup_join
 from rentlens.sources.scratch import materialize
 
 _PIECE = "doc_id bigint, source string, cluster string, token_start bigint, n_tokens int"
@@ -132,3 +133,30 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, pool_size: int = 2000)
         .applyInArrow(pack_pool, f"{_PIECE}, sequence_id bigint, sequence_offset int")
     )
     return packed.unionByName(pieces.where("n_tokens = 0").drop("lot"), allowMissingColumns=True)
+
+
+def assemble_sequences(pieces: DataFrame, tokens: DataFrame, capacity: int = 2048) -> DataFrame:
+    """Per packed `sequence_id` its token `ids`, and the `doc_ids` and `starts` of its pieces.
+
+    `tokens` has each `doc_id` with its array of `ids`, and `capacity` is that of the packing. Here
+    an id, null included, must stand for one text; of several, a piece gets the least ids that fit.
+    A sequence for which `tokens` lacks a piece has null `ids`. Sequences are not padded.
+    """
+    piece = ["doc_id", "token_start", "n_tokens"]
+    starts = f"sequence(1, greatest(size(ids), 1), {capacity})"
+    cut = f"transform({starts}, start -> slice(ids, start, {capacity}))"
+    contents = (
+        tokens.selectExpr("doc_id", f"posexplode({cut})")
+        .selectExpr("doc_id", f"bigint(pos) * {capacity}", "size(col)", "col")
+        .toDF(*piece, "ids")
+        .groupBy(*piece)
+        .agg(F.min("ids").alias("ids"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("sequence_offset", "doc_id", "ids")))
+    return (
+        lookup_join(pieces.where("sequence_id IS NOT NULL"), contents, piece)
+        .groupBy("sequence_id")
+        .agg(in_order.alias("own"))
+        .selectExpr("sequence_id", "flatten(own.ids)", "own.doc_id", "own.sequence_offset")
+        .toDF("sequence_id", "ids", "doc_ids", "starts")
+    )

@@ -2,8 +2,8 @@
 
 A shard holds the documents whose id hashes begin with its bits. It is split on the next bit only
 while it is too large, so a corpus that grows changes no shard but by splitting it. Sources and
-copies play no part in the hash, and so cannot crowd a shard. The directory is a table that never
-visits the driver, and it is worked out from 16 bytes per document.
+copies play no part in the hash, and so cannot crowd a shard. The directory is a distributed table,
+worked out from 16 bytes per document.
 """
 
 from functools import reduce

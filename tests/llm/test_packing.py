@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from rentlens.llm import queries
-from rentlens.llm.packing import best_fit, pack_sequences
+from rentlens.llm.packing import assemble_sequences, best_fit, pack_sequences
 from rentlens.sources.small import small_frame
 from tests.llm.support import with_extras
 from tests.support import assert_same_rows
@@ -83,6 +83,17 @@ def test_odd_rows(spark):
     ]
 
 
+def test_sequences_are_assembled_from_the_documents_ids(spark):
+    ids = {1: [*range(100, 116)], None: [200, 201, 202], 3: [], 4: None}
+    tokens = small_frame(spark, ids.items(), "doc_id bigint, ids array<int>")
+    docs = tokens.selectExpr("doc_id", "size(ids) AS n_tokens", "NULL AS source", "NULL AS cluster")
+    sequences = assemble_sequences(pack_sequences(docs, capacity=10), tokens, capacity=10)
+    assert_same_rows(
+        sequences.drop("sequence_id"),
+        [(ids[1][:10], [1], [0]), (ids[1][10:] + ids[None], [1, None], [0, 6])],
+    )
+
+
 def test_an_empty_table_stays_empty(spark):
     assert pack_sequences(small_frame(spark, [], SCHEMA)).collect() == []
 

@@ -19,8 +19,9 @@ def labels_of(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    # Made up for the test: the odd documents are corrupted into shouting.
-    texts = [prose(i, 60).upper().replace(" ", "!! ") if i % 2 else prose(i, 60) for i in range(80)]
+    # Made up for the test: prose of many lengths, every other one corrupted into shouting.
+    texts = [prose(i, 20 + 7 * i) for i in range(80)]
+    texts[1::2] = [text.upper().replace(" ", "!! ") for text in texts[1::2]]
     labels = [*((i, 1 - i % 2) for i in range(80)), (0, 1), (None, 0), (90, None), (999, 0)]
     docs = corpus(spark, [*enumerate(texts), (2, texts[2]), (90, None), (None, "x")])
     docs = with_extras(docs, "label", "tags", "row")
