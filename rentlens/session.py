@@ -10,13 +10,19 @@ from pyspark.sql import SparkSession
 _COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # Split hot join keys even where that costs the next stage a shuffle.
 SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
-_SETTINGS = {
+SETTINGS = {
     **_COMPILABLE_METHODS,
     **SPLIT_HOT_KEYS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Stored pages unpack to some twenty times their size, so their scans need small splits.
     "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
+    # Jobs build many large plans. Recording each expression's origin, describing each plan for the
+    # web page and keeping a class loader per session would all slow that down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 _STREAM_SETTINGS = {
     **_COMPILABLE_METHODS,
@@ -32,7 +38,7 @@ _STREAM_SETTINGS = {
 def open_session(app_name: str = "rentlens") -> SparkSession:
     """The active session, or a new one. Master, memory and parallelism come from the cluster."""
     active = SparkSession.getActiveSession()
-    return active or SparkSession.builder.appName(app_name).config(map=_SETTINGS).getOrCreate()
+    return active or SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 def runs_locally(spark: SparkSession) -> bool:

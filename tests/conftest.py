@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rentlens.queries import catalog
-from rentlens.session import configured
+from rentlens.session import SETTINGS, configured
 from rentlens.sources.scratch import materialize
 from tests import awkward
 from tests.support import write_tables
@@ -18,7 +18,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config(map=SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving exposes local times that pass through the session's zone.
         .config("spark.sql.session.timeZone", "America/Santiago")

@@ -17,6 +17,23 @@ from rentlens.settings import CAPITAL
 from rentlens.sources.tables import Table, load
 from tests.support import assert_same_rows, frame, run_sql, stored_rows
 
+BASELINE_ERRORS = {
+    "size_line_error": """
+        SELECT median(abs((intercept + slope * area_m2) / price - 1)) FROM published_listings, (
+            SELECT regr_slope(price, area_m2) AS slope, regr_intercept(price, area_m2) AS intercept
+            FROM published_listings WHERE id % 5 IS DISTINCT FROM 0
+        ) WHERE id % 5 = 0 AND price > 0
+    """,
+    "location_median_error": """
+        SELECT median(abs(estimate - surface_m2)) FROM (
+            SELECT *, if(id % 5 = 0, NULL, surface_m2::DOUBLE) AS seen, coalesce(
+                median(seen) OVER (PARTITION BY district, neighborhood), median(seen) OVER ()
+            ) AS estimate
+            FROM raw_listings WHERE surface_m2 >= 14
+        ) WHERE id % 5 = 0
+    """,
+}
+
 
 @pytest.mark.parametrize(
     ("build", "table", "target", "baseline", "gain"),
@@ -32,6 +49,11 @@ def test_regressions_beat_their_baselines_without_seeing_test_rows(
     predictions = build(rows, str(tmp_path))
     report = Table(spark, f"{tmp_path}/report").read().first()
     assert report.test_rows >= 500 and report.model_error <= gain * report[baseline]
+    truth, estimate = np.array([(r[1], r[3]) for r in predictions.collect() if r.is_test], float).T
+    errors = abs(estimate - truth) / (truth.clip(0.01) if target == "price" else 1)
+    assert np.median(errors) == pytest.approx(report.model_error, rel=0.05)
+    plain = run_sql(BASELINE_ERRORS[baseline], sample_dir)[0][0].as_py()
+    assert report[baseline] == pytest.approx(plain)
     assert_same_rows(predictions.select("id", target), rows.select("id", target))
 
     altered = F.expr(f"if(id % 5 = 0, 77, {target})").cast(schemas.AMOUNT)
