@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.forest import unite
 from rentlens.operators.joins import lookup_join
+from rentlens.session import configured
 from rentlens.sources.scratch import materialize
 
 _BATCHES_PER_CHUNK = 100
@@ -75,8 +76,7 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
         return f"xxhash64({seed}, {node})" if seed else node
 
     return (
-        links.hint("rebalance", "a", "b")
-        .selectExpr("a", "b", f"{lot('a')} AS lot_a", f"{lot('b')} AS lot_b")
+        links.selectExpr("a", "b", f"{lot('a')} AS lot_a", f"{lot('b')} AS lot_b")
         .mapInArrow(resolve_chunks, "node bigint, leader bigint")
         .groupBy("node")
         .agg(F.expr(f"min_by(leader, {lot('leader')}) AS leader"))
@@ -105,7 +105,9 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     links = _different_links(links)
     contractions = []
     while not links.isEmpty():
-        leaders = materialize(_choose_leaders(links, seed=len(contractions)))
+        # The more links a task sees, the more it contracts, so scan splits are filled up.
+        with configured(links.sparkSession, {"spark.sql.files.minPartitionNum": 1}):
+            leaders = materialize(_choose_leaders(links, seed=len(contractions)))
         contractions.append(leaders)
         links = _different_links(_follow(_follow(links, "a", leaders), "b", leaders))
 
