@@ -11,8 +11,8 @@ def row_key() -> Column:
 
     Rows that agree in both id and text share a key, and get the same result.
     """
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("key")
+    # With exactly the type of a stored key, a join can share its shuffle with a window on the key.
+    return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY).alias("key")
 
 
 def utf8(text: Column | str) -> Column:
