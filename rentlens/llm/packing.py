@@ -1,13 +1,14 @@
 """Packing documents into training sequences by conflict-constrained best-fit decreasing.
 
 Only a document longer than a sequence is cut (Ding et al., "Fewer Truncations Improve Language
-Modeling", 2024). No sequence holds two pieces of one source or of one duplicate cluster.
+Modeling", 2024). No sequence holds two pieces of one duplicate cluster or, by default, one source.
 
 Pieces are dealt by a hash of their id into pools of bounded size, and a task packs one pool at a
 time. A large source or cluster is thereby spread over all pools. Texts are never shuffled.
 """
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Sequence
 from math import ceil
 
@@ -24,14 +25,20 @@ _POOL_BITS = 24
 
 
 def best_fit(
-    sizes: Sequence[int], sources: Sequence[int], clusters: Sequence[int], capacity: int
+    sizes: Sequence[int],
+    sources: Sequence[int],
+    clusters: Sequence[int],
+    capacity: int,
+    per_source: int = 1,
 ) -> tuple[list[int], list[int]]:
     """Place items in the given order; return each one's bin and its offset there.
 
     An item's source and cluster are bitmaps with one bit set, or none. Open bins are ordered by
     the room left in them. The search starts at the first with room enough and goes through its
-    successors until the bitmaps of one have neither of the item's bits.
+    successors until the bitmaps of one have neither of the item's bits. A bin gets a source's bit
+    once it holds `per_source` items of it.
     """
+    held = Counter()
     by_room, bin_sources, bin_clusters, bins, offsets = [], [], [], [], []
     for size, source, cluster in zip(sizes, sources, clusters, strict=True):
         for at in range(bisect_left(by_room, (size, 0)), len(by_room)):
@@ -43,7 +50,9 @@ def best_fit(
             room, chosen = capacity, len(bin_sources)
             bin_sources.append(0)
             bin_clusters.append(0)
-        bin_sources[chosen] |= source
+        held[chosen, source] += 1
+        if held[chosen, source] >= per_source:
+            bin_sources[chosen] |= source
         bin_clusters[chosen] |= cluster
         bins.append(chosen)
         offsets.append(capacity - room)
@@ -98,7 +107,9 @@ def _pieces(docs: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def pack_sequences(docs: DataFrame, capacity: int = 2048, pool_size: int = 2000) -> DataFrame:
+def pack_sequences(
+    docs: DataFrame, capacity: int = 2048, pool_size: int = 2000, per_source: int = 1
+) -> DataFrame:
     """One row per piece of a document, with the `sequence_id` and `sequence_offset` where it goes.
 
     `docs` has `doc_id`, `n_tokens`, `source` and `cluster`; other columns are ignored. A piece is
@@ -108,7 +119,9 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, pool_size: int = 2000)
     constraint off. Rows with null ids and repeated rows are all packed. Ties go by a hash of the
     row, so the result does not depend on the input's order or partitioning.
 
-    Sequence ids are unique but not consecutive. Larger pools pack a little tighter and slower.
+    Sequence ids are unique but not consecutive. Larger pools pack a little tighter and slower. A
+    source of very many short documents leaves sequences part empty, unless `per_source`, the most
+    pieces that it may have in one, is raised.
     """
     if capacity < 1 or not 0 < pool_size < 1 << (_POOL_BITS - 1):
         raise ValueError("capacity and pool_size must be positive, and pool_size below 2^23")
@@ -116,7 +129,7 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, pool_size: int = 2000)
     def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
         pool = _in_packing_order(pool)
         conflicts = _bitmaps(pool["source"]), _bitmaps(pool["cluster"])
-        bins, offsets = best_fit(pool["n_tokens"].to_pylist(), *conflicts, capacity)
+        bins, offsets = best_fit(pool["n_tokens"].to_pylist(), *conflicts, capacity, per_source)
         first_id = key[0].as_py() << _POOL_BITS
         return (
             pool.drop_columns(["lot", "pool"])

@@ -51,6 +51,10 @@ def test_the_search_passes_over_tighter_bins_in_conflict():
     assert best_fit([8, 7, 6, 2], [1, 2, 4, 1], [1, 2, 4, 2], 10) == ([0, 1, 2, 2], [0, 0, 0, 6])
 
 
+def test_a_source_may_be_allowed_several_pieces_of_a_bin():
+    assert best_fit([1] * 5, [1] * 5, [0] * 5, 10, per_source=2)[0] == [0, 0, 1, 1, 2]
+
+
 def test_a_hot_source_and_cluster_are_packed_whole_and_repeatably(spark, many_partitions):
     draw = random.Random(1)
     rows = [
