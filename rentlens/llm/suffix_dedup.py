@@ -13,18 +13,21 @@ anywhere else is removed (Lee et al., "Deduplicating Training Data Makes Languag
    string that very many documents share is spread over as many buckets as it needs.
 4. Each bucket is sorted by multikey quicksort, and equal windows are read off the order.
 5. Only a bucket's first and last core can continue in a neighbour. Their different windows are
-   compared across the boundaries.
+   compared across the boundaries: first in runs of 16, and byte by byte where a run may match.
+
+Hashes only rule matches out. Every removal rests on a comparison of the bytes themselves.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
 from rentlens.llm import ragged
 from rentlens.llm.batches import batched
@@ -42,6 +45,16 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _ECHO = -1
 _SPLITTER_BYTES = 16
 _SUFFIXES_PER_BATCH = 10_000
+_RUN_SHIFTS = 16
+_FINDINGS = pa.schema(
+    {
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "text": pa.binary(),
+        "offsets": pa.list_(pa.int32()),
+        "overlap": pa.int64(),
+    }
+)
 
 
 def _sample_block(text: bytes, base: int, window: int) -> np.ndarray:
@@ -128,38 +141,81 @@ def _with_contexts(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame
     return texts.where("copy_no <= 2").join(wanted, "key").mapInArrow(cut_contexts, schema)
 
 
-def _sort_buckets(suffixes: DataFrame, window: int, n_buckets: int) -> DataFrame:
-    """Spans `start` to `end`: repeated ones, and with a `digest` those at bucket boundaries."""
+def _boundary_runs(bucket: pa.Table, shifts: dict[int, list[int]], window: int) -> pa.Table:
+    """The windows at some `shifts` of each row, all within one run, packed into a row again.
 
-    def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        bucket = pa.Table.from_batches(batches)
-        keys, contexts = bucket["key"].combine_chunks(), bucket["context"].to_pylist()
-        places, leads, cores = (bucket[name].to_numpy() for name in ("place", "lead", "core"))
-        heads = list(zip(bucket["head"].to_pylist(), cores.tolist(), strict=True))
-        at_boundary = np.isin(cores, [min(heads)[1], max(heads)[1]])
-
-        def spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, digests: list):
-            columns = [keys.take(rows), starts, ends, pa.array(digests, pa.binary())]
-            return pa.record_batch(columns, ["key", "start", "end", "digest"])
-
-        # The windows of one suffix overlap, so its repeated ones form a single span.
-        starts, ends = places.copy(), places.copy()
-        for shift, repeated, different in equal_windows(contexts, leads, window):
+    `text` spans them, and they start at its `offsets`. `overlap` hashes the bytes that all windows
+    of the run have in common, whether or not this row has them all.
+    """
+    rows, runs = bucket.take(list(shifts)), []
+    columns = (rows[name].to_pylist() for name in ("place", "lead", "context"))
+    for own, place, lead, context in zip(shifts.values(), *columns, strict=True):
+        common = lead - own[0] // _RUN_SHIFTS * _RUN_SHIFTS
+        runs.append(
+            {
+                "start": place - own[-1],
+                "text": context[lead - own[-1] : lead - own[0] + window],
+                "offsets": [own[-1] - shift for shift in own],
+                "overlap": xxh3_64_intdigest(context[common:][: window - _RUN_SHIFTS + 1]) >> 1,
+            }
+        )
+    return pa.Table.from_pylist(runs, _FINDINGS).add_column(0, "key", rows["key"])
+
+
+def _search_bucket(bucket: pa.Table, window: int) -> Iterator[pa.Table]:
+    """The different windows of a bucket's first and last core, and then its repeated spans."""
+    places, leads, cores = (bucket[name].to_numpy() for name in ("place", "lead", "core"))
+    heads = list(zip(bucket["head"].to_pylist(), cores.tolist(), strict=True))
+    at_boundary = np.isin(cores, [min(heads)[1], max(heads)[1]])
+    comparisons = equal_windows(bucket["context"].to_pylist(), leads, window)
+
+    # The windows of one suffix overlap, so its repeated ones form a single span.
+    starts, ends = places.copy(), places.copy()
+    for _, run in groupby(comparisons, key=lambda comparison: comparison[0] // _RUN_SHIFTS):
+        shifts = defaultdict(list)
+        for shift, repeated, different in run:
             starts[repeated] = places[repeated] - shift
             ends[repeated] = np.maximum(ends[repeated], starts[repeated] + window)
-            if len(rows := different[at_boundary[different]]):
-                cuts = zip(rows.tolist(), (leads[rows] - shift).tolist(), strict=True)
-                digests = [xxh3_128_digest(contexts[row][at : at + window]) for row, at in cuts]
-                yield spans(rows, places[rows] - shift, places[rows] - shift + window, digests)
-        rows = np.flatnonzero(starts < ends)
-        yield spans(rows, starts[rows], ends[rows], [None] * len(rows))
+            for row in different[at_boundary[different]].tolist():
+                shifts[row].append(shift)
+        if shifts:
+            yield _boundary_runs(bucket, shifts, window)
+    unused = {field.name: pa.nulls(len(bucket), field.type) for field in _FINDINGS}
+    spans = pa.table({"key": bucket["key"], **unused, "start": starts, "end": ends})
+    yield spans.filter(starts < ends)
+
+
+def _sort_buckets(suffixes: DataFrame, window: int, n_buckets: int) -> DataFrame:
+    """Per `key`, repeated spans from `start` to `end`, and the `_boundary_runs` without an end."""
+
+    def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            for findings in _search_bucket(pa.Table.from_batches(batches).combine_chunks(), window):
+                yield from findings.to_batches()
 
+    schema = f"key {ROW_KEY}, start int, end int, text binary, offsets array<int>, overlap bigint"
     return (
         suffixes.withColumn("head", F.expr(f"substring(context, lead + 1, {_SPLITTER_BYTES})"))
         .repartitionByRange(n_buckets, "head", "core", "key", "place")
-        .mapInArrow(sort_bucket, f"key {ROW_KEY}, start int, end int, digest binary")
+        .mapInArrow(sort_bucket, schema)
+    )
+
+
+def _with_shared(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose value in `column` occurs more than once, however often that is."""
+    shared = rows.groupBy(column).count().where("count > 1").select(column)
+    return attach(rows, shared, [column], "inner")
+
+
+def _across_boundaries(runs: DataFrame, window: int) -> DataFrame:
+    """The spans of the windows that several buckets report. Each reports a window only once."""
+    return (
+        _with_shared(runs, "overlap")
+        .selectExpr("*", "explode(offsets) AS at")
+        .selectExpr("key", "start + at AS start", f"substring(text, at + 1, {window}) AS content")
+        .withColumn("buckets", F.count("*").over(Window.partitionBy("content")))
+        .where("buckets > 1")
+        .selectExpr("key", "start", f"start + {window}")
     )
 
 
@@ -182,23 +238,18 @@ def _repeated_spans(docs: DataFrame, window: int, bucket_suffixes: int) -> DataF
         raise ValueError(f"min_bytes must be from {2 * _SPLITTER_BYTES} to {2 * _BLOCK}")
     sampled = materialize(_sample_suffixes(docs, window))
     suffixes, echoes = sampled.where(f"core <> {_ECHO}"), sampled.where(f"core = {_ECHO}")
-    shared_cores = suffixes.groupBy("core").count().where("count > 1").select("core")
     wanted = materialize(
-        attach(suffixes, shared_cores, ["core"], "inner")
+        _with_shared(suffixes, "core")
         .groupBy("key")
         .agg(F.collect_set(F.struct("first", "last", "place", "core")).alias("suffixes"))
     )
     n_suffixes = wanted.agg(F.sum(F.size("suffixes"))).first()[0] or 1
     n_buckets = ceil(n_suffixes / bucket_suffixes)
     found = materialize(_sort_buckets(_with_contexts(docs, wanted, window), window, n_buckets))
-
-    # A bucket reports a window once, so a digest has at most one row per bucket.
-    buckets = F.count("*").over(Window.partitionBy("digest"))
-    across = found.where("digest IS NOT NULL").withColumn("n", buckets).where("n > 1")
     spans = (
-        found.where("digest IS NULL")
+        found.where("end IS NOT NULL")
         .select("key", "start", "end")
-        .union(across.select("key", "start", "end"))
+        .union(_across_boundaries(found.where("end IS NULL"), window))
         .union(echoes.selectExpr("key", "first", f"last + {window}"))
     )
     return materialize(_merge_spans(spans))
