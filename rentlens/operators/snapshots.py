@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rentlens import schemas
@@ -56,13 +56,18 @@ def to_raw_listings(snapshots: DataFrame, *keep: str) -> DataFrame:
     return snapshots.withColumns(columns).selectExpr(*schemas.RAW_LISTINGS.names, *keep)
 
 
-def conversion_failures(snapshots: DataFrame) -> DataFrame:
-    """Per numeric raw column, how many values were given and how many of them did not convert."""
+def counting_conversions(snapshots: DataFrame, counts: Observation) -> DataFrame:
+    """`to_raw_listings` that, once computed, gives `counts` what `conversion_failures` needs."""
     given = F.struct(*(F.isnotnull(source).alias(raw) for raw, source in _NUMBERS.items()))
-    counts = ", ".join(
-        f"struct('{raw}' AS column_name, count_if(given.{raw}) AS given_values,"
-        f" count_if(given.{raw} AND {raw} IS NULL) AS failed_values)"
-        for raw in _NUMBERS
-    )
+    counters = [
+        *(f"count_if(given.{raw}) AS given_{raw}" for raw in _NUMBERS),
+        *(f"count_if(given.{raw} AND {raw} IS NULL) AS failed_{raw}" for raw in _NUMBERS),
+    ]
     converted = to_raw_listings(snapshots.withColumn("given", given), "given")
-    return converted.selectExpr(f"inline(array({counts}))")
+    return converted.observe(counts, *map(F.expr, counters)).drop("given")
+
+
+def conversion_failures(counts: Observation) -> list[tuple[str, int, int]]:
+    """Per numeric raw column, how many values were given and how many of them did not convert."""
+    found = counts.get
+    return [(raw, found[f"given_{raw}"], found[f"failed_{raw}"]) for raw in _NUMBERS]

@@ -2,20 +2,21 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens import schemas
 from rentlens.operators.history import current_listings, merge_current_listings, price_history
-from rentlens.operators.snapshots import conversion_failures, to_raw_listings
+from rentlens.operators.snapshots import conversion_failures, counting_conversions
 from rentlens.sources import deliveries
 from rentlens.sources.scratch import materialize, scratch_folder, write_split
-from rentlens.sources.small import collect_at_most
+from rentlens.sources.small import collect_at_most, small_frame
 from rentlens.sources.tables import Commit, KeyedTable, Table
 
 log = logging.getLogger(__name__)
 
 _MAX_MONTHS = 12_000
+_FAILURES = "column_name string, given_values bigint, failed_values bigint"
 
 
 def import_deliveries(spark: SparkSession, inbox: str, output: str) -> DataFrame:
@@ -29,10 +30,15 @@ def load_raw_table(snapshots: DataFrame, output: str, label: str = "full") -> Da
     """Replace the table `raw` by the snapshots, and count lost values in `conversion_failures`."""
     spark = snapshots.sparkSession
     schemas.require_schema(snapshots.schema, schemas.SNAPSHOT, allow_extra=True)
-    failures = Table(spark, f"{output}/conversion_failures").replace(conversion_failures(snapshots))
-    for column, given, failed in collect_at_most(failures, len(schemas.RAW_LISTINGS), "columns"):
+    raw, counts = Table(spark, f"{output}/raw", schemas.RAW_LISTINGS), Observation()
+    with raw.transaction(label) as commit:
+        counting_conversions(snapshots, counts).write.parquet(commit.path)
+        failures = conversion_failures(counts)
+        report = small_frame(spark, failures, _FAILURES).coalesce(1)
+        Table(spark, f"{output}/conversion_failures").replace(report)
+    for column, given, failed in failures:
         log.info("%s: %d of %d values could not be converted", column, failed, given)
-    return Table(spark, f"{output}/raw").replace(to_raw_listings(snapshots), label)
+    return raw.read()
 
 
 def publish_price_history(snapshots: DataFrame, target: str) -> DataFrame:
