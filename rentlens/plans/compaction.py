@@ -40,7 +40,7 @@ class SnapshotStore:
         return [size for c in table.current() for size in files.data_files(self.spark, c.path)]
 
     def append(self, batch: DataFrame, label: str) -> None:
-        """Add a batch. After a stop, the same call adds only the months that still lack it."""
+        """Add a batch to the months that lack its label. A month forgets labels on `expire`."""
         schemas.require_schema(batch.schema, schemas.SNAPSHOT_ROWS)
         staging = f"{scratch_folder(self.spark, 'months')}/rows"
         month = F.expr("substring_index(string(fecha_scrape), '-', 2)")

@@ -1,5 +1,8 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 # Without this option, a stream ignores files modified over a week before the newest it has seen.
@@ -42,10 +45,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the caller itself made in this run."""
+def reserve(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Check that a path is unused, and return the means to remove what the caller makes there."""
     system, location = _resolve(spark, path)
-    system.delete(location, True)
+    if system.exists(location):
+        raise FileExistsError(path)
+    return partial(system.delete, location, True)
 
 
 def data_files(spark: SparkSession, folder: str) -> list[int]:

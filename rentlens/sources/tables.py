@@ -44,7 +44,7 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._written: dict[int, str] = {}
+        self._removers: dict[int, Callable[[], None]] = {}
 
     def _newest_first(self, only_label: str | None = None) -> Iterator[Commit]:
         """Finished writes. Markers are looked up one by one, as most callers need only a few."""
@@ -83,8 +83,8 @@ class Table:
         The library deletes only what it wrote in the same run. The rest is for your storage tools.
         """
         expired = {commit.number: commit.path for commit in self.superseded(keep)}
-        for number in expired.keys() & self._written.keys():
-            files.remove(self.spark, self._written.pop(number))
+        for number in expired.keys() & self._removers.keys():
+            self._removers.pop(number)()
             del expired[number]
         return list(expired.values())
 
@@ -114,9 +114,10 @@ class Table:
         last = self.last()
         number, kind = last.number + 1 if last else 1, _APPEND if append else _REPLACE
         folder = f"{self.path}/{number:06d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
+        remover = files.reserve(self.spark, folder)
         yield Commit(number, kind, label, folder)
         files.touch(self.spark, f"{folder}/{_MARKER}")
-        self._written[number] = folder
+        self._removers[number] = remover
 
     def replace(self, rows: DataFrame, label: str = "full") -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
