@@ -156,7 +156,8 @@ def _candidates(ads: DataFrame, offers: DataFrame, bucket_ads: int) -> DataFrame
     others = offers.selectExpr("offer AS other", "a AS b")
     different = lookup_join(lookup_join(pairs, offers, ["offer"]), others, ["other"])
     reposts = lookup_join(ads.select("id", "offer").distinct(), offers, ["offer"])
-    equal = reposts.where("id > a.id").select(F.lit(0), "a", F.col("a").withField("id", F.col("id")))
+    repost = F.col("a").withField("id", F.col("id"))
+    equal = reposts.where("id > a.id").select(F.lit(0), "a", repost)
     return _patterns(different.select("depth", "a", "b").union(equal))
 
 
