@@ -72,4 +72,4 @@ def test_calendar_helpers_accept_a_time_that_the_session_zone_skips(spark):
     skipped = datetime(2025, 9, 7, 0, 30, 5, 120_000)
     times = frame(spark, [{"time": skipped}], schemas.struct(time=schemas.LOCAL_TIME))
     row = times.select(run_stamp("time"), week_start("time")).first()
-    assert tuple(row) == ("20250907_003005", date(2025, 9, 1))
+    assert tuple(row) == ("20250907_003005_120000", date(2025, 9, 1))
