@@ -9,7 +9,7 @@ or sorts the rows themselves.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rentlens.operators.joins import lookup_join
@@ -133,14 +133,15 @@ class Distribution:
             "*", f"{slice_of('value')} AS slice_no"
         )
         wanted = _holds_wanted_rank(percents, margin)
-        slices = materialize(_slices_near(values, keys, levels, wanted))
+        fullest, size = Observation(), F.expr("coalesce(max(slice_end - slice_start), 0) AS size")
+        slices = materialize(_slices_near(values, keys, levels, wanted).observe(fullest, size))
         place = ["level", "measure", "value", "slice_start", "ranks_total", "rows_total"]
         counts = (
             lookup_join(values, slices, [*keys, "measure", "slice_no"], "inner")
             .groupBy(*(F.expr(f"group_{key} AS {key}") for key in keys), *place)
             .agg(F.expr("sum(copies) AS ranks"))
         )
-        if not slices.where(f"slice_end - slice_start > {_MAX_RANKED_VALUES}").isEmpty():
+        if fullest.get["size"] > _MAX_RANKED_VALUES:
             counts = _narrowed(counts, self._group, wanted)
         if not all(levels):
             total = rows.sparkSession.sql(f"SELECT {_grouping_id(keys, ())}L AS level")
