@@ -15,7 +15,8 @@ from rentlens.llm.corpus import unused_name
 from rentlens.sources.scratch import materialize
 
 _HASH_BITS = 63
-_HASH = "shiftrightunsigned(xxhash64(bigint(doc_id)), 1)"
+# Rows without an id go by their text, or no split could ever part them.
+_HASH = "shiftrightunsigned(if(doc_id IS NULL, xxhash64(text), xxhash64(bigint(doc_id))), 1)"
 _BITS_PER_PASS = 8
 
 
@@ -51,8 +52,9 @@ def shard_directory(docs: DataFrame, max_bytes: int) -> DataFrame:
     """Per non-empty shard its name `shard`, `depth`, hash `prefix`, `n_docs` and `n_bytes`.
 
     A name is "h" followed by the prefix's bits. Sizes are UTF-8 bytes of text, 0 for null. Rows
-    with the same id, null included, always share a shard. Only where they alone, or one long text,
-    exceed `max_bytes` does a shard exceed it; it then holds nothing else and is `oversized`.
+    with the same id always share a shard, and so do rows with a null id and the same text. Only
+    where they alone, or one long text, exceed `max_bytes` does a shard exceed it; it then holds
+    nothing else and is `oversized`.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")

@@ -11,17 +11,20 @@ from tests.llm.support import assert_extras_kept, corpus, with_extras
 from tests.support import assert_same_rows, stored_rows
 
 
-def hash_bits(doc_id: int | None) -> str:
-    return f"{42 if doc_id is None else xxh64_intdigest(struct.pack('<q', doc_id), 42):064b}"
+def hash_bits(doc_id: int | None, text: str | None) -> str:
+    if doc_id is None and text is None:
+        return f"{42:064b}"
+    hashed = text.encode() if doc_id is None else struct.pack("<q", doc_id)
+    return f"{xxh64_intdigest(hashed, 42):064b}"
 
 
 def brute_force(rows: list[tuple], max_bytes: int, prefix: str = "") -> list[tuple]:
     """Each row with its shard, by splitting one bucket at a time."""
     size = sum(len((text or "").encode()) for _, text in rows)
-    if size <= max_bytes or len({doc_id for doc_id, _ in rows}) == 1:
+    if size <= max_bytes or len({hash_bits(*row) for row in rows}) == 1:
         return [(*row, f"h{prefix}") for row in rows]
     longer = f"{prefix}0", f"{prefix}1"
-    halves = {p: [row for row in rows if hash_bits(row[0]).startswith(p)] for p in longer}
+    halves = {p: [row for row in rows if hash_bits(*row).startswith(p)] for p in longer}
     return [row for p, half in halves.items() for row in brute_force(half, max_bytes, p)]
 
 
@@ -32,7 +35,7 @@ def uneven_rows(count: int) -> list[tuple]:
 
 @pytest.mark.parametrize("max_bytes", [1, 700, 10**9])
 def test_only_oversized_buckets_split(spark, max_bytes):
-    odd = [(None, "a"), (None, "b"), (-1, None), (-2, ""), (-3, "x" * 500_000)]
+    odd = [(None, "a"), (None, "b"), (None, None), (-1, None), (-2, ""), (-3, "x" * 500_000)]
     rows = uneven_rows(400) + odd + [(-4, "y" * 300)] * 3
     docs = with_extras(corpus(spark, rows), "shard", "depth", "prefix", "hashed")
     directory = shard_directory(docs, max_bytes)
@@ -45,6 +48,13 @@ def test_only_oversized_buckets_split(spark, max_bytes):
         assert (shard.n_docs, shard.n_bytes, shard.oversized) == (len(own), size, size > max_bytes)
 
 
+def test_rows_without_ids_are_spread_over_shards_that_fit(spark):
+    rows = [(i if i % 3 else None, f"text number {i}") for i in range(600)]
+    shards = shard_directory(corpus(spark, rows), 500).collect()
+    assert sum(shard.n_docs for shard in shards) == len(rows)
+    assert max(shard.n_bytes for shard in shards) <= 500
+
+
 def test_a_growing_corpus_only_splits_shards(spark):
     def shards(count: int) -> dict:
         docs = corpus(spark, uneven_rows(count))
