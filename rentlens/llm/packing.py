@@ -22,6 +22,7 @@ from rentlens.sources.scratch import materialize
 
 _PIECE = "doc_id bigint, source string, cluster string, token_start bigint, n_tokens int"
 _POOL_BITS = 24
+_COPIES_PER_RUN = 4096
 
 
 def best_fit(
@@ -83,7 +84,11 @@ def _in_packing_order(pool: pa.Table) -> pa.Table:
 
 
 def _pieces(docs: DataFrame, capacity: int) -> DataFrame:
-    """Each row cut into pieces that fit, with a `lot` that differs even between repeated rows."""
+    """Each row cut into pieces that fit, with a `lot` that differs even between repeated rows.
+
+    Repeated rows are counted, and then numbered in short runs that are spread over the tasks.
+    """
+    copies = f"sequence(first_copy, least(first_copy + {_COPIES_PER_RUN - 1}, count))"
     starts = f"sequence(0, greatest(length - 1, 0), {capacity})"
     return (
         docs.selectExpr(
@@ -94,7 +99,9 @@ def _pieces(docs: DataFrame, capacity: int) -> DataFrame:
         )
         .groupBy("doc_id", "source", "cluster", "length")
         .count()
-        .selectExpr("*", "explode(sequence(1, count)) AS copy_no")
+        .selectExpr("*", f"explode(sequence(1, count, {_COPIES_PER_RUN})) AS first_copy")
+        .repartition("doc_id", "source", "cluster", "length", "first_copy")
+        .selectExpr("*", f"explode({copies}) AS copy_no")
         .selectExpr("*", f"explode({starts}) AS token_start")
         .selectExpr(
             "doc_id",

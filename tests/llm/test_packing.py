@@ -3,9 +3,10 @@ from collections import defaultdict
 
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rentlens.llm import queries
-from rentlens.llm.packing import assemble_sequences, best_fit, pack_sequences
+from rentlens.llm.packing import _pieces, assemble_sequences, best_fit, pack_sequences
 from rentlens.sources.small import small_frame
 from tests.llm.support import with_extras
 from tests.support import assert_same_rows
@@ -69,6 +70,14 @@ def test_a_hot_source_and_cluster_are_packed_whole_and_repeatably(spark, many_pa
     assert_same_rows(pack_sequences(docs.repartition(7), capacity=128, pool_size=500), pieces)
 
 
+def test_very_many_equal_rows_are_numbered_by_many_tasks(spark, many_partitions):
+    docs = spark.range(200_000).selectExpr("NULL doc_id", "5 n_tokens", "'a' source", "1 cluster")
+    pieces = _pieces(docs, capacity=10).select("lot", F.spark_partition_id().alias("task"))
+    found = pieces.toArrow().to_pandas()
+    assert len(found) == found["lot"].nunique() == 200_000
+    assert found["task"].value_counts().max() < 50_000
+
+
 def test_odd_rows(spark):
     empty = [(1, None, "a", 1), (2, 0, "a", 2), (3, -5, "a", 3)]
     rows = [*empty, (4, 20, "a", 4), (None, 5, None, None), (6, 5, None, None)]
