@@ -21,6 +21,11 @@ _COMPACTED = "compacted"
 _REPORT = "month string, rows_before bigint, files_before int, rows_after bigint, files_after int"
 
 
+def _receipt(month: Table, label: str) -> str:
+    """The empty file by which a month remembers a batch after the batch's own folder has gone."""
+    return f"{month.path}/_received/{label}"
+
+
 class SnapshotStore:
     """Snapshot rows in a `Table` per month, under `<path>/month=<yyyy-MM>`."""
 
@@ -40,14 +45,15 @@ class SnapshotStore:
         return [size for c in table.current() for size in files.data_files(self.spark, c.path)]
 
     def append(self, batch: DataFrame, label: str) -> None:
-        """Add a batch to the months that lack its label. A month forgets labels on `expire`."""
+        """Add a batch to the months that never had its label, so that a replay changes nothing."""
         schemas.require_schema(batch.schema, schemas.SNAPSHOT_ROWS)
         staging = f"{scratch_folder(self.spark, 'months')}/rows"
         month = F.expr("substring_index(string(fecha_scrape), '-', 2)")
         write_split(batch.withColumn("month", month), staging, "month")
         for name, table in self._months(staging).items():
-            rows = self.spark.read.schema(table.schema).parquet(f"{staging}/month={name}")
-            table.append(rows, label)
+            if not files.exists(self.spark, _receipt(table, label)):
+                rows = self.spark.read.schema(table.schema).parquet(f"{staging}/month={name}")
+                table.append(rows, label)
 
     def read(self) -> DataFrame:
         """The rows of all months as of now."""
@@ -77,7 +83,12 @@ class SnapshotStore:
 
     def expire(self, keep: int = 0) -> list[str]:
         """`Table.expire` for every month. The folders left to your storage tools are logged too."""
-        left = [path for table in self._months(self.path).values() for path in table.expire(keep)]
+        left = []
+        for table in self._months(self.path).values():
+            for label in {commit.label for commit in table.superseded(keep)} - {_COMPACTED}:
+                if not files.exists(self.spark, _receipt(table, label)):
+                    files.touch(self.spark, _receipt(table, label))
+            left += table.expire(keep)
         for path in left:
             log.info("expired, and safe to delete: %s", path)
         return left

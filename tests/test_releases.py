@@ -120,6 +120,15 @@ def test_compaction_keeps_each_runs_last_load_and_survives_a_stop(spark, tmp_pat
     assert ids() == "ddzz"
 
 
+def test_a_batch_replayed_after_its_files_expired_is_not_doubled(spark, tmp_path):
+    store, batch = SnapshotStore(spark, str(tmp_path)), load_of(spark, 9, 2, "ab")
+    store.append(batch, "first")
+    store.compact()
+    assert store.expire() == [] and not list(tmp_path.glob("*/*-append-*"))
+    SnapshotStore(spark, str(tmp_path)).append(batch, "first")
+    assert sorted(row.id for row in store.read().collect()) == ["a", "b"]
+
+
 def test_the_commands_store_a_batch_once_and_compact_it(spark, tmp_path):
     load_of(spark, 9, 2, "abc").write.parquet(f"{tmp_path}/batch")
     for _ in range(2):
