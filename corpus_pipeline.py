@@ -3,9 +3,14 @@
 A stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the data folder. It works on all
 that the stage before it kept. All but the last return the columns that they were given, extra ones
 included, with `n_chars` brought up to date where a text was edited. An empty table stays empty.
+
+`run` returns the packed pieces. As a script, the pipeline keeps every stage's result in an output
+folder, and goes on from there after a stop.
 """
 
-from collections.abc import Callable
+import argparse
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +20,9 @@ from rentlens.llm.corpus import unused_name
 from rentlens.llm.line_dedup import remove_copied_lines
 from rentlens.llm.quality import drop_low_quality
 from rentlens.llm.simhash import drop_near_duplicates
+from rentlens.llm.stages import run_stages
 from rentlens.llm.suffix_dedup import remove_repeats
+from rentlens.session import open_session
 from rentlens.sources.scratch import materialize
 
 # Fifty words of prose take at least about this many bytes.
@@ -87,3 +94,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the unfinished stages into an output folder, and show how many rows each one kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder that gets a table per stage")
+    call = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("rentlens").setLevel(logging.INFO)
+    run_stages(open_session("corpus_pipeline"), STAGES, call.source, call.output).show()
+
+
+if __name__ == "__main__":
+    main()
