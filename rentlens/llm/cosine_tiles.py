@@ -5,8 +5,6 @@ from itertools import pairwise
 
 import numpy as np
 
-# Bounds are loosened by this much, so that rounding in the rotation cannot lose a pair.
-SLACK = 1e-9
 _BLOCK_ROWS = 512
 _STAGES = 4
 
@@ -22,6 +20,18 @@ def directions(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _stage(rotated: np.ndarray, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose product tightens the bound on every cosine by dimensions `start:end`.
+
+    It adds their own products and that of the suffix norms after them, and takes back the product
+    of the suffix norms that stood in for them until now.
+    """
+    after = np.linalg.norm(rotated[:, end:], axis=1)
+    before = np.linalg.norm(rotated[:, start:], axis=1) if start else np.zeros(len(rotated))
+    left = np.column_stack([rotated[:, start:end], after, before]).astype(np.float32)
+    return left, np.column_stack([left[:, :-1], -left[:, -1]])
+
+
 class RotatedVectors:
     """Vectors together with their directions on principal axes, cut into stages of dimensions."""
 
@@ -30,24 +40,27 @@ class RotatedVectors:
         self.norms = np.linalg.norm(self.vectors, axis=1)
         rotated = (self.vectors / self.norms[:, None]) @ axes
         edges = np.unique(np.arange(_STAGES) * len(axes) // _STAGES)
-        self.stages = [
-            (rotated[:, start:end], np.linalg.norm(rotated[:, end:], axis=1))
-            for start, end in pairwise(edges)
-        ]
+        self.stages = [_stage(rotated, start, end) for start, end in pairwise(edges)]
+        # Bounds are summed in single precision. This is twice the most that they can be off.
+        self.slack = 2 * (len(axes) + 5 * _STAGES) * float(np.finfo(np.float32).eps)
 
     def contenders(self, a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
-        """Those of the rows `a` and `b` that may still reach the threshold with one of the others.
+        """Of the rows `a` and `b`, at least those in a pair `a < b` that reaches the threshold.
 
         What the remaining dimensions add to a product is at most the product of their norms. Rows
-        drop out as soon as that leaves them without a partner, and the block stops with the last.
+        drop out once that leaves them without a partner, and the block stops with the last.
         """
-        products = np.zeros((len(a), len(b)))
-        for leading, rest in self.stages:
-            products += leading[a] @ leading[b].T
-            possible = products + np.outer(rest[a], rest[b]) >= threshold - SLACK
-            possible &= a[:, None] < b
+        bounds = np.float32(0)
+        if a.max() >= b.min():
+            bounds = np.where(a[:, None] < b, bounds, np.float32(-np.inf))
+        for left, right in self.stages:
+            step = left[a] @ right[b].T
+            bounds = np.add(step, bounds, out=step)
+            possible = bounds >= threshold - self.slack
             in_a, in_b = possible.any(axis=1), possible.any(axis=0)
-            a, b, products = a[in_a], b[in_b], products[np.ix_(in_a, in_b)]
+            # Copying the bounds costs more than a few hopeless rows do.
+            if 2 * in_a.sum() * in_b.sum() <= bounds.size:
+                a, b, bounds = a[in_a], b[in_b], bounds[in_a][:, in_b]
             if not len(a):
                 break
         return a, b
@@ -60,6 +73,8 @@ class RotatedVectors:
             later = right[right > left_block.min(initial=len(self.vectors))]
             for start in range(0, len(later), _BLOCK_ROWS):
                 a, b = self.contenders(left_block, later[start : start + _BLOCK_ROWS], threshold)
+                if not len(a):
+                    continue
                 cosines = self.vectors[a] @ self.vectors[b].T
                 cosines /= np.outer(self.norms[a], self.norms[b])
                 i, j = np.nonzero((cosines >= threshold) & (a[:, None] < b))

@@ -54,6 +54,20 @@ def test_blocks_find_every_pair_once_and_unrelated_rows_drop_out_early():
     assert len(rotated.contenders(rows[:500], rows[500:1000], 0.93)[0]) == 0
 
 
+@pytest.mark.parametrize("length", [2, 5, 64, 1024])
+@pytest.mark.parametrize("threshold", [-0.5, 0.93, 0.9999])
+def test_rounded_bounds_lose_no_pair_that_barely_reaches_the_threshold(length, threshold):
+    # Only two dimensions are used, so the suffix norms vanish and leave the bounds no margin.
+    random, rows = np.random.default_rng(length), np.arange(2)
+    for turn in random.uniform(0, math.tau, 50):
+        for margin in (-1e-12, 1e-12):
+            angles = turn + np.array([0, math.acos(threshold + margin)])
+            vectors = np.zeros((2, length))
+            vectors[:, 0], vectors[:, 1] = np.cos(angles), np.sin(angles)
+            blocks = RotatedVectors(vectors, np.eye(length)).similar_pairs(rows, rows, threshold)
+            assert sum(len(a) for a, _ in blocks) == (margin > 0)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     rows = [(20 + i, vector, 1) for i, vector in enumerate(unusable)]
