@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rentlens import defaults, queries, schemas
+from rentlens.functions.text import checksum
 from rentlens.models.area import build_area_model
 from rentlens.models.comuna import build_comuna_model
 from rentlens.models.rent import build_rent_model
@@ -154,7 +155,8 @@ def upsert(call: Call) -> None:
 def store_snapshots(call: Call) -> None:
     """One batch of loaded snapshots into the monthly snapshot store, once."""
     rows = read_table(call.spark, call.source, schemas.SNAPSHOT_ROWS, allow_extra=True)
-    label = fingerprint(sorted(rows.inputFiles()))
+    # A later batch may come under the same file name, so its content is part of the label.
+    label = fingerprint(sorted(rows.inputFiles()), rows.agg(checksum(*rows.columns)).first()[0])
     compaction.SnapshotStore(call.spark, call.output).append(rows, label)
 
 

@@ -54,3 +54,9 @@ def word_set(text: Column | str, word: str = r"[\p{L}0-9]+") -> Column:
 def digest(*values: Column | str) -> Column:
     """A 32-byte SHA-256 key that stands for long values in shuffles. Nulls equal each other."""
     return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+
+
+def checksum(*columns: str) -> Column:
+    """An aggregate that changes with any value in these columns, but not with the rows' order."""
+    # A hash skips nulls, so where they stand is hashed as well.
+    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28, 0)"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens import schemas
+from rentlens.functions.text import checksum
 from rentlens.operators.history import current_listings, merge_current_listings, price_history
 from rentlens.operators.snapshots import conversion_failures, counting_conversions
 from rentlens.sources import deliveries
@@ -78,9 +79,7 @@ def upsert_current_listings(snapshots: DataFrame, output: str) -> DataFrame:
     spark = snapshots.sparkSession
     current = current_table(spark, output)
     dated = snapshots.withColumn("month", F.expr("trunc(date(loaded_at), 'month')"))
-    # A hash skips nulls, so where they stand is hashed as well.
-    content = F.xxhash64(*snapshots.columns, *map(F.isnull, snapshots.columns))
-    digest = F.sum(content.cast("decimal(28, 0)"))
+    digest = checksum(*snapshots.columns)
     batches = dated.groupBy("month").agg(F.concat_ws("_", "month", F.count("*"), digest))
     merged, months = current.log.labels(), sorted(collect_at_most(batches, _MAX_MONTHS, "months"))
     pending = [(month, label) for month, label in months if label not in merged]

@@ -1,5 +1,6 @@
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from rentlens import schemas
@@ -136,3 +137,11 @@ def test_the_commands_store_a_batch_once_and_compact_it(spark, tmp_path):
     main(["compact", f"{tmp_path}/store", f"{tmp_path}/report", "--keep", "0"])
     report = Table(spark, f"{tmp_path}/report").read()
     assert_same_rows(report.drop("files_before"), [("2025-09", 3, 3, 1)])
+
+
+def test_a_new_batch_under_a_used_file_name_is_stored(spark, tmp_path):
+    for loaded_on, ids in ((2, "ab"), (3, "c")):
+        pq.write_table(load_of(spark, 9, loaded_on, ids).toArrow(), tmp_path / "batch.parquet")
+        main(["store-snapshots", f"{tmp_path}/batch.parquet", f"{tmp_path}/store"])
+    stored = SnapshotStore(spark, f"{tmp_path}/store").read()
+    assert sorted(row.id for row in stored.collect()) == ["a", "b", "c"]
