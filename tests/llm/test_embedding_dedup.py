@@ -10,7 +10,7 @@ from rentlens.llm.cosine_tiles import RotatedVectors
 from rentlens.llm.embedding_dedup import near_duplicate_vectors
 from rentlens.sources.small import small_frame
 from tests.llm.support import components, with_extras
-from tests.support import assert_same_rows, assert_same_table, run_sql
+from tests.support import assert_same_rows, assert_same_table, finished_stages, run_sql
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
@@ -45,6 +45,18 @@ def test_links_and_groups_match_brute_force(spark, many_partitions, length, thre
     assert_same_rows(found, brute_force(rows, threshold))
 
 
+def test_vectors_of_many_lengths_link_without_a_pass_for_each_length(spark):
+    rows, expected = [], []
+    for length in range(2, 102):
+        own, base = walks(10 if length > 2 else 30, length), len(rows)
+        rows += [(base + i, vector, label) for i, vector, label in own]
+        expected += [(base + i, n, base + c, kept) for i, n, c, kept in brute_force(own, 0.93)]
+    before = {stage.stageId() for stage in finished_stages(spark)}
+    found = near_duplicate_vectors(small_frame(spark, rows, SCHEMA), tile_size=7)
+    assert_same_rows(found, expected)
+    assert sum(stage.stageId() not in before for stage in finished_stages(spark)) < 100
+
+
 def test_blocks_find_every_pair_once_and_unrelated_rows_drop_out_early():
     vectors = np.random.default_rng(1).normal(size=(1300, 64))
     vectors[1200:] = vectors[5:1200:12] + 0.1
