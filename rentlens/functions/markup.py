@@ -12,12 +12,12 @@ from collections.abc import Collection, Mapping
 from html import unescape
 from html.entities import html5
 
-_TAG_REST = r"""(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?|[^\s>]*))*(?:>|\Z)"""
+_TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)[^>=]*+)*+>?+"""
 _TEXT_ONLY = "script|style|title|textarea|iframe|noembed|noframes|xmp"
 # Groups: the tag, the name of a text-only element, and that element's content.
 _MARKUP = re.compile(
     rf"""<(?:
-        ((?:({_TEXT_ONLY})(?=[\s/>])|/?[a-z]){_TAG_REST}) (?(2)((?:[^<]+|<(?!/\2[\s/>]))*))
+        ((?:/[a-z]|({_TEXT_ONLY})(?=[\s/>])|[a-z]){_TAG_REST}) (?(2)((?:[^<]+|<(?!/\2[\s/>]))*))
         | !--(?:-?>|.*?(?:--!?>|\Z))
         | (?:[!?]|/(?!\0\Z))[^>]*>?
     )""",
@@ -102,6 +102,7 @@ class _Page:
         self._unclosed, self.originals = None, {}
         names, starts = self._open_names, self._open_starts = [""], [-1]
         opened = self._starts_by_name = defaultdict(list)
+        in_anchor, in_svg, in_table = opened["a"], opened["svg"], opened["table"]
         for at, (name, is_end, selectors) in enumerate(map(tag_facts.__getitem__, self.tags)):
             if name == "a":
                 self._close(("a",), _SCOPES, at)
@@ -112,23 +113,23 @@ class _Page:
             elif is_end:
                 targets = _HEADINGS if name in _HEADINGS else (name,)
                 self._close(targets, _BARRIERS.get(name, _STRUCTURE), at)
-            elif name and (name not in _ONLY_IN_TABLES or opened["table"]):
+            elif name and (in_table or name not in _ONLY_IN_TABLES):
                 if name in _MAY_END_OTHERS and names[-1] not in _MAY_END_OTHERS[name]:
                     self._close_implied(name, at)
-                if self._unclosed not in (None, at) and not opened["a"] and name not in _NOT_INLINE:
+                if not in_anchor and self._unclosed not in (None, at) and name not in _NOT_INLINE:
                     self._reopen_anchor(at - 0.5)
                 for selector in selectors:
                     self.selected[selector].append(at)
                     self.parents[at] = starts[-1]
-                closes_itself = self.tags[at][-2] == "/" and (name == "svg" or opened["svg"])
+                closes_itself = (in_svg or name == "svg") and self.tags[at][-2] == "/"
                 if closes_itself or name in _NEVER_OPEN:
                     self.ends[at] = at
                 else:
                     names.append(name)
                     starts.append(at)
                     opened[name].append(at)
-            if self._unclosed is not None and not opened["a"]:
-                if name in _SCOPES and (name == "table" or opened["table"]):
+            if not in_anchor and self._unclosed is not None:
+                if name in _SCOPES and (in_table or name == "table"):
                     self._unclosed = None
                 elif self.text_after[at].strip("\0"):
                     self._reopen_anchor(at + 0.5)
@@ -186,10 +187,10 @@ class _Page:
         """All text inside an element, with entities decoded and comments left out."""
         if element is None:
             return None
-        inside = slice(element, self.ends[element])
-        text = "".join(self.text_after[inside])
-        if "&" in text or any(self.verbatim[inside]):
-            pieces = zip(self.verbatim[inside], self.text_after[inside], strict=True)
+        end = self.ends[element]
+        text = "".join(self.text_after[element:end])
+        if "&" in text or any(self.verbatim[element:end]):
+            pieces = zip(self.verbatim[element:end], self.text_after[element:end], strict=True)
             text = "".join((verbatim or "") + _decode(after) for verbatim, after in pieces)
         text = text.replace("\0", "")
         return text.strip(_WHITE_SPACE) if strip else text
