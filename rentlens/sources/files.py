@@ -9,8 +9,13 @@ from pyspark.sql import SparkSession
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 
+def _java_class(spark: SparkSession, name: str):
+    """A class by its full name. Asked part by part, the JVM would search all jars for each part."""
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,9 +32,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that fit a glob pattern."""
+    """The sorted paths that fit a glob pattern. They leave the JVM together, not one by one."""
     system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+    if not (found := system.globStatus(location)):
+        return []
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(joined.split("\0"))
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -5,6 +5,7 @@ import pytest
 
 from rentlens import schemas
 from rentlens.session import configured
+from rentlens.sources import files
 from rentlens.sources.scratch import materialize, scratch_folder
 from rentlens.sources.small import collect_at_most
 from rentlens.sources.tables import KeyedTable, Table, read_table
@@ -24,6 +25,14 @@ def test_a_table_is_its_last_replacement_and_later_appends(spark, tmp_path):
     assert [commit.label for commit in table.superseded()] == ["old"]
 
 
+@pytest.mark.parametrize("names", [[], ["one"], ["a b", "año", "line\nfeed", "x,y"]])
+def test_matching_paths_are_listed_whole_and_in_order(spark, tmp_path, names):
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert files.matching(spark, f"{tmp_path}/*") == [f"file:{tmp_path}/{name}" for name in names]
+    assert files.matching(spark, f"{tmp_path}/missing") == []
+
+
 def test_an_unfinished_write_is_invisible_and_old_readers_go_on(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     first = table.replace(spark.range(1))
