@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rentlens import schemas
 from rentlens.functions.dates import run_stamp
-from rentlens.session import listing_per_core
+from rentlens.session import configured, listing_per_core
 from rentlens.sources import files
 
 OUTPUT = ("region", "run")
@@ -29,6 +29,8 @@ _WRITE_OPTIONS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
 }
+# A run has few bytes but costs a folder and a file, so even small partitions are worth a task.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 # The columns of Spark's file listing source. It opens no file unless `content` is selected.
 _LISTING = (
     "path string, modificationTime timestamp, length bigint, content binary,"
@@ -38,7 +40,8 @@ _LISTING = (
 
 def _replace_outputs(rows: DataFrame, folder: str, header: bool) -> None:
     writer = rows.write.partitionBy(*OUTPUT).mode("overwrite")
-    writer.options(header=header, **_WRITE_OPTIONS).csv(folder)
+    with configured(rows.sparkSession, _SMALL_TASKS):
+        writer.options(header=header, **_WRITE_OPTIONS).csv(folder)
 
 
 def write_snapshots(snapshots: DataFrame, folder: str, grouped_by_run: bool = False) -> None:
