@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm import byte_bpe
+from rentlens.llm.collocations import mine_collocations
 from rentlens.llm.embedding_dedup import near_duplicate_vectors
+from rentlens.llm.filter_audit import FILTERS, audit_filters, flag_documents
 from rentlens.llm.line_dedup import mark_copied_lines
 from rentlens.llm.packing import pack_sequences
 from rentlens.llm.quality import QualityModel, fit_quality, score_quality
+from rentlens.llm.secret_scan import SHAPE_RULES, find_secrets
 from rentlens.llm.sharding import write_shards
 from rentlens.llm.simhash import near_duplicate_groups
 from rentlens.llm.suffix_dedup import mark_repeats
@@ -130,3 +133,55 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.93 or more within its label, and its group."""
     return near_duplicate_vectors(read(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those known by shape alone."""
+    shapes = [rule.kind for rule in SHAPE_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return find_secrets(read(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in shapes),
+        F.sha2(listed(of_kinds(*shapes)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, among those seen 30 times.
+
+    `a` counts the phrase, `l` and `r` the sides of its weakest cut, and `n` the language's words.
+    """
+    return mine_collocations(read(spark, data_dir), F.coalesce("lang", F.lit("und"))).selectExpr(
+        "group AS lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "group_words AS n",
+        "score",
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five filters remove in each of their orders, and which labels go with it.
+
+    A removes short texts, B repetitive ones, C shouting ones, D those with symbols, and E copies.
+    """
+    verdicts = F.expr("max(quality = 1) AS good"), F.expr("max(toxic = 1) AS toxic")
+    labels = read(spark, data_dir, "labels").groupBy("doc_id").agg(*verdicts)
+    return audit_filters(
+        flag_documents(read(spark, data_dir), ["lang"]).join(labels, "doc_id", "left"),
+        dict(zip("ABCDE", map(F.col, FILTERS), strict=True)),
+        part=F.coalesce("lang", F.lit("")),
+        losses={"good_lost": F.col("good"), "toxic_lost": F.col("toxic")},
+        separator="",
+    ).drop("filter")
