@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,7 @@ _STAGE_SETTINGS = {
     # Nothing reads a stage's shuffle files once its table is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -26,21 +30,40 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block when the block ends.
+
+    A job that runs without end needs this around each step. No result may outlive the block.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder under `spark.checkpoint.dir` that lasts as long as the application."""
+    """A new, empty folder under `spark.checkpoint.dir`.
+
+    It lasts as long as the enclosing `scratch_scope`, or without one as long as the application.
+    """
     folder = f"{_shared_root(spark).rstrip('/')}/rentlens-{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
+    if scope := _scope.get():
+        scope.callback(files.reserve(spark, folder))
+        files.make_folder(spark, folder)
+    else:
+        files.make_temporary_folder(spark, folder)
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch Parquet table and return that table.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table
-    lets later passes read only their columns, and tells the planner its real size.
+    lets later passes read only their columns, and tells the planner its real size. To outlive a
+    `scratch_scope`, it needs a scratch `folder` that was made before.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
+    path = folder or scratch_folder(spark, "stage")
     with configured(spark, _STAGE_SETTINGS):
         rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
