@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from decimal import Decimal
@@ -117,21 +118,31 @@ def stop_after(owner: object, name: str, calls: int = 1) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def own_stages(spark: SparkSession) -> Iterator[Callable[[], list]]:
+    """Gives Spark's record of the stages that the block has run since the last call.
+
+    Its jobs, and those of the streams that it starts, are told from all others by a tag.
+    """
+    context, tag, reported = spark.sparkContext, uuid.uuid4().hex, set()
+
+    def new_stages() -> list:
+        java, tracker = context._jsc.sc(), context.statusTracker()
+        java.listenerBus().waitUntilEmpty()
+        jobs = filter(None, map(tracker.getJobInfo, java.statusTracker().getJobIdsForTag(tag)))
+        numbers = {number for job in jobs for number in job.stageIds} - reported
+        reported.update(numbers)
+        return [java.statusStore().lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+
+    context.addJobTag(tag)
+    try:
+        yield new_stages
+    finally:
+        context.removeJobTag(tag)
+
+
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Callable[[], int]]:
-    """After the block, tells how many rows its jobs read from and wrote to files."""
-    before = {stage.stageId() for stage in finished_stages(spark)}
-    yield lambda: sum(
-        stage.inputRecords() + stage.outputRecords()
-        for stage in finished_stages(spark)
-        if stage.stageId() not in before
-    )
-
-
-def finished_stages(spark: SparkSession) -> list:
-    """Spark's own record of its latest stages."""
-    context, java = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
-    context.listenerBus().waitUntilEmpty()
-    none, no_quantiles = java.jvm.java.util.ArrayList(), java.new_array(java.jvm.double, 0)
-    stages = context.statusStore().stageList(none, False, False, no_quantiles, none).take(200)
-    return [stages.apply(i) for i in range(stages.size())]
+    """Tells how many rows the block has read from and written to files since the last call."""
+    with own_stages(spark) as stages:
+        yield lambda: sum(stage.inputRecords() + stage.outputRecords() for stage in stages())
