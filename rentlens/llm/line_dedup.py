@@ -1,33 +1,34 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
-1. Line hashes are counted over the corpus. A line that an earlier document also has names the
-   earliest such document as a partner. A line in a million documents thus makes a million pairs,
-   not all pairs among them.
-2. A document is aligned with its partners by patience diff, starting with the one that its rarest
-   shared line names, as that is the likeliest source. A commoner line leads to an alignment only
-   if no rarer one has explained it, but none is ignored.
-3. The aligned blocks are deleted from the later document. The first holder of a line keeps it.
-
-Alignment needs only hashes. Of a partner, a naming line fetches the page where it first stands, and
-the page at the line's own place, where a copy would have it. So the job stays linear even if one
-long document is everybody's partner. Texts are shuffled at most once.
+1. A document with just the lines of an earlier one is a single block, and takes no further part.
+2. The others are paired through their lines. A rare line pairs all its holders with each other. Of
+   a common one that is so for the earliest few, and the rest are paired with its first holder. A
+   line in a million documents thus makes a million pairs, not all pairs among them.
+3. Every pair is aligned whole by patience diff, on line hashes. The shorter document is sent as a
+   guest to the longer, which is shipped once for each load of guests of its own size. So the
+   shuffle stays linear even if one long document is everybody's partner.
+4. The aligned blocks are deleted from the later document. Only this step shuffles texts.
 """
 
 from collections import defaultdict
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import accumulate, groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.llm.batches import batched
-from rentlens.llm.corpus import row_key, unused_name, utf8, with_edited_text, with_result
+from rentlens.llm.corpus import ROW_KEY, row_key, unused_name, utf8, with_edited_text, with_result
 from rentlens.llm.patience import align
 from rentlens.operators.joins import attach, lookup_join
 from rentlens.sources.scratch import materialize
 
-_PAGE_LINES = 64
+_LEAST_LOAD_LINES = 1024
+_VISITS_AT_ONCE = 256
 _PADDING = " \t\r\f\v"
+_KEY = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
+_RUN = pa.struct({"key": _KEY, "place": pa.int32(), "length": pa.int32(), "source_id": pa.int64()})
 _BLOCK = pa.struct({"first_line": pa.int32(), "n_lines": pa.int32(), "source_id": pa.int64()})
 _EDIT = pa.struct({"text": pa.string(), "blocks": pa.list_(_BLOCK)})
 _EDIT_TYPE = (
@@ -41,124 +42,163 @@ def _line_hashes() -> Column:
     return F.transform(lines, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
-def _pages(docs: DataFrame) -> DataFrame:
-    """The `hashes` of each document's non-blank lines, cut into numbered pages."""
-    hashed = docs.where("doc_id IS NOT NULL").select(
-        row_key(), F.array_compact(_line_hashes()).alias("all_hashes")
+def _pairs(originals: DataFrame, rare_holders: int) -> DataFrame:
+    """The documents to align with each other: the longer as `host`, the other as `guest`."""
+    lines = originals.selectExpr("holder", "explode(array_distinct(hashes)) AS line")
+    seniority = F.row_number().over(Window.partitionBy("line").orderBy("holder"))
+    earliest = materialize(
+        lines.withColumn("seniority", seniority)
+        .where(F.col("seniority") <= rare_holders)
+        .groupBy("line")
+        .agg(F.sort_array(F.collect_list("holder")).alias("holders"))
+        .where("size(holders) > 1")
     )
-    starts = f"sequence(1, greatest(size(all_hashes), 1), {_PAGE_LINES})"
-    pages = f"transform({starts}, start -> slice(all_hashes, start, {_PAGE_LINES}))"
-    return hashed.selectExpr("key", f"posexplode({pages}) AS (page_no, hashes)")
-
-
-def _partner_pages(docs: DataFrame) -> DataFrame:
-    """Per `key`, the pages of earlier documents that its lines name, with those `naming` lines."""
-    pages = materialize(_pages(docs).distinct())
-    lines = pages.selectExpr("key", "page_no", "explode(array_distinct(hashes)) AS line")
-    shared = (
-        lines.groupBy("line")
-        .agg(
-            F.count("*").alias("frequency"),
-            F.min(F.struct("key", "page_no")).alias("origin"),
-            F.max("key.doc_id").alias("last_id"),
-        )
-        .where("origin.key.doc_id < last_id")
-        .drop("last_id")
+    among_earliest = earliest.selectExpr("explode(holders) AS holder", "holders").selectExpr(
+        "holder", "explode(holders) AS earlier"
     )
-    named = (
-        attach(lines, shared, ["line"], "inner")
-        .where("origin.key.doc_id < key.doc_id")
-        .withColumn("origin", F.expr("explode(array(origin, struct(origin.key, page_no)))"))
-        .groupBy("key", "origin")
-        .agg(F.min("frequency").alias("frequency"), F.collect_set("line").alias("naming"))
+    common = earliest.where(F.size("holders") == rare_holders)
+    with_first = lookup_join(lines, common.selectExpr("line", "holders[0]"), ["line"], "inner")
+    is_longer = "holder.n_lines > earlier.n_lines"
+    return (
+        among_earliest.union(with_first.drop("line"))
+        .where("earlier.key.doc_id < holder.key.doc_id")
+        .selectExpr(f"if({is_longer}, holder, earlier)", f"if({is_longer}, earlier, holder)")
+        .toDF("host", "guest")
+        .distinct()
     )
-    offered = pages.select(F.struct("key", "page_no").alias("origin"), "hashes")
-    page = F.struct("origin.key.*", "origin.page_no", "frequency", "naming", "hashes")
-    fetched = lookup_join(named, offered, ["origin"], "inner")
-    return materialize(fetched.groupBy("key").agg(F.collect_list(page).alias("pages")))
-
-
-def _rarest_first(pages: list[dict]) -> list[list[dict]]:
-    """The pages of each partner in order; partners by their rarest naming line, then by id."""
-    partners = defaultdict(list)
-    for page in sorted(pages, key=lambda p: (p["doc_id"], p["text_hash"], p["page_no"])):
-        partners[page["doc_id"], page["text_hash"]].append(page)
-    return sorted(partners.values(), key=lambda own: min(page["frequency"] for page in own))
-
-
-def _common_blocks(places: dict[int, set[int]], partner: list[dict]) -> list[list[int]]:
-    """Runs of a document's remaining lines that align with consecutive lines of a partner."""
-    theirs = [
-        (place, line)
-        for page in partner
-        for place, line in enumerate(page["hashes"], page["page_no"] * _PAGE_LINES)
-        if places.get(line)
-    ]
-    # Lines that only one side has cannot match, so the diff need not see them.
-    ours = sorted((place, line) for line in {line for _, line in theirs} for place in places[line])
-    matches = align([line for _, line in ours], [line for _, line in theirs])
-    numbered = ((n, ours[i][0], theirs[j][0]) for n, (i, j) in enumerate(matches))
-    runs = groupby(numbered, key=lambda match: (match[1] - match[0], match[2] - match[0]))
-    return [[place for _, place, _ in run] for _, run in runs]
-
-
-def _delete_blocks(text: bytes, hashes: list, pages: list[dict], min_block_chars: int) -> dict:
+
+
+def _visits(originals: DataFrame, rare_holders: int) -> DataFrame:
+    """The `key` and `hashes` of each host, once for each load of its `guests`."""
+    holders = originals.selectExpr("struct(key, size(hashes) AS n_lines) AS holder", "hashes")
+    pairs = materialize(_pairs(holders, rare_holders))
+    n_loads = f"ceil(sum(guest.n_lines) / greatest(host.n_lines, {_LEAST_LOAD_LINES})) AS n_loads"
+    crowded = pairs.groupBy("host").agg(F.expr(n_loads)).where("n_loads > 1")
+    return (
+        attach(pairs, crowded, ["host"])
+        .transform(lookup_join, holders.toDF("guest", "hashes"), ["guest"])
+        .groupBy("host", F.expr("pmod(xxhash64(guest), n_loads) AS load_no"))
+        .agg(F.collect_list(F.struct("guest.key", "hashes")).alias("guests"))
+        .transform(lookup_join, holders.toDF("host", "hashes"), ["host"])
+        .select("host.key", "hashes", "guests")
+    )
+
+
+def _aligned_runs(later: list[tuple], earlier: list[tuple]) -> Iterator[tuple[int, int]]:
+    """The place and length of each run of `(place, line)`s that is consecutive on both sides."""
+    matches = align([line for _, line in later], [line for _, line in earlier])
+    numbered = ((n, later[i][0], earlier[j][0]) for n, (i, j) in enumerate(matches))
+    for _, run in groupby(numbered, key=lambda match: (match[1] - match[0], match[2] - match[0])):
+        places = [place for _, place, _ in run]
+        yield places[0], len(places)
+
+
+def _align_guests(key: dict, hashes: list[int], guests: list[dict]) -> Iterator[tuple]:
+    places = defaultdict(list)
+    for place, line in enumerate(hashes):
+        places[line].append(place)
+    for guest in guests:
+        # Lines that only one side has cannot match, so the diff need not see them.
+        theirs = [(place, line) for place, line in enumerate(guest["hashes"]) if line in places]
+        ours = sorted((at, line) for line in {line for _, line in theirs} for at in places[line])
+        sides = [(key, ours), (guest["key"], theirs)]
+        (source, earlier), (loser, later) = sorted(sides, key=lambda side: side[0]["doc_id"])
+        yield from ((loser, *run, source["doc_id"]) for run in _aligned_runs(later, earlier))
+
+
+def _copied_runs(docs: DataFrame, rare_holders: int) -> DataFrame:
+    """Per `key`, the `runs` of its non-blank lines that align with an earlier document."""
+
+    def align_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _VISITS_AT_ONCE):
+                visits = batch.slice(start, _VISITS_AT_ONCE).to_pylist()
+                runs = [run for visit in visits for run in _align_guests(**visit)]
+                yield pa.RecordBatch.from_struct_array(pa.array(runs, _RUN))
+
+    hashes = F.array_compact(_line_hashes()).alias("hashes")
+    hashed = materialize(docs.dropna(subset=["doc_id", "text"]).select(row_key(), hashes))
+    digest = F.struct(F.xxhash64("hashes"), F.xxhash64(F.lit(1), "hashes"))
+    copied = (
+        hashed.groupBy(digest.alias("digest"))
+        .agg(F.min("key.doc_id").alias("first_id"), F.max("key.doc_id").alias("last_id"))
+        .where("first_id < last_id")
+    )
+    source = F.expr("nullif(first_id, key.doc_id) AS source_id")
+    traced = lookup_join(hashed.distinct(), copied, {"digest": digest})
+    traced = materialize(traced.select("key", "hashes", source))
+
+    schema = f"key {ROW_KEY}, place int, length int, source_id bigint"
+    visits = _visits(traced.where("source_id IS NULL"), rare_holders)
+    copies = traced.where("source_id IS NOT NULL AND size(hashes) > 0")
+    return materialize(
+        visits.mapInArrow(align_visits, schema)
+        .union(copies.selectExpr("key", "0", "size(hashes)", "source_id"))
+        .groupBy("key", "place", "length")
+        .agg(F.min("source_id").alias("source_id"))
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("place", "length", "source_id")).alias("runs"))
+    )
+
+
+def _delete_blocks(text: bytes, runs: list[dict], min_block_chars: int) -> dict:
     lines = text.decode().split("\n")
-    line_nos = [line_no for line_no, line in enumerate(hashes) if line is not None]
-    places = defaultdict(set)
-    for place, line_no in enumerate(line_nos):
-        places[hashes[line_no]].add(place)
-
-    blocks = []
-    for partner in _rarest_first(pages):
-        if not any(places.get(line) for page in partner for line in page["naming"]):
-            continue
-        for run in _common_blocks(places, partner):
-            if sum(len(lines[line_nos[place]].strip(_PADDING)) for place in run) >= min_block_chars:
-                first, last = line_nos[run[0]], line_nos[run[-1]]
-                blocks.append((first, last - first + 1, partner[0]["doc_id"]))
-                for place in run:
-                    places[hashes[line_nos[place]]].remove(place)
-
-    deleted = {line_no for first, count, _ in blocks for line_no in range(first, first + count)}
-    kept = (line for line_no, line in enumerate(lines) if line_no not in deleted)
-    return {"text": "\n".join(kept), "blocks": sorted(blocks)}
+    sizes = [len(line.strip(_PADDING)) for line in lines]
+    line_nos = [line_no for line_no, size in enumerate(sizes) if size]
+    chars_before, claims = [0, *accumulate(sizes)], [None] * len(lines)
+    for run in sorted(runs, key=lambda run: (run["length"], -run["source_id"], -run["place"])):
+        first, end = line_nos[run["place"]], line_nos[run["place"] + run["length"] - 1] + 1
+        if chars_before[end] - chars_before[first] >= min_block_chars:
+            claims[first:end] = [run] * (end - first)
+
+    blocks, first = [], 0
+    for run, claimed in groupby(claims):
+        n_lines = len(list(claimed))
+        blocks += [(first, n_lines, run["source_id"])] if run else []
+        first += n_lines
+    kept = (line for line, run in zip(lines, claims, strict=True) if not run)
+    return {"text": "\n".join(kept), "blocks": blocks}
 
 
 def mark_copied_lines(
-    docs: DataFrame, min_block_chars: int = 20, name: str = "deduplicated"
+    docs: DataFrame, min_block_chars: int = 20, name: str = "deduplicated", rare_holders: int = 8
 ) -> DataFrame:
     """Add a struct of the remaining `text` and the deleted `blocks`, replacing a column `name`.
 
     Lines end at line feeds, and are equal if their 64-bit hashes are, white space around them
-    aside. A block is a run of lines that aligns with consecutive lines of the document `source_id`
-    and has at least `min_block_chars` characters, which spares chance matches such as "Yes.". It
-    has `n_lines` lines from `first_line`, counted from 0. Blank lines go only from inside a block.
-    As in any diff, a line that crosses the alignment with its partner, or repeats more often than
-    there, stays.
+    aside. A line is rare if at most `rare_holders` different documents have it. A block is a run of
+    lines that aligns with consecutive lines of the document `source_id` and has at least
+    `min_block_chars` characters, which spares chance matches such as "Yes.". It has `n_lines` lines
+    from `first_line`, counted from 0. Where runs overlap, the longest gets the lines, and of equal
+    ones that of the earliest source. Blank lines go only from inside a run. As in any diff, a line
+    stays if it crosses the alignment with every partner, or repeats more often than there.
 
     Earlier means a smaller id. So rows with equal ids never delete from each other, and a row with
     a null id neither loses nor gives lines. A null text stays null, an empty one empty, and long
     ones are aligned whole.
     """
+    if rare_holders < 2:
+        raise ValueError("rare_holders must be at least 2")
 
-    def align_and_delete(texts: pa.Array, hashes: pa.Array, pages: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), hashes.to_pylist(), pages.to_pylist(), strict=True)
-        return pa.array([row[2] and _delete_blocks(*row, min_block_chars) for row in rows], _EDIT)
+    def delete_blocks(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), runs.to_pylist(), strict=True)
+        return pa.array([row[1] and _delete_blocks(*row, min_block_chars) for row in rows], _EDIT)
 
     paired = F.isnotnull(name)
-    inputs = (F.when(paired, utf8("text")), F.when(paired, _line_hashes()), F.col(name))
-    untouched = F.struct("text", F.array().alias("blocks"))
-    edit = F.when(paired, batched(align_and_delete, _EDIT_TYPE, *inputs)).otherwise(untouched)
-    return with_result(docs, _partner_pages(docs), name).withColumn(name, edit)
+    edited = batched(delete_blocks, _EDIT_TYPE, F.when(paired, utf8("text")), F.col(name))
+    edit = F.when(paired, edited).otherwise(F.struct("text", F.array().alias("blocks")))
+    return with_result(docs, _copied_runs(docs, rare_holders), name).withColumn(name, edit)
 
 
-def remove_copied_lines(docs: DataFrame, min_block_chars: int = 20) -> DataFrame:
+def remove_copied_lines(
+    docs: DataFrame, min_block_chars: int = 20, rare_holders: int = 8
+) -> DataFrame:
     """The corpus without the blocks of `mark_copied_lines`, in the same columns.
 
     A row of which only white space is left, such as an exact copy, is dropped. Rows without
     blocks, such as those with a null or empty text, stay as they are.
     """
     name = unused_name(docs, "deduplicated")
+    marked = mark_copied_lines(docs, min_block_chars, name, rare_holders)
     edited = F.expr(f"if(size({name}.blocks) > 0, {name}.text, NULL)")
-    return with_edited_text(mark_copied_lines(docs, min_block_chars, name), edited).drop(name)
+    return with_edited_text(marked, edited).drop(name)

@@ -1,10 +1,11 @@
+import random
 from itertools import pairwise
 
 from hypothesis import given
 from hypothesis import strategies as st
 
 from rentlens.llm import queries
-from rentlens.llm.line_dedup import _partner_pages, mark_copied_lines, remove_copied_lines
+from rentlens.llm.line_dedup import _visits, mark_copied_lines, remove_copied_lines
 from rentlens.llm.patience import align
 from tests.llm.support import assert_extras_kept, corpus, plan_of, prose, with_extras
 from tests.support import assert_same_rows, stored_rows
@@ -67,11 +68,52 @@ def test_lines_in_a_common_order_are_kept_exactly_once(spark, many_partitions):
     assert_same_rows(marked.select("doc_id", "deduplicated.text"), expected)
 
 
-def test_of_a_long_partner_only_two_pages_per_line_are_shipped(spark):
-    lines = [f"line number {n} of the collection" for n in range(50_000)]
-    docs = corpus(spark, [(0, "\n".join(lines)), *((i, lines[30_000]) for i in range(1, 500))])
-    sizes = _partner_pages(docs).selectExpr("size(flatten(pages.hashes))").collect()
-    assert [size for (size,) in sizes] == [2 * 64] * 499
+def after_all_pairs(documents: list[str], min_lines: int) -> list[str]:
+    """What is left of each document when it is aligned with every earlier one."""
+    left = []
+    for number, later in enumerate(documents):
+        deleted = set()
+        for earlier in documents[:number]:
+            ours = [i for i, line in enumerate(later) if line in earlier]
+            theirs = [j for j, line in enumerate(earlier) if line in later]
+            aligned = align([later[i] for i in ours], [earlier[j] for j in theirs])
+            matches = {(ours[i], theirs[j]) for i, j in aligned}
+            for i, j in matches:
+                if all((i + n, j + n) in matches for n in range(min_lines)):
+                    deleted.update(range(i, i + min_lines))
+        left.append("".join(line for i, line in enumerate(later) if i not in deleted))
+    return left
+
+
+def test_reordered_and_repeated_lines_match_a_diff_of_all_pairs(spark, many_partitions):
+    draw = random.Random(3)
+    letters = [chr(code) for code in range(0x4E00, 0x4E00 + 60)]
+    documents = [
+        "".join(draw.choices(letters[n % 50 :][:10], k=draw.randint(1, 150))) for n in range(120)
+    ]
+    documents += draw.choices(documents, k=10)
+    docs = corpus(spark, enumerate(map("\n".join, documents)))
+    marked = mark_copied_lines(docs, min_block_chars=2, rare_holders=40)
+    expected = enumerate(map("\n".join, after_all_pairs(documents, min_lines=2)))
+    assert_same_rows(marked.select("doc_id", "deduplicated.text"), expected)
+
+
+def test_blocks_are_found_anywhere_in_a_partner_and_in_any_holder_of_their_lines(spark):
+    filler = "".join(map(chr, range(0x4E00, 0x4E00 + 840)))
+    partners = [filler[:640] + "ab" * 300, f"3917508264{filler[640:]}0123456789", "JIHGFEDCBA"]
+    later = ["x" + "ab" * 300, "y0123456789", "ABCDEFGHIJ", "ABCDEFGHIJ", "ABCDEFGHIJz"]
+    found = edits(spark, *partners, *later)
+    assert found[3:5] == [(text_of("x"), [(1, 600, 0)]), (text_of("y"), [(1, 10, 1)])]
+    assert found[6:] == [("", [(0, 10, 5)]), (text_of("z"), [(0, 10, 5)])]
+
+
+def test_a_hot_line_in_a_long_partner_costs_a_pair_per_holder_and_one_shipment(spark):
+    hashed = spark.range(500).selectExpr(
+        "struct(id AS doc_id, 0L AS text_hash) AS key",
+        "if(id = 0, sequence(1L, 50000L), array(30000L, -id)) AS hashes",
+    )
+    sizes = _visits(hashed, rare_holders=4).selectExpr("size(hashes)", "size(guests)")
+    assert_same_rows(sizes, [(50_000, 499), (2, 2), (2, 1)])
 
 
 def test_a_copy_of_repeated_rows_of_repeated_lines_goes_whole(spark):
