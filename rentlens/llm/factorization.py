@@ -1,5 +1,7 @@
 """A second-order factorisation machine over sparse rows (Rendle, 2010)."""
 
+from collections.abc import Iterator
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -52,13 +54,19 @@ class Machine(NamedTuple):
         return np.hstack([pull, pull * (totals[row] - terms)])
 
 
+def shuffled_epochs(n_rows: int, steps: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Batches of row numbers: whole passes over all rows, enough for at least `steps` batches."""
+    n_epochs = max(ceil(steps * _BATCH_ROWS / n_rows), 1) if n_rows else 1
+    order = np.concatenate([random.permutation(n_rows) for _ in range(n_epochs)])
+    return (order[start : start + _BATCH_ROWS] for start in range(0, len(order), _BATCH_ROWS))
+
+
 def fit(rows: SparseRows, labels: np.ndarray, n_features: int, rank: int, steps: int) -> Machine:
     """Minimise the penalised log loss by AdaGrad. The same rows in the same order fit alike."""
     random = np.random.default_rng(0)
     parameters = np.pad(random.normal(0, 0.01, (n_features, rank)), ((0, 0), (1, 0)))
     machine, squares = Machine(parameters[:, 0], parameters[:, 1:]), np.ones_like(parameters)
-    for _ in range(steps if len(labels) else 0):
-        chosen = random.integers(len(labels), size=_BATCH_ROWS)
+    for chosen in shuffled_epochs(len(labels), steps, random):
         batch = rows.take(chosen)
         touched, cell = np.unique(batch.features, return_inverse=True)
         by_cell = machine.gradients(batch, labels[chosen])

@@ -88,10 +88,12 @@ def fit_quality(
 ) -> QualityModel:
     """Learn the 0/1 column `label` of `labels` from the texts and `metadata` columns of `docs`.
 
-    At most `max_training_rows` labelled documents, chosen by a hash of their id, are used. Null
-    ids, null labels and labels without a document are ignored. An id with several labels has their
-    mean, and one with several rows its least text. With nothing to learn from, the model scores
-    every document 0.5, and so rejects none.
+    At most `max_training_rows` labelled documents, chosen by a hash of their id, are used. That is
+    the only bound: training makes whole passes over all of them, enough for `steps` updates.
+
+    Null ids, null labels and labels without a document are ignored. An id with several labels has
+    their mean, and one with several rows its least text. With nothing to learn from, the model
+    scores every document 0.5, and so rejects none.
     """
     classes = character_classes()
 

@@ -1,13 +1,19 @@
+import re
+from collections import Counter
 from itertools import combinations
+from math import log, sqrt
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rentlens.llm import factorization, queries
 from rentlens.llm.factorization import Machine, SparseRows
+from rentlens.llm.pretokens import character_classes
 from rentlens.llm.quality import drop_low_quality, fit_quality, load_model, score_quality
+from rentlens.llm.quality_features import N_DENSE, describe
 from rentlens.sources.small import small_frame
 from tests.llm.support import TRICKY_TEXTS, assert_extras_kept, corpus, plan_of, prose, with_extras
 from tests.support import stored_rows
@@ -46,6 +52,54 @@ def test_it_learns_an_interaction_that_no_linear_model_can():
     assert machine.probabilities(rows) == pytest.approx(labels, abs=0.05)
 
 
+@pytest.mark.parametrize(("n_rows", "epochs"), [(7, 2743), (10_000, 2), (100_001, 1)])
+def test_training_uses_every_row_equally_often(monkeypatch, n_rows, epochs):
+    gradients, seen = Machine.gradients, Counter()
+
+    def recording(machine, rows, labels):
+        seen.update(rows.features.tolist())
+        return gradients(machine, rows, labels)
+
+    monkeypatch.setattr(Machine, "gradients", recording)
+    rows = SparseRows(np.arange(n_rows), np.ones(n_rows), np.arange(n_rows + 1))
+    factorization.fit(rows, np.ones(n_rows), n_features=n_rows, rank=1, steps=300)
+    assert seen == dict.fromkeys(range(n_rows), epochs)
+
+
+def plain_features(text: str, n_hashed: int) -> dict[int, float]:
+    """The features of an ASCII text without apostrophes."""
+    tokens = re.findall(r" ?[A-Za-z]+| ?\d+| ?[^\sA-Za-z\d]+|\s+(?!\S)|\s+", text)
+    words = [crc32(token.strip().lower().encode()) % n_hashed for token in tokens]
+    shares = {word: count / len(words) for word, count in Counter(words).items()}
+    kinds = ["[A-Za-z]", r"\d", r"[^\sA-Za-z\d]", "[A-Z]", r"[^\0-\x7f]", r"\n", r"\."]
+    lines = text.split("\n")
+    statistics = [
+        *(1, log(len(text)), 1 / sqrt(len(words)), log(len(text) / len(words))),
+        *(len(re.findall(kind, text)) / len(text) for kind in kinds),
+        len(shares) / len(words),
+        sqrt(sum(share**2 for share in shares.values())),
+        max(1 - (len(set(zip(words, words[1:], words[2:]))) + 2) / len(words), 0),
+        (len("".join(lines)) - len("".join(set(lines)))) / len(text),
+    ]
+    return dict(enumerate(statistics)) | {N_DENSE + w: sqrt(share) for w, share in shares.items()}
+
+
+def test_features_and_scores_match_a_plain_version(spark, model):
+    text = "Tari mo, 42 times.\nBUY now!!\nBUY now!!\nsen  lu tari mo, 42"
+    weights, factors = model.machine
+    x = plain_features(text, len(weights) - N_DENSE)
+    inputs = pa.array([text.encode()]), pa.array([[]], pa.list_(pa.int64()))
+    found = describe(*inputs, character_classes(), len(weights) - N_DENSE)
+    assert dict(zip(found.features.tolist(), found.values.tolist())) == pytest.approx(x)
+
+    for i, (centre, spread) in enumerate(zip(model.centres, model.spreads, strict=True), 1):
+        x[i] = np.tanh((x[i] - centre) / (3 * spread))
+    log_odds = sum(weights[i] * x[i] for i in x)
+    log_odds += sum(factors[i] @ factors[j] * x[i] * x[j] for i, j in combinations(x, 2))
+    score = score_quality(corpus(spark, [(1, text)]), model).first().score
+    assert score == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-5)
+
+
 def test_words_interact_with_metadata(spark):
     docs = corpus(spark, [(i, ["hello there", "hola amigo"][i % 2]) for i in range(40)])
     docs = docs.withColumn("site", F.expr("if(doc_id % 4 < 2, 'english', NULL)"))
