@@ -7,10 +7,11 @@ import pytest
 
 from rentlens.llm import queries, queries_sql
 from rentlens.llm.cosine_tiles import RotatedVectors
-from rentlens.llm.embedding_dedup import near_duplicate_vectors
+from rentlens.llm.embedding_dedup import _tile_pairs, near_duplicate_vectors
+from rentlens.llm.hyperplanes import with_codes
 from rentlens.sources.small import small_frame
 from tests.llm.support import components, with_extras
-from tests.support import assert_same_rows, assert_same_table, finished_stages, run_sql
+from tests.support import assert_same_rows, assert_same_table, own_stages, run_sql
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
@@ -41,20 +42,39 @@ def brute_force(rows: list[tuple], threshold: float) -> list[tuple]:
 @pytest.mark.parametrize(("length", "threshold", "tile_size"), [(16, 0.93, 20), (3, 0.99, 7)])
 def test_links_and_groups_match_brute_force(spark, many_partitions, length, threshold, tile_size):
     rows = walks(400, length)
-    found = near_duplicate_vectors(small_frame(spark, rows, SCHEMA), threshold, tile_size)
+    found = near_duplicate_vectors(small_frame(spark, rows, SCHEMA), threshold, tile_size, recall=1)
     assert_same_rows(found, brute_force(rows, threshold))
 
 
+def test_the_index_finds_nearly_all_links_counts_each_once_and_invents_none(spark):
+    rows = walks(600, 16)
+    found = sorted(near_duplicate_vectors(small_frame(spark, rows, SCHEMA), tile_size=16).collect())
+    exact = sorted(brute_force(rows, 0.93))
+    for row, (_, n_links, component_id, _) in zip(found, exact, strict=True):
+        assert row.n_links <= n_links and exact[row.component_id][2] == component_id
+    assert sum(row.n_links for row in found) >= 0.98 * sum(row[1] for row in exact)
+
+
+def test_the_index_keeps_the_copies_of_a_vector_from_growing_with_its_label(spark):
+    def copies(count: int) -> float:
+        vector = f"array({', '.join(f'randn({seed * 100})' for seed in range(32))}) AS embedding"
+        nodes = spark.range(count).selectExpr("id AS node", "0 AS label", "32 AS length", vector)
+        coded = with_codes(nodes, 0.93, 0.99, tile_size=200)
+        return _tile_pairs(coded, np.eye(32), 0.93, tile_size=200).count() / count
+
+    assert copies(16 * 1_600) < 2.5 * copies(1_600)
+
+
 def test_vectors_of_many_lengths_link_without_a_pass_for_each_length(spark):
     rows, expected = [], []
     for length in range(2, 102):
         own, base = walks(10 if length > 2 else 30, length), len(rows)
         rows += [(base + i, vector, label) for i, vector, label in own]
         expected += [(base + i, n, base + c, kept) for i, n, c, kept in brute_force(own, 0.93)]
-    before = {stage.stageId() for stage in finished_stages(spark)}
-    found = near_duplicate_vectors(small_frame(spark, rows, SCHEMA), tile_size=7)
-    assert_same_rows(found, expected)
-    assert sum(stage.stageId() not in before for stage in finished_stages(spark)) < 100
+    with own_stages(spark) as stages:
+        found = near_duplicate_vectors(small_frame(spark, rows, SCHEMA), tile_size=7, recall=1)
+        assert_same_rows(found, expected)
+    assert 0 < len(stages()) < 100
 
 
 def test_blocks_find_every_pair_once_and_unrelated_rows_drop_out_early():
