@@ -140,6 +140,6 @@ def mine_collocations(
     scored = score_phrases(count_phrases(docs, group, max_words, min_count), nested_percent)
     best_first = Window.partitionBy("group").orderBy(F.desc("score"), F.desc("count"), "phrase")
     ranked = scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
-    # Up to this limit, each task picks its own best rows before a group's rows are brought together.
+    # Up to this limit, each task picks its own best rows before those of a group are gathered.
     with configured(docs.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": top}):
         return materialize(ranked)

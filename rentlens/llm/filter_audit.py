@@ -23,12 +23,12 @@ from rentlens.sources.scratch import materialize
 OUTCOMES = ("kept", "removed", "redundant", "unique_fails")
 FILTERS = ("short", "repetitive", "shouting", "symbols", "copy")
 _FIELD = np.dtype("<u8")
-# Seven filters have 35,280 steps, and the integers of their masks take 150 MB.
+# Seven filters would have 35,280 steps, and the integers of their masks would take 145 MB.
 _MAX_FILTERS = 6
 
 
 class PackedSteps:
-    """The wide integers of all masks over some filters. Bit i of a mask says that filter i fails."""
+    """The wide integers of all masks over some filters. A mask's bit i is set if filter i fails."""
 
     def __init__(self, n_filters: int):
         self.orders = np.array(list(permutations(range(n_filters))))

@@ -67,7 +67,8 @@ WITH RECURSIVE letters AS (
 ), arrangements(filter_order) AS (
     SELECT ''
     UNION ALL
-    SELECT filter_order || letter FROM arrangements, letters WHERE NOT contains(filter_order, letter)
+    SELECT filter_order || letter FROM arrangements, letters
+    WHERE NOT contains(filter_order, letter)
 ), texts AS (
     SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words

@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, assert_same_table, run_sql
 TEXTS = "lang string, text string"
 COUNTS = "group string, phrase string, count bigint"
 # One word begins another, and some have bytes that sort before the space between words.
-PIECES = ["a", "a", "a", "A", "ab", "a\x01", "\x00", "Ñ", "ñ", "new york", "x y z", "p q r s", ","]
+PIECES = [*"aaaA", "ab", "a\x01", "\x00", "Ñ", "ñ", "new york", "x y z", "p q r s", ","]
 
 
 def made_up_texts(seed: int) -> list[tuple]:
@@ -47,7 +47,8 @@ def brute_force(rows: list[tuple], min_count: int, top: int) -> list[tuple]:
         nested |= {(lang, part) for part in inner if 100 * count >= 80 * counts[lang, part]}
     for lang, words in candidates.keys() - nested:
         count = counts[lang, words]
-        sides = [(k, counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+        cuts = range(1, len(words))
+        sides = [(k, counts[lang, words[:k]], counts[lang, words[k:]]) for k in cuts]
         weakest = min((2_000_000 * count // (cut[1] + cut[2]), *cut) for cut in sides)
         scored.append((lang, " ".join(words), count, *weakest, counts[lang, ()]))
     ranked, ranks = [], Counter()

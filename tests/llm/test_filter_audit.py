@@ -13,7 +13,7 @@ from tests.llm.support import corpus, with_extras
 from tests.support import assert_same_rows, assert_same_table, run_sql
 
 
-def filter_in_every_order(part: str | None, docs: list[tuple[set, bool]], names: str) -> list[tuple]:
+def filter_in_every_order(part: str | None, docs: list[tuple[set, bool]], names: str) -> list:
     """The audit of documents given as the filters that they fail, and whether they are good."""
     steps, shares = [], Counter()
     for order in permutations(names):
@@ -78,8 +78,8 @@ def test_flags_at_their_limits_and_on_odd_rows(spark):
         *[(11, words(201), ["copy"])] * 2,
         (None, words(201), []),
     ]
-    docs = with_extras(corpus(spark, [case[:2] for case in cases]), "row", "words", "digest", "copy")
-    found = flag_documents(docs, keep=["digest"]).collect()
+    docs = corpus(spark, [case[:2] for case in cases])
+    found = flag_documents(with_extras(docs, "row", "words", "digest", "copy"), keep=["digest"]).collect()
     assert_same_rows(
         [(row.doc_id, row.digest, [name for name in FILTERS if row[name]]) for row in found],
         [(doc_id, "digest", failed) for doc_id, _, failed in cases],

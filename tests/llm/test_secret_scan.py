@@ -22,7 +22,8 @@ SHAPES = {
     "hex": ("[0-9a-f]+", 0, 24),
 }
 PIECES = [
-    *("password", "PassWD", "secret", "token", "API_KEY", "apikey", "to\N{KELVIN SIGN}en", "ſecret"),
+    *("password", "PassWD", "secret", "token", "API_KEY", "apikey"),
+    *("to\N{KELVIN SIGN}en", "ſecret"),
     *("AKIA", "akia", "ABCDEFGH", "0123456789ab", "ABCDEF012345", "x", "ñ", "🙂", *"=:\"' \n"),
 ]
 
