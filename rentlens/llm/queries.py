@@ -19,10 +19,10 @@ from rentlens.llm.packing import pack_sequences
 from rentlens.llm.quality import QualityModel, fit_quality, score_quality
 from rentlens.llm.secret_scan import SHAPE_RULES, find_secrets
 from rentlens.llm.sharding import write_shards
-from rentlens.llm.simhash import near_duplicate_groups
+from rentlens.llm.simhash import near_duplicate_groups, simhash, with_clusters
 from rentlens.llm.suffix_dedup import mark_repeats
 from rentlens.llm.token_counts import count_tokens, read_merges
-from rentlens.sources.scratch import scratch_folder
+from rentlens.sources.scratch import materialize, scratch_folder
 from rentlens.sources.tables import table_path
 
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
@@ -55,9 +55,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Pack texts by their token counts, with equal texts as a duplicate cluster."""
+    """Pack texts by their token counts, keeping apart those whose SimHashes link within 3 bits."""
     counted = count_tokens(docs, read_merges(vocabulary_path(COUNTING_VOCABULARY)))
-    return pack_sequences(counted.withColumn("cluster", F.xxhash64("text")), SEQUENCE_TOKENS)
+    measured = counted.select("doc_id", "source", "n_tokens", simhash("text").alias("value"))
+    return pack_sequences(with_clusters(materialize(measured)), SEQUENCE_TOKENS)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 from rentlens.llm.batches import batched
 from rentlens.llm.corpus import row_key, unused_name, utf8
 from rentlens.llm.pigeonhole import hamming_links
-from rentlens.operators.graph import with_components
+from rentlens.operators.graph import connected_clusters, with_components
 from rentlens.operators.joins import lookup_join
 from rentlens.sources.scratch import materialize
 
@@ -89,6 +89,14 @@ def near_duplicate_groups(
     )
 
 
+def with_clusters(hashed: DataFrame, max_distance: int = 3) -> DataFrame:
+    """Add `cluster` to stored rows with a fingerprint `value`: the least one that links lead to."""
+    links = hamming_links(hashed, max_distance)
+    clusters = connected_clusters(hashed.selectExpr("value AS id"), links)
+    named = clusters.selectExpr("id AS value", "cluster_id AS cluster")
+    return lookup_join(hashed, named, ["value"])
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:

@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rentlens.llm import queries
 from rentlens.llm.packing import _pieces, assemble_sequences, best_fit, pack_sequences
+from rentlens.llm.simhash import near_duplicate_groups
 from rentlens.sources.small import small_frame
-from tests.llm.support import with_extras
+from tests.llm.support import prose, with_extras
 from tests.support import assert_same_rows
 
 SCHEMA = "doc_id bigint, n_tokens bigint, source string, cluster bigint"
@@ -31,21 +32,40 @@ def assert_valid(pieces: list, lengths: dict[int, int], capacity: int) -> int:
     return len(by_sequence)
 
 
-@given(st.lists(st.tuples(st.integers(1, 10), BITS, BITS), min_size=1, max_size=40))
-def test_each_item_takes_the_tightest_compatible_bin(items):
-    bins, expected = [], []
+def plain_best_fit(items: list[tuple], capacity: int) -> list[tuple]:
+    """Each `(size, source, cluster)`'s bin and offset, found by trying every bin."""
+    bins, places = [], []
     for size, source, cluster in items:
         fitting = [
             (-sum(item[0] for item in held), number)
             for number, held in enumerate([*bins, []])
-            if sum(item[0] for item in held) + size <= 10
+            if sum(item[0] for item in held) + size <= capacity
             and not any(source & item[1] or cluster & item[2] for item in held)
         ]
         load, number = min(fitting)
         bins += [[]] * (number == len(bins))
         bins[number].append((size, source, cluster))
-        expected.append((number, -load))
-    assert list(zip(*best_fit(*zip(*items), capacity=10))) == expected
+        places.append((number, -load))
+    return places
+
+
+@given(st.lists(st.tuples(st.integers(1, 10), BITS, BITS), min_size=1, max_size=40))
+def test_each_item_takes_the_tightest_compatible_bin(items):
+    assert list(zip(*best_fit(*zip(*items), capacity=10))) == plain_best_fit(items, 10)
+
+
+def test_documents_are_packed_as_by_a_plain_packer_that_keeps_near_copies_apart(spark):
+    near_copies = [prose(0, 200) + ending for ending in ("", " x", "  \n x")]
+    texts = [*near_copies, *(prose(n, 30 * n) for n in range(1, 16))]
+    rows = [(n, text, f"s{n:02}") for n, text in enumerate(texts)]
+    docs = small_frame(spark, rows, "doc_id bigint, text string, source string")
+    groups = dict(near_duplicate_groups(docs).select("doc_id", "component_id").collect())
+    assert Counter(groups.values())[0] == len(near_copies)
+
+    pieces = queries.pack_documents(docs).collect()
+    pieces.sort(key=lambda piece: (groups[piece.doc_id] != 0, -piece.n_tokens))
+    items = [(p.n_tokens, 1 << p.doc_id, 1 << groups[p.doc_id]) for p in pieces]
+    assert [(p.sequence_id, p.sequence_offset) for p in pieces] == plain_best_fit(items, 2048)
 
 
 def test_the_search_passes_over_tighter_bins_in_conflict():
