@@ -34,7 +34,7 @@ from rentlens.llm.batches import batched
 from rentlens.llm.corpus import ROW_KEY, row_key, unused_name, utf8, with_edited_text, with_result
 from rentlens.llm.suffix_sort import equal_windows
 from rentlens.operators.joins import attach
-from rentlens.sources.scratch import materialize
+from rentlens.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # Windows are sampled in blocks, so that a place fits in 16 bits beside 16 bits of hash.
 _BLOCK = 1 << 15
@@ -233,7 +233,7 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_spans(docs: DataFrame, window: int, bucket_suffixes: int) -> DataFrame:
+def _find_spans(docs: DataFrame, window: int, bucket_suffixes: int) -> DataFrame:
     if not 2 * _SPLITTER_BYTES <= window <= 2 * _BLOCK:
         raise ValueError(f"min_bytes must be from {2 * _SPLITTER_BYTES} to {2 * _BLOCK}")
     sampled = materialize(_sample_suffixes(docs, window))
@@ -252,7 +252,14 @@ def _repeated_spans(docs: DataFrame, window: int, bucket_suffixes: int) -> DataF
         .union(_across_boundaries(found.where("end IS NULL"), window))
         .union(echoes.selectExpr("key", "first", f"last + {window}"))
     )
-    return materialize(_merge_spans(spans))
+    return _merge_spans(spans)
+
+
+def repeated_spans(docs: DataFrame, min_bytes: int, bucket_suffixes: int = 40_000) -> DataFrame:
+    """The `spans` of `mark_repeats` for each row `key` that has any, without the texts."""
+    result = scratch_folder(docs.sparkSession, "spans")
+    with scratch_scope():
+        return materialize(_find_spans(docs, min_bytes, bucket_suffixes), result)
 
 
 def _outside(text: Column | str, spans: Column, whole_characters: bool) -> Column:
@@ -281,7 +288,7 @@ def mark_repeats(docs: DataFrame, min_bytes: int = 400, bucket_suffixes: int = 4
     document of its own whatever its id, null included, so repeated rows match each other. A task
     sorts about `bucket_suffixes` suffixes, and needs about `10 * min_bytes` bytes for each.
     """
-    marked = with_result(docs, _repeated_spans(docs, min_bytes, bucket_suffixes), "repeated_spans")
+    marked = with_result(docs, repeated_spans(docs, min_bytes, bucket_suffixes), "repeated_spans")
     spans = F.col("repeated_spans")
     return marked.withColumns(
         {
@@ -300,6 +307,6 @@ def remove_repeats(
     dropped. Rows without spans, such as those with a null or empty text, stay as they are.
     """
     name = unused_name(docs, "spans")
-    marked = with_result(docs, _repeated_spans(docs, min_bytes, bucket_suffixes), name)
+    marked = with_result(docs, repeated_spans(docs, min_bytes, bucket_suffixes), name)
     edited = _outside("text", F.col(name), whole_characters=True).cast("string")
     return with_edited_text(marked, F.when(F.isnotnull(name), edited)).drop(name)

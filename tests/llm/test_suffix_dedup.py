@@ -106,4 +106,6 @@ def test_the_query_matches_brute_force_on_the_sample(spark, sample_dir):
         (i, size := len(text.encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
         for (_, text), (i, spans, kept) in zip(rows, brute_force(rows, 400), strict=True)
     ]
+    passages = [sum(b - a for a, b in spans) for _, spans, _ in brute_force(rows, 250)]
+    expected = [(*row, n_bytes) for row, n_bytes in zip(expected, passages, strict=True)]
     assert_same_rows(queries.repeated_substrings(spark, sample_dir), expected)
