@@ -25,9 +25,6 @@ from rentlens.llm.suffix_dedup import remove_repeats
 from rentlens.session import open_session
 from rentlens.sources.scratch import materialize
 
-# Fifty words of prose take at least about this many bytes.
-PASSAGE_BYTES = 250
-
 
 def _shorten(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an operator that deletes from texts, and count the changed ones' characters anew."""
@@ -67,7 +64,7 @@ def dedup_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null, empty and shorter texts stay as they are. Ids play no part, so repeated rows all go.
     """
-    return _shorten(docs, lambda rows: remove_repeats(rows, PASSAGE_BYTES))
+    return _shorten(docs, lambda rows: remove_repeats(rows, queries.PASSAGE_BYTES))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
