@@ -15,7 +15,7 @@ from rentlens.sources import files
 from rentlens.sources.small import small_frame
 
 _MARKER = "_COMMITTED"
-_REPLACE, _APPEND = "replace", "append"
+_REPLACE, _APPEND, _FOLD = "replace", "append", "fold"
 
 
 class Commit(NamedTuple):
@@ -26,6 +26,13 @@ class Commit(NamedTuple):
     label: str
     path: str
 
+    @property
+    def since(self) -> int:
+        """The number from which on this write supersedes the earlier ones."""
+        if self.kind.startswith(_FOLD):
+            return int(self.kind.removeprefix(_FOLD))
+        return self.number if self.kind == _APPEND else 0
+
 
 def fingerprint(*inputs: object) -> str:
     """A commit label that changes whenever one of the inputs does."""
@@ -36,7 +43,7 @@ class Table:
     """An output folder with one subfolder per write, for one writer at a time.
 
     A write counts only once its marker file exists, so a job that dies half way leaves the table
-    as it was. The table holds the last replacement and everything appended since. A write
+    as it was. A write replaces all before it, or only the latest few, or is appended. It
     deletes nothing, so running readers keep their files until someone calls `expire`.
     """
 
@@ -46,36 +53,37 @@ class Table:
         self.schema = schema
         self._removers: dict[int, Callable[[], None]] = {}
 
-    def _newest_first(self, only_label: str | None = None) -> Iterator[Commit]:
-        """Finished writes. Markers are looked up one by one, as most callers need only a few."""
-        folders = files.matching(self.spark, f"{self.path}/[0-9]*-{{{_REPLACE},{_APPEND}}}-*")
+    def _started(self) -> list[Commit]:
+        """All writes, newest first. Callers look up only the markers that they need."""
+        kinds = f"{{{_REPLACE},{_APPEND},{_FOLD}[0-9]*}}"
         started = []
-        for folder in folders:
+        for folder in files.matching(self.spark, f"{self.path}/[0-9]*-{kinds}-*"):
             number, kind, _, label = folder.rpartition("/")[2].split("-", 3)
             started.append(Commit(int(number), kind, label, folder))
-        wanted = (c for c in sorted(started, reverse=True) if only_label in (None, c.label))
-        return (c for c in wanted if files.exists(self.spark, f"{c.path}/{_MARKER}"))
+        return sorted(started, reverse=True)
+
+    def _is_finished(self, commit: Commit) -> bool:
+        return files.exists(self.spark, f"{commit.path}/{_MARKER}")
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        return sorted(self._newest_first())
+        return sorted(filter(self._is_finished, self._started()))
 
     def current(self) -> list[Commit]:
         """The writes that make up the table now."""
         commits = []
-        for commit in self._newest_first():
-            commits.append(commit)
-            if commit.kind == _REPLACE:
-                break
+        for commit in self._started():
+            if (not commits or commit.number < commits[-1].since) and self._is_finished(commit):
+                commits.append(commit)
         return commits[::-1]
 
     def superseded(self, keep: int = 0) -> list[Commit]:
-        """The writes that replacements made obsolete, but for those of the last `keep` versions."""
+        """The writes that later ones made obsolete, but for those of the last `keep` versions."""
         if keep < 0:
             raise ValueError("the number of versions to keep cannot be negative")
         commits = self.commits()
-        starts = [i for i, commit in enumerate(commits) if commit.kind == _REPLACE]
-        return commits[: starts[-1 - keep]] if keep < len(starts) else []
+        successors = [commit for commit in reversed(commits) if commit.kind != _APPEND][keep:]
+        return [c for c in commits if any(s.since <= c.number < s.number for s in successors)]
 
     def expire(self, keep: int = 0) -> list[str]:
         """Remove the `superseded` writes that this object made, and return the others' folders.
@@ -90,7 +98,8 @@ class Table:
 
     def last(self, label: str | None = None) -> Commit | None:
         """The newest finished write, of all or of those with this label, if there is one."""
-        return next(self._newest_first(label), None)
+        wanted = (commit for commit in self._started() if label in (None, commit.label))
+        return next(filter(self._is_finished, wanted), None)
 
     def folder(self) -> str:
         """The folder of the newest finished write."""
@@ -109,10 +118,16 @@ class Table:
         return last is not None and last.label == label
 
     @contextmanager
-    def transaction(self, label: str = "full", append: bool = False) -> Iterator[Commit]:
-        """Give the block a new folder to write into, and commit it if the block succeeds."""
+    def transaction(
+        self, label: str = "full", append: bool = False, since: int = 0
+    ) -> Iterator[Commit]:
+        """Give the block a new folder to write into, and commit it if the block succeeds.
+
+        Unless it is appended, it replaces the writes from the number `since` on.
+        """
         last = self.last()
-        number, kind = last.number + 1 if last else 1, _APPEND if append else _REPLACE
+        number = last.number + 1 if last else 1
+        kind = _APPEND if append else f"{_FOLD}{since}" if since else _REPLACE
         folder = f"{self.path}/{number:06d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
         remover = files.reserve(self.spark, folder)
         yield Commit(number, kind, label, folder)
@@ -145,8 +160,9 @@ class Table:
 class KeyedTable:
     """A table with one row per key that is updated by appending only the changed rows.
 
-    Readers take each key's newest row, or what `merge` makes of its rows. After `fold_after`
-    updates the changes are folded into one replacement, which bounds the stored rows per key.
+    Readers take each key's newest row, or what `merge` makes of its rows. Once the table has
+    `fold_after` parts, the latest are folded into one. An older part joins in only when the later
+    ones rival its size, so a row is rewritten a logarithmic number of times.
     """
 
     def __init__(
@@ -165,14 +181,23 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Insert or update the keys of `changes`. Without a `merge`, it has one row per key."""
-        fold = len(self.log.current()) >= self.fold_after
-        with self.log.transaction(label, append=not fold) as commit:
+        folded = self._parts_to_fold()
+        since = folded[0].since if folded else 0
+        with self.log.transaction(label, append=not folded, since=since) as commit:
             revision = {"revision": F.lit(commit.number)}
             rows = changes.withColumns(revision)
-            if fold:
-                rows = self.merge(self.log.read().unionByName(rows)).withColumns(revision)
+            if folded:
+                earlier = self.log.read(lambda part: part in folded)
+                rows = self.merge(earlier.unionByName(rows)).withColumns(revision)
             rows.write.parquet(commit.path)
 
+    def _parts_to_fold(self) -> list[Commit]:
+        if len(parts := self.log.current()) < self.fold_after:
+            return []
+        sizes = [sum(files.data_files(self.log.spark, part.path)) for part in parts]
+        rivalled = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+        return parts[next(rivalled, -1) :]
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self.merge(self.log.read()).drop("revision")

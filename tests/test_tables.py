@@ -6,10 +6,10 @@ import pytest
 from rentlens import schemas
 from rentlens.session import configured
 from rentlens.sources import files
-from rentlens.sources.scratch import materialize, scratch_folder
+from rentlens.sources.scratch import materialize, scratch_folder, scratch_scope
 from rentlens.sources.small import collect_at_most
 from rentlens.sources.tables import KeyedTable, Table, read_table
-from tests.support import Stopped, assert_same_rows, frame
+from tests.support import Stopped, assert_same_rows, frame, rows_moved
 
 IDS = schemas.struct(id=schemas.LONG)
 
@@ -70,6 +70,37 @@ def test_upserts_keep_the_newest_row_per_key_across_folds(spark, tmp_path):
         assert len(table.log.current()) <= 2
 
 
+def test_folds_spare_a_large_base_until_the_changes_rival_it(spark, tmp_path):
+    def upsert(start: int, count: int) -> None:
+        table.upsert(spark.range(start, start + count, 1, 1).selectExpr("xxhash64(id) AS id"), "x")
+
+    table = KeyedTable(spark, str(tmp_path), IDS, ["id"], fold_after=3)
+    upsert(0, 20_000)
+    base = table.log.last()
+    with rows_moved(spark) as moved:
+        for number in range(8):
+            upsert(20_000 + number, 2)
+            assert table.log.current()[0] == base and len(table.log.current()) <= 3
+    assert moved() < 200 and table.read().count() == 20_009
+
+    table.log.expire()
+    assert len(list(tmp_path.iterdir())) == len(table.log.current())
+    for count in (30_000, 1, 1):
+        upsert(0, count)
+    assert base not in table.log.current() and table.read().count() == 30_000
+
+
+def test_a_scope_removes_its_own_scratch_folders_even_after_a_failure(spark):
+    lasting = scratch_folder(spark, "test")
+    with pytest.raises(Stopped), scratch_scope():
+        with scratch_scope():
+            inner = scratch_folder(spark, "test")
+        (outer,) = materialize(spark.range(1).coalesce(1)).inputFiles()
+        assert files.exists(spark, outer) and not files.exists(spark, inner)
+        raise Stopped
+    assert files.exists(spark, lasting) and not files.exists(spark, outer)
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     (file,) = materialize(spark.range(1).coalesce(1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
