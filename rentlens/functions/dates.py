@@ -13,3 +13,13 @@ def run_stamp(time: str) -> Column:
     """The name of a run's output: `yyyyMMdd_HHmmss`, then `_` and the microseconds if any."""
     digits = f"translate(string({time}), ' .-:', '__')"
     return F.expr(f"if(length({digits}) > 15, rpad({digits}, 22, '0'), {digits})")
+
+
+def hour_start(time: str) -> Column:
+    """A local timestamp without its minutes and seconds."""
+    return F.expr(f"CAST(date({time}) AS timestamp_ntz) + make_dt_interval(0, hour({time}))")
+
+
+def month_start(time: str) -> Column:
+    """The first day of a local timestamp's month."""
+    return F.expr(f"trunc(date({time}), 'month')")

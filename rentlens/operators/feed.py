@@ -4,8 +4,9 @@ A card is fresh if it is the first of its id in the run, and a repeat otherwise.
 card that completes a streak of `stop_after` repeats. Cards without an anchor are banners and play
 no part.
 
-`trim_capped_runs` applies the rule in a single shuffle to runs of a capped number of pages. The
-other operators work on card logs, whose runs may have any length.
+`trim_capped_runs` applies the rule in a single shuffle to runs that each fit a task. The other
+operators work on card logs, whose runs may have any length: they cut a run into stretches, and
+follow streaks from one stretch's summary to the next.
 """
 
 from collections.abc import Sequence
@@ -13,15 +14,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.operators.joins import lookup_join
+from rentlens import schemas
+from rentlens.operators.joins import attach, lookup_join
 from rentlens.operators.pages import RUN
+from rentlens.schemas import INT, LOCAL_TIME, LONG, TEXT
 from rentlens.settings import CrawlSettings, Region
 from rentlens.sources.scratch import materialize
 
 FEED_ORDER = ("page_no", "card_pos", "card_id")
+_POSITION = schemas.struct(page_no=INT, card_pos=INT, card_id=LONG)
+RUN_SUMMARY = schemas.struct(
+    region=TEXT,
+    run_ts=LOCAL_TIME,
+    **dict.fromkeys(("cards", "distinct_ids", "longest_streak", "last_streak", "kept_ids"), LONG),
+    stop=_POSITION,
+    last=_POSITION,
+)
 _STOP_AFTER = CrawlSettings.stop_after_repeats
 
 
+def feed_position() -> Column:
+    """A card's place in its run, as one value that sorts."""
+    return F.struct(*FEED_ORDER)
+
+
 def keeps_repeats(regions: Sequence[Region]) -> Column:
     """Whether the row's region is crawled without skipping repeats or stopping early."""
     return F.col("region").isin([region.region for region in regions if not region.dedup])
@@ -35,12 +51,16 @@ def trim_capped_runs(
     Each run is handled by one task, so it must be bounded: extraction passes at most one copy of
     each of `max_pages` pages.
     """
-    run = Window.partitionBy("run_ts", "region").orderBy("page_no", "card_pos")
-    same_ad = Window.partitionBy("id", *RUN).orderBy("page_no", "card_pos")
+    return _trim_in_one_shuffle(cards.where("has_anchor"), regions, stop_after)
+
+
+def _trim_in_one_shuffle(cards: DataFrame, regions: Sequence[Region], stop_after: int) -> DataFrame:
+    order = [name for name in FEED_ORDER if name in cards.columns]
+    run = Window.partitionBy("run_ts", "region").orderBy(*order)
+    same_ad = Window.partitionBy("id", *RUN).orderBy(*order)
     recent_repeats = F.count_if("is_repeat").over(run.rowsBetween(1 - stop_after, 0))
     return (
-        cards.where("has_anchor")
-        .repartition(*RUN)
+        cards.repartition(*RUN)
         .withColumn("is_repeat", F.row_number().over(same_ad) > 1)
         .withColumn("ends_streak", recent_repeats == stop_after)
         .withColumn("stopped", F.max("ends_streak").over(run))
@@ -49,28 +69,32 @@ def trim_capped_runs(
     )
 
 
-def first_seen(cards: DataFrame) -> DataFrame:
-    """The feed `position` of the first card of every id in every run. Null is one id."""
-    anchored = cards.where("has_anchor")
-    return anchored.groupBy("id", *RUN).agg(F.min(F.struct(*FEED_ORDER)).alias("position"))
+def mark_fresh(cards: DataFrame) -> DataFrame:
+    """Add to anchored cards whether each is `fresh`: the first of its id in its run.
+
+    Null is one id. Only the ids that repeat are looked up, however often they do.
+    """
+    repeated = (
+        cards.groupBy("id", *RUN)
+        .agg(F.min(feed_position()).alias("first"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    fresh = F.coalesce(F.col("first") == feed_position(), F.lit(True))
+    return lookup_join(cards, repeated, ["id", *RUN]).select(*cards.columns, fresh.alias("fresh"))
 
 
-def _stretches(cards: DataFrame, fresh: DataFrame, stop_after: int) -> DataFrame:
+def _stretches(marked: DataFrame, stop_after: int) -> DataFrame:
     """Cut runs into stretches of consecutive cards, one per range partition, and summarise each.
 
     `opening` holds the first few cards, where a streak carried in from earlier stretches could
     be completed. `own_stop` is where the stretch would stop without one.
     """
-    every_card = cards.where("has_anchor").selectExpr(*RUN, *FEED_ORDER, "false AS fresh")
-    fresh_cards = fresh.selectExpr(*RUN, "position.*", "true AS fresh")
     stretch = Window.partitionBy(*RUN, "stretch").orderBy(*FEED_ORDER)
     so_far = stretch.rowsBetween(Window.unboundedPreceding, 0)
     last_fresh = F.max(F.expr("if(fresh, ordinal, 0)")).over(so_far)
     return (
-        every_card.union(fresh_cards)
+        marked.select(*RUN, *FEED_ORDER, "fresh")
         .repartitionByRange(*RUN, *FEED_ORDER)
-        .groupBy(*RUN, *FEED_ORDER)
-        .agg(F.max("fresh").alias("fresh"))
         .withColumn("stretch", F.spark_partition_id())
         .withColumns(
             {"ordinal": F.row_number().over(stretch), "ids": F.count_if("fresh").over(so_far)}
@@ -78,7 +102,7 @@ def _stretches(cards: DataFrame, fresh: DataFrame, stop_after: int) -> DataFrame
         .withColumns(
             {
                 "streak": F.col("ordinal") - last_fresh,
-                "card": F.struct(F.struct(*FEED_ORDER).alias("position"), "ids"),
+                "card": F.struct(feed_position().alias("position"), "ids"),
             }
         )
         .groupBy(*RUN, "stretch")
@@ -90,19 +114,37 @@ def _stretches(cards: DataFrame, fresh: DataFrame, stop_after: int) -> DataFrame
             F.expr("max(streak) AS own_streak"),
             F.expr(f"sort_array(collect_list(if(ordinal < {stop_after}, card, NULL))) AS opening"),
             F.expr(f"min(if(streak = {stop_after}, card, NULL)) AS own_stop"),
+            F.expr("max(card.position) AS last"),
         )
     )
 
 
-def summarize_runs(
-    cards: DataFrame, stop_after: int = _STOP_AFTER, fresh: DataFrame | None = None
+def _as_first_stretches(summaries: DataFrame) -> DataFrame:
+    return summaries.selectExpr(
+        *RUN,
+        "-1 AS stretch",
+        "cards",
+        "distinct_ids AS ids",
+        "0 AS leading_repeats",
+        "last_streak AS trailing_repeats",
+        "longest_streak AS own_streak",
+        "if(stop IS NULL, NULL, struct(stop AS position, kept_ids AS ids)) AS own_stop",
+        "last",
+    )
+
+
+def summarize_marked(
+    marked: DataFrame, stop_after: int = _STOP_AFTER, begun: DataFrame | None = None
 ) -> DataFrame:
-    """Per run: `cards`, `distinct_ids`, `longest_streak`, the `stop` position and `kept_ids`.
+    """The `RUN_SUMMARY` of each run, from stored cards that say whether they are `fresh`.
 
     Stretches are scanned in parallel. Only their summaries, at most one per shuffle partition,
-    are then put in order to follow streaks across the cuts. `fresh` is the cards' `first_seen`,
-    if the caller has it already.
+    are then put in order to follow streaks across the cuts. A run that has a summary in `begun`
+    goes on from there, so `marked` must hold just its cards after that summary's `last` one.
     """
+    stretches = _stretches(marked, stop_after)
+    if begun is not None:
+        stretches = stretches.unionByName(_as_first_stretches(begun), allowMissingColumns=True)
     earlier = Window.partitionBy(*RUN).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
 
     def before(aggregate: str) -> Column:
@@ -115,8 +157,8 @@ def summarize_runs(
         ELSE own_stop
     END"""
     return (
-        _stretches(cards, first_seen(cards) if fresh is None else fresh, stop_after)
-        .withColumns({"cards_before": before("sum(cards)"), "ids_before": before("sum(ids)")})
+        stretches.withColumn("cards_before", before("sum(cards)"))
+        .withColumn("ids_before", before("sum(ids)"))
         .withColumn("carried", F.col("cards_before") - last_fresh)
         .withColumn("stop", F.expr(stop))
         .groupBy(*RUN)
@@ -124,24 +166,52 @@ def summarize_runs(
             F.expr("sum(cards) AS cards"),
             F.expr("sum(ids) AS distinct_ids"),
             F.expr("max(greatest(own_streak, carried + leading_repeats)) AS longest_streak"),
-            F.expr("min(stop.position) AS stop"),
+            F.expr("max_by(trailing_repeats + if(ids = 0, carried, 0), stretch) AS last_streak"),
             F.expr("coalesce(min(ids_before + stop.ids), sum(ids)) AS kept_ids"),
+            F.expr("min(stop.position) AS stop"),
+            F.expr("max(last) AS last"),
         )
     )
 
 
+def _anchored(cards: DataFrame) -> DataFrame:
+    return cards.where("has_anchor").select("card_id", *RUN, "page_no", "card_pos", "id")
+
+
+def summarize_runs(cards: DataFrame, stop_after: int = _STOP_AFTER) -> DataFrame:
+    """Per run: `cards`, `distinct_ids`, `longest_streak`, the `stop` position and `kept_ids`."""
+    return summarize_marked(materialize(mark_fresh(_anchored(cards))), stop_after)
+
+
+def _trim_long_runs(cards: DataFrame, regions: Sequence[Region], stop_after: int) -> DataFrame:
+    exempt = keeps_repeats(regions)
+    marked = materialize(mark_fresh(cards.where(~exempt)))
+    stops = summarize_marked(marked, stop_after).select(*RUN, "stop")
+    before_stop = F.isnull("stop") | (feed_position() < F.col("stop"))
+    kept = attach(marked.where("fresh"), stops, RUN).where(before_stop)
+    return kept.select(cards.columns).union(cards.where(exempt))
+
+
 def first_seen_cards(
-    cards: DataFrame, regions: Sequence[Region], stop_after: int = _STOP_AFTER
+    cards: DataFrame,
+    regions: Sequence[Region],
+    stop_after: int = _STOP_AFTER,
+    cards_per_task: int = 100_000,
 ) -> DataFrame:
-    """Identify the cards that a crawl keeps: the fresh ones before each run's stop."""
-    columns = ["card_id", *RUN, "page_no", "card_pos", "id"]
-    exempt = keeps_repeats(regions)
-    checked = cards.where(~exempt)
-    fresh = materialize(first_seen(checked))
-    stops = summarize_runs(checked, stop_after, fresh).select(*RUN, "stop").dropna(subset="stop")
-    kept = lookup_join(fresh, stops, RUN).where("stop IS NULL OR position < stop")
-    unchecked = cards.where(exempt & F.col("has_anchor"))
-    return unchecked.select(columns).unionByName(kept.select(*RUN, "id", "position.*"))
+    """Identify the cards that a crawl keeps: the fresh ones before each run's stop.
+
+    The log is read twice, first only to measure its runs. Those of up to `cards_per_task` cards
+    take one shuffle. Longer ones are spread over many tasks, with the same result.
+    """
+    anchored = _anchored(cards)
+    long_runs = materialize(anchored.groupBy(*RUN).count().where(F.col("count") > cards_per_task))
+    if long_runs.isEmpty():
+        return _trim_in_one_shuffle(anchored, regions, stop_after)
+    sized = materialize(lookup_join(anchored, long_runs, RUN))
+    short, long = (sized.where(f"count IS {test}").drop("count") for test in ("NULL", "NOT NULL"))
+    return _trim_in_one_shuffle(short, regions, stop_after).union(
+        _trim_long_runs(long, regions, stop_after)
+    )
 
 
 def early_stop_losses(cards: DataFrame, stop_after: int = _STOP_AFTER) -> DataFrame:
@@ -157,12 +227,10 @@ def early_stop_losses(cards: DataFrame, stop_after: int = _STOP_AFTER) -> DataFr
     )
 
 
-def run_status(
-    cards: DataFrame, regions: Sequence[Region], stop_after: int = _STOP_AFTER
-) -> DataFrame:
-    """Per run, the number of cards kept and the page on which the crawler should stop."""
+def run_status(summaries: DataFrame, regions: Sequence[Region]) -> DataFrame:
+    """Per summarised run, the number of cards kept and the page on which to stop crawling."""
     exempt = keeps_repeats(regions)
-    return summarize_runs(cards, stop_after).select(
+    return summaries.select(
         *RUN,
         F.when(exempt, F.col("cards")).otherwise(F.col("kept_ids")).alias("kept_cards"),
         F.when(~exempt, F.col("stop.page_no")).alias("stop_page_no"),

@@ -6,7 +6,7 @@ are reduced day by day first, and only the daily rows, bounded by the calendar,
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.schemas import CURRENT_FIELDS
@@ -19,21 +19,21 @@ _PRICE_CHANGES = {
 }
 
 
-def _priced_sightings(snapshots: DataFrame) -> DataFrame:
-    """One `asking` price per ad and scrape time, the highest, beside the day's `previous` one."""
-    same_day = Window.partitionBy("id", "day").orderBy("fecha_scrape")
+def _priced_sightings(snapshots: DataFrame, period: Column) -> DataFrame:
+    """One `asking` price per ad and scrape time, the highest, and the period's `previous` one."""
+    same_period = Window.partitionBy("id", "period").orderBy("fecha_scrape")
     return (
         snapshots.where("id IS NOT NULL AND precio IS NOT NULL AND fecha_scrape IS NOT NULL")
         .groupBy("id", "fecha_scrape")
         .agg(F.expr("max(struct(precio, moneda)) AS asking"))
-        .withColumn("day", F.expr("date(fecha_scrape)"))
-        .withColumn("previous", F.lag("asking").over(same_day))
+        .withColumn("period", period)
+        .withColumn("previous", F.lag("asking").over(same_period))
     )
 
 
-def _within_days(sightings: DataFrame, **events: str) -> DataFrame:
-    """Per ad and day, count each event, a condition on `asking` and the day's `previous` price."""
-    return sightings.groupBy("id", "day").agg(
+def _within_periods(sightings: DataFrame, **events: str) -> DataFrame:
+    """Per ad and period, count each event, a condition on `asking` and the `previous` price."""
+    return sightings.groupBy("id", "period").agg(
         F.expr("min(fecha_scrape) AS opened_at"),
         F.expr("min_by(asking, fecha_scrape) AS asking"),
         F.expr("max_by(asking, fecha_scrape) AS closing"),
@@ -41,23 +41,23 @@ def _within_days(sightings: DataFrame, **events: str) -> DataFrame:
     )
 
 
-def _overnight(days: DataFrame, **events: str) -> DataFrame:
-    """Add `<event>_overnight`: 1 if the event happened at the first sighting of the day."""
-    previous = F.lag("closing").over(Window.partitionBy("id").orderBy("day"))
-    counts = (f"if(previous IS NOT NULL AND {e}, 1, 0) AS {n}_overnight" for n, e in events.items())
-    return days.withColumn("previous", previous).selectExpr("*", *counts)
+def _at_openings(periods: DataFrame, **events: str) -> DataFrame:
+    """Add `<event>_at_opening`: 1 if the event happened at the first sighting of the period."""
+    previous = F.lag("closing").over(Window.partitionBy("id").orderBy("period"))
+    counts = (f"int(previous IS NOT NULL AND {e}) AS {n}_at_opening" for n, e in events.items())
+    return periods.withColumn("previous", previous).selectExpr("*", *counts)
 
 
 def price_history(snapshots: DataFrame) -> DataFrame:
     """Each ad's prices as numbered versions, each valid until the next one starts."""
     changed = "asking <> previous"
-    all_days = Window.partitionBy("id").orderBy("day")
-    same_day = Window.partitionBy("id", "day").orderBy("fecha_scrape")
-    sightings = _priced_sightings(snapshots)
-    changes_so_far = F.sum(F.expr("changes + changes_overnight")).over(all_days)
-    days = _overnight(_within_days(sightings, changes=changed), changes=changed).select(
+    all_days = Window.partitionBy("id").orderBy("period")
+    same_day = Window.partitionBy("id", "period").orderBy("fecha_scrape")
+    sightings = _priced_sightings(snapshots, F.expr("date(fecha_scrape)"))
+    changes_so_far = F.sum(F.expr("changes + changes_at_opening")).over(all_days)
+    days = _at_openings(_within_periods(sightings, changes=changed), changes=changed).select(
         "id",
-        "day",
+        "period",
         (1 + changes_so_far - F.col("changes")).alias("opening_version"),
         F.lead("opened_at").over(all_days).alias("next_opening"),
     )
@@ -68,7 +68,7 @@ def price_history(snapshots: DataFrame) -> DataFrame:
                 "next_today": F.lead("fecha_scrape").over(same_day),
             }
         )
-        .join(days, ["id", "day"], "left")
+        .join(days, ["id", "period"], "left")
         .groupBy("id", F.expr("int(opening_version + changes_today) AS version_no"), "asking")
         .agg(
             F.expr("min(fecha_scrape) AS valid_from"),
@@ -79,19 +79,19 @@ def price_history(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def daily_prices(snapshots: DataFrame) -> DataFrame:
-    """Per priced ad and `day`: its first and last price, and the changes between them."""
-    return _within_days(_priced_sightings(snapshots), **_PRICE_CHANGES).drop("opened_at")
+def price_summaries(snapshots: DataFrame, period: Column) -> DataFrame:
+    """Per priced ad and `period` of time: its first and last price, and the changes between."""
+    return _within_periods(_priced_sightings(snapshots, period), **_PRICE_CHANGES).drop("opened_at")
 
 
-def price_changes(days: DataFrame) -> DataFrame:
-    """Each ad's raises, cuts and currency switches and its last price, from its `daily_prices`."""
+def price_changes(summaries: DataFrame) -> DataFrame:
+    """Each ad's raises, cuts, currency switches and last price, from its `price_summaries`."""
     return (
-        _overnight(days, **_PRICE_CHANGES)
+        _at_openings(summaries, **_PRICE_CHANGES)
         .groupBy("id")
         .agg(
-            *(F.expr(f"sum({name} + {name}_overnight) AS {name}") for name in _PRICE_CHANGES),
-            F.expr("max_by(closing, day) AS latest"),
+            *(F.expr(f"sum({name} + {name}_at_opening) AS {name}") for name in _PRICE_CHANGES),
+            F.expr("max_by(closing, period) AS latest"),
         )
         .select("id", *_PRICE_CHANGES, "latest.*")
     )

@@ -32,6 +32,8 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No result waits for a watermark, so old state can leave with the next batch that has rows.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

@@ -12,22 +12,13 @@ from pyspark.sql import functions as F
 
 from rentlens import schemas
 from rentlens.functions.text import first_match, whole_number
-from rentlens.sources import files
+from rentlens.sources import csv_records, files
 
 # A delivery's name is the prefix, the region and the suffix, in which each 0 stands for a digit.
 _PREFIX, _SUFFIX = "datos_scrape_", "00000000_000000.csv"
 _TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{6})?\z"
 _FIELDS = schemas.SNAPSHOT.names
-# Spark's CSV reader fails a whole job on a record with too many fields, so patterns do the cutting.
-# A quote counts only at the start of a field, and an unclosed one runs to the end of the file.
-_IN_QUOTES = '(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_IN_QUOTES}"?)?+[^,\n]*+'
-_RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
-_OPTIONS = {
-    "wholetext": True,
-    "recursiveFileLookup": True,
-    "pathGlobFilter": f"{_PREFIX}?*{_SUFFIX.replace('0', '[0-9]')}",
-}
+_NAMES = f"{_PREFIX}?*{_SUFFIX.replace('0', '[0-9]')}"
 
 QUARANTINE = schemas.struct(file_name=schemas.TEXT, reason=schemas.TEXT, record=schemas.TEXT)
 
@@ -56,38 +47,38 @@ def unpack_deliveries(stored_files: DataFrame, folder: str, *partition_by: str)
     named.select("file_name", "content", *partition_by).foreachPartition(write_files)
 
 
-def read_deliveries(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Every record of the files named `datos_scrape_<region><yyyyMMdd_HHmmss>.csv` in a folder.
+def watch_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The stream of the files that arrive in a folder. Pass each batch to `delivered_records`."""
+    return csv_records.read_texts(spark, folder, _NAMES, streaming=True)
 
-    A file holds one run and is read whole. Its first line that is not blank is the header.
-    Records come typed, with their `file_name` and `region`. A bad one also has its first fault as
-    `reason` and its text as `record`; split them with `good_records` and `bad_records`.
+
+def read_deliveries(
+    spark: SparkSession, folder: str, small_file_bytes: int = csv_records.SMALL_FILE_BYTES
+) -> DataFrame:
+    """The `delivered_records` of a folder's files `datos_scrape_<region><yyyyMMdd_HHmmss>.csv`.
+
+    Files of over `small_file_bytes` are split over tasks, and never held as one value.
+    """
+    return delivered_records(csv_records.read_texts(spark, folder, _NAMES, False, small_file_bytes))
+
+
+def delivered_records(texts: DataFrame) -> DataFrame:
+    """Every record after a file's header, typed, with its `file_name` and `region`.
+
+    A bad one also has its first fault as `reason` and its text as `record`; split them with
+    `good_records` and `bad_records`.
     """
-    reader = spark.readStream.options(**files.FILES_OF_ANY_AGE) if streaming else spark.read
     # Spark escapes the name once more than `unpack_deliveries` did.
-    file_name = _unescape(_unescape(F.col("_metadata.file_name")))
+    file_name = _unescape(_unescape(F.col("file_name")))
     region = f"substr(left(file_name, length(file_name) - {len(_SUFFIX)}), {len(_PREFIX) + 1})"
-    content = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
-    records = F.posexplode(F.regexp_extract_all(content, F.lit(_RECORD), 0))
-    return _validate(
-        reader.load(folder, "text", "value string", **_OPTIONS)
-        .withColumn("file_name", file_name)
-        .select("file_name", F.expr(region).alias("region"), records.alias("record_no", "record"))
-        .where("record_no > 0")
-        .withColumn("record", F.regexp_replace("record", r"\r\z", ""))
-    )
+    records = csv_records.cut_records(texts).withColumn("file_name", file_name)
+    return _validate(records.withColumn("region", F.expr(region)))
 
 
 def _unescape(name: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
-def _unquoted(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, f'(?s)"({_IN_QUOTES})"?(.*)', n) for n in (1, 2))
-    plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(~field.isin("", '"', '""'), F.when(field.startswith('"'), plain).otherwise(field))
-
-
 def _validate(records: DataFrame) -> DataFrame:
     typed = {
         "precio": whole_number("precio"),
@@ -101,12 +92,12 @@ def _validate(records: DataFrame) -> DataFrame:
         f"WHEN {name} IS NULL AND text.{name} IS NOT NULL THEN 'bad_{name}'" for name in typed
     )
     reason = f"""CASE
+        WHEN too_long THEN 'too_long'
         WHEN size(fields) <> {len(_FIELDS)} THEN 'field_count' {unreadable}
         WHEN fecha_scrape IS NULL THEN 'bad_fecha_scrape'
     END"""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"))
     return (
-        records.withColumn("fields", F.transform(fields, _unquoted))
+        records.withColumn("fields", csv_records.split_fields("record"))
         .withColumns({name: F.get("fields", place) for place, name in enumerate(_FIELDS)})
         .withColumns({"text": F.struct(*_FIELDS), **typed})
         .withColumn("reason", F.expr(reason))

@@ -7,16 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rentlens import schemas
+from rentlens.operators import feed
 from rentlens.operators.cards import explode_cards
-from rentlens.operators.feed import FEED_ORDER, run_status
+from rentlens.operators.joins import lookup_join
 from rentlens.operators.pages import RUN, crawled_pages, drop_failed_pages, tag_pages
 from rentlens.schemas import INT, LOCAL_TIME, LONG, TEXT
 from rentlens.settings import CrawlSettings, Region
-from rentlens.sources.tables import KeyedTable
-from rentlens.streaming.sinks import once_per_batch, upsert_into, watch, with_same_days
+from rentlens.sources.scratch import materialize
+from rentlens.sources.tables import KeyedTable, Table
+from rentlens.streaming.memory import HORIZON, History, once_per_batch_with_state, recent_state
+from rentlens.streaming.sinks import upsert_into, watch
 
-FEED_COLUMNS = (*RUN, *FEED_ORDER, "id", "has_anchor")
+FEED_COLUMNS = (*RUN, *feed.FEED_ORDER, "id", "has_anchor")
 
+_AD_IN_RUN = (*RUN, "id")
+# A run's summary is kept at hand until so many batches have brought it no card.
+_IDLE_BATCHES = 3
 _HEALTH_COUNTS = {
     "page_count": "true",
     "transport_errors": "status IS NULL",
@@ -26,10 +32,15 @@ _HEALTH_COUNTS = {
 }
 
 
+def _seen_table(spark: SparkSession, output: str) -> KeyedTable:
+    schema = schemas.struct(region=TEXT, run_ts=LOCAL_TIME, id=TEXT)
+    # No key is ever written twice, so there is nothing to merge.
+    return KeyedTable(spark, f"{output}/seen_ids", schema, _AD_IN_RUN, merge=lambda rows: rows)
+
+
 def seen_ids(spark: SparkSession, output: str) -> DataFrame:
     """The ids that `emit_first_seen` has emitted."""
-    schema = schemas.struct(region=TEXT, run_ts=LOCAL_TIME, id=TEXT)
-    return spark.read.schema(schema).parquet(f"{output}/seen_ids")
+    return _seen_table(spark, output).read()
 
 
 def emit_first_seen(
@@ -38,24 +49,32 @@ def emit_first_seen(
     output: str,
     regions: Sequence[Region],
     settings: CrawlSettings = CrawlSettings(),
-    horizon: str | None = None,
+    horizon: str = HORIZON,
 ) -> DataStreamWriter:
     """Extract the cards of arriving pages, and append each id once per region and run.
 
-    By default pages count however late they are, so the state keeps every id. A `horizon` such as
-    `"30 days"` bounds the state, and ignores pages of runs that much older than the newest.
+    The state store counts the cards of each id, for runs within `horizon` of the newest. An id is
+    new if all its cards are in this batch. Pages of older runs count too: their ids are checked
+    against the stored ones of just those runs.
     """
     pages = crawled_pages(watch(spark, inbox, schemas.SEARCH_PAGES), regions, settings.max_pages)
-    cards = explode_cards(drop_failed_pages(pages).select(*RUN, "html"), settings.layout)
-    ids = cards.where("has_anchor").select(*RUN, "id")
-    if horizon:
-        ids = ids.withColumn("started", F.to_timestamp("run_ts")).withWatermark("started", horizon)
-    return (
-        ids.dropDuplicates()
-        .drop("started")
-        .writeStream.format("parquet")
-        .options(path=f"{output}/seen_ids", checkpointLocation=f"{output}/checkpoint")
-    )
+    bodies = drop_failed_pages(pages).where("run_ts IS NOT NULL").select(*RUN, "html")
+    cards = explode_cards(bodies, settings.layout).where("has_anchor")
+    # Both tiers read this shuffle, so that pages are parsed once.
+    ids = cards.select(*_AD_IN_RUN).repartition(*_AD_IN_RUN)
+    counts = recent_state(ids, _AD_IN_RUN, "run_ts", horizon, F.count("*"))
+    history = History(spark, f"{output}/ids_by_day", ids.schema, "run_ts")
+    seen = _seen_table(spark, output)
+
+    def append_new(arrived: DataFrame, totals: DataFrame, label: str) -> None:
+        judged = materialize(lookup_join(arrived.groupBy(*_AD_IN_RUN).count(), totals, _AD_IN_RUN))
+        late = judged.where("state IS NULL")
+        unseen = lookup_join(late, history.before(label, late[RUN]), _AD_IN_RUN, "left_anti")
+        new = materialize(judged.where("state = count").union(unseen).select(*_AD_IN_RUN))
+        history.add(new, label)
+        seen.upsert(new, label)
+
+    return once_per_batch_with_state(ids, counts, output, seen.log, append_new)
 
 
 def _status_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -68,30 +87,72 @@ def run_statuses(spark: SparkSession, output: str) -> DataFrame:
     return _status_table(spark, output).read()
 
 
+def _touched_runs(arrived: DataFrame, state: DataFrame, open_runs: DataFrame) -> DataFrame:
+    """The runs of a batch with their summaries so far, and whether each `goes_on` from there.
+
+    That takes a run whose ids are in the state store, and which is new or continues in order.
+    """
+    starts = arrived.groupBy(*RUN).agg(
+        F.min(feed.feed_position()).alias("start"), F.count("*").alias("arrivals")
+    )
+    totals = state.where("ad IS NULL").selectExpr(*RUN, "state.cards AS total")
+    goes_on = F.expr("total IS NOT NULL AND coalesce(total = arrivals OR last < start, false)")
+    runs = lookup_join(lookup_join(starts, totals, RUN), open_runs, RUN)
+    return runs.select(*feed.RUN_SUMMARY.names, goes_on.alias("goes_on"))
+
+
+def _cards_to_scan(
+    arrived: DataFrame, state: DataFrame, runs: DataFrame, earlier: DataFrame
+) -> DataFrame:
+    """With `fresh`: the arrived cards of the runs that go on, and all cards of the others."""
+    routed = lookup_join(arrived, runs.select(*RUN, "goes_on"), RUN).distinct()
+    firsts = state.where("ad IS NOT NULL").select(*RUN, "ad.id", "state.first")
+    fresh = (F.col("first") == feed.feed_position()).alias("fresh")
+    next_cards = lookup_join(routed.where("goes_on"), firsts, _AD_IN_RUN)
+    whole_runs = routed.where("NOT goes_on").drop("goes_on").unionByName(earlier).distinct()
+    return next_cards.select(*arrived.columns, fresh).unionByName(feed.mark_fresh(whole_runs))
+
+
 def track_early_stop(
     spark: SparkSession,
     inbox: str,
     output: str,
     regions: Sequence[Region],
     stop_after: int = CrawlSettings.stop_after_repeats,
+    horizon: str = HORIZON,
 ) -> DataStreamWriter:
     """Keep each run's count of kept cards and its stop page current as cards arrive.
 
-    A late page can move or lift a stop, so a run is judged again from all its cards. These are
-    stored by day rather than in one state value per run, which a long run would outgrow.
+    The state store has an entry per seen id, and a small table the repeat counters of the open
+    runs. So cards that arrive in order cost the same however long their run is. A late page can
+    move or lift a stop. Then, and for a run that has paused or is older than `horizon`, that run
+    alone is judged again from its stored cards.
     """
-    cards = (
-        watch(spark, inbox, schemas.LISTING_CARDS)
-        .where("has_anchor AND run_ts IS NOT NULL")
-        .selectExpr(*FEED_COLUMNS, "date(run_ts) AS day")
-    )
+    cards = watch(spark, inbox, schemas.LISTING_CARDS).where("has_anchor AND run_ts IS NOT NULL")
+    cards = cards.select(*FEED_COLUMNS).drop("has_anchor")
+    # Each card counts for its ad, and under a null `ad` for its whole run.
+    entries = cards.withColumn("ad", F.expr("explode(array(struct(id), NULL))"))
+    seen = F.struct(F.min(feed.feed_position()).alias("first"), F.count("*").alias("cards"))
+    history = History(spark, f"{output}/cards", cards.schema, "run_ts")
+    open_runs = Table(spark, f"{output}/open_runs", schemas.struct(*feed.RUN_SUMMARY, idle=INT))
     statuses = _status_table(spark, output)
 
-    def update(batch: DataFrame, label: str) -> None:
-        affected = with_same_days(batch, f"{output}/cards", RUN)
-        statuses.upsert(run_status(affected, regions, stop_after), label)
-
-    return once_per_batch(cards, output, statuses.log, update)
+    def update(arrived: DataFrame, state: DataFrame, label: str) -> None:
+        were_open = open_runs.read()
+        runs = materialize(_touched_runs(arrived, state, were_open))
+        earlier = history.before(label, runs.where("NOT goes_on")[RUN])
+        marked = materialize(_cards_to_scan(arrived, state, runs, earlier))
+        summaries = feed.summarize_marked(marked, stop_after, runs.where("goes_on AND cards > 0"))
+        waiting = were_open.withColumn("idle", F.col("idle") + 1).where(f"idle <= {_IDLE_BATCHES}")
+        untouched = lookup_join(waiting, runs[RUN], RUN, "left_anti")
+
+        history.add(arrived, label)
+        stored = open_runs.replace(summaries.withColumn("idle", F.lit(0)).unionByName(untouched))
+        open_runs.expire()
+        statuses.upsert(feed.run_status(stored.where("idle = 0"), regions), label)
+
+    recent = recent_state(entries, [*RUN, "ad"], "run_ts", horizon, seen)
+    return once_per_batch_with_state(cards, recent, output, statuses.log, update)
 
 
 def _health_table(spark: SparkSession, output: str) -> KeyedTable:

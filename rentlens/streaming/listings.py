@@ -8,24 +8,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rentlens import schemas
+from rentlens.functions.dates import hour_start
 from rentlens.functions.geography import MAP_UNIT, map_unit, place_keys
 from rentlens.functions.measures import rounded_price_per_m2
 from rentlens.operators.cleaning import clean_rows, repair_listings
 from rentlens.operators.currency import convert_price
-from rentlens.operators.history import daily_prices, price_changes
-from rentlens.operators.joins import attach
+from rentlens.operators.history import price_changes, price_summaries
+from rentlens.operators.joins import attach, lookup_join
 from rentlens.operators.regression import line_statistics, with_points
 from rentlens.operators.snapshots import to_raw_listings
 from rentlens.operators.valuation import place_norms
 from rentlens.schemas import DOUBLE, LOCAL_TIME, LONG, TEXT, UNIT_PRICE
 from rentlens.settings import DOLLARS, CleaningSettings, PlaceRule, RuleBook
 from rentlens.sources import deliveries
+from rentlens.sources.scratch import materialize
 from rentlens.sources.tables import KeyedTable, Table
-from rentlens.streaming.sinks import once_per_batch, upsert_into, watch, with_same_days
+from rentlens.streaming.memory import HORIZON, History, once_per_batch_with_state, recent_state
+from rentlens.streaming.sinks import once_per_batch, upsert_into, watch
 
 PRICE_COLUMNS = ("id", "fecha_scrape", "precio", "moneda")
 
 _CLEANED = schemas.struct(*schemas.CLEAN_LISTINGS, region=TEXT, fecha_scrape=LOCAL_TIME)
+_ALERT = schemas.struct(id=LONG, first_bargain_at=LOCAL_TIME, lowest_price_per_m2=UNIT_PRICE)
 
 
 def ingest_deliveries(
@@ -38,16 +42,12 @@ def ingest_deliveries(
     """Append arriving CSV files: good records, transformed, to a table; the bad to `quarantine`."""
     table, quarantine = Table(spark, f"{output}/{table_name}"), Table(spark, f"{output}/quarantine")
 
-    def append(records: DataFrame, label: str) -> None:
-        records.persist()
-        try:
-            quarantine.append(deliveries.bad_records(records), label)
-            table.append(transform(deliveries.good_records(records)), label)
-        finally:
-            records.unpersist()
+    def append(texts: DataFrame, label: str) -> None:
+        records = materialize(deliveries.delivered_records(texts))
+        quarantine.append(deliveries.bad_records(records), label)
+        table.append(transform(deliveries.good_records(records)), label)
 
-    records = deliveries.read_deliveries(spark, inbox, streaming=True)
-    return once_per_batch(records, output, table, append)
+    return once_per_batch(deliveries.watch_deliveries(spark, inbox), output, table, append)
 
 
 def cleaned_snapshots(spark: SparkSession, output: str) -> DataFrame:
@@ -71,9 +71,12 @@ def clean_snapshots(
     return ingest_deliveries(spark, inbox, output, "listings", clean)
 
 
+def _one_per_ad(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy("id").agg(*(F.min(name).alias(name) for name in _ALERT.names[1:]))
+
+
 def _alert_table(spark: SparkSession, output: str) -> KeyedTable:
-    schema = schemas.struct(id=LONG, first_bargain_at=LOCAL_TIME, lowest_price_per_m2=UNIT_PRICE)
-    return KeyedTable(spark, f"{output}/alerts", schema, ["id"])
+    return KeyedTable(spark, f"{output}/alerts", _ALERT, ["id"], merge=_one_per_ad)
 
 
 def bargain_alerts(spark: SparkSession, output: str) -> DataFrame:
@@ -94,6 +97,7 @@ def alert_on_bargains(
     """Keep one alert per arriving ad whose rent per m² is well below its neighborhood's norm.
 
     The two limits are shares of the norm, which is taken from `published` when the job starts.
+    An ad's alerts merge in the stored table, so the stream itself keeps no state.
     """
     raw = to_raw_listings(watch(spark, inbox, schemas.SNAPSHOT_ROWS), "fecha_scrape")
     listings = (
@@ -105,45 +109,58 @@ def alert_on_bargains(
         attach(listings, place_norms(published), place_keys(), "inner")
         .where(F.col("price_per_m2") >= F.col("norm") * believable_from)
         .where(F.col("price_per_m2") < F.col("norm") * cheap_below)
-        .groupBy("id")
-        .agg(
-            F.min("fecha_scrape").alias("first_bargain_at"),
-            F.min("price_per_m2").alias("lowest_price_per_m2"),
-        )
+        .select("id", "fecha_scrape", "price_per_m2")
+        .toDF(*_ALERT.names)
     )
-    return upsert_into(alerts, output, _alert_table(spark, output))
+    table = _alert_table(spark, output)
+
+    def update(batch: DataFrame, label: str) -> None:
+        table.upsert(_one_per_ad(batch), label)
+
+    return once_per_batch(alerts, output, table.log, update)
 
 
-def _daily_prices_table(spark: SparkSession, output: str) -> KeyedTable:
+def _hourly_prices_table(spark: SparkSession, output: str) -> KeyedTable:
     price = schemas.struct(precio=LONG, moneda=TEXT)
     counts = dict.fromkeys(("raises", "cuts", "currency_switches"), LONG)
-    schema = schemas.struct(id=TEXT, day=schemas.DATE, asking=price, closing=price, **counts)
-    return KeyedTable(spark, f"{output}/daily_prices", schema, ["id", "day"])
+    schema = schemas.struct(id=TEXT, period=LOCAL_TIME, asking=price, closing=price, **counts)
+    return KeyedTable(spark, f"{output}/hourly_prices", schema, ["id", "period"])
 
 
 def repriced_ads(spark: SparkSession, output: str) -> DataFrame:
-    """The ads for which `follow_price_changes` has seen any change, summed over their days."""
-    changes = price_changes(_daily_prices_table(spark, output).read())
+    """The ads for which `follow_price_changes` has seen any change, summed over their hours."""
+    changes = price_changes(_hourly_prices_table(spark, output).read())
     return changes.where("raises + cuts + currency_switches > 0")
 
 
-def follow_price_changes(spark: SparkSession, inbox: str, output: str) -> DataStreamWriter:
+def follow_price_changes(
+    spark: SparkSession, inbox: str, output: str, horizon: str = HORIZON
+) -> DataStreamWriter:
     """Keep each ad's raises, cuts and currency switches current, in scrape order.
 
-    A late row can fall anywhere in an ad's history. So an ad is stored as one summary per day, and
-    a batch redoes only the summaries of its own ads and days, from the prices of those days.
+    A late row can fall anywhere in an ad's history. So an ad is stored as one summary per hour,
+    and a batch redoes only those of its own ads and hours. Their different prices come from the
+    state store or, for hours a `horizon` older than the newest, from the stored rows of the hour.
     """
+    key, hour = ["id", "period"], hour_start("fecha_scrape")
     prices = (
         watch(spark, inbox, schemas.SNAPSHOT_ROWS)
         .where("id IS NOT NULL AND precio IS NOT NULL AND fecha_scrape IS NOT NULL")
-        .selectExpr(*PRICE_COLUMNS, "date(fecha_scrape) AS day")
+        .select(*PRICE_COLUMNS, hour.alias("period"))
     )
-    days = _daily_prices_table(spark, output)
-
-    def update(batch: DataFrame, label: str) -> None:
-        days.upsert(daily_prices(with_same_days(batch, f"{output}/prices", ["id"])), label)
-
-    return once_per_batch(prices, output, days.log, update)
+    history = History(spark, f"{output}/prices", prices.schema, "period")
+    hours = _hourly_prices_table(spark, output)
+
+    def update(arrived: DataFrame, state: DataFrame, label: str) -> None:
+        late = lookup_join(arrived, state[key], key, "left_anti")
+        old = late.union(history.before(label, late[key]))
+        history.add(arrived, label)
+        sightings = state.selectExpr(*key, "inline(state)").unionByName(old)
+        hours.upsert(price_summaries(sightings, hour), label)
+
+    asked = F.collect_set(F.struct(*PRICE_COLUMNS[1:]))
+    recent = recent_state(prices, key, "period", horizon, asked)
+    return once_per_batch_with_state(prices, recent, output, hours.log, update)
 
 
 def _line_table(spark: SparkSession, output: str) -> KeyedTable:

@@ -4,20 +4,17 @@ Jobs return a `DataStreamWriter`. Pass it to `follow` to keep it running, or to
 scheduler. Its checkpoint lies in the job's output folder, so it always goes on where it stopped.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from rentlens.operators.joins import lookup_join
 from rentlens.session import tuned_for_streams
 from rentlens.sources.files import FILES_OF_ANY_AGE
-from rentlens.sources.scratch import materialize
-from rentlens.sources.small import collect_at_most
+from rentlens.sources.scratch import scratch_scope
 from rentlens.sources.tables import KeyedTable, Table
 
-_MAX_DAYS = 366_000
 _EXPIRE_EVERY = 100
 
 
@@ -33,8 +30,9 @@ def once_per_batch(
     """Call `write(batch, label)` for each micro-batch that `last_table` has not yet committed.
 
     Spark replays the batch that was in flight at a stop. `write` must commit `last_table` last,
-    under the label, and must be safe to repeat up to that point. Now and then a running stream
-    removes the versions of that table that it has written and superseded twice.
+    under the label, and must be safe to repeat up to that point. Its scratch tables last for the
+    one batch. Now and then a running stream removes the parts of `last_table` that it has written
+    and superseded twice.
     """
 
     def take(batch: DataFrame, batch_id: int) -> None:
@@ -43,7 +41,8 @@ def once_per_batch(
             # The state of a stateful stream advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            write(batch, label)
+            with scratch_scope():
+                write(batch, label)
             if batch_id % _EXPIRE_EVERY == _EXPIRE_EVERY - 1:
                 last_table.expire(keep=1)
 
@@ -51,23 +50,6 @@ def once_per_batch(
     return writer.outputMode("update").foreachBatch(take)
 
 
-def with_same_days(batch: DataFrame, history: str, key: Sequence[str]) -> DataFrame:
-    """Add a batch to a history folder, and return all rows there of the batch's `key` and `day`.
-
-    The folder is divided by `day`, and only the batch's days are listed and read, so the work does
-    not grow with the history. A replayed batch is stored twice: the caller must ignore repeats.
-    """
-    spark, batch = batch.sparkSession, materialize(batch)
-    batch.hint("rebalance", "day").write.parquet(history, mode="append", partitionBy="day")
-    days = collect_at_most(batch.selectExpr("string(day)").distinct(), _MAX_DAYS, "days in a batch")
-    if not days:
-        return batch
-    stored = spark.read.schema(batch.schema).option("basePath", history)
-    touched = batch.select(*key, "day").distinct()
-    rows = stored.parquet(*(f"{history}/day={day}" for (day,) in days))
-    return lookup_join(rows, touched, touched.columns, "inner")
-
-
 def upsert_into(updates: DataFrame, output: str, table: KeyedTable) -> DataStreamWriter:
     """Keep `table` equal to a streaming aggregate, writing only the groups that a batch changed."""
     return once_per_batch(updates, output, table.log, table.upsert)

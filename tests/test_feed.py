@@ -1,14 +1,18 @@
 import random
 from datetime import datetime
+from functools import partial
 
 import pytest
 
 from rentlens import defaults, schemas
 from rentlens.operators import feed
-from tests.support import assert_same_rows, frame
+from rentlens.queries import extraction_sql
+from rentlens.sources.tables import load
+from tests.support import assert_same_rows, assert_same_table, frame, own_stages, run_sql
 
 WORKED = {"ABCABCABD": "ABC", "ABAAAACAAAAD": "ABCD", "AAAAAAB": "A", "AAAAAB": "AB", "A": "A"}
-OPERATORS = [feed.first_seen_cards, feed.trim_capped_runs]
+IN_STRETCHES = partial(feed.first_seen_cards, cards_per_task=6)
+OPERATORS = [feed.first_seen_cards, IN_STRETCHES, feed.trim_capped_runs]
 
 
 def cards_of(spark, runs: dict[str, str]):
@@ -70,3 +74,40 @@ def test_streaks_carry_across_partitions(spark, seed, length, stop_after):
         feed.summarize_runs(cards, stop_after).select("region", "kept_ids", "longest_streak"),
         [(region, len(kept), longest) for region, (kept, longest) in expected.items()],
     )
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_summary_goes_on_from_any_page(spark):
+    draw = random.Random(5)
+    runs = {str(n): "".join(draw.choices("AAAAAAAAABCDEFG", k=24)) for n in range(60)}
+    cards = cards_of(spark, runs)
+    marked = feed.mark_fresh(cards)
+    summaries = None
+    for pages in ("page_no <= 2", "page_no = 3", "page_no > 3"):
+        stored = feed.summarize_marked(marked.where(pages), begun=summaries).toArrow()
+        summaries = spark.createDataFrame(stored, feed.RUN_SUMMARY)
+    assert sorted(summaries.collect()) == sorted(feed.summarize_runs(cards).collect())
+
+
+def test_short_and_long_runs_together_match_the_sql(spark, awkward_dir):
+    cards = load(spark, awkward_dir, "listing_cards")
+    kept = feed.first_seen_cards(cards, defaults.REGIONS, cards_per_task=30)
+    assert_same_table(kept, run_sql(extraction_sql.FIRST_SEEN_CARDS, awkward_dir))
+
+
+def test_a_log_with_a_huge_run_is_read_twice_too(spark, tmp_path, many_partitions):
+    # Every other card is a banner, so that only the log itself has this many rows.
+    size = 120_000
+    spark.range(size).selectExpr(
+        "id AS card_id",
+        "if(id < 100000, 'huge', string(id DIV 50)) AS region",
+        "TIMESTAMP_NTZ '2025-09-01' AS run_ts",
+        "int(id DIV 50) AS page_no",
+        "int(id % 50) AS card_pos",
+        "id % 2 = 0 AS has_anchor",
+        "string(id % 90000) AS id",
+    ).write.parquet(f"{tmp_path}/log")
+    log = spark.read.parquet(f"{tmp_path}/log")
+    with own_stages(spark) as stages:
+        assert feed.first_seen_cards(log, (), cards_per_task=1_000).count() == 45_000 + 10_000
+    assert sum(stage.inputRecords() == size for stage in stages()) == 2

@@ -2,6 +2,9 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from functools import partial
+from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,21 +13,25 @@ from pyspark.errors import StreamingQueryException
 from rentlens import schemas
 from rentlens.defaults import REGIONS, RULES
 from rentlens.queries import cleaning_sql, snapshots_sql, streams_sql
+from rentlens.session import tuned_for_streams
 from rentlens.sources.rules import read_place_rules
 from rentlens.sources.tables import KeyedTable, Table, load
-from rentlens.streaming import crawl, listings
+from rentlens.streaming import crawl, listings, memory
 from rentlens.streaming.sinks import catch_up, follow
 from tests import brute_force, markup
 from tests.support import (
     arrow_table,
     assert_same_rows,
     assert_same_table,
+    frame,
     rows_moved,
     run_sql,
     stop_after,
     stored_rows,
 )
 
+MONDAY = datetime(2025, 9, 1, 8)
+
 
 def first_sightings(data_dir: str) -> set[tuple]:
     cards = [card for card in brute_force.cards(data_dir) if card["outcome"] in ("ok", "repeat")]
@@ -34,7 +41,36 @@ def first_sightings(data_dir: str) -> set[tuple]:
 def deliver(inbox, rows, table: str) -> None:
     inbox.mkdir(exist_ok=True)
     file = inbox / f"{len(list(inbox.iterdir()))}.parquet"
-    pq.write_table(arrow_table(rows, schemas.BY_TABLE[table]), file)
+    pq.write_table(arrow_table(rows, schemas.BY_TABLE[table]), inbox / "_unfinished")
+    (inbox / "_unfinished").rename(file)
+
+
+def page_of(ids, run_ts: datetime, page_no: int = 1) -> list[dict]:
+    html = markup.page({"id": ad} for ad in ids)
+    return [{"url": markup.url("lanus", page_no), "html": html, "status": 200, "run_ts": run_ts}]
+
+
+def cards_of(ids, run_ts: datetime, page_no: int) -> list[dict]:
+    page = {"region": "caba", "run_ts": run_ts, "page_no": page_no, "has_anchor": True}
+    return [{**page, "card_id": 0, "card_pos": n, "id": ad} for n, ad in enumerate(ids)]
+
+
+def prices_of(ids, scraped: datetime, price: int) -> list[dict]:
+    return [{"id": ad, "fecha_scrape": scraped, "precio": price} for ad in ids]
+
+
+def feed_batches(spark, inbox: Path, job, table: str, batches):
+    """Keep one query running, and give its progress after each batch."""
+    inbox.mkdir()
+    with tuned_for_streams(spark):
+        query = job().start()
+    try:
+        for rows in batches:
+            deliver(inbox, rows, table)
+            query.processAllAvailable()
+            yield next(p for p in reversed(query.recentProgress) if p.numInputRows)
+    finally:
+        query.stop()
 
 
 @pytest.mark.query("stream_first_seen")
@@ -64,14 +100,107 @@ def test_first_seen_emits_nothing_twice_across_restarts(spark, awkward_dir, tmp_
     assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
 
 
-def test_a_horizon_ignores_pages_of_much_older_runs(spark, tmp_path):
+def test_old_runs_leave_the_state_and_their_late_pages_still_count_once(spark, tmp_path):
+    weeks = [MONDAY + timedelta(weeks=n) for n in range(4)]
+    pages = [page_of(["a", "b", None], week) for week in weeks]
+    pages += [page_of(["b", None, "late", "late"], MONDAY)] * 2
     inbox, output = tmp_path / "inbox", str(tmp_path)
-    for ad, age in (("new", 0), ("new", 0), ("late", 5), ("too late", 50)):
-        page = {"url": markup.url("lanus", 1), "html": markup.page([{"id": ad}]), "status": 200}
-        deliver(inbox, [{**page, "run_ts": datetime(2025, 12, 1) - timedelta(age)}], "search_pages")
-        job = crawl.emit_first_seen(spark, str(inbox), output, REGIONS, horizon="30 days")
-        catch_up(spark, job)
-    assert_same_rows(crawl.seen_ids(spark, output).select("id"), [("new",), ("late",)])
+    job = partial(crawl.emit_first_seen, spark, str(inbox), output, REGIONS, horizon="1 day")
+    for progress in feed_batches(spark, inbox, job, "search_pages", pages):
+        assert progress.numInputRows == 1, "a page must be read and parsed once"
+        assert progress.stateOperators[0].numRowsTotal <= 6
+    expected = [(week, ad) for week in weeks for ad in ("a", "b", None)] + [(MONDAY, "late")]
+    assert_same_rows(crawl.seen_ids(spark, output).select("run_ts", "id"), expected)
+
+
+def test_a_streak_carries_across_batches_and_a_late_page_lifts_its_stop(spark, tmp_path):
+    later = [MONDAY + timedelta(weeks=n) for n in (5, 6)]
+    steps = [
+        (cards_of("ABAB", MONDAY, 1), (2, None)),
+        (cards_of("A", MONDAY, 3), (2, None)),
+        (cards_of("BAC", MONDAY, 5), (2, 5)),
+        (cards_of("DA", MONDAY, 2) + cards_of("Z", later[0], 1), (4, None)),
+        (cards_of("Z", later[1], 1), (4, None)),
+        # By now the run has left the state store.
+        (cards_of("D", MONDAY, 4), (3, 5)),
+    ]
+    inbox, output = tmp_path / "inbox", str(tmp_path)
+    job = partial(crawl.track_early_stop, spark, str(inbox), output, REGIONS)
+    statuses = [
+        crawl.run_statuses(spark, output).sort("run_ts").first()[2:]
+        for _ in feed_batches(spark, inbox, job, "listing_cards", [cards for cards, _ in steps])
+    ]
+    assert statuses == [status for _, status in steps]
+
+
+def test_a_price_that_comes_weeks_late_takes_its_place_within_its_hour(spark, tmp_path):
+    def price(amount: int, **after: int) -> list[dict]:
+        return prices_of("a", MONDAY + timedelta(**after), amount)
+
+    batches = [price(5), price(6, minutes=20) + price(6, weeks=5), price(6, weeks=6)]
+    inbox, output = tmp_path / "inbox", str(tmp_path)
+    job = partial(listings.follow_price_changes, spark, str(inbox), output)
+    *_, last = feed_batches(spark, inbox, job, "snapshot_rows", [*batches, price(9, minutes=10)])
+    assert last.stateOperators[0].numRowsDroppedByWatermark == 1
+    assert_same_rows(listings.repriced_ads(spark, output), [("a", 1, 1, 0, 6, None)])
+
+
+def busy_day(spark, folder: Path, name: str, n_batches: int) -> list[tuple[int, int]]:
+    """Per batch of a day with one endless run and many short ones: rows moved, scratch folders."""
+    table, job, rows_of = {
+        "first_seen": ("search_pages", partial(crawl.emit_first_seen, regions=REGIONS), page_of),
+        "early_stop": ("listing_cards", partial(crawl.track_early_stop, regions=REGIONS), cards_of),
+        "price_changes": ("snapshot_rows", listings.follow_price_changes, prices_of),
+    }[name]
+    batches = [
+        rows_of(["paid", f"ad {n}"], MONDAY, n + 1)
+        + rows_of("ab", MONDAY + timedelta(seconds=n + 2), 2)
+        + rows_of("bc", MONDAY + timedelta(seconds=n + 1), 1)
+        for n in range(n_batches)
+    ]
+    spark = spark.newSession()
+    start = partial(job, spark, f"{folder}/inbox", str(folder))
+    own_scratch = {
+        "spark.sql.legacy.setCommandRejectsSparkCoreConfs": False,
+        "spark.checkpoint.dir": folder / "scratch",
+    }
+    for setting, value in own_scratch.items():
+        spark.conf.set(setting, str(value))
+    with rows_moved(spark) as moved:
+        fed = feed_batches(spark, folder / "inbox", start, table, batches)
+        return [(moved(), len(list((folder / "scratch").iterdir()))) for _ in fed]
+
+
+@pytest.mark.parametrize("name", ["first_seen", "early_stop", "price_changes"])
+def test_the_batches_of_one_day_cost_the_same_and_leave_no_scratch(spark, tmp_path, name):
+    rows, scratch_folders = zip(*busy_day(spark, tmp_path, name, n_batches=8), strict=True)
+    assert 0 < rows[-1] == rows[-2] == rows[-3] and not any(scratch_folders)
+
+
+@pytest.mark.parametrize("pushed_times", [0, 10])
+def test_history_gives_only_other_batches_rows_of_the_keys(spark, tmp_path, pushed_times):
+    schema = schemas.struct(id=schemas.TEXT, fecha_scrape=schemas.LOCAL_TIME, precio=schemas.LONG)
+    history, soon = memory.History(spark, str(tmp_path), schema, "fecha_scrape"), timedelta(0, 0, 1)
+    history.add(frame(spark, prices_of(["a", "b", None], MONDAY, 1), schema), "first")
+    history.add(frame(spark, prices_of("a", MONDAY + soon, 2), schema), "second")
+    history.add(frame(spark, prices_of("a", MONDAY, 3), schema), "replayed")
+    wanted = prices_of(["a", None], MONDAY, 0) + prices_of("a", MONDAY + timedelta(1), 0)
+    with mock.patch.object(memory, "_MAX_PUSHED_TIMES", pushed_times):
+        found = history.before("replayed", frame(spark, wanted, schema).drop("precio"))
+    assert_same_rows(found, [("a", MONDAY, 1), (None, MONDAY, 1)])
+
+
+def test_a_late_page_is_emitted_once_despite_a_stop(spark, tmp_path):
+    def run(*ids: str, weeks: int = 0) -> None:
+        deliver(tmp_path / "inbox", page_of(ids, MONDAY + timedelta(weeks=weeks)), "search_pages")
+        catch_up(spark, crawl.emit_first_seen(spark, f"{tmp_path}/inbox", str(tmp_path), REGIONS))
+
+    run("a", weeks=5)
+    run("b", weeks=6)
+    with stop_after(memory.History, "add"), pytest.raises(StreamingQueryException, match="Stopped"):
+        run("late")
+    run("late")
+    assert_same_rows(crawl.seen_ids(spark, str(tmp_path)).select("id"), zip(["a", "b", "late"]))
 
 
 @pytest.mark.parametrize(
