@@ -16,7 +16,7 @@ from rentlens.operators.cards import read_cards, to_snapshot
 from rentlens.operators.feed import trim_capped_runs
 from rentlens.operators.pages import PAGE, crawled_pages, mark_repeats, was_fetched
 from rentlens.settings import CrawlSettings, Region
-from rentlens.sources import files, snapshot_csv
+from rentlens.sources import snapshot_csv
 from rentlens.sources.scratch import materialize
 from rentlens.sources.snapshot_csv import OUTPUT
 from rentlens.sources.tables import KeyedTable, fingerprint
@@ -72,19 +72,18 @@ def _write_runs(
         *PAGE, "run", "page_id", "url", "status", "fetched", "if(fetched, html, NULL) AS html"
     )
     parsed = materialize(read_cards(bodies, settings.layout))
-    usable = mark_repeats(parsed).where("fetched AND NOT is_repeat")
+    pages = mark_repeats(parsed).withColumn("usable", F.expr("fetched AND NOT is_repeat"))
 
-    # A late page can take all listings from a run that was written before.
-    runs = parsed.select(*OUTPUT).distinct()
-    with_listings = usable.where("array_contains(cards.has_anchor, true)")
-    snapshot_csv.empty_outputs(runs.join(with_listings, list(OUTPUT), "left_anti"), folder)
-    cards = usable.selectExpr(*PAGE, "inline(cards)")
+    # Runs without listings are named too, as a late page can empty a run that was written before.
+    has_rows = F.expr("max(usable AND array_contains(cards.has_anchor, true)) AS has_rows")
+    runs = materialize(pages.groupBy(*OUTPUT).agg(has_rows))
+    cards = pages.where("usable").selectExpr(*PAGE, "inline(cards)")
     kept = trim_capped_runs(cards, regions, settings.stop_after_repeats)
-    snapshot_csv.write_snapshots(to_snapshot(kept, settings.host), folder, grouped_by_run=True)
+    snapshot_csv.replace_runs(to_snapshot(kept, settings.host), runs, folder)
 
     failed = parsed.where("NOT fetched").select(*OUTPUT, "page_no", "page_id", "url", "status")
     report = _failure_report(spark, output)
-    report.upsert(failed.unionByName(runs, allowMissingColumns=True), "attempt")
+    report.upsert(failed.unionByName(runs[OUTPUT], allowMissingColumns=True), "attempt")
     log.info("wrote snapshots to %s; failed pages are listed in %s", folder, report.log.path)
 
 
@@ -141,8 +140,7 @@ def resume_extraction(
         made_from.alias("made_from"), F.min("page_id").alias("first_page_id")
     )
     open_runs = materialize(runs.join(record.read(), _FINISHED.names, "left_anti"))
-    if open_runs.isEmpty():
-        files.make_folder(spark, f"{output}/snapshots")
+    if record.log.last() and open_runs.isEmpty():
         log.info("all runs in %s are finished", output)
     else:
         to_extract = _pages_of(crawled, open_runs) if record.log.last() else crawled

@@ -1,17 +1,31 @@
-"""The snapshot folder: CSV under `region=<region>/run=<run_stamp>`, one output per run."""
+"""The snapshot folder: one CSV output per run, and a record of which output is each run's current.
 
-from pyspark.sql import DataFrame, SparkSession
+A write goes to a new folder, as `version=<name>/region=<region>/run=<run_stamp>`, and then adds its
+runs to the record `_runs`. That one commit replaces all its runs at once, however many they are.
+Nothing is renamed into an old output or deleted, so a run can be replaced by no output at all.
+"""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlens import schemas
 from rentlens.functions.dates import run_stamp
+from rentlens.operators.joins import attach
+from rentlens.schemas import FLAG, INT, TEXT
 from rentlens.session import configured, listing_per_core
-from rentlens.sources import files
+from rentlens.sources.scratch import materialize
+from rentlens.sources.small import collect_at_most
+from rentlens.sources.tables import Commit, Table
 
 OUTPUT = ("region", "run")
 
+_RECORD = schemas.struct(region=TEXT, run=TEXT, has_rows=FLAG, version=TEXT, write_no=INT)
+_MAX_VERSIONS = 1_000_000
 # Doubled quotes and line breaks inside fields. A fixed `lineSep` keeps carriage returns as data.
 _OPTIONS = {
+    "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
@@ -23,53 +37,87 @@ _OPTIONS = {
 }
 _WRITE_OPTIONS = {
     **_OPTIONS,
-    "partitionOverwriteMode": "dynamic",
     "maxRecordsPerFile": 500_000,
+    # Tasks move their own files into place, in parallel. That is safe here: a retried task writes
+    # the same names, and nobody reads the version before the record names it.
+    "mapreduce.fileoutputcommitter.algorithm.version": 2,
+    "mapreduce.fileoutputcommitter.task.cleanup.enabled": True,
     # On a local disk, write no hidden checksum files: they make a CSV unreadable once it is edited.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
 }
 # A run has few bytes but costs a folder and a file, so even small partitions are worth a task.
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-# The columns of Spark's file listing source. It opens no file unless `content` is selected.
-_LISTING = (
-    "path string, modificationTime timestamp, length bigint, content binary,"
-    " region string, run string"
-)
 
 
-def _replace_outputs(rows: DataFrame, folder: str, header: bool) -> None:
-    writer = rows.write.partitionBy(*OUTPUT).mode("overwrite")
-    with configured(rows.sparkSession, _SMALL_TASKS):
-        writer.options(header=header, **_WRITE_OPTIONS).csv(folder)
+def _record(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, f"{folder}/_runs", _RECORD)
+
+
+def _version(commit: Commit) -> str:
+    return f"{commit.number:06d}-{commit.label}"
+
+
+def _with_run(snapshots: DataFrame) -> DataFrame:
+    run = run_stamp("fecha_scrape").alias("run")
+    return snapshots.select(*schemas.REGIONAL_SNAPSHOT.names, run)
+
+
+def replace_runs(snapshots: DataFrame, runs: DataFrame, folder: str) -> None:
+    """Make `snapshots` the output of `runs`: each `region` and `run` once, with `has_rows`.
+
+    Each task writes a file for each run that it holds, so the rows should come grouped by run.
+    """
+    spark = snapshots.sparkSession
+    with _record(spark, folder).transaction(uuid.uuid4().hex[:8], append=True) as commit:
+        version = _version(commit)
+        writer = _with_run(snapshots).write.partitionBy(*OUTPUT).options(**_WRITE_OPTIONS)
+        with configured(spark, _SMALL_TASKS):
+            writer.csv(f"{folder}/version={version}")
+        # A path cannot tell an empty name from a missing one.
+        entries = runs.selectExpr(
+            "nullif(region, '')", "run", "has_rows", f"'{version}'", str(commit.number)
+        )
+        entries.toDF(*_RECORD.names).write.parquet(commit.path)
 
 
-def write_snapshots(snapshots: DataFrame, folder: str, grouped_by_run: bool = False) -> None:
+def write_snapshots(snapshots: DataFrame, folder: str) -> None:
     """Write the 13 snapshot columns of each run, replacing those runs and leaving all others.
 
-    A run is usually one file. Rebalancing splits an outsized run over several tasks and files;
-    it is skipped for rows that are already `grouped_by_run` in tasks of a bounded size.
+    A run is usually one file. Rebalancing splits an outsized run over several tasks and files.
     """
-    run = run_stamp("fecha_scrape").alias("run")
-    rows = snapshots.select(*schemas.REGIONAL_SNAPSHOT.names, run)
-    grouped = rows if grouped_by_run else rows.hint("rebalance", *OUTPUT)
-    _replace_outputs(grouped, folder, header=True)
+    runs = _with_run(snapshots).select(*OUTPUT).distinct().withColumn("has_rows", F.lit(True))
+    replace_runs(snapshots.hint("rebalance", "region", "fecha_scrape"), runs, folder)
 
 
-def empty_outputs(runs: DataFrame, folder: str) -> None:
-    """Reduce the outputs of the given `region` and `run` pairs to a header, where they exist."""
-    spark = runs.sparkSession
-    if not files.exists(spark, folder) or runs.isEmpty():
-        return
-    with listing_per_core(spark):
-        listing = spark.read.format("binaryFile").schema(_LISTING).load(folder)
-    written = runs.join(listing, list(OUTPUT), "left_semi")
-    header = {name: F.lit(name) for name in schemas.SNAPSHOT.names}
-    _replace_outputs(written.withColumns(header), folder, header=False)
+def outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """The `version`, `region` and `run` of every committed output, and whether it `is_current`.
+
+    No reader needs the others any more, so storage tools may delete them.
+    """
+    newest = F.max("write_no").over(Window.partitionBy(*OUTPUT))
+    judged = _record(spark, folder).read().withColumn("is_current", F.col("write_no") == newest)
+    return judged.where("has_rows").select("version", *OUTPUT, "is_current")
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """All rows of a snapshot folder with their region, as written but for null in place of `''`."""
-    schema = schemas.struct(*schemas.REGIONAL_SNAPSHOT, run=schemas.TEXT)
+    """The rows of all current outputs with their region, as written but for null in place of `''`.
+
+    A version without a current output is not even listed.
+    """
+    if not (last := _record(spark, folder).last()):
+        raise FileNotFoundError(f"no snapshots have been written to {folder}")
+    versions, replaced = {_version(last)}, None
+    if last.number > 1:
+        listed = materialize(outputs(spark, folder))
+        in_use = listed.where("is_current").select("version").distinct()
+        versions |= {row.version for row in collect_at_most(in_use, _MAX_VERSIONS, "versions")}
+        replaced = listed.where("NOT is_current").join(in_use, "version").drop("is_current")
+
+    schema = schemas.struct(*schemas.REGIONAL_SNAPSHOT, version=TEXT, run=TEXT)
+    reader = spark.read.schema(schema).options(basePath=folder, **_OPTIONS)
     with listing_per_core(spark):
-        return spark.read.schema(schema).options(header=True, **_OPTIONS).csv(folder).drop("run")
+        rows = reader.csv([f"{folder}/version={version}" for version in sorted(versions)])
+    if replaced is not None:
+        rows = attach(rows, replaced, replaced.columns, "left_anti")
+    return rows.select(schemas.REGIONAL_SNAPSHOT.names)

@@ -1,6 +1,5 @@
 from collections import Counter
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
@@ -89,7 +88,7 @@ def test_one_csv_per_run_and_a_report_of_failed_pages(spark, run, tmp_path):
     pages = [page(1, "A", status=503), page(2, "BC", page_no=2), page(3, "", run_ts=TUESDAY)]
     assert run(extraction.extract_listings, pages) == "BC"
     (file,) = (tmp_path / "snapshots").rglob("*.csv")
-    assert file.parent.relative_to(tmp_path) == Path("snapshots/region=lanus/run=20250901_080000")
+    assert file.parent.match("snapshots/version=000001-*/region=lanus/run=20250901_080000")
     assert file.read_text().splitlines()[0] == ",".join(schemas.SNAPSHOT.names)
     failed = extraction.failed_pages(spark, str(tmp_path))
     assert_same_rows(failed.select("page_id", "status"), [(1, 503)])
@@ -108,20 +107,32 @@ def test_a_rerun_replaces_only_its_own_runs(run):
 def test_resuming_rewrites_only_runs_with_late_pages(run, tmp_path):
     early = [page(5, "AB"), page(6, "C", run_ts=TUESDAY), page(7, "D", slug="avellaneda")]
     assert run(extraction.resume_extraction, early) == "ABCD"
-    finished = files_under(tmp_path / "snapshots/region=avellaneda")
+    (first,) = tmp_path.glob("snapshots/version=*")
+    finished = files_under(first)
 
     lengthens, empties = page(8, "E", page_no=2), page(1, "", run_ts=TUESDAY)
     assert run(extraction.resume_extraction, [*early, lengthens, empties]) == "ABDE"
-    assert files_under(tmp_path / "snapshots/region=avellaneda") == finished
+    assert files_under(first) == finished
+    (rewritten,) = set(tmp_path.rglob("*.csv")) - finished.keys()
+    assert rewritten.parent.match("region=lanus/run=20250901_080000")
 
     everything = files_under(tmp_path)
     assert run(extraction.resume_extraction, [*early, lengthens, empties]) == "ABDE"
     assert files_under(tmp_path) == everything
 
 
+def test_a_run_that_a_late_page_empties_has_no_output(spark, run, tmp_path):
+    assert run(extraction.extract_listings, [page(5, "AB")]) == "AB"
+    assert run(extraction.extract_listings, [page(5, "AB"), page(1, "")]) == ""
+    assert not list(tmp_path.glob("snapshots/version=000002-*/region=*"))
+    listed = snapshot_csv.outputs(spark, f"{tmp_path}/snapshots")
+    assert_same_rows(listed.drop("version"), [("lanus", "20250901_080000", False)])
+    assert run(extraction.extract_listings, [page(0, "C")]) == "C"
+
+
 def test_a_half_written_run_is_done_again(run, tmp_path):
     pages = [page(1, "AB")]
-    with stop_after(snapshot_csv, "write_snapshots"), pytest.raises(Stopped):
+    with stop_after(snapshot_csv, "replace_runs"), pytest.raises(Stopped):
         run(extraction.resume_extraction, pages)
     (file,) = (tmp_path / "snapshots").rglob("*.csv")
     file.write_text(file.read_text()[:-40])

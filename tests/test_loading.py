@@ -4,6 +4,7 @@ from collections import defaultdict
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rentlens import schemas
 from rentlens.operators.snapshots import union_regions
@@ -98,13 +99,35 @@ def test_any_text_survives_the_csv_round_trip_and_a_rerun(spark, tmp_path):
     assert_same_rows(snapshot_csv.read_snapshots(spark, str(tmp_path)), snapshots)
 
 
+def test_a_write_replaces_its_runs_at_once_or_not_at_all_and_deletes_nothing(spark, tmp_path):
+    def write(ad: str, *regions: str | None) -> None:
+        rows = [{"id": ad, "region": region, "fecha_scrape": SCRAPED} for region in regions]
+        snapshot_csv.write_snapshots(frame(spark, rows, schemas.REGIONAL_SNAPSHOT), str(tmp_path))
+
+    def stored():
+        return snapshot_csv.read_snapshots(spark, str(tmp_path)).select("region", "id")
+
+    with pytest.raises(FileNotFoundError, match="no snapshots"):
+        stored()
+    write("old", "caba", "a/b %41", None)
+    old_reader, old_files = stored(), files_under(tmp_path)
+    with stop_after(DataFrameWriter, "csv"), pytest.raises(Stopped):
+        write("lost", "caba", "lanus")
+    assert_same_rows(stored(), old_reader)
+
+    write("new", "a/b %41", None)
+    assert_same_rows(stored(), [("caba", "old"), ("a/b %41", "new"), (None, "new")])
+    assert old_files.items() <= files_under(tmp_path).items()
+    assert snapshot_csv.outputs(spark, str(tmp_path)).where("NOT is_current").count() == 2
+
+
 def test_an_outsized_run_is_written_by_several_tasks(spark, tmp_path):
     rows = [{"id": str(n), "fecha_scrape": SCRAPED, "region": "caba"} for n in range(20_000)]
     snapshots = frame(spark, rows, schemas.REGIONAL_SNAPSHOT)
     snapshots.repartition(8).write.parquet(f"{tmp_path}/rows")
     with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
         snapshot_csv.write_snapshots(spark.read.parquet(f"{tmp_path}/rows"), f"{tmp_path}/csv")
-    assert len(list(tmp_path.glob("csv/region=caba/run=20250907_003000_000001/*.csv"))) > 1
+    assert len(list(tmp_path.glob("csv/*/region=caba/run=20250907_003000_000001/*.csv"))) > 1
     assert_same_rows(snapshot_csv.read_snapshots(spark, f"{tmp_path}/csv"), snapshots)
 
 
