@@ -1,16 +1,17 @@
 """Finds the listing cards in one page of untidy HTML.
 
-No document tree is built. The page is split at its tags, and each element is reduced to the range
-of tags that it spans, with HTML5's rules for end tags that are left out or misplaced. Of the rules
-that copy or move elements, only those for unclosed anchors are applied, as they decide a card's id.
+The page is split at its tags and nested by HTML5's rules for tags that are left out or misplaced,
+as far as they decide what a card contains: implied end tags, formatting elements that are reopened
+or end across a block, and stray content that moves in front of its table.
 """
 
 import re
-from bisect import bisect_left, bisect_right, insort
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Collection, Mapping
 from html import unescape
 from html.entities import html5
+from itertools import pairwise
 
 _TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)[^>=]*+)*+>?+"""
 _TEXT_ONLY = "script|style|title|textarea|iframe|noembed|noframes|xmp"
@@ -40,35 +41,24 @@ _BLOCKS = _HEADINGS | set(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption "
     "figure footer form header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
-_ONLY_IN_TABLES = {"caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
-_TABLE_PARTS = _ONLY_IN_TABLES | {"table"}
-_SCOPES = _TABLE_PARTS | {"object", "template"}
-_STRUCTURE = _BLOCKS | _SCOPES | {"button", "noscript", "select"}
-# The start tags before which an unclosed anchor is not reopened.
-_NOT_INLINE = _BLOCKS | _TABLE_PARTS | {*_TEXT_ONLY.split("|"), "link", "meta"}
-# HTML5 lifts no more than this many blocks out of a formatting element that ends inside them.
-_MAX_LIFTED = 8
+# How deep each part of a table lies in it. Cells and captions hold content, the others only parts.
+_TABLE_LEVELS = dict(table=0, caption=1, thead=1, tbody=1, tfoot=1, tr=2, td=3, th=3)
+_CELLS = {"caption", "td", "th", "object", "template"}
+_GRID = _TABLE_LEVELS.keys() - _CELLS
+_SCOPES = _CELLS | {"table"}
+_STRUCTURE = _BLOCKS | _CELLS | _GRID | {"button", "noscript", "select"}
+# The start tags before which no formatting element is reopened.
+_NOT_INLINE = _BLOCKS | {*_TABLE_LEVELS, *_TEXT_ONLY.split("|"), "link", "meta"}
+# HTML5 reopens three equal tags at most. Bounding the others too keeps a page's cost linear.
+_MAX_EQUAL_FORMATS, _MAX_FORMATS = 3, 32
 
 # For an end tag: the open elements that it cannot reach past.
-_BARRIERS = {
-    **dict.fromkeys(_STRUCTURE | _FORMATTING, _SCOPES),
-    **dict.fromkeys(_TABLE_PARTS, {"table"}),
-    "p": _SCOPES | {"button"},
-    "li": _SCOPES | {"ul", "ol"},
-}
+_BARRIERS = dict.fromkeys(_STRUCTURE, _SCOPES) | dict.fromkeys(_TABLE_LEVELS, {"table"})
+_BARRIERS |= {"p": _SCOPES | {"button"}, "li": _SCOPES | {"ul", "ol"}}
 # For a start tag: the unclosed siblings that it ends, and what it cannot reach past.
 _ITEM_BARRIERS = _STRUCTURE - {"address", "div", "p"}
-_ENDS_SIBLING = {
-    "li": ({"li"}, _ITEM_BARRIERS),
-    "tr": ({"tr"}, {"table"}),
-    **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _ITEM_BARRIERS)),
-    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
-}
-# The start tags that can end open elements, and the parents under which they surely do not.
-_PLAIN_PARENTS = _STRUCTURE - _HEADINGS - {"p"}
-_MAY_END_OTHERS = dict.fromkeys(_BLOCKS, _PLAIN_PARENTS) | {
-    name: (barriers & _PLAIN_PARENTS) - ended for name, (ended, barriers) in _ENDS_SIBLING.items()
-}
+_ENDS_SIBLING = {"li": ({"li"}, _ITEM_BARRIERS), "table": ({"table"}, _CELLS)}
+_ENDS_SIBLING |= dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _ITEM_BARRIERS))
 
 
 def _decode(text: str) -> str:
@@ -88,169 +78,190 @@ def _attributes(tag: str) -> dict[str, str]:
     return {name.lower(): _attribute_text("".join(value)) for name, *value in reversed(found)}
 
 
-class _Page:
-    """A page's elements, each known by the position of its start tag among all tags."""
+class _Nesting:
+    """Builds the `root` of a page. An element is a list: its start tag's facts, then content."""
 
     def __init__(self, html: str, tag_facts: Mapping):
         # Inside SVG, even a text-only element can close itself.
         html = _SVG.sub(lambda svg: _SELF_CLOSED.sub(r"<\1\2></\1>", svg[0]), html)
         # The final NUL, dropped from all text, keeps a cut-off tag from ending in a quoted ">".
         parts = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n") + "\0")
-        self.tags, self.verbatim, self.text_after = parts[1::4], parts[3::4], parts[4::4]
-        self.ends, self.parents, self.selected = {}, {}, defaultdict(list)
-        # The anchor that still lacks its end tag, and the originals of the copies between tags.
-        self._unclosed, self.originals = None, {}
-        names, starts = self._open_names, self._open_starts = [""], [-1]
-        opened = self._starts_by_name = defaultdict(list)
-        in_anchor, in_svg, in_table = opened["a"], opened["svg"], opened["table"]
-        for at, (name, is_end, selectors) in enumerate(map(tag_facts.__getitem__, self.tags)):
-            if name == "a":
-                self._close(("a",), _SCOPES, at)
-                self._unclosed = None if is_end else at
-            if is_end and name == names[-1]:
-                opened[names.pop()].pop()
-                self.ends[starts.pop()] = at
+        stack, names, depths = self.stack, self.names, self.depths = [[]], [""], defaultdict(list)
+        # For the page and each open cell: the formatting elements without an end tag, with depths.
+        self.root, self.formats, self.cut_short = stack[0], [[]], False
+        for tag, verbatim, text in zip(parts[1::4], parts[3::4], parts[4::4]):
+            name, is_end, _, _ = facts = tag_facts[tag]
+            if is_end and name in _FORMATTING:
+                self._end_formatting(name)
+            elif is_end and name == names[-1]:
+                self._pop()
             elif is_end:
-                targets = _HEADINGS if name in _HEADINGS else (name,)
-                self._close(targets, _BARRIERS.get(name, _STRUCTURE), at)
-            elif name and (in_table or name not in _ONLY_IN_TABLES):
-                if name in _MAY_END_OTHERS and names[-1] not in _MAY_END_OTHERS[name]:
-                    self._close_implied(name, at)
-                if not in_anchor and self._unclosed not in (None, at) and name not in _NOT_INLINE:
-                    self._reopen_anchor(at - 0.5)
-                for selector in selectors:
-                    self.selected[selector].append(at)
-                    self.parents[at] = starts[-1]
-                closes_itself = (in_svg or name == "svg") and self.tags[at][-2] == "/"
-                if closes_itself or name in _NEVER_OPEN:
-                    self.ends[at] = at
-                else:
-                    names.append(name)
-                    starts.append(at)
-                    opened[name].append(at)
-            if not in_anchor and self._unclosed is not None:
-                if name in _SCOPES and (in_table or name == "table"):
-                    self._unclosed = None
-                elif self.text_after[at].strip("\0"):
-                    self._reopen_anchor(at + 0.5)
-        self.ends.update(dict.fromkeys(starts, len(self.tags)))
-
-    def _copy_anchor(self, position: float, original: int) -> None:
-        insort(self.selected["a"], position)
-        self.originals[position] = original
-
-    def _reopen_anchor(self, position: float) -> None:
-        self._copy_anchor(position, self._unclosed)
-        self._open_names.append("a")
-        self._open_starts.append(position)
-        self._starts_by_name["a"].append(position)
-
-    def _close_implied(self, name: str, at: int) -> None:
-        if name in _ENDS_SIBLING:
-            self._close(*_ENDS_SIBLING[name], at)
-        if name in _BLOCKS:
-            self._close(("p",), _STRUCTURE, at)
-        if name in _HEADINGS and self._open_names[-1] in _HEADINGS:
-            self._close(_HEADINGS, (), at)
-
-    def _close(self, targets: Collection[str], barriers: Collection[str], at: int) -> None:
-        """End the innermost open target with its content; blocks outlive a formatting tag."""
-        names, starts, opened = self._open_names, self._open_starts, self._starts_by_name
-        if not (candidates := [opened[name][-1] for name in targets if opened[name]]):
-            return
-        start = max(candidates)
-        depth, lifted = bisect_left(starts, start), 0
-        inside = names[depth:] if len(names) - depth < len(barriers) else barriers
-        if any(name in barriers and opened[name] and opened[name][-1] > start for name in inside):
-            return
-        target = names[depth]
-        while depth < len(names) and lifted < _MAX_LIFTED:
-            if target in _FORMATTING and names[depth] in _STRUCTURE:
-                if target == "a":
-                    self._copy_anchor(starts[depth] + 0.5, self.originals.get(start, start))
-                depth, lifted = depth + 1, lifted + 1
+                targets = _HEADINGS if name in _HEADINGS else {name}
+                self._close(targets, _BARRIERS.get(name, _STRUCTURE))
+            elif name and (not _TABLE_LEVELS.get(name) or depths["table"]):
+                self._start(name, [facts, verbatim] if verbatim else [facts])
+                if name in _NEVER_OPEN or depths["svg"] and tag[-2] == "/":
+                    self._pop()
+            if "&" in text:
+                text = _decode(text)
+            if text and (self.cut_short or names[-1] in _GRID):
+                if text.strip("\0 \t\n\f" if names[-1] in _GRID else "\0"):
+                    self._reopen()
+                    self._insert(text)
+                    continue
+            stack[-1].append(text)
+
+    def _start(self, name: str, element: list) -> None:
+        if name not in _NOT_INLINE:
+            if name == "a" and self.formats[-1]:
+                self._end_formatting(name)
+            self._reopen()
+        elif name in _BLOCKS:
+            if name in _ENDS_SIBLING and (name != "li" or self.depths[name]):
+                self._close(*_ENDS_SIBLING[name])
+            if self.depths["p"]:
+                self._close({"p"}, _BARRIERS["p"])
+            if name in _HEADINGS and self.names[-1] in _HEADINGS:
+                self._pop()
+        elif level := _TABLE_LEVELS.get(name):
+            while self.names[-1] not in _GRID or _TABLE_LEVELS[self.names[-1]] >= level:
+                self._pop()
+        opened, formats = self._push(element), self.formats[-1]
+        if name in _FORMATTING:
+            equal = [i for i, (other, _) in enumerate(formats) if other[0] == element[0]]
+            if len(equal) == _MAX_EQUAL_FORMATS or len(formats) == _MAX_FORMATS:
+                del formats[min(equal, default=0)]
+            formats.append(opened)
+
+    def _insert(self, node: list | str) -> None:
+        if self.names[-1] in _GRID and (type(node) is str or node[0][0] not in _TABLE_LEVELS):
+            self.stack[self.depths["table"][-1] - 1].insert(-1, node)
+        else:
+            self.stack[-1].append(node)
+
+    def _push(self, element: list) -> tuple[list, int]:
+        self._insert(element)
+        self.depths[name := element[0][0]].append(depth := len(self.stack))
+        self.stack.append(element)
+        self.names.append(name)
+        if name in _CELLS:
+            self.formats.append([])
+        return element, depth
+
+    def _pop(self) -> list:
+        self.depths[name := self.names.pop()].pop()
+        if name in _CELLS:
+            self.formats.pop()
+        self.cut_short = self.cut_short or name in _FORMATTING or name in _CELLS
+        return self.stack.pop()
+
+    def _is_open(self, element: list, depth: int) -> bool:
+        return depth < len(self.stack) and self.stack[depth] is element
+
+    def _innermost(self, names: Collection[str]) -> int:
+        return max([self.depths[name][-1] for name in names if self.depths[name]], default=0)
+
+    def _close(self, targets: Collection[str], barriers: Collection[str]) -> None:
+        if (depth := self._innermost(targets)) and self._innermost(barriers) <= depth:
+            while len(self.stack) > depth:
+                self._pop()
+
+    def _reopen(self) -> None:
+        if self.cut_short:
+            formats, self.cut_short = self.formats[-1], False
+            formats[:] = [old if self._is_open(*old) else self._push(old[0][:1]) for old in formats]
+
+    def _end_formatting(self, name: str) -> None:
+        """Blocks that are open inside the element move out of it, and get a copy of it inside."""
+        formats = self.formats[-1]
+        if not (found := [i for i, (element, _) in enumerate(formats) if element[0][0] == name]):
+            return self._close({name}, _STRUCTURE)
+        element, depth = formats[found[-1]]
+        if self.stack[-1] is element:
+            self._pop()
+        elif self._is_open(element, depth):
+            if self._innermost(["table"]) > depth:
+                return None
+            inside = [self._pop() for _ in self.stack[depth:]][::-1]
+            while inside and inside[-1][0][0] not in _STRUCTURE:
+                inside.pop()
+            for parent, child in pairwise(inside):
+                if child[0][0] in _STRUCTURE:
+                    self._push([child[0], parent.pop()])
+                    child[0] = element[0]
+                formats[:] = [self._push(child[:1]) if old[0] is child else old for old in formats]
+        del formats[found[-1]]
+
+
+class Page:
+    """A page's elements, each known by its position in document order."""
+
+    def __init__(self, html: str, tag_facts: Mapping):
+        texts, selected = self.texts, self.selected = [""], defaultdict(list)
+        facts, parents, ends = self.facts, self.parents, self.ends = {}, {}, {}
+        pending = [(0, iter(_Nesting(html, tag_facts).root))]
+        while pending:
+            for node in pending[-1][1]:
+                if type(node) is list:
+                    parents[at := len(texts)], content = pending[-1][0], iter(node)
+                    for selector in facts.setdefault(at, next(content))[2]:
+                        selected[selector].append(at)
+                    pending.append((at, content))
+                    texts.append("")
+                    break
+                texts.append(node)
             else:
-                index = depth if target in _FORMATTING else -1
-                same_name, ended = opened[names.pop(index)], starts.pop(index)
-                del same_name[bisect_left(same_name, ended)]
-                self.ends[ended] = at
-
-    def first(self, selector: str, within: int | None) -> int | None:
-        """The first descendant of `within` that has the selector."""
-        if within is None:
-            return None
-        found = self.selected[selector]
-        index = bisect_right(found, within)
-        return found[index] if index < len(found) and found[index] < self.ends[within] else None
-
-    def text(self, element: int | None, strip: bool = True) -> str | None:
-        """All text inside an element, with entities decoded and comments left out."""
-        if element is None:
-            return None
-        end = self.ends[element]
-        text = "".join(self.text_after[element:end])
-        if "&" in text or any(self.verbatim[element:end]):
-            pieces = zip(self.verbatim[element:end], self.text_after[element:end], strict=True)
-            text = "".join((verbatim or "") + _decode(after) for verbatim, after in pieces)
-        text = text.replace("\0", "")
-        return text.strip(_WHITE_SPACE) if strip else text
+                ends[pending.pop()[0]] = len(texts)
+
+    def first(self, selectors: Collection[str], within: int) -> int | None:
+        """The first descendant with a name, `.token` or `name.token`, trying each in turn."""
+        for selector in selectors:
+            index = bisect_right(found := self.selected[selector], within)
+            if index < len(found) and found[index] < self.ends[within]:
+                return found[index]
+        return None
+
+    def value(self, field: str, marked: int | None) -> str | None:
+        """A field's value: the text of the marked element or, for an icon, of a span beside it."""
+        if marked and field in ("area_text", "bedrooms_text"):
+            marked = self.first(["span"], self.parents[marked])
+        text = marked and "".join(self.texts[marked : self.ends[marked]]).replace("\0", "")
+        # The location is later cut at a fixed offset, so its leading space matters.
+        return text if field == "location_text" else text and text.strip(_WHITE_SPACE)
 
 
 class _TagFacts(dict):
-    """Name, direction and selectors of each tag, remembered because a site repeats its tags."""
+    """Name, direction, selectors and attributes of each tag, remembered as a site repeats them."""
 
     MAX_TAGS, MAX_TAG_LENGTH = 20_000, 500
 
-    def __init__(self, selectors: Collection[str]):
-        super().__init__()
-        self.selectors = set(selectors)
-
     def __missing__(self, tag: str | None) -> tuple:
         if tag is None or not tag.endswith(">"):
-            return "", False, ()
-        name = _NAME.match(tag)[1].lower()
-        tokens = _CLASS_TOKEN.findall(_attributes(tag).get("class", ""))
-        offered = {name, *(f"{scope}.{token}" for token in tokens for scope in ("", name))}
-        facts = name, tag.startswith("/"), tuple(offered & self.selectors)
+            return "", False, (), {}
+        name, attributes = _NAME.match(tag)[1].lower(), _attributes(tag)
+        tokens = _CLASS_TOKEN.findall(attributes.get("class", ""))
+        selectors = {name, *(f"{scope}.{token}" for token in tokens for scope in ("", name))}
+        facts = name, tag.startswith("/"), tuple(selectors), attributes
         if len(self) >= self.MAX_TAGS:
             self.clear()
-        if len(tag) <= self.MAX_TAG_LENGTH:
-            self[tag] = facts
-        return facts
+        return facts if len(tag) > self.MAX_TAG_LENGTH else self.setdefault(tag, facts)
 
 
 class CardReader:
-    """Reads the cards of pages that follow one `CardLayout`."""
-
-    def __init__(self, layout):
-        fields = ("address", "title", "location_text", "price_text", "currency", "expenses_text")
-        self.card = f"div.{layout.card}"
-        self.id_attribute = layout.id_attribute
-        self.texts = {field: f".{getattr(layout, field)}" for field in fields}
-        self.icons = {
-            "area_text": f".{layout.area_icon}",
-            "bedrooms_text": f".{layout.bedrooms_icon}",
-        }
-        self.facts = _TagFacts([self.card, "a", "span", *self.texts.values(), *self.icons.values()])
+    """Reads cards by their class token, their id attribute and each field's tokens, best first."""
+
+    def __init__(self, card: str, id_attribute: str, tokens: Mapping[str, Collection[str]]):
+        self.card, self.id_attribute, self.facts = f"div.{card}", id_attribute, _TagFacts()
+        self.marks = {field: [f".{token}" for token in own] for field, own in tokens.items()}
 
     def read(self, html: str) -> list[dict]:
         """One dict per card in document order, with None for each field that it lacks."""
-        page = _Page(html, self.facts)
-        cards = enumerate(page.selected[self.card], 1)
-        return [{"card_pos": position, **self._fields(page, card)} for position, card in cards]
-
-    def _fields(self, page: _Page, card: int) -> dict:
-        anchor = page.first("a", card)
-        link = {} if anchor is None else _attributes(page.tags[page.originals.get(anchor, anchor)])
-        fields = {
-            "has_anchor": anchor is not None,
-            "id": link.get(self.id_attribute),
-            "href": link.get("href"),
-        }
-        for field, selector in self.texts.items():
-            # The location is later cut at a fixed offset, so its leading space matters.
-            fields[field] = page.text(page.first(selector, card), strip=field != "location_text")
-        for field, selector in self.icons.items():
-            around_icon = page.parents.get(page.first(selector, card))
-            fields[field] = page.text(page.first("span", around_icon))
-        return fields
+        cards = enumerate((page := Page(html, self.facts)).selected[self.card], 1)
+        return [{"card_pos": position, **self.fields(page, card)} for position, card in cards]
+
+    def fields(self, page: Page, card: int) -> dict:
+        """What one card says."""
+        link = page.facts[anchor][3] if (anchor := page.first(["a"], card)) else {}
+        texts = {n: page.value(n, page.first(marks, card)) for n, marks in self.marks.items()}
+        found = {"id": link.get(self.id_attribute), "href": link.get("href"), **texts}
+        return {"has_anchor": bool(anchor), **found}

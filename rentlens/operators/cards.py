@@ -1,15 +1,13 @@
 """From page bodies to listing cards, and from cards to typed snapshot rows."""
 
 from collections.abc import Iterator
-from dataclasses import asdict
-from types import SimpleNamespace
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from rentlens import schemas
 from rentlens.functions import card_fields, markup
@@ -29,19 +27,26 @@ _NUMBERS = {
 }
 
 
-def read_cards(pages: DataFrame, layout: CardLayout = CardLayout()) -> DataFrame:
+def read_cards(
+    pages: DataFrame,
+    layout: CardLayout = CardLayout(),
+    reader_type: type[markup.CardReader] = markup.CardReader,
+    card_schema: StructType = schemas.CARD,
+) -> DataFrame:
     """Replace `html` by `cards`, the array of the page's cards; null for a page without a body.
 
-    All other columns pass through Python workers, so select and filter first.
+    All other columns pass through Python workers, so select and filter first. A `reader_type`
+    that tells more of a card needs the `card_schema` to match.
     """
-    cards_type = ArrayType(schemas.CARD)
+    cards_type = ArrayType(card_schema)
     arrow_type = to_arrow_type(cards_type)
-    classes = SimpleNamespace(**asdict(layout))
+    marks = layout.card, layout.id_attribute, layout.field_tokens()
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = markup.CardReader(classes)
+        reader = reader_type(*marks)
         for batch in batches:
-            cards = [reader.read(body.as_py()) if body.is_valid else None for body in batch["html"]]
+            bodies = (body.as_py() for body in batch["html"])
+            cards = [None if body is None else reader.read(body) for body in bodies]
             yield batch.append_column("cards", pa.array(cards, arrow_type)).drop_columns("html")
 
     kept = (field for field in pages.schema if field.name != "html")

@@ -12,7 +12,10 @@ DOLLARS = "USD"
 
 @dataclass(frozen=True)
 class CardLayout:
-    """Class tokens and the id attribute with which the site marks up a listing card."""
+    """Class tokens and the id attribute with which the site marks up a listing card.
+
+    `fallbacks` pairs a field's name with another token, for the cards that lack the usual one.
+    """
 
     card: str = "listing__item"
     id_attribute: str = "data-item-card"
@@ -24,6 +27,16 @@ class CardLayout:
     expenses_text: str = "card__expenses"
     area_icon: str = "basico1-icon-superficie_cubierta"
     bedrooms_icon: str = "basico1-icon-cantidad_dormitorios"
+    fallbacks: tuple[tuple[str, str], ...] = ()
+
+    def field_tokens(self) -> dict[str, list[str]]:
+        """For each field that is found by its class, the tokens to try in turn."""
+        texts = ("address", "title", "location_text", "price_text", "currency", "expenses_text")
+        tokens = {field: [getattr(self, field)] for field in texts}
+        tokens |= {"area_text": [self.area_icon], "bedrooms_text": [self.bedrooms_icon]}
+        for field, token in self.fallbacks:
+            tokens[field].append(token)
+        return tokens
 
 
 @dataclass(frozen=True)
