@@ -19,13 +19,17 @@ from rentlens.models.sale_ads import detect_sale_ads
 from rentlens.models.same_flat import match_flats
 from rentlens.models.segments import build_segments
 from rentlens.operators.cleaning import conform_listings
+from rentlens.operators.crawl_depth import plan_crawl_depth
 from rentlens.plans import cleaning, compaction, extraction, loading, releasing, reporting
+from rentlens.plans.market_history import MarketHistory
+from rentlens.plans.selectors import learned_layout, relearn_selectors
 from rentlens.session import open_session
-from rentlens.settings import CleaningSettings, CrawlSettings, Region, RuleBook
+from rentlens.settings import CardLayout, CleaningSettings, CrawlSettings, Region, RuleBook
 from rentlens.sources import snapshot_csv
 from rentlens.sources.rules import read_regions, read_rule_book
 from rentlens.sources.tables import Table, fingerprint, read_table
 from rentlens.streaming import crawl, listings
+from rentlens.streaming.memory import HORIZON
 from rentlens.streaming.sinks import catch_up, follow
 
 
@@ -39,6 +43,9 @@ _OPTIONS = {
     "rules": {"metavar": "DIR", "help": "folder of region and rule tables (default: built in)"},
     "regions": {"nargs": "+", "metavar": "TAG", "help": "regions to work on (default: all)"},
     "host": {"default": CrawlSettings.host, "help": "site name that links start with"},
+    "selectors": {"metavar": "DIR", "help": "output of learn-selectors, for changed markup"},
+    "percent": {"type": int, "default": 95, "help": "share of the new ads that a crawl must reach"},
+    "horizon": {"default": HORIZON, "help": "how far back keys stay in the state store"},
     "rate": {"type": _positive, "default": CleaningSettings.ars_per_usd, "help": "pesos a dollar"},
     "live": {"metavar": "CLEAN", "required": True, "help": "published table to replace"},
     "limit": {"type": _positive, "default": releasing.DRIFT_LIMIT, "help": "greatest distance"},
@@ -72,7 +79,10 @@ class Call(argparse.Namespace):
         return [by_tag[tag] for tag in self.regions or by_tag]
 
     def crawl(self) -> CrawlSettings:
-        return CrawlSettings(host=self.host)
+        return CrawlSettings(host=self.host, layout=self.layout())
+
+    def layout(self) -> CardLayout:
+        return learned_layout(self.spark, self.selectors) if self.selectors else CardLayout()
 
     def cleaning(self) -> CleaningSettings:
         return CleaningSettings(ars_per_usd=self.rate)
@@ -106,20 +116,41 @@ def _command(*options: str) -> Callable[[Job], Job]:
     return register
 
 
-@_command("rules", "regions", "host")
+@_command("rules", "regions", "host", "selectors")
 def extract(call: Call) -> DataFrame:
     """Stored pages to CSV snapshots per region and run; shows the failed pages."""
     extraction.extract_listings(call.pages(), call.chosen_regions(), call.output, call.crawl())
     return extraction.failed_pages(call.spark, call.output)
 
 
-@_command("rules", "regions", "host")
+@_command("rules", "regions", "host", "selectors")
 def resume(call: Call) -> DataFrame:
     """Like extract, for the runs that are unfinished or have new pages; shows those runs."""
     regions = call.chosen_regions()
     return extraction.resume_extraction(call.pages(), regions, call.output, call.crawl())
 
 
+@_command()
+def learn_selectors(call: Call) -> DataFrame:
+    """Stored pages to the class tokens that now mark lost fields, and cards filled in by them."""
+    return relearn_selectors(call.pages(), call.output).where("adopted")
+
+
+@_command("percent")
+def plan_crawl(call: Call) -> DataFrame:
+    """A log of cards to the new ads per region and page; shows each region's page limit."""
+    cards = read_table(call.spark, call.source, schemas.LISTING_CARDS, allow_extra=True)
+    plan = Table(call.spark, call.output).replace(plan_crawl_depth(cards, call.percent))
+    return plan.select("region", "page_limit").distinct().sort("region")
+
+
+@_command()
+def list_snapshots(call: Call) -> DataFrame:
+    """A snapshot folder to the list of its outputs; shows those that may be deleted."""
+    listed = Table(call.spark, call.output).replace(snapshot_csv.outputs(call.spark, call.source))
+    return listed.where("NOT is_current")
+
+
 @_command("csv")
 def export_snapshots(call: Call) -> None:
     """A snapshot table to CSV per region and run."""
@@ -162,11 +193,11 @@ def store_snapshots(call: Call) -> None:
 
 @_command("keep", "megabytes")
 def compact(call: Call) -> DataFrame:
-    """Merge the snapshot store's small files and log its expired versions; outputs a report."""
+    """Merge the snapshot store's small files; reports each month, with its expired folders."""
     store = compaction.SnapshotStore(call.spark, call.source)
-    months = Table(call.spark, call.output).replace(store.compact(call.megabytes << 20))
-    store.expire(call.keep)
-    return months.sort("month")
+    months = store.compact(call.megabytes << 20)
+    report = months.join(store.describe(store.expire(call.keep)), "month")
+    return Table(call.spark, call.output).replace(report).sort("month")
 
 
 @_command("rules", "rate")
@@ -204,6 +235,14 @@ def release(call: Call) -> DataFrame:
     return comparison.sort("geo_level", "state", "unit", "field_name")
 
 
+@_command("csv", "rules", "rate")
+def market_history(call: Call) -> DataFrame:
+    """Snapshots to a clean table per month, redoing only the changed months; shows their KPIs."""
+    history = MarketHistory(call.spark, call.output)
+    history.update(call.snapshots(), call.rule_book(), call.cleaning())
+    return history.kpis().sort("month_start", "state")
+
+
 @_command()
 def load_model(call: Call) -> None:
     """The clean table into the dashboard's data model of places and listings."""
@@ -216,7 +255,7 @@ def dashboard(call: Call) -> DataFrame:
     return reporting.refresh_dashboard(call.clean(), call.output).sort("geo_level", "state", "unit")
 
 
-@_command("rules", "regions", "host", "rate")
+@_command("rules", "regions", "host", "selectors", "rate")
 def report(call: Call) -> DataFrame:
     """Stored pages through every stage to the market KPIs, going on from the last finished one."""
     inputs = call.pages(), call.chosen_regions(), call.rule_book()
@@ -275,16 +314,19 @@ def learn_same_flats(call: Call) -> DataFrame:
     return Table(call.spark, f"{call.output}/weights").read().sort("depth", "comparison", "level")
 
 
-@_command("rules", "regions", "follow")
+@_command("rules", "regions", "selectors", "horizon", "follow")
 def watch_new_ads(call: Call) -> DataStreamWriter:
     """Arriving pages to each ad's first sighting per run."""
-    return crawl.emit_first_seen(call.spark, call.source, call.output, call.chosen_regions())
+    options = call.chosen_regions(), CrawlSettings(layout=call.layout()), call.horizon
+    return crawl.emit_first_seen(call.spark, call.source, call.output, *options)
 
 
-@_command("rules", "follow")
+@_command("rules", "horizon", "follow")
 def watch_early_stop(call: Call) -> DataStreamWriter:
     """Arriving cards to each run's stop page."""
-    return crawl.track_early_stop(call.spark, call.source, call.output, call.all_regions())
+    return crawl.track_early_stop(
+        call.spark, call.source, call.output, call.all_regions(), horizon=call.horizon
+    )
 
 
 @_command("rules", "follow")
@@ -309,10 +351,10 @@ def watch_bargains(call: Call) -> DataStreamWriter:
     )
 
 
-@_command("follow")
+@_command("horizon", "follow")
 def watch_prices(call: Call) -> DataStreamWriter:
     """Arriving snapshots to each ad's raises and cuts."""
-    return listings.follow_price_changes(call.spark, call.source, call.output)
+    return listings.follow_price_changes(call.spark, call.source, call.output, call.horizon)
 
 
 @_command("follow")

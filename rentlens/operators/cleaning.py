@@ -109,15 +109,16 @@ def duplicate_key() -> list[Column]:
     return [*(name_key(n).alias(n) for n in ("title", "address", "city")), F.col("bedrooms")]
 
 
-def dedup_listings(listings: DataFrame) -> DataFrame:
+def dedup_listings(listings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Keep the lowest id among duplicates; the other columns, in order, settle ties.
 
+    Rows that differ in a column of `within` are no duplicates.
     As an aggregate, this reduces a large group of copies within each task before the shuffle.
     """
     extra = [name for name in listings.columns if name not in schemas.LISTING.names]
     least = F.expr(f"min(struct({', '.join([*schemas.LISTING.names, *extra])})) AS kept")
     # The aggregate sorts by its keys, and a leading hash compares faster than look-alike titles.
-    keyed = listings.withColumn("key", F.struct(*duplicate_key()))
+    keyed = listings.withColumn("key", F.struct(*duplicate_key(), *within))
     return keyed.groupBy(F.xxhash64("key"), "key").agg(least).select("kept.*")
 
 
@@ -142,22 +143,31 @@ def clean_rows(
 
 
 def complete_listings(
-    raw: DataFrame, rules: Sequence[PlaceRule], settings: CleaningSettings = _DEFAULTS
+    raw: DataFrame,
+    rules: Sequence[PlaceRule],
+    settings: CleaningSettings = _DEFAULTS,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Repair, deduplicate and impute; amounts stay in their own currency.
 
     Deduplication is the only shuffle of whole rows. Its result is stored, so that the median
     passes read just their few columns.
     """
-    distinct = materialize(dedup_listings(repair_listings(raw, rules, settings)))
-    return impute_by_area_bin(impute_by_location(distinct))
+    distinct = materialize(dedup_listings(repair_listings(raw, rules, settings), within))
+    return impute_by_area_bin(impute_by_location(distinct, within), within)
 
 
 def clean_listings(
-    raw: DataFrame, rules: RuleBook, settings: CleaningSettings = _DEFAULTS
+    raw: DataFrame,
+    rules: RuleBook,
+    settings: CleaningSettings = _DEFAULTS,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """The whole cleaning: repair, deduplicate, impute, convert to dollars and classify."""
-    completed = complete_listings(raw, rules.places, settings)
+    """The whole cleaning: repair, deduplicate, impute, convert to dollars and classify.
+
+    `within` names extra columns, such as a month. Each of their groups is cleaned as if alone.
+    """
+    completed = complete_listings(raw, rules.places, settings, within)
     return classify_places(convert_to_usd(completed, settings.ars_per_usd), rules)
 
 

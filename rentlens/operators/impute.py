@@ -1,5 +1,7 @@
 """Filling gaps with the medians of similar listings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,14 +15,14 @@ _BY_LOCATION = {"area_median": "area_m2", "expenses_median": "expenses"}
 _BY_AREA = {"rooms_median": "rooms", "bedrooms_median": "bedrooms"}
 
 
-def _exact_location_medians(listings: DataFrame) -> DataFrame:
-    values = Distribution(
-        listings.withColumns(place_keys()), PLACE, _BY_LOCATION, levels=[PLACE, ["city"]]
-    )
+def _exact_location_medians(listings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    place, city = [*within, *PLACE], [*within, "city"]
+    keyed = listings.withColumns(place_keys())
+    values = Distribution(keyed, place, _BY_LOCATION, levels=[place, city])
     medians = values.agg(**{name: values.exact_median(name) for name in _BY_LOCATION})
     # This window sees one row per neighborhood, and the city's own row at level 1.
     city_wide = {
-        f"city_{name}": F.expr(f"max(if(level = 1, {name}, NULL))").over(Window.partitionBy("city"))
+        f"city_{name}": F.expr(f"max(if(level = 1, {name}, NULL))").over(Window.partitionBy(city))
         for name in _BY_LOCATION
     }
     return medians.withColumns(city_wide).where("level = 0").drop("level")
@@ -33,33 +35,36 @@ def location_medians(listings: DataFrame) -> DataFrame:
     return medians.withColumns({name: F.col(name).cast("double") for name in numbers})
 
 
-def impute_by_location(listings: DataFrame) -> DataFrame:
+def impute_by_location(listings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Fill missing areas and expenses with the neighborhood's median, or else the city's.
 
     Listings without a neighborhood are a neighborhood of their own; without a city nothing is
-    filled. Medians are rounded to cents, half a cent upwards.
+    filled. Medians are rounded to cents, half a cent upwards. They are taken `within` the groups
+    of those columns, if any.
     """
     fills = (
-        _exact_location_medians(listings.where("city IS NOT NULL"))
+        _exact_location_medians(listings.where("city IS NOT NULL"), within)
         .withColumns({name: F.coalesce(name, f"city_{name}").cast(AMOUNT) for name in _BY_LOCATION})
-        .select(*PLACE, *_BY_LOCATION)
+        .select(*within, *PLACE, *_BY_LOCATION)
     )
     filled = {column: F.coalesce(column, median) for median, column in _BY_LOCATION.items()}
-    return attach(listings, fills, place_keys()).withColumns(filled).drop(*_BY_LOCATION)
+    keys = {name: F.col(name) for name in within} | place_keys()
+    return attach(listings, fills, keys).withColumns(filled).drop(*_BY_LOCATION)
 
 
-def area_bin_medians(listings: DataFrame) -> DataFrame:
-    """Listings and their median rooms and bedrooms per 10 m² size class.
+def area_bin_medians(listings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Listings and their median rooms and bedrooms per 10 m² size class, `within` any groups.
 
     Rooms take few different values, so one pass that counts each of them is enough.
     """
-    sized = listings.where("area_m2 IS NOT NULL").groupBy(area_bin().alias("area_bin"))
+    sized = listings.where("area_m2 IS NOT NULL").groupBy(*within, area_bin().alias("area_bin"))
     medians = (F.median(column).alias(median) for median, column in _BY_AREA.items())
     return sized.agg(F.count("*").alias("listings"), *medians)
 
 
-def impute_by_area_bin(listings: DataFrame) -> DataFrame:
+def impute_by_area_bin(listings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Fill missing room and bedroom counts with the size class's median, without its fraction."""
-    medians = area_bin_medians(listings).drop("listings")
+    medians = area_bin_medians(listings, within).drop("listings")
     filled = {c: F.coalesce(c, F.col(median).cast("int")) for median, c in _BY_AREA.items()}
-    return attach(listings, medians, {"area_bin": area_bin()}).withColumns(filled).drop(*_BY_AREA)
+    keys = {name: F.col(name) for name in within} | {"area_bin": area_bin()}
+    return attach(listings, medians, keys).withColumns(filled).drop(*_BY_AREA)

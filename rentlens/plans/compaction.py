@@ -1,6 +1,7 @@
 """The growing store of loaded snapshots: one table per month of scraping, compacted in turn."""
 
 import logging
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ FILE_BYTES = 128 << 20
 _RUN = ("region", "fecha_scrape")
 _COMPACTED = "compacted"
 _REPORT = "month string, rows_before bigint, files_before int, rows_after bigint, files_after int"
+_LEFTOVERS = "month string, expired_bytes bigint, expired_folders array<string>"
 
 
 def _receipt(month: Table, label: str) -> str:
@@ -92,3 +94,12 @@ class SnapshotStore:
         for path in left:
             log.info("expired, and safe to delete: %s", path)
         return left
+
+    def describe(self, expired: Sequence[str]) -> DataFrame:
+        """Per month, which of the folders that `expire` has left are its own, and their bytes."""
+        report = []
+        for month in self._months(self.path):
+            own = [folder for folder in expired if f"/month={month}/" in folder]
+            sizes = (size for folder in own for size in files.data_files(self.spark, folder))
+            report.append((month, sum(sizes), own))
+        return small_frame(self.spark, report, _LEFTOVERS)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.functions import card_fields
-from rentlens.operators import cards, feed, pages
-from rentlens.plans import extraction
+from rentlens.operators import cards, crawl_depth, feed, pages
+from rentlens.plans import extraction, selectors
 from rentlens.sources.rules import read_regions
 from rentlens.sources.scratch import materialize, scratch_folder
 from rentlens.sources.tables import load
@@ -58,6 +58,17 @@ def selector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.selector_coverage(load(spark, data_dir, "search_pages"))
 
 
+def relearn_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which class tokens could stand in for each lost card field, and the ones that are adopted."""
+    stored = load(spark, data_dir, "search_pages")
+    return selectors.relearn_selectors(stored, scratch_folder(spark, "selectors"))
+
+
+def plan_crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages on which each region's runs found new ads, and the page limit that finds 95%."""
+    return crawl_depth.plan_crawl_depth(load(spark, data_dir, "listing_cards"))
+
+
 def first_seen_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first card of each ad in a run, up to where the feed starts to repeat itself."""
     logged = load(spark, data_dir, "listing_cards")

@@ -149,3 +149,20 @@ SELECT field_name,
     count(*) AS cards, min(card_id) AS example_card_id
 FROM unread WHERE shown IS NOT NULL GROUP BY ALL
 """
+
+PLAN_CRAWL_DEPTH = """
+WITH ads AS (
+    SELECT region, run_ts, page_no,
+        row_number() OVER (PARTITION BY region, id ORDER BY run_ts, page_no) = 1 AS is_new
+    FROM listing_cards WHERE has_anchor AND id IS NOT NULL AND page_no BETWEEN 1 AND 50
+    QUALIFY run_ts > min(run_ts) OVER (PARTITION BY region)
+), depths AS (
+    SELECT region, page_no, count(DISTINCT run_ts) AS runs, count(*) FILTER (is_new) AS new_ads,
+        sum(new_ads) OVER (PARTITION BY region ORDER BY page_no) AS reached,
+        nullif(sum(new_ads) OVER (PARTITION BY region), 0) AS total
+    FROM ads GROUP BY region, page_no
+)
+SELECT region, page_no, runs, new_ads, reached / total AS reached_share,
+    min(if(20 * reached >= 19 * total, page_no, 50)) OVER (PARTITION BY region) AS page_limit
+FROM depths
+"""

@@ -7,6 +7,7 @@ from rentlens.operators.cleaning import clean_listings
 from rentlens.operators.joins import lookup_join
 from rentlens.plans import releasing
 from rentlens.plans.compaction import SnapshotStore
+from rentlens.plans.market_history import MarketHistory
 from rentlens.sources.rules import read_rule_book
 from rentlens.sources.scratch import materialize, scratch_folder
 from rentlens.sources.tables import Table, load
@@ -61,3 +62,23 @@ def compact_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
             store.compact()
     store.expire()
     return store.read()
+
+
+def backfill_market_history(
+    spark: SparkSession, data_dir: str, first_update_at: str = "2025-11-03 00:00:00"
+) -> DataFrame:
+    """Each month's KPIs per state once all loads are in, beside those of an earlier update."""
+    folder, rules = scratch_folder(spark, "history"), read_rule_book(spark, data_dir)
+    rows = load(spark, data_dir, "snapshot_rows")
+
+    def kpis_after_update(visible: DataFrame) -> DataFrame:
+        history = MarketHistory(spark, folder)
+        history.update(visible, rules)
+        return history.kpis()
+
+    key = ["month_start", "state"]
+    early = rows.where(F.col("loaded_at") < F.lit(first_update_at).cast("timestamp_ntz"))
+    before = kpis_after_update(early).selectExpr(
+        *key, "listings AS listings_before", "median_price AS median_price_before"
+    )
+    return lookup_join(kpis_after_update(rows), before, key).fillna(0, "listings_before")

@@ -1,6 +1,7 @@
 """DuckDB statements of the queries in `releases` that SQL can express."""
 
 from rentlens.queries.cleaning_sql import CLEAN_LISTINGS, name_key
+from rentlens.queries.snapshots_sql import RAW_COLUMNS
 
 VERIFY_CLEAN_TABLE = f"""
 WITH judged AS (
@@ -68,3 +69,23 @@ COMPACT_SNAPSHOTS = """
 SELECT * FROM snapshot_rows
 QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY region, fecha_scrape)
 """
+
+_MONTH = "date_trunc('month', fecha_scrape)::DATE"
+_ROWS_OF_MONTH = f"""(
+    SELECT {RAW_COLUMNS} FROM snapshot_rows
+    WHERE {_MONTH} = month_start AND (is_final OR loaded_at < TIMESTAMP '2025-11-03')
+)"""
+
+BACKFILL_MARKET_HISTORY = f"""
+SELECT month_start, state,
+    count(*) FILTER (is_final) AS listings,
+    median(price::DOUBLE) FILTER (is_final) AS median_price,
+    median(area_m2::DOUBLE) FILTER (is_final) AS median_area_m2,
+    median(price::DOUBLE / area_m2::DOUBLE) FILTER (is_final) AS median_price_per_m2,
+    count(*) FILTER (NOT is_final) AS listings_before,
+    median(price::DOUBLE) FILTER (NOT is_final) AS median_price_before
+FROM (SELECT DISTINCT {_MONTH} AS month_start FROM snapshot_rows),
+    (VALUES (false), (true)) updates(is_final),
+    LATERAL ({CLEAN_LISTINGS.replace("raw_listings", _ROWS_OF_MONTH)})
+GROUP BY month_start, state HAVING listings > 0
+"""

@@ -51,21 +51,26 @@ def _text(elements: list[Element]) -> str | None:
     return "".join(elements[0].itertext()) if elements else None
 
 
+def _reading(card: Element, field: str, token: str) -> str | None:
+    marked = _with_class(card, token)
+    if marked and field in ("area_text", "bedrooms_text"):
+        marked = next(parent for parent in card.iter() if marked[0] in parent).findall(".//span")
+    text = _text(marked)
+    return text if field == "location_text" else text and text.strip()
+
+
 def _card_fields(card: Element) -> dict:
-    by_class = [name for name in schemas.CARD_FIELDS if hasattr(_LAYOUT, name)]
-    texts = {name: _text(_with_class(card, getattr(_LAYOUT, name))) for name in by_class}
-    parents = {child: parent for parent in card.iter() for child in parent}
-    for name, token in (("area_text", _LAYOUT.area_icon), ("bedrooms_text", _LAYOUT.bedrooms_icon)):
-        icons = _with_class(card, token)
-        texts[name] = _text(parents[icons[0]].findall(".//span")) if icons else None
+    usual = {field: token for field, (token,) in _LAYOUT.field_tokens().items()}
+    present = {token for inner in card.iterfind(".//*") for token in inner.get("class", "").split()}
+    lost = [field for field, token in usual.items() if token not in present]
     anchors = [anchor.attrib for anchor in card.iterfind(".//a")]
     link = anchors[0] if anchors else {}
     return {
-        **{name: text and text.strip() for name, text in texts.items()},
-        "location_text": texts["location_text"],
+        **{field: _reading(card, field, token) for field, token in usual.items()},
         "has_anchor": bool(anchors),
         "id": link.get(_LAYOUT.id_attribute),
         "href": link.get("href"),
+        "readings": {(field, t): _reading(card, field, t) for field in lost for t in present},
     }
 
 

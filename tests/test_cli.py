@@ -43,6 +43,14 @@ def test_stages_chain_from_pages_to_the_dashboard(spark, data, tmp_path, caplog)
     assert_same_rows(kpis.select("listings", "median_price_per_m2"), [(1, 20.0)])
 
 
+def test_replaced_snapshot_outputs_are_listed(spark, data, tmp_path):
+    for regions in (["lanus", "san_isidro"], ["lanus"]):
+        main(["extract", f"{data}/search_pages.parquet", str(tmp_path), "--regions", *regions])
+    main(["list-snapshots", f"{tmp_path}/snapshots", f"{tmp_path}/list"])
+    listed = Table(spark, f"{tmp_path}/list").read().select("region", "is_current")
+    assert_same_rows(listed, [("lanus", False), ("lanus", True), ("san_isidro", True)])
+
+
 def test_a_named_query_is_published(spark, data, tmp_path):
     main(["query", data, str(tmp_path), "--name", "extract_cards"])
     assert Table(spark, str(tmp_path)).read().count() == 2

@@ -136,7 +136,9 @@ def test_the_commands_store_a_batch_once_and_compact_it(spark, tmp_path):
         main(["store-snapshots", f"{tmp_path}/batch", f"{tmp_path}/store"])
     main(["compact", f"{tmp_path}/store", f"{tmp_path}/report", "--keep", "0"])
     report = Table(spark, f"{tmp_path}/report").read()
-    assert_same_rows(report.drop("files_before"), [("2025-09", 3, 3, 1)])
+    (left,) = tmp_path.glob("store/*/*-append-*")
+    size = sum(file.stat().st_size for file in left.glob("*.parquet"))
+    assert_same_rows(report.drop("files_before"), [("2025-09", 3, 3, 1, size, [f"file:{left}"])])
 
 
 def test_a_new_batch_under_a_used_file_name_is_stored(spark, tmp_path):
