@@ -73,11 +73,6 @@ def _attribute_text(value: str) -> str:
     return _ENTITY.sub(lambda m: _decode(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], value)
 
 
-def _attributes(tag: str) -> dict[str, str]:
-    found = _ATTRIBUTE.findall(tag, _NAME.match(tag).end())
-    return {name.lower(): _attribute_text("".join(value)) for name, *value in reversed(found)}
-
-
 class _Nesting:
     """Builds the `root` of a page. An element is a list: its start tag's facts, then content."""
 
@@ -91,25 +86,24 @@ class _Nesting:
         self.root, self.formats, self.cut_short = stack[0], [[]], False
         for tag, verbatim, text in zip(parts[1::4], parts[3::4], parts[4::4]):
             name, is_end, _, _ = facts = tag_facts[tag]
-            if is_end and name in _FORMATTING:
+            if not is_end:
+                if name and (not _TABLE_LEVELS.get(name) or depths["table"]):
+                    self._start(name, [facts, verbatim] if verbatim else [facts])
+                    if name in _NEVER_OPEN or tag[-2] == "/" and depths["svg"]:
+                        self._pop()
+            elif name in _FORMATTING:
                 self._end_formatting(name)
-            elif is_end and name == names[-1]:
+            elif name == names[-1]:
                 self._pop()
-            elif is_end:
+            else:
                 targets = _HEADINGS if name in _HEADINGS else {name}
                 self._close(targets, _BARRIERS.get(name, _STRUCTURE))
-            elif name and (not _TABLE_LEVELS.get(name) or depths["table"]):
-                self._start(name, [facts, verbatim] if verbatim else [facts])
-                if name in _NEVER_OPEN or depths["svg"] and tag[-2] == "/":
-                    self._pop()
-            if "&" in text:
-                text = _decode(text)
-            if text and (self.cut_short or names[-1] in _GRID):
-                if text.strip("\0 \t\n\f" if names[-1] in _GRID else "\0"):
-                    self._reopen()
-                    self._insert(text)
-                    continue
-            stack[-1].append(text)
+            text, in_grid = _decode(text) if "&" in text else text, names[-1] in _GRID
+            if (in_grid or self.cut_short) and text.strip("\0 \t\n\f" if in_grid else "\0"):
+                self._reopen()
+                self._insert(text)
+            elif text:
+                stack[-1].append(text)
 
     def _start(self, name: str, element: list) -> None:
         if name not in _NOT_INLINE:
@@ -126,12 +120,13 @@ class _Nesting:
         elif level := _TABLE_LEVELS.get(name):
             while self.names[-1] not in _GRID or _TABLE_LEVELS[self.names[-1]] >= level:
                 self._pop()
-        opened, formats = self._push(element), self.formats[-1]
+        opened = self._push(element)
         if name in _FORMATTING:
-            equal = [i for i, (other, _) in enumerate(formats) if other[0] == element[0]]
-            if len(equal) == _MAX_EQUAL_FORMATS or len(formats) == _MAX_FORMATS:
-                del formats[min(equal, default=0)]
-            formats.append(opened)
+            (formats := self.formats[-1]).append(opened)
+            if len(formats) > _MAX_EQUAL_FORMATS:
+                equal = [entry for entry in formats if entry[0][0] == element[0]]
+                surplus = equal[0] if len(equal) > _MAX_EQUAL_FORMATS else None
+                formats[:] = [entry for entry in formats if entry is not surplus][-_MAX_FORMATS:]
 
     def _insert(self, node: list | str) -> None:
         if self.names[-1] in _GRID and (type(node) is str or node[0][0] not in _TABLE_LEVELS):
@@ -159,10 +154,11 @@ class _Nesting:
         return depth < len(self.stack) and self.stack[depth] is element
 
     def _innermost(self, names: Collection[str]) -> int:
-        return max([self.depths[name][-1] for name in names if self.depths[name]], default=0)
+        return max([found[-1] for name in names if (found := self.depths.get(name))], default=0)
 
     def _close(self, targets: Collection[str], barriers: Collection[str]) -> None:
-        if (depth := self._innermost(targets)) and self._innermost(barriers) <= depth:
+        top, depth = self.names[-1], self._innermost(targets)
+        if top in targets or depth and top not in barriers and self._innermost(barriers) <= depth:
             while len(self.stack) > depth:
                 self._pop()
 
@@ -172,25 +168,27 @@ class _Nesting:
             formats[:] = [old if self._is_open(*old) else self._push(old[0][:1]) for old in formats]
 
     def _end_formatting(self, name: str) -> None:
-        """Blocks that are open inside the element move out of it, and get a copy of it inside."""
         formats = self.formats[-1]
-        if not (found := [i for i, (element, _) in enumerate(formats) if element[0][0] == name]):
-            return self._close({name}, _STRUCTURE)
-        element, depth = formats[found[-1]]
-        if self.stack[-1] is element:
+        if formats and formats[-1][0] is self.stack[-1] and self.names[-1] == name:
             self._pop()
-        elif self._is_open(element, depth):
-            if self._innermost(["table"]) > depth:
-                return None
-            inside = [self._pop() for _ in self.stack[depth:]][::-1]
-            while inside and inside[-1][0][0] not in _STRUCTURE:
-                inside.pop()
-            for parent, child in pairwise(inside):
-                if child[0][0] in _STRUCTURE:
-                    self._push([child[0], parent.pop()])
-                    child[0] = element[0]
-                formats[:] = [self._push(child[:1]) if old[0] is child else old for old in formats]
-        del formats[found[-1]]
+            formats[:], self.cut_short = formats[:-1], False
+        elif not (found := [entry for entry in formats if entry[0][0][0] == name]):
+            self._close({name}, _STRUCTURE)
+        elif not self._is_open(*found[-1]) or self._innermost(["table"]) < found[-1][1]:
+            formats[:] = [entry for entry in formats if entry is not found[-1]]
+            if self._is_open(*found[-1]):
+                self._lift_blocks(*found[-1])
+
+    def _lift_blocks(self, element: list, depth: int) -> None:
+        """End a formatting element. Blocks open inside it move out, and get a copy of it inside."""
+        inside, formats = [self._pop() for _ in self.stack[depth:]][::-1], self.formats[-1]
+        while inside and inside[-1][0][0] not in _STRUCTURE:
+            inside.pop()
+        for parent, child in pairwise(inside):
+            if child[0][0] in _STRUCTURE:
+                self._push([child[0], parent.pop()])
+                child[0] = element[0]
+            formats[:] = [self._push(child[:1]) if old[0] is child else old for old in formats]
 
 
 class Page:
@@ -238,10 +236,12 @@ class _TagFacts(dict):
     def __missing__(self, tag: str | None) -> tuple:
         if tag is None or not tag.endswith(">"):
             return "", False, (), {}
-        name, attributes = _NAME.match(tag)[1].lower(), _attributes(tag)
+        name = (head := _NAME.match(tag))[1].lower()
+        written = reversed(_ATTRIBUTE.findall(tag, head.end()))
+        attributes = {key.lower(): _attribute_text("".join(value)) for key, *value in written}
         tokens = _CLASS_TOKEN.findall(attributes.get("class", ""))
-        selectors = {name, *(f"{scope}.{token}" for token in tokens for scope in ("", name))}
-        facts = name, tag.startswith("/"), tuple(selectors), attributes
+        selectors = [name, *[f"{scope}.{token}" for token in tokens for scope in ("", name)]]
+        facts = name, tag.startswith("/"), selectors, attributes
         if len(self) >= self.MAX_TAGS:
             self.clear()
         return facts if len(tag) > self.MAX_TAG_LENGTH else self.setdefault(tag, facts)

@@ -14,7 +14,7 @@ from rentlens.sources.tables import Table, load
 from rentlens.streaming import listings
 from rentlens.streaming.sinks import catch_up
 from tests import brute_force
-from tests.support import assert_same_rows, assert_same_table
+from tests.support import assert_same_rows, assert_same_table, rows_moved
 
 NAME = "datos_scrape_caba20250901_080000.csv"
 GOOD = '1,,,"two\nlines",,,1410,$,,,,,2025-09-01 08:00:00\n'
@@ -51,7 +51,9 @@ def test_deliveries_of_both_sizes_give_the_same_table(spark, awkward_dir, tmp_pa
 
 def test_no_value_grows_with_a_large_file_even_after_a_stray_quote(spark, tmp_path):
     (tmp_path / NAME).write_text("header\n" + GOOD * 30_000 + '2,"stray\n' + "swallowed\n" * 90_000)
-    texts = read_in_splits(spark, tmp_path, 400_000)
+    with rows_moved(spark) as moved:
+        texts = read_in_splits(spark, tmp_path, 400_000)
+    assert moved() == 2 * texts.count(), "the file must not be read whole and then discarded"
     assert texts.selectExpr("max(length(text))").first()[0] < len(GOOD)
     records = csv_records.cut_records(texts, max_record_bytes=1_000)
     good, stray = sorted(records.groupBy("too_long", "record").count().collect())
