@@ -79,7 +79,9 @@ def test_an_empty_table_has_no_shards(spark, tmp_path):
     assert stored.collect() == directory.collect() == []
 
 
-def test_the_query_places_the_whole_sample(spark, sample_dir):
+@pytest.mark.parametrize("shard_bytes", [queries.SHARD_BYTES, 200_000])
+def test_the_query_places_the_whole_sample(spark, sample_dir, monkeypatch, shard_bytes):
+    monkeypatch.setattr(queries, "SHARD_BYTES", shard_bytes)
     rows = [(doc["doc_id"], doc["text"]) for doc in stored_rows(sample_dir, "documents")]
     placed = brute_force(rows, queries.SHARD_BYTES)
     expected = [(doc_id, len(text.encode()), shard) for doc_id, text, shard in placed]
