@@ -14,15 +14,15 @@ from rentlens.operators.pages import RUN, crawled_pages, drop_failed_pages, tag_
 from rentlens.schemas import INT, LOCAL_TIME, LONG, TEXT
 from rentlens.settings import CrawlSettings, Region
 from rentlens.sources.scratch import materialize
-from rentlens.sources.tables import KeyedTable, Table
+from rentlens.sources.tables import KeyedTable
 from rentlens.streaming.memory import HORIZON, History, once_per_batch_with_state, recent_state
 from rentlens.streaming.sinks import upsert_into, watch
 
 FEED_COLUMNS = (*RUN, *feed.FEED_ORDER, "id", "has_anchor")
 
 _AD_IN_RUN = (*RUN, "id")
-# A run's summary is kept at hand until so many batches have brought it no card.
-_IDLE_BATCHES = 3
+# A run goes on from its summary if one of so many batches before has brought it a card.
+_OPEN_BATCHES = 3
 _HEALTH_COUNTS = {
     "page_count": "true",
     "transport_errors": "status IS NULL",
@@ -87,8 +87,8 @@ def run_statuses(spark: SparkSession, output: str) -> DataFrame:
     return _status_table(spark, output).read()
 
 
-def _touched_runs(arrived: DataFrame, state: DataFrame, open_runs: DataFrame) -> DataFrame:
-    """The runs of a batch with their summaries so far, and whether each `goes_on` from there.
+def _touched_runs(arrived: DataFrame, state: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The runs of a batch with their latest summary, and whether each `goes_on` from there.
 
     That takes a run whose ids are in the state store, and which is new or continues in order.
     """
@@ -97,7 +97,8 @@ def _touched_runs(arrived: DataFrame, state: DataFrame, open_runs: DataFrame) ->
     )
     totals = state.where("ad IS NULL").selectExpr(*RUN, "state.cards AS total")
     goes_on = F.expr("total IS NOT NULL AND coalesce(total = arrivals OR last < start, false)")
-    runs = lookup_join(lookup_join(starts, totals, RUN), open_runs, RUN)
+    latest = summaries.groupBy(*RUN).agg(F.expr("max_by(struct(*), cards) AS run")).select("run.*")
+    runs = lookup_join(lookup_join(starts, totals, RUN), latest, RUN)
     return runs.select(*feed.RUN_SUMMARY.names, goes_on.alias("goes_on"))
 
 
@@ -123,10 +124,10 @@ def track_early_stop(
 ) -> DataStreamWriter:
     """Keep each run's count of kept cards and its stop page current as cards arrive.
 
-    The state store has an entry per seen id, and a small table the repeat counters of the open
-    runs. So cards that arrive in order cost the same however long their run is. A late page can
-    move or lift a stop. Then, and for a run that has paused or is older than `horizon`, that run
-    alone is judged again from its stored cards.
+    The state store has an entry per seen id, and a run's repeat counter is in its last stored
+    summary. So cards that arrive in order cost the same however long their run is. A late page
+    can move or lift a stop. Then, and for a run that has paused or is older than `horizon`, that
+    run alone is judged again from its stored cards.
     """
     cards = watch(spark, inbox, schemas.LISTING_CARDS).where("has_anchor AND run_ts IS NOT NULL")
     cards = cards.select(*FEED_COLUMNS).drop("has_anchor")
@@ -134,22 +135,19 @@ def track_early_stop(
     entries = cards.withColumn("ad", F.expr("explode(array(struct(id), NULL))"))
     seen = F.struct(F.min(feed.feed_position()).alias("first"), F.count("*").alias("cards"))
     history = History(spark, f"{output}/cards", cards.schema, "run_ts")
-    open_runs = Table(spark, f"{output}/open_runs", schemas.struct(*feed.RUN_SUMMARY, idle=INT))
+    summaries = History(spark, f"{output}/summaries", feed.RUN_SUMMARY, "run_ts")
     statuses = _status_table(spark, output)
 
     def update(arrived: DataFrame, state: DataFrame, label: str) -> None:
-        were_open = open_runs.read()
-        runs = materialize(_touched_runs(arrived, state, were_open))
+        begun = summaries.before(label, arrived[RUN], last=_OPEN_BATCHES)
+        runs = materialize(_touched_runs(arrived, state, begun))
         earlier = history.before(label, runs.where("NOT goes_on")[RUN])
         marked = materialize(_cards_to_scan(arrived, state, runs, earlier))
-        summaries = feed.summarize_marked(marked, stop_after, runs.where("goes_on AND cards > 0"))
-        waiting = were_open.withColumn("idle", F.col("idle") + 1).where(f"idle <= {_IDLE_BATCHES}")
-        untouched = lookup_join(waiting, runs[RUN], RUN, "left_anti")
-
+        resumed = runs.where("goes_on AND cards > 0")
+        summarized = materialize(feed.summarize_marked(marked, stop_after, resumed))
         history.add(arrived, label)
-        stored = open_runs.replace(summaries.withColumn("idle", F.lit(0)).unionByName(untouched))
-        open_runs.expire()
-        statuses.upsert(feed.run_status(stored.where("idle = 0"), regions), label)
+        summaries.add(summarized, label)
+        statuses.upsert(feed.run_status(summarized, regions), label)
 
     recent = recent_state(entries, [*RUN, "ad"], "run_ts", horizon, seen)
     return once_per_batch_with_state(cards, recent, output, statuses.log, update)

@@ -18,7 +18,7 @@ from rentlens.sources import files
 from rentlens.sources.scratch import materialize
 from rentlens.sources.small import collect_at_most, small_frame
 from rentlens.sources.tables import Table
-from rentlens.streaming.sinks import once_per_batch
+from rentlens.streaming.sinks import labels_before, once_per_batch
 
 HORIZON = "7 days"
 
@@ -61,7 +61,7 @@ def once_per_batch_with_state(
 
 
 class History:
-    """All rows that a stream has taken, in a folder per day of the column `time`, sorted by it."""
+    """A stream's rows, sorted by the column `time`, in a folder per day of it and batch."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, time: str):
         self.spark, self.folder, self.schema = spark, folder, schema
@@ -72,11 +72,11 @@ class History:
     def add(self, rows: DataFrame, label: str) -> None:
         """Store the rows of a batch. Storing them again after a stop does no harm."""
         stamped = rows.select(*self.schema.names, self.stamp, self.day, F.lit(label).alias("batch"))
-        in_order = stamped.hint("rebalance", "day").sortWithinPartitions("day", "stamp")
-        in_order.write.parquet(self.folder, mode="append", partitionBy="day")
+        in_order = stamped.hint("rebalance", "day").sortWithinPartitions("day", "batch", "stamp")
+        in_order.write.parquet(self.folder, mode="append", partitionBy=["day", "batch"])
 
-    def before(self, label: str, keys: DataFrame) -> DataFrame:
-        """The rows of other batches that match one of `keys`, some perhaps twice.
+    def before(self, label: str, keys: DataFrame, last: int | None = None) -> DataFrame:
+        """The rows of all or the `last` few earlier batches that match `keys`, some perhaps twice.
 
         Only the keys' days are listed. Unless the keys have very many times, only the pages with
         those times are read.
@@ -88,10 +88,12 @@ class History:
         else:
             wanted = F.lit(True)
             found = collect_at_most(times.select("day").distinct(), _MAX_DAYS, "days in a batch")
-        folders = {f"{self.folder}/day={row.day}" for row in found}
-        if not (folders := [folder for folder in folders if files.exists(self.spark, folder)]):
+        days = ",".join({row.day for row in found})
+        batches = ",".join(labels_before(label, last)) if last else "*"
+        pattern = f"{self.folder}/day={{{days}}}/batch={{{batches}}}"
+        folders = files.matching(self.spark, pattern) if days else []
+        if not (folders := [folder for folder in folders if not folder.endswith(f"={label}")]):
             return small_frame(self.spark, [], self.schema)
-        stored = schemas.struct(*self.schema, stamp=schemas.TEXT, batch=schemas.TEXT)
-        rows = self.spark.read.schema(stored).parquet(*folders)
-        earlier = rows.where(wanted & (F.col("batch") != label)).select(self.schema.names)
+        stored = self.spark.read.schema(schemas.struct(*self.schema, stamp=schemas.TEXT))
+        earlier = stored.parquet(*folders).where(wanted).drop("stamp")
         return lookup_join(earlier, keys.distinct(), keys.columns, "left_semi")

@@ -15,6 +15,7 @@ from rentlens.sources.files import FILES_OF_ANY_AGE
 from rentlens.sources.scratch import scratch_scope
 from rentlens.sources.tables import KeyedTable, Table
 
+_BATCH = "batch"
 _EXPIRE_EVERY = 100
 
 
@@ -24,6 +25,12 @@ def watch(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     return reader.schema(schema).parquet(inbox)
 
 
+def labels_before(label: str, count: int) -> list[str]:
+    """The labels of the batches that came just before the one with this label."""
+    batch_id = int(label.removeprefix(_BATCH))
+    return [f"{_BATCH}{earlier}" for earlier in range(batch_id - count, batch_id)]
+
+
 def once_per_batch(
     stream: DataFrame, output: str, last_table: Table, write: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
@@ -36,7 +43,7 @@ def once_per_batch(
     """
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch{batch_id}"
+        label = f"{_BATCH}{batch_id}"
         if last_table.last(label):
             # The state of a stateful stream advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
