@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from rentlens.llm import byte_bpe
 from rentlens.llm.collocations import mine_collocations
-from rentlens.llm.corpus import row_key
 from rentlens.llm.embedding_dedup import near_duplicate_vectors
 from rentlens.llm.filter_audit import FILTERS, audit_filters, flag_documents
 from rentlens.llm.line_dedup import mark_copied_lines
@@ -21,7 +20,7 @@ from rentlens.llm.quality import QualityModel, fit_quality, score_quality
 from rentlens.llm.secret_scan import SHAPE_RULES, find_secrets
 from rentlens.llm.sharding import write_shards
 from rentlens.llm.simhash import near_duplicate_groups, simhash, with_clusters
-from rentlens.llm.suffix_dedup import mark_repeats, repeated_spans
+from rentlens.llm.suffix_dedup import mark_repeats
 from rentlens.llm.token_counts import count_tokens, read_merges
 from rentlens.sources.scratch import materialize, scratch_folder
 from rentlens.sources.tables import table_path
@@ -82,22 +81,16 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     A shared passage of fifty or sixty words is shorter than that, and stays. `n_passage_bytes`
     shows these too: it counts the bytes that repeated strings of `PASSAGE_BYTES` cover.
     """
-
-    def covered(spans: str) -> Column:
-        return F.expr(f"aggregate(coalesce({spans}, array()), 0L, (n, s) -> n + s.end - s.start)")
-
-    docs = read(spark, data_dir)
-    passages = repeated_spans(docs, PASSAGE_BYTES)
-    losses = mark_repeats(docs, min_bytes=400).select(
-        row_key(),
+    covered = "aggregate({}, 0L, (n, span) -> n + span.end - span.start) AS {}"
+    marked = mark_repeats(read(spark, data_dir), min_bytes=400, also={"passages": PASSAGE_BYTES})
+    return marked.selectExpr(
         "doc_id",
-        F.expr("bigint(coalesce(octet_length(text), 0)) AS n_bytes"),
-        covered("repeated_spans").alias("n_removed"),
-        F.expr("bigint(size(repeated_spans)) AS n_spans"),
-        F.expr("sha2(kept_bytes, 256) AS kept_sha256"),
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        covered.format("repeated_spans", "n_removed"),
+        "bigint(size(repeated_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+        covered.format("passages", "n_passage_bytes"),
     )
-    both = losses.join(passages, "key", "left")
-    return both.withColumn("n_passage_bytes", covered("spans")).drop("key", "spans")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,12 @@ anywhere else is removed (Lee et al., "Deduplicating Training Data Makes Languag
 5. Only a bucket's first and last core can continue in a neighbour. Their different windows are
    compared across the boundaries: first in runs of 16, and byte by byte where a run may match.
 
-Hashes only rule matches out. Every removal rests on a comparison of the bytes themselves.
+Hashes only rule matches out. Every removal rests on a comparison of the bytes themselves. Longer
+windows can share the suffixes and the sort: each picks what the shortest at its start does.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
 from math import ceil
 
@@ -48,6 +49,7 @@ _SUFFIXES_PER_BATCH = 10_000
 _RUN_SHIFTS = 16
 _FINDINGS = pa.schema(
     {
+        "window": pa.int32(),
         "start": pa.int32(),
         "end": pa.int32(),
         "text": pa.binary(),
@@ -57,7 +59,7 @@ _FINDINGS = pa.schema(
 )
 
 
-def _sample_block(text: bytes, base: int, window: int) -> np.ndarray:
+def _sample_block(text: bytes, base: int, window: int, longest: int) -> np.ndarray:
     """Four rows with a column per picked suffix: first window, last window, place, core hash."""
     reach, count = window // 2, min(_BLOCK, len(text) - window + 1 - base)
     words = np.ndarray(count + reach - 1, "<u8", text, base, strides=1)
@@ -70,7 +72,7 @@ def _sample_block(text: bytes, base: int, window: int) -> np.ndarray:
     places = base + (lots[edges[:-1]] & 0xFFFF).astype(np.int64)
     cores = [xxh3_64_intdigest(text[p : p + window - reach + 1]) >> 1 for p in places.tolist()]
     suffixes = np.array([base + edges[:-1], base + edges[1:] - 1, places, cores])
-    return suffixes if len(set(cores)) == len(cores) else _fold_echoes(text, suffixes, window)
+    return suffixes if len(set(cores)) == len(cores) else _fold_echoes(text, suffixes, longest)
 
 
 def _fold_echoes(text: bytes, suffixes: np.ndarray, window: int) -> np.ndarray:
@@ -80,7 +82,7 @@ def _fold_echoes(text: bytes, suffixes: np.ndarray, window: int) -> np.ndarray:
     """
     seen, folded = Counter(), []
     for first, last, place, core in suffixes.T.tolist():
-        context = text[first : last + window]
+        context = last - first, text[first : last + window]
         seen[context] += 1
         if seen[context] <= 2:
             folded.append([first, last, place, core])
@@ -91,14 +93,15 @@ def _fold_echoes(text: bytes, suffixes: np.ndarray, window: int) -> np.ndarray:
     return np.array(folded).T
 
 
-def _sample_suffixes(docs: DataFrame, window: int) -> DataFrame:
+def _sample_suffixes(docs: DataFrame, *windows: int) -> DataFrame:
     """The `key`, `place` and `core` of each suffix, which serves the windows `first` to `last`."""
+    window, longest = min(windows), max(windows)
 
     def pick_suffixes(texts: pa.Array) -> pa.Array:
         blocks, counts = [np.empty((4, 0), np.int64)], []
         for text in texts.to_pylist():
             bases = range(0, len(text) - window + 1, _BLOCK)
-            own = [_sample_block(text, base, window) for base in bases]
+            own = [_sample_block(text, base, window, longest) for base in bases]
             counts.append(sum(block.shape[1] for block in own))
             blocks += own
         *places, cores = np.hstack(blocks)
@@ -112,7 +115,10 @@ def _sample_suffixes(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _with_contexts(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
-    """The wanted suffixes, each with the bytes of its windows, of which `lead` precede it."""
+    """The wanted suffixes, each with the bytes of its windows, of which `lead` precede it.
+
+    Its last window starts `least_shift` bytes before it. The end of a text cuts a context short.
+    """
 
     def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,13 +129,15 @@ def _with_contexts(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame
                 some = slice(at, at + _SUFFIXES_PER_BATCH)
                 first, last, place, core = (field.to_numpy() for field in suffixes[some].flatten())
                 base = offsets[owners[some]]
-                bounds = zip((base + first).tolist(), (base + last + window).tolist(), strict=True)
+                ends = np.minimum(base + last + window, offsets[owners[some] + 1])
+                bounds = zip((base + first).tolist(), ends.tolist(), strict=True)
                 yield pa.record_batch(
                     {
                         "key": batch["key"].take(owners[some]),
                         "place": place,
                         "core": core,
                         "lead": place - first,
+                        "least_shift": place - last,
                         "context": pa.array([data[a:b].tobytes() for a, b in bounds], pa.binary()),
                     }
                 )
@@ -137,7 +145,7 @@ def _with_contexts(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame
     # Of any number of rows that agree in id and text, two are enough to match each other.
     copy_no = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     texts = docs.select(row_key(), utf8("text").alias("text")).withColumn("copy_no", copy_no)
-    schema = f"key {ROW_KEY}, place int, core bigint, lead int, context binary"
+    schema = f"key {ROW_KEY}, place int, core bigint, lead int, least_shift int, context binary"
     return texts.where("copy_no <= 2").join(wanted, "key").mapInArrow(cut_contexts, schema)
 
 
@@ -153,6 +161,7 @@ def _boundary_runs(bucket: pa.Table, shifts: dict[int, list[int]], window: int)
         common = lead - own[0] // _RUN_SHIFTS * _RUN_SHIFTS
         runs.append(
             {
+                "window": window,
                 "start": place - own[-1],
                 "text": context[lead - own[-1] : lead - own[0] + window],
                 "offsets": [own[-1] - shift for shift in own],
@@ -162,42 +171,45 @@ def _boundary_runs(bucket: pa.Table, shifts: dict[int, list[int]], window: int)
     return pa.Table.from_pylist(runs, _FINDINGS).add_column(0, "key", rows["key"])
 
 
-def _search_bucket(bucket: pa.Table, window: int) -> Iterator[pa.Table]:
-    """The different windows of a bucket's first and last core, and then its repeated spans."""
-    places, leads, cores = (bucket[name].to_numpy() for name in ("place", "lead", "core"))
+def _search_bucket(bucket: pa.Table, windows: Sequence[int]) -> Iterator[pa.Table]:
+    """Per length, the different windows of a bucket's first and last core, then its repeats."""
+    numbers = ("place", "lead", "least_shift", "core")
+    places, leads, least_shifts, cores = (bucket[name].to_numpy() for name in numbers)
     heads = list(zip(bucket["head"].to_pylist(), cores.tolist(), strict=True))
     at_boundary = np.isin(cores, [min(heads)[1], max(heads)[1]])
-    comparisons = equal_windows(bucket["context"].to_pylist(), leads, window)
-
-    # The windows of one suffix overlap, so its repeated ones form a single span.
-    starts, ends = places.copy(), places.copy()
-    for _, run in groupby(comparisons, key=lambda comparison: comparison[0] // _RUN_SHIFTS):
-        shifts = defaultdict(list)
-        for shift, repeated, different in run:
-            starts[repeated] = places[repeated] - shift
-            ends[repeated] = np.maximum(ends[repeated], starts[repeated] + window)
-            for row in different[at_boundary[different]].tolist():
-                shifts[row].append(shift)
-        if shifts:
-            yield _boundary_runs(bucket, shifts, window)
     unused = {field.name: pa.nulls(len(bucket), field.type) for field in _FINDINGS}
-    spans = pa.table({"key": bucket["key"], **unused, "start": starts, "end": ends})
-    yield spans.filter(starts < ends)
-
-
-def _sort_buckets(suffixes: DataFrame, window: int, n_buckets: int) -> DataFrame:
+    comparisons = equal_windows(bucket["context"].to_pylist(), leads, least_shifts, windows)
+
+    for window, own in groupby(comparisons, key=lambda comparison: comparison[0]):
+        # The windows of one suffix overlap, so its repeated ones form a single span.
+        starts, ends = places.copy(), places.copy()
+        for _, run in groupby(own, key=lambda comparison: comparison[1] // _RUN_SHIFTS):
+            shifts = defaultdict(list)
+            for _, shift, repeated, different in run:
+                starts[repeated] = places[repeated] - shift
+                ends[repeated] = np.maximum(ends[repeated], starts[repeated] + window)
+                for row in different[at_boundary[different]].tolist():
+                    shifts[row].append(shift)
+            if shifts:
+                yield _boundary_runs(bucket, shifts, window)
+        spans = {"window": np.full_like(starts, window), "start": starts, "end": ends}
+        yield pa.table({"key": bucket["key"], **unused, **spans}).filter(starts < ends)
+
+
+def _sort_buckets(suffixes: DataFrame, windows: Sequence[int], n_buckets: int) -> DataFrame:
     """Per `key`, repeated spans from `start` to `end`, and the `_boundary_runs` without an end."""
 
     def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
-            for findings in _search_bucket(pa.Table.from_batches(batches).combine_chunks(), window):
+            bucket = pa.Table.from_batches(batches).combine_chunks()
+            for findings in _search_bucket(bucket, windows):
                 yield from findings.to_batches()
 
-    schema = f"key {ROW_KEY}, start int, end int, text binary, offsets array<int>, overlap bigint"
+    findings = "window int, start int, end int, text binary, offsets array<int>, overlap bigint"
     return (
         suffixes.withColumn("head", F.expr(f"substring(context, lead + 1, {_SPLITTER_BYTES})"))
         .repartitionByRange(n_buckets, "head", "core", "key", "place")
-        .mapInArrow(sort_bucket, schema)
+        .mapInArrow(sort_bucket, f"key {ROW_KEY}, {findings}")
     )
 
 
@@ -207,59 +219,59 @@ def _with_shared(rows: DataFrame, column: str) -> DataFrame:
     return attach(rows, shared, [column], "inner")
 
 
-def _across_boundaries(runs: DataFrame, window: int) -> DataFrame:
+def _across_boundaries(runs: DataFrame) -> DataFrame:
     """The spans of the windows that several buckets report. Each reports a window only once."""
     return (
         _with_shared(runs, "overlap")
         .selectExpr("*", "explode(offsets) AS at")
-        .selectExpr("key", "start + at AS start", f"substring(text, at + 1, {window}) AS content")
-        .withColumn("buckets", F.count("*").over(Window.partitionBy("content")))
+        .selectExpr("key", "window", "start + at AS start", "substr(text, at + 1, window) AS bytes")
+        .withColumn("buckets", F.count("*").over(Window.partitionBy("bytes")))
         .where("buckets > 1")
-        .selectExpr("key", "start", f"start + {window}")
+        .selectExpr("key", "window", "start", "start + window")
     )
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
-    """Per `key` the sorted `spans` that remain when those that overlap or touch are joined."""
-    in_order = Window.partitionBy("key").orderBy("start", "end")
+    """Per `key` the sorted `spans` of each window, with those that overlap or touch joined."""
+    in_order = Window.partitionBy("key", "window").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("after_gap", F.col("start") > reached)
         .withColumn("run", F.count_if("after_gap").over(in_order))
-        .groupBy("key", "run")
+        .groupBy("key", "window", "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .agg(F.sort_array(F.collect_list(F.struct("window", "start", "end"))).alias("spans"))
     )
 
 
-def _find_spans(docs: DataFrame, window: int, bucket_suffixes: int) -> DataFrame:
-    if not 2 * _SPLITTER_BYTES <= window <= 2 * _BLOCK:
+def _wanted_suffixes(docs: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Per `key`, the `suffixes` whose core is shared, and the `echoes`. All others are let go."""
+    result, suffix = scratch_folder(docs.sparkSession, "wanted"), "struct(first, last, place, core)"
+    with scratch_scope():
+        sampled = materialize(_sample_suffixes(docs, *windows))
+        shared = _with_shared(sampled.where(f"core <> {_ECHO}"), "core")
+        by_text = shared.union(sampled.where(f"core = {_ECHO}")).groupBy("key")
+        suffixes = F.expr(f"collect_set(if(core <> {_ECHO}, {suffix}, NULL)) AS suffixes")
+        echoes = F.expr(f"collect_set(if(core = {_ECHO}, {suffix}, NULL)) AS echoes")
+        return materialize(by_text.agg(suffixes, echoes), result)
+
+
+def _repeated_spans(docs: DataFrame, windows: Sequence[int], bucket_suffixes: int) -> DataFrame:
+    if not 2 * _SPLITTER_BYTES <= min(windows) <= max(windows) <= 2 * _BLOCK:
         raise ValueError(f"min_bytes must be from {2 * _SPLITTER_BYTES} to {2 * _BLOCK}")
-    sampled = materialize(_sample_suffixes(docs, window))
-    suffixes, echoes = sampled.where(f"core <> {_ECHO}"), sampled.where(f"core = {_ECHO}")
-    wanted = materialize(
-        _with_shared(suffixes, "core")
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("first", "last", "place", "core")).alias("suffixes"))
-    )
-    n_suffixes = wanted.agg(F.sum(F.size("suffixes"))).first()[0] or 1
-    n_buckets = ceil(n_suffixes / bucket_suffixes)
-    found = materialize(_sort_buckets(_with_contexts(docs, wanted, window), window, n_buckets))
+    wanted = _wanted_suffixes(docs, windows)
+    n_buckets = ceil((wanted.agg(F.sum(F.size("suffixes"))).first()[0] or 1) / bucket_suffixes)
+    contexts = _with_contexts(docs, wanted.drop("echoes"), max(windows))
+    found = materialize(_sort_buckets(contexts, windows, n_buckets))
+    echoes = wanted.select("key", F.inline("echoes"), F.explode(F.lit(windows)).alias("window"))
     spans = (
         found.where("end IS NOT NULL")
-        .select("key", "start", "end")
-        .union(_across_boundaries(found.where("end IS NULL"), window))
-        .union(echoes.selectExpr("key", "first", f"last + {window}"))
+        .select("key", "window", "start", "end")
+        .union(_across_boundaries(found.where("end IS NULL")))
+        .union(echoes.selectExpr("key", "window", "first", "last + window"))
     )
-    return _merge_spans(spans)
-
-
-def repeated_spans(docs: DataFrame, min_bytes: int, bucket_suffixes: int = 40_000) -> DataFrame:
-    """The `spans` of `mark_repeats` for each row `key` that has any, without the texts."""
-    result = scratch_folder(docs.sparkSession, "spans")
-    with scratch_scope():
-        return materialize(_find_spans(docs, min_bytes, bucket_suffixes), result)
+    return materialize(_merge_spans(spans))
 
 
 def _outside(text: Column | str, spans: Column, whole_characters: bool) -> Column:
@@ -276,25 +288,34 @@ def _outside(text: Column | str, spans: Column, whole_characters: bool) -> Colum
     return batched(cut_spans, "binary", utf8(text), F.coalesce(bounds, F.array()))
 
 
-def mark_repeats(docs: DataFrame, min_bytes: int = 400, bucket_suffixes: int = 40_000) -> DataFrame:
+def mark_repeats(
+    docs: DataFrame,
+    min_bytes: int = 400,
+    bucket_suffixes: int = 40_000,
+    also: Mapping[str, int] | None = None,
+) -> DataFrame:
     """Add `repeated_spans` and `kept_bytes` to every row, replacing columns of these names.
 
     The spans, from byte `start` up to `end` of the UTF-8 text, are the maximal runs covered by a
     string of `min_bytes` bytes that also starts anywhere else: in another row, or in this one,
     overlaps included. No occurrence is spared, and matches never cross rows. `kept_bytes` is what
-    lies outside the spans.
+    lies outside the spans. `also` names further columns of spans, each with its own least length.
 
     Null, empty and shorter texts have no spans, and long ones are searched whole. Every row is a
     document of its own whatever its id, null included, so repeated rows match each other. A task
     sorts about `bucket_suffixes` suffixes, and needs about `10 * min_bytes` bytes for each.
     """
-    marked = with_result(docs, repeated_spans(docs, min_bytes, bucket_suffixes), "repeated_spans")
-    spans = F.col("repeated_spans")
-    return marked.withColumns(
-        {
-            "repeated_spans": F.coalesce(spans, F.array()),
-            "kept_bytes": _outside("text", spans, whole_characters=False),
-        }
+    lengths = {"repeated_spans": min_bytes, **(also or {})}
+    found = _repeated_spans(docs, sorted(set(lengths.values())), bucket_suffixes)
+
+    def of_length(length: int) -> Column:
+        own = F.filter("repeated_spans", lambda span: span["window"] == length)
+        return F.coalesce(F.transform(own, lambda span: span.dropFields("window")), F.array())
+
+    return (
+        with_result(docs, found, "repeated_spans")
+        .withColumns({name: of_length(length) for name, length in lengths.items()})
+        .withColumn("kept_bytes", _outside("text", F.col("repeated_spans"), whole_characters=False))
     )
 
 
@@ -307,6 +328,6 @@ def remove_repeats(
     dropped. Rows without spans, such as those with a null or empty text, stay as they are.
     """
     name = unused_name(docs, "spans")
-    marked = with_result(docs, repeated_spans(docs, min_bytes, bucket_suffixes), name)
+    marked = with_result(docs, _repeated_spans(docs, [min_bytes], bucket_suffixes), name)
     edited = _outside("text", F.col(name), whole_characters=True).cast("string")
     return with_edited_text(marked, F.when(F.isnotnull(name), edited)).drop(name)

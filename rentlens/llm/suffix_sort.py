@@ -54,21 +54,22 @@ def suffix_array(strings: Sequence[bytes]) -> SuffixArray:
 
 
 def equal_windows(
-    contexts: Sequence[bytes], leads: np.ndarray, window: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Compare the `window`-byte strings of the contexts that hold their suffix at the same shift.
-
-    Suffix `i` starts at `contexts[i][leads[i]]`. Windows that start `shift` bytes before their
-    suffixes are equal iff the suffixes agree in `window - shift` bytes and the texts before them,
-    read backwards, in `shift`. Yields each shift, the contexts whose window there has an equal,
-    and one context for each different window.
+    contexts: Sequence[bytes], leads: np.ndarray, least_shifts: np.ndarray, windows: Sequence[int]
+) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Compare the strings of each length in `windows` that hold their suffix at the same shift.
+
+    Suffix `i` starts at `contexts[i][leads[i]]`, and serves the shifts from `least_shifts[i]` up.
+    Windows that start `shift` bytes before their suffixes are equal iff the suffixes agree in
+    `window - shift` bytes and the texts before them, read backwards, in `shift`. Yields each window
+    and shift, the contexts whose window there has an equal, and one for each different window.
     """
     pieces = list(zip(contexts, leads.tolist(), strict=True))
     forwards = suffix_array([context[lead:] for context, lead in pieces])
     backwards = suffix_array([context[:lead][::-1] for context, lead in pieces])
-    least = leads + window - np.fromiter(map(len, contexts), np.int64)
-    for shift in range(leads.max() + 1):
-        holders = np.flatnonzero((least <= shift) & (shift <= leads))
-        names = forwards.prefix_names(window - shift) << 32 | backwards.prefix_names(shift)
-        _, one, kind, count = np.unique_all(names[holders])
-        yield shift, holders[count[kind] > 1], holders[one]
+    for window in windows:
+        least = np.maximum(least_shifts, leads + window - np.fromiter(map(len, contexts), np.int64))
+        for shift in range(leads.max() + 1):
+            holders = np.flatnonzero((least <= shift) & (shift <= leads))
+            names = forwards.prefix_names(window - shift) << 32 | backwards.prefix_names(shift)
+            _, one, kind, count = np.unique_all(names[holders])
+            yield window, shift, holders[count[kind] > 1], holders[one]

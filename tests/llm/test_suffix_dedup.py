@@ -29,12 +29,15 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
     return results
 
 
-def assert_like_brute_force(spark, rows: list[tuple], window: int, bucket_suffixes: int) -> None:
+def assert_like_brute_force(spark, rows: list, window: int, bucket_suffixes: int, **also) -> None:
     docs = with_extras(corpus(spark, rows), "repeated_spans", "kept_bytes")
-    marked = mark_repeats(docs, window, bucket_suffixes).collect()
+    marked = mark_repeats(docs, window, bucket_suffixes, also).collect()
     assert_extras_kept(marked)
     found = [(r.doc_id, list(map(tuple, r.repeated_spans)), r.kept_bytes) for r in marked]
     assert_same_rows(found, brute_force(rows, window))
+    for name, length in also.items():
+        found = [(row.doc_id, list(map(tuple, row[name]))) for row in marked]
+        assert_same_rows(found, [row[:2] for row in brute_force(rows, length)])
 
 
 @settings(deadline=None)
@@ -43,8 +46,11 @@ def test_multikey_quicksort_sorts(rows):
     assert [rows[i] for i in multikey_quicksort(np.array(rows, np.uint64))] == sorted(rows)
 
 
-@pytest.mark.parametrize(("window", "bucket_suffixes"), [(32, 150), (45, 10**6), (400, 12)])
-def test_spliced_texts_with_matches_around_the_least_length(spark, window, bucket_suffixes):
+@pytest.mark.parametrize(
+    ("window", "bucket_suffixes", "also"),
+    [(32, 150, {}), (45, 10**6, {}), (400, 12, {}), (45, 40, {"shorter": 32, "longer": 52})],
+)
+def test_spliced_texts_with_matches_around_the_least_length(spark, window, bucket_suffixes, also):
     draw = random.Random(window)
     source = "".join(draw.choices("ab\0é", k=12 * window))
 
@@ -53,7 +59,7 @@ def test_spliced_texts_with_matches_around_the_least_length(spark, window, bucke
         return draw.choice([source[start : start + length], prose(draw.random(), 3), "ab" * 17])
 
     rows = [(i, "".join(piece() for _ in range(draw.randint(0, 8)))) for i in range(80)]
-    assert_like_brute_force(spark, rows, window, bucket_suffixes)
+    assert_like_brute_force(spark, rows, window, bucket_suffixes, **also)
 
 
 def test_400_shared_bytes_go_and_399_stay_and_no_match_crosses_documents(spark):
@@ -71,12 +77,13 @@ def test_a_passage_in_every_document_is_found_across_bucket_boundaries(spark, ma
     assert_like_brute_force(spark, rows, 400, bucket_suffixes=10)
 
 
-def test_odd_long_and_periodic_rows(spark):
+@pytest.mark.parametrize("also", [{}, {"passages": 250}])
+def test_odd_long_and_periodic_rows(spark, also):
     long = prose(1, 40_000)
     texts = [*TRICKY_TEXTS, None, long, long[30_000:36_000], "spam " * 30_000, f"x{'spam ' * 81}x"]
     odd_ids = [(None, prose(2, 90)), (None, prose(3, 90)), (1, prose(4, 90)), (50, prose(3, 80))]
     rows = [*enumerate(texts), *odd_ids, *[(60, prose(5, 90))] * 5]
-    assert_like_brute_force(spark, rows, 400, bucket_suffixes=50)
+    assert_like_brute_force(spark, rows, 400, bucket_suffixes=50, **also)
 
 
 def test_few_suffixes_are_sampled_even_from_periodic_text(spark):
