@@ -54,7 +54,7 @@ def audit_filters(
     rows: DataFrame,
     failures: Mapping[str, Column],
     part: Column,
-    losses: Mapping[str, Column] = {},
+    losses: Mapping[str, Column] | None = None,
     separator: str = ">",
 ) -> DataFrame:
     """One row per `part`, `filter_order` and `step` from 1, with the step's `filter` and counts.
@@ -70,6 +70,7 @@ def audit_filters(
     """
     if not 1 <= len(failures) <= _MAX_FILTERS:
         raise ValueError(f"an audit takes 1 to {_MAX_FILTERS} filters")
+    losses = losses or {}
     steps, names, lost = PackedSteps(len(failures)), list(failures), list(losses)
     filters = steps.orders.ravel()
     labels = {
