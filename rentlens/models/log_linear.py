@@ -123,19 +123,22 @@ def train(
     The shared effects see at most `sample_rows` different examples, drawn by a hash. A null number
     counts as 0, so scale numbers such that 0 is a typical value.
     """
-    columns = "place", F.ln(target).alias("label"), _terms(numbers).alias("terms")
-    rows = materialize(examples.where(f"{target} > 0").select(*columns))
+    facts, terms = ["tokens", *numbers, "label"], _terms(numbers).alias("terms")
+    labelled = examples.where(f"{target} > 0").withColumn("label", F.ln(target))
+    rows = materialize(labelled.select("place", *facts))
+    # A hash skips nulls, and would not tell which of two numbers is missing.
     sample = (
-        rows.withColumn("lot", F.expr("shiftrightunsigned(xxhash64(terms, label), 1)"))
+        rows.fillna(0, list(numbers))
+        .withColumn("lot", F.shiftrightunsigned(F.xxhash64(*facts), 1))
         .where(F.col("lot") <= 2.0**63 * sample_rows / max(rows.count(), 1))
-        .groupBy("lot", "terms", "label")
+        .groupBy("lot", *facts)
         .count()
         .orderBy("lot")
         .limit(sample_rows)
     )
-    effects = _Sample(sample.toArrow()).fit().tolist()
+    effects = _Sample(sample.select("lot", terms, "label", "count").toArrow()).fit().tolist()
 
-    miss = (F.col("label") - _shared_part(F.col("terms"), effects)).alias("miss")
+    miss = (F.col("label") - _shared_part(terms, effects)).alias("miss")
     misses = Distribution(materialize(rows.select("place", miss)), ["place"], {"miss": "miss"})
     trust = misses.rows() / (misses.rows() + 1)
     # The median of fewer than three examples could be a mistake.
