@@ -1,5 +1,6 @@
 import os
 import time
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from functools import partial
@@ -145,7 +146,7 @@ def test_a_price_that_comes_weeks_late_takes_its_place_within_its_hour(spark, tm
     assert_same_rows(listings.repriced_ads(spark, output), [("a", 1, 1, 0, 6, None)])
 
 
-def busy_day(spark, folder: Path, name: str, n_batches: int) -> list[tuple[int, int]]:
+def busy_day(spark, folder: Path, name: str, n_batches: int) -> Iterator[tuple[int, int]]:
     """Per batch of a day with one endless run and many short ones: rows moved, scratch folders."""
     table, job, rows_of = {
         "first_seen": ("search_pages", partial(crawl.emit_first_seen, regions=REGIONS), page_of),
@@ -167,8 +168,8 @@ def busy_day(spark, folder: Path, name: str, n_batches: int) -> list[tuple[int,
     for setting, value in own_scratch.items():
         spark.conf.set(setting, str(value))
     with rows_moved(spark) as moved:
-        fed = feed_batches(spark, folder / "inbox", start, table, batches)
-        return [(moved(), len(list((folder / "scratch").iterdir()))) for _ in fed]
+        for _ in feed_batches(spark, folder / "inbox", start, table, batches):
+            yield moved(), len(list((folder / "scratch").iterdir()))
 
 
 @pytest.mark.parametrize("name", ["first_seen", "early_stop", "price_changes"])
