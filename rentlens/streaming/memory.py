@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from rentlens import schemas
 from rentlens.operators.joins import lookup_join
+from rentlens.session import configured
 from rentlens.sources import files
 from rentlens.sources.scratch import materialize
 from rentlens.sources.small import collect_at_most, small_frame
@@ -24,6 +25,9 @@ HORIZON = "7 days"
 
 _MAX_DAYS = 366_000
 _MAX_PUSHED_TIMES = 1_000
+# Spark turns this off for a stateful stream. Once the batch is stored, the state is out of the
+# plan, and the rest needs it to split hot keys and to merge small partitions and files.
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
 
 def recent_state(
@@ -54,7 +58,8 @@ def once_per_batch_with_state(
     def split(batch: DataFrame, label: str) -> None:
         stored = materialize(batch)
         arrived = stored.where("state IS NULL").select(rows.columns)
-        write(arrived, stored.where("state IS NOT NULL").select(state.columns), label)
+        with configured(batch.sparkSession, _ADAPTIVE):
+            write(arrived, stored.where("state IS NOT NULL").select(state.columns), label)
 
     both = rows.unionByName(state, allowMissingColumns=True)
     return once_per_batch(both, output, last_table, split)

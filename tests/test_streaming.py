@@ -178,6 +178,14 @@ def test_the_batches_of_one_day_cost_the_same_and_leave_no_scratch(spark, tmp_pa
     assert 0 < rows[-1] == rows[-2] == rows[-3] and not any(scratch_folders)
 
 
+def test_a_small_batch_of_many_files_adds_one_file_per_day_to_the_history(spark, tmp_path):
+    inbox, tuesday = tmp_path / "inbox", MONDAY + timedelta(1)
+    for ad in "abcdef":
+        deliver(inbox, prices_of(ad, MONDAY, 1) + prices_of(ad, tuesday, 2), "snapshot_rows")
+    catch_up(spark, listings.follow_price_changes(spark, str(inbox), str(tmp_path)))
+    assert len(list((tmp_path / "prices").rglob("*.parquet"))) == 2
+
+
 @pytest.mark.parametrize("pushed_times", [0, 10])
 def test_history_gives_only_other_batches_rows_of_the_keys(spark, tmp_path, pushed_times):
     schema = schemas.struct(id=schemas.TEXT, fecha_scrape=schemas.LOCAL_TIME, precio=schemas.LONG)
