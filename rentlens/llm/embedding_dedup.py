@@ -6,8 +6,8 @@ compares two tiles, and a node joins it only if the other tile is near enough on
 emit link counts and a spanning forest, never pairs, so a dense group costs no more to shuffle than
 a sparse one.
 
-That axis separates little, so the pairs of tiles grow with the square of a label's nodes. A label
-of many tiles is therefore first dealt into the buckets of `hyperplanes`, which are tiled instead.
+That axis separates little, so the comparisons grow with the square of a label's nodes. A caller who
+can spare a few links may ask for the buckets of `hyperplanes`, which are then tiled instead.
 """
 
 from math import ceil, sqrt
@@ -30,6 +30,8 @@ from rentlens.sources.scratch import materialize
 _SLICES = 256
 # Distances on it are loosened by this much, so that rounding in the rotation cannot lose a pair.
 _SLACK = 1e-9
+# A node is shuffled once per tile, so beyond so many tiles they grow, up to so many numbers each.
+_FEW_TILES, _TILE_VALUES = 8, 1 << 21
 _BUCKET = ["label", "length", "table_no", "code"]
 _COMPARABLE = """
     label IS NOT NULL
@@ -94,15 +96,17 @@ def _tile_pairs(nodes: DataFrame, axes: np.ndarray, threshold: float, tile_size:
         return F.coalesce(F.sum("count").over(lower), F.lit(0))
 
     ranks = {"before": nodes_up_to(-1), "low": nodes_up_to(-radius - 1), "end": nodes_up_to(radius)}
-    slices = sliced.groupBy(*_BUCKET, "slice").count().withColumns(ranks)
+    share = F.ceil(nodes_up_to(Window.unboundedFollowing) / _FEW_TILES)
+    width = F.greatest(F.lit(tile_size), F.least(share, F.expr(f"{_TILE_VALUES} DIV length")))
+    slices = sliced.groupBy(*_BUCKET, "slice").count().withColumns({**ranks, "width": width})
     return (
         attach(sliced, slices.where("end - low > 1"), [*_BUCKET, "slice"], "inner")
         .selectExpr(
             *nodes.columns,
             "table_no",
             "code",
-            f"(before + pmod(xxhash64(node), count)) DIV {tile_size} AS tile",
-            f"explode(sequence(low DIV {tile_size}, (end - 1) DIV {tile_size})) AS other",
+            "(before + pmod(xxhash64(node), count)) DIV width AS tile",
+            "explode(sequence(low DIV width, (end - 1) DIV width)) AS other",
         )
         .selectExpr("*", "least(tile, other) AS low_tile", "greatest(tile, other) AS high_tile")
         .drop("other")
@@ -150,7 +154,7 @@ def _linked_nodes(found: DataFrame) -> DataFrame:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.93, tile_size: int = 4096, recall: float = 0.99
+    vectors: DataFrame, threshold: float = 0.93, tile_size: int = 4096, recall: float = 1
 ) -> DataFrame:
     """For every row its `vec_id`, `n_links`, `component_id` and whether it is `kept`.
 
@@ -162,11 +166,12 @@ def near_duplicate_vectors(
     A row links with nothing if its label is null, or its vector is null, empty, zero, or has a null
     or non-finite component. Vectors of different lengths never link. Repeated rows link with each
     other and are all returned. A row with a null id links too, and is kept only if it reaches no
-    id. A task holds two tiles of about `tile_size` vectors; larger tiles shuffle less.
+    id. A task holds two tiles of about `tile_size` vectors. Those of a large label grow to at most
+    two million numbers, which shuffles less and changes no result.
 
-    No pair below the threshold ever links. In a label of over seven tiles or so, a pair right at
-    the threshold is found with the chance `recall`, and a closer one more surely. A `recall` of 1
-    finds every pair at any size, at a quadratic cost.
+    Every pair is found, at any size, at a cost that is quadratic in a label's different vectors.
+    A `recall` below 1 asks for an index instead, for labels of all sizes alike: a pair right at the
+    threshold is found with that chance, and a closer one more surely. No pair below it ever links.
     """
     if not (-1 <= threshold <= 1 and 0 < recall <= 1):
         raise ValueError("threshold must be from -1 to 1, and recall above 0 and at most 1")

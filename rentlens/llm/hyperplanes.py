@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from rentlens.llm import ragged
 from rentlens.llm.batches import batched
 from rentlens.llm.cosine_tiles import rescaled
-from rentlens.operators.joins import lookup_join
 from rentlens.sources.scratch import materialize
 
 _MAX_BITS = 31
+_MAX_TABLES = 64
 
 
 def tables_needed(n_bits: int, threshold: float, recall: float) -> int | None:
@@ -28,39 +28,31 @@ def tables_needed(n_bits: int, threshold: float, recall: float) -> int | None:
     return ceil(log1p(-recall) / log1p(-together))
 
 
-def _codes() -> Column:
-    def sides_of_planes(embeddings: pa.Array, n_bits: pa.Array, n_tables: pa.Array) -> pa.Array:
-        shapes = np.column_stack([embeddings.value_lengths(), n_bits, n_tables])
-        offsets = ragged.offsets_of(shapes[:, 2])
-        codes = np.zeros(offsets[-1], np.int32)
-        for length, bits, tables in np.unique(shapes, axis=0):
-            rows = np.flatnonzero((shapes == (length, bits, tables)).all(axis=1))
+def _codes(n_bits: int, n_tables: int) -> Column:
+    def sides_of_planes(embeddings: pa.Array) -> pa.Array:
+        lengths = embeddings.value_lengths().to_numpy()
+        codes = np.zeros((len(lengths), n_tables), np.int32)
+        for length in np.unique(lengths):
+            rows = np.flatnonzero(lengths == length)
             vectors = ragged.from_lists(embeddings.take(rows))[0].astype(np.float64)
             vectors = rescaled(vectors.reshape(-1, length))
-            for table in range(tables):
-                planes = np.random.default_rng(table).normal(size=(length, bits))
-                codes[offsets[rows] + table] = (vectors @ planes > 0) @ (1 << np.arange(bits))
-        return ragged.to_lists(codes, offsets)
+            for table in range(n_tables):
+                planes = np.random.default_rng(table).normal(size=(length, n_bits))
+                codes[rows, table] = (vectors @ planes > 0) @ (1 << np.arange(n_bits))
+        return ragged.to_lists(codes.ravel(), np.arange(len(codes) + 1) * n_tables)
 
-    return batched(sides_of_planes, "array<int>", *map(F.col, ("embedding", "n_bits", "n_tables")))
+    return batched(sides_of_planes, "array<int>", F.col("embedding"))
 
 
 def with_codes(nodes: DataFrame, threshold: float, recall: float, tile_size: int) -> DataFrame:
-    """Add `codes`, the bucket of a node's `embedding` in each table of its `label` and `length`.
+    """Add `codes`, the bucket of a node's `embedding` in each table.
 
-    Buckets aim at half a tile. Where comparing all tiles takes fewer copies of a node than the
-    tables would, there is a single bucket, and no pair is missed.
+    Codes follow from the vector and the arguments alone, so other rows never decide whether two
+    nodes meet. A table has about as many buckets as a tile has rows, or fewer if that would take
+    too many tables. If no index saves work at this `recall`, as at 1, there is a single bucket.
     """
-    needed = [tables_needed(n_bits, threshold, recall) for n_bits in range(_MAX_BITS + 1)]
-    n_bits = F.expr(f"int(least(ceil(log2(2 * count / {tile_size})), {_MAX_BITS}))")
-    indexed = materialize(
-        nodes.groupBy("label", "length")
-        .count()
-        .withColumn("n_bits", n_bits)
-        .withColumn("n_tables", F.get(F.lit(needed).cast("array<bigint>"), "n_bits"))
-        .where(F.col("n_tables") * tile_size < F.col("count"))
-    )
-    if indexed.isEmpty():
-        return nodes.withColumn("codes", F.lit([0]))
-    sized = lookup_join(nodes, indexed, ["label", "length"]).fillna({"n_bits": 0, "n_tables": 1})
-    return materialize(sized.select(*nodes.columns, _codes().alias("codes")))
+    for n_bits in range(min((tile_size - 1).bit_length(), _MAX_BITS), 0, -1):
+        n_tables = tables_needed(n_bits, threshold, recall)
+        if n_tables and n_tables <= min(_MAX_TABLES, 2**n_bits - 1):
+            return materialize(nodes.withColumn("codes", _codes(n_bits, n_tables)))
+    return nodes.withColumn("codes", F.lit([0]))

@@ -46,9 +46,38 @@ def test_links_and_groups_match_brute_force(spark, many_partitions, length, thre
     assert_same_rows(found, brute_force(rows, threshold))
 
 
+def barely_linked(n_pairs: int) -> list[tuple]:
+    """Rows of one label in which only 2i and 2i + 1 are alike, with a cosine of 0.9301."""
+    planes = np.linalg.qr(np.random.default_rng(0).normal(size=(n_pairs, 64, 2)))[0]
+    pairs = planes @ [[1, 0.9301], [0, math.sqrt(1 - 0.9301**2)]]
+    return [(i, vector, 0) for i, vector in enumerate(pairs.mT.reshape(-1, 64).tolist())]
+
+
+def test_a_label_of_many_tiles_loses_no_link(spark):
+    found = near_duplicate_vectors(small_frame(spark, barely_linked(1000), SCHEMA), tile_size=100)
+    assert_same_rows(found, [(i, 1, i - i % 2, i % 2 == 0) for i in range(2000)])
+
+
+def test_unrelated_rows_do_not_change_what_the_index_finds(spark):
+    def first_rows(count: int) -> list:
+        vectors = small_frame(spark, barely_linked(1000)[:count], SCHEMA)
+        found = near_duplicate_vectors(vectors, tile_size=100, recall=0.9)
+        return found.where("vec_id < 200").collect()
+
+    assert_same_rows(first_rows(2000), first_rows(200))
+
+
+def test_the_exact_search_shuffles_a_large_label_only_a_few_times(spark):
+    rows = small_frame(spark, barely_linked(1000), SCHEMA)
+    nodes = rows.selectExpr("vec_id AS node", "label", "64 AS length", "embedding")
+    coded = with_codes(nodes, 0.93, 1, tile_size=20)
+    assert _tile_pairs(coded, np.eye(64), 0.93, tile_size=20).count() <= 8 * 2000
+
+
 def test_the_index_finds_nearly_all_links_counts_each_once_and_invents_none(spark):
     rows = walks(600, 16)
-    found = sorted(near_duplicate_vectors(small_frame(spark, rows, SCHEMA), tile_size=16).collect())
+    vectors = small_frame(spark, rows, SCHEMA)
+    found = sorted(near_duplicate_vectors(vectors, tile_size=16, recall=0.99).collect())
     exact = sorted(brute_force(rows, 0.93))
     for row, (_, n_links, component_id, _) in zip(found, exact, strict=True):
         assert row.n_links <= n_links and exact[row.component_id][2] == component_id
