@@ -1,12 +1,8 @@
 """From page bodies to listing cards, and from cards to typed snapshot rows."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from rentlens import schemas
@@ -35,24 +31,20 @@ def read_cards(
 ) -> DataFrame:
     """Replace `html` by `cards`, the array of the page's cards; null for a page without a body.
 
-    All other columns pass through Python workers, so select and filter first. A `reader_type`
+    A Python worker holds a hundred pages at a time, however many its task reads. A `reader_type`
     that tells more of a card needs the `card_schema` to match.
     """
-    cards_type = ArrayType(card_schema)
-    arrow_type = to_arrow_type(cards_type)
-    marks = layout.card, layout.id_attribute, layout.field_tokens()
-
-    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = reader_type(*marks)
-        for batch in batches:
-            bodies = (body.as_py() for body in batch["html"])
-            cards = [None if body is None else reader.read(body) for body in bodies]
-            yield batch.append_column("cards", pa.array(cards, arrow_type)).drop_columns("html")
-
-    kept = (field for field in pages.schema if field.name != "html")
+    reader = reader_type(layout.card, layout.id_attribute, layout.field_tokens())
+
+    # Arrow would bring thousands of bodies at once, which only the session's owner could change.
+    @F.udf(returnType=ArrayType(card_schema), useArrow=False)
+    def read_page(body: str | None) -> list[dict] | None:
+        return None if body is None else reader.read(body)
+
     # A body may be cut off in the middle of a character.
-    readable = pages.withColumn("html", F.make_valid_utf8("html"))
-    return readable.mapInArrow(read_batches, schemas.struct(*kept, cards=cards_type))
+    readable = F.make_valid_utf8("html")
+    # Unmarked, the call would be copied into filters on `cards`, and pages parsed twice.
+    return pages.withColumn("cards", read_page.asNondeterministic()(readable)).drop("html")
 
 
 def explode_cards(pages: DataFrame, layout: CardLayout = CardLayout()) -> DataFrame:
