@@ -52,3 +52,8 @@ def frugal_reader(monkeypatch):
 def test_resuming_holds_few_pages(spark, many_pages):
     runs = extraction.resume_extraction(spark, many_pages)
     assert_same_rows(runs.select("listings_before", "listings_after"), [(50, 50)] * (PAGES // 50))
+
+
+def test_measuring_coverage_holds_few_pages(spark, many_pages):
+    days = extraction.selector_coverage(spark, many_pages).where("field_name = 'title'")
+    assert_same_rows(days.select("cards", "cards_found"), [(50, 50)] * (PAGES // 50))
