@@ -57,3 +57,8 @@ def test_resuming_holds_few_pages(spark, many_pages):
 def test_measuring_coverage_holds_few_pages(spark, many_pages):
     days = extraction.selector_coverage(spark, many_pages).where("field_name = 'title'")
     assert_same_rows(days.select("cards", "cards_found"), [(50, 50)] * (PAGES // 50))
+
+
+def test_relearning_holds_few_pages(spark, many_pages):
+    tokens = extraction.relearn_selectors(spark, many_pages).where("field_name = 'address'")
+    assert_same_rows(tokens.select("class_token", "cards_read"), [("card__title", PAGES)])
