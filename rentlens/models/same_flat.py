@@ -8,12 +8,15 @@ expectation maximisation on the pattern counts of the candidates.
 Candidates share a bucket. The first bucket is the street block, and a crowded bucket is split on
 one more clue until few ads are left in it (Bawa, Condie and Ganesan, "LSH forest", 2005). Several
 trees split on different clues, so two ads that one tree parts meet in another. All ads of a final
-bucket are compared, and matches are joined up transitively.
+bucket are compared, and matches are joined up transitively. A bucket's ads are gathered and paired
+on the spot, so that only the patterns of close pairs are ever shuffled or stored.
 """
 
 import math
 import random
 from collections import Counter
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -63,7 +66,7 @@ _POSSIBLE = np.array([np.arange(_LEVELS) <= len(limits) for _, limits in _COMPAR
 
 
 def _describe(listings: DataFrame, settings: CleaningSettings) -> DataFrame:
-    """Each `id` with the comparable form of its `ad`, and a digest of that as `offer`."""
+    """Each `id` with the comparable form of its `ad`."""
     ad = F.struct(
         street_block("address").alias("block"),
         # A house number that ends in 00 only names the block.
@@ -80,7 +83,6 @@ def _describe(listings: DataFrame, settings: CleaningSettings) -> DataFrame:
         null_small_area(relabel_currency(listings, settings), settings)
         .withColumn("address", plain_address("address"))
         .select("id", ad.alias("ad"))
-        .withColumn("offer", digest("ad"))
     )
 
 
@@ -110,7 +112,7 @@ def _patterns(pairs: DataFrame) -> DataFrame:
     return (
         pairs.where(f"({far}) IS NOT TRUE")
         .selectExpr(
-            "depth",
+            "* EXCEPT (a, b)",
             "a.id AS a",
             "b.id AS b",
             *(f"coalesce({level}, {_UNKNOWN}) AS {name}" for name, level in levels.items()),
@@ -119,57 +121,73 @@ def _patterns(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _final_buckets(offers: DataFrame, bucket_ads: int) -> DataFrame:
-    """The `bucket` and `depth` at which each `offer` comes to rest in each tree, unless alone."""
+def _gathered(members: DataFrame, bucket_ads: int) -> DataFrame:
+    """The `ads` of each shared `bucket` in one row, or in a row each if it is `crowded`."""
+    sizes = members.groupBy("bucket").agg((F.count("*") > bucket_ads).alias("crowded"))
+    return materialize(
+        members.join(materialize(sizes.where("crowded")), "bucket", "left")
+        .groupBy("bucket", "tree", "crowded", F.expr("if(crowded, a.offer, NULL)"))
+        .agg(F.collect_list("a").alias("ads"))
+        .where("crowded OR size(ads) > 1")
+        .select("bucket", "tree", "crowded", "ads")
+    )
 
-    def with_sizes(members: DataFrame) -> DataFrame:
-        shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        return attach(members, shared, ["bucket"], "inner")
 
-    blocks = with_sizes(offers.selectExpr("*", "xxhash64(a.block) AS bucket", "0 AS depth"))
-    paths = ", ".join(f"array({', '.join(_path(tree, n))})" for n, tree in enumerate(_TREES))
-    deeper = materialize(
-        blocks.where(f"size > {bucket_ads}")
-        .selectExpr("offer", "bucket", f"posexplode(array({paths})) AS (tree, path)")
-        .selectExpr("*", f"explode(sequence(1, {_DEPTHS - 1})) AS depth")
-        .selectExpr("offer", "tree", "depth", "xxhash64(bucket, slice(path, 1, depth)) AS bucket")
-    )
-    resting = (
-        with_sizes(deeper)
-        .where(f"size <= {bucket_ads} OR depth = {_DEPTHS - 1}")
-        .groupBy("offer", "tree")
-        .agg(F.min_by("bucket", "depth").alias("bucket"), F.min("depth").alias("depth"))
-        .drop("tree")
-    )
-    return materialize(resting.union(blocks.where(f"size <= {bucket_ads}").select(resting.columns)))
+def _split(members: DataFrame, depth: int) -> DataFrame:
+    """Move the members of buckets at `depth` one level down. Those of a block enter every tree."""
+    if depth == 0:
+        members = members.withColumn("tree", F.expr(f"explode(sequence(0, {len(_TREES) - 1}))"))
+    steps = " ".join(f"WHEN {n} THEN {_path(tree, n)[depth]}" for n, tree in enumerate(_TREES))
+    return members.withColumn("bucket", F.expr(f"xxhash64(bucket, CASE tree {steps} END)"))
+
+
+def _bucket_mates(offers: DataFrame, bucket_ads: int) -> Iterator[DataFrame]:
+    """For each `depth` that is reached, the offers `a` and `b` that come to rest in one bucket."""
+    a = F.struct("offer", "id", "ad.*").dropFields("block").alias("a")
+    members = offers.select(F.xxhash64("ad.block").alias("bucket"), F.lit(0).alias("tree"), a)
+    for depth in range(_DEPTHS):
+        buckets = _gathered(_split(members, depth - 1) if depth else members, bucket_ads)
+        resting = buckets.where("crowded IS NULL").selectExpr("ads", "explode(ads) AS a")
+        yield resting.selectExpr(f"{depth} AS depth", "a", "explode(ads) AS b")
+        members = buckets.where("crowded").selectExpr("bucket", "tree", "ads[0] AS a")
+        if members.isEmpty():
+            return
+    # No clue parts these, so all their pairs are compared.
+    pairs = tiled_join(members, members.selectExpr("bucket", "a AS b"), ["bucket"])
+    yield pairs.selectExpr(f"{depth} AS depth", "a", "b")
 
 
 def _candidates(ads: DataFrame, offers: DataFrame, bucket_ads: int) -> DataFrame:
     """The patterns of offers that share a bucket, and of each repost with its offer's first ad."""
-    members = _final_buckets(offers, bucket_ads)
-    pairs = (
-        tiled_join(members, members.selectExpr("bucket", "offer AS other"), ["bucket"])
-        .where("offer < other")
-        .groupBy("offer", "other")
+    mates = reduce(DataFrame.union, _bucket_mates(offers, bucket_ads)).where("a.offer < b.offer")
+    different = (
+        _patterns(mates.selectExpr("*", "a.offer", "b.offer AS other"))
+        .groupBy("offer", "other", "a", "b", *_COMPARISONS)
         .agg(F.min("depth").alias("depth"))
+        .drop("offer", "other")
     )
-    others = offers.selectExpr("offer AS other", "a AS b")
-    different = lookup_join(lookup_join(pairs, offers, ["offer"]), others, ["other"])
-    reposts = lookup_join(ads.select("id", "offer").distinct(), offers, ["offer"])
-    repost = F.col("a").withField("id", F.col("id"))
-    equal = reposts.where("id > a.id").select(F.lit(0), "a", repost)
-    return _patterns(different.select("depth", "a", "b").union(equal))
+    content, first = digest("ad").alias("content"), F.col("ad").withField("id", F.col("id"))
+    reposted = offers.where("reposted").select(content, first.alias("a"), first.alias("b"))
+    posts = ads.select(F.col("id").alias("b"), content)
+    equal = lookup_join(posts, _patterns(reposted).drop("b"), ["content"], "inner").where("a < b")
+    return different.unionByName(equal.distinct().drop("content").withColumn("depth", F.lit(0)))
 
 
 def _decoys(offers: DataFrame) -> DataFrame:
     """The patterns of ads paired off at random among all those of like size and rent."""
-    cells = offers.withColumn("cell", F.expr(_path((_SIZE,), 0)[0]))
+    a = F.col("ad").withField("id", F.col("id"))
+    cells = offers.withColumn("a", a).selectExpr("id", "ad", f"{_path((_SIZE,), 0)[0]} AS cell")
+    draw = F.pmod(F.xxhash64(digest("ad")), F.ceil(F.col("count") / 2))
     drawn = (
         attach(cells, cells.groupBy("cell").count(), ["cell"])
-        .groupBy("cell", F.expr("pmod(xxhash64(offer), ceil(count / 2))"))
-        .agg(F.min_by("a", "offer").alias("a"), F.max_by("a", "offer").alias("b"))
+        .select("id", "ad", "cell", draw.alias("draw"))
+        # Groups of about two gain nothing from being sorted and merged before the shuffle.
+        .repartition("cell", "draw")
+        .withColumns({"a": a, "lot": digest("ad")})
+        .groupBy("cell", "draw")
+        .agg(F.min_by("a", "lot").alias("a"), F.max_by("a", "lot").alias("b"))
     )
-    return _patterns(drawn.where("a.block <> b.block").withColumn("depth", F.lit(0)))
+    return _patterns(drawn.where("a.block <> b.block").selectExpr("0 AS depth", "a", "b"))
 
 
 def _pattern_counts(patterns: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -225,8 +243,11 @@ def match_flats(
     spark = listings.sparkSession
     identified = listings.where("id IS NOT NULL")
     ads = materialize(_describe(identified, settings)).where("ad.block IS NOT NULL")
+    # An id may stand for several offers, so they are numbered. Once stored, the numbers stay.
     offers = materialize(
-        ads.groupBy("offer").agg(F.first("ad").withField("id", F.min("id")).alias("a"))
+        ads.groupBy("ad")
+        .agg(F.min("id").alias("id"), (F.max("id") > F.min("id")).alias("reposted"))
+        .withColumn("offer", F.monotonically_increasing_id())
     )
     candidates = materialize(_candidates(ads, offers, bucket_ads))
     log_odds, weights = _learn_weights(candidates, _decoys(offers))

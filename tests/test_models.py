@@ -1,11 +1,14 @@
 import random
 from collections import Counter
+from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rentlens import schemas
+from rentlens.models import same_flat
 from rentlens.models.area import build_area_model
 from rentlens.models.comuna import build_comuna_model
 from rentlens.models.rent import build_rent_model
@@ -15,7 +18,7 @@ from rentlens.models.segments import build_segments
 from rentlens.queries import models
 from rentlens.settings import CAPITAL
 from rentlens.sources.tables import Table, load
-from tests.support import assert_same_rows, frame, run_sql, stored_rows
+from tests.support import assert_same_rows, frame, own_stages, run_sql, stored_rows
 
 BASELINE_ERRORS = {
     "size_line_error": """
@@ -259,6 +262,38 @@ def test_equal_ads_are_one_flat_only_if_they_describe_one(spark, tmp_path):
     assert [ad.flat_id for ad in flats] == [0, 1, 2, 3, 4, 5, 6, 6, 6]
 
 
+def test_matching_moves_few_bytes_per_ad(spark, many_partitions, tmp_path):
+    draw = random.Random(0)
+    features = [stem + end for stem in ("balc", "pati", "lumi", "coch") for end in "abcdefghij"]
+    # Made-up ads, half of them on blocks of 15, which stay whole, and half on blocks of 60.
+    blocks = [f"Lavalle {n // 15}50" for n in range(6_000)]
+    blocks += [f"Sarmiento {n // 60}50" for n in range(6_000)]
+    ads = [
+        {
+            "id": number,
+            "address": address,
+            "title": " ".join(draw.sample(features, 5)),
+            "price": draw.randint(300, 1_500),
+            "currency": "USD",
+            "area_m2": draw.randint(25, 120),
+        }
+        for number, address in enumerate(blocks)
+    ]
+    with own_stages(spark) as stages:
+        assert match_flats(frame(spark, ads, schemas.LISTING), str(tmp_path)).count() == len(ads)
+    moved = sum(s.shuffleWriteBytes() + s.diskBytesSpilled() + s.outputBytes() for s in stages())
+    assert moved / len(ads) < 2_500
+
+
+def test_many_ads_that_no_clue_parts_are_all_compared(spark, tmp_path):
+    flat = {"address": "Sarmiento 938", "title": "luminoso con balcon", "rooms": 2, "area_m2": 40}
+    ads = [{**flat, "id": n, "price": 500 + n / 100, "currency": "USD"} for n in range(40)]
+    with mock.patch.object(same_flat, "_learn_weights", wraps=same_flat._learn_weights) as learn:
+        match_flats(frame(spark, ads, schemas.LISTING), str(tmp_path))
+    compared = learn.call_args.args[0].selectExpr("least(a, b)", "greatest(a, b)")
+    assert_same_rows(compared, combinations(range(40), 2))
+
+
 @pytest.mark.query("sale_ad_detection")
 def test_every_dollar_price_is_judged(result, data_dir):
     dollar_ads = """
