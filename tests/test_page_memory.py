@@ -62,3 +62,8 @@ def test_measuring_coverage_holds_few_pages(spark, many_pages):
 def test_relearning_holds_few_pages(spark, many_pages):
     tokens = extraction.relearn_selectors(spark, many_pages).where("field_name = 'address'")
     assert_same_rows(tokens.select("class_token", "cards_read"), [("card__title", PAGES)])
+
+
+def test_cutting_cards_holds_few_pages(spark, many_pages):
+    cards = extraction.extract_cards(spark, many_pages)
+    assert_same_rows(cards.select("page_id", "id"), [(n, str(n)) for n in range(PAGES)])
