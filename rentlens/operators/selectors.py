@@ -13,7 +13,7 @@ from pyspark.sql.types import MapType
 
 from rentlens import schemas
 from rentlens.functions import markup
-from rentlens.operators.cards import read_cards
+from rentlens.operators.cards import card_rows, read_cards
 from rentlens.operators.joins import attach, lookup_join
 from rentlens.schemas import TEXT
 from rentlens.settings import CardLayout
@@ -41,8 +41,7 @@ def try_tokens(pages: DataFrame, layout: CardLayout = CardLayout()) -> DataFrame
             return {**super().fields(page, card), "readings": readings}
 
     schema = schemas.struct(*schemas.CARD, readings=MapType(TEXT, MapType(TEXT, TEXT)))
-    parsed = read_cards(pages, layout, TrialReader, schema)
-    return parsed.selectExpr("* EXCEPT (cards)", "inline(cards)").where("has_anchor")
+    return card_rows(read_cards(pages, layout, TrialReader, schema)).where("has_anchor")
 
 
 def judge_tokens(tried: DataFrame, layout: CardLayout = CardLayout()) -> DataFrame:
