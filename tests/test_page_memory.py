@@ -67,3 +67,8 @@ def test_relearning_holds_few_pages(spark, many_pages):
 def test_cutting_cards_holds_few_pages(spark, many_pages):
     cards = extraction.extract_cards(spark, many_pages)
     assert_same_rows(cards.select("page_id", "id"), [(n, str(n)) for n in range(PAGES)])
+
+
+def test_extracting_holds_few_pages(spark, many_pages):
+    listings = extraction.extract_listings(spark, many_pages)
+    assert_same_rows(listings.select("id"), [(str(n),) for n in range(PAGES)])
