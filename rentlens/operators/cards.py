@@ -2,11 +2,9 @@
 
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from rentlens import schemas
@@ -35,36 +33,25 @@ def read_cards(
 ) -> DataFrame:
     """Replace `html` by `cards`, the array of the page's cards; null for a page without a body.
 
-    A Python worker holds the cards of a hundred pages at a time, however many its task reads. A
-    `reader_type` that tells more of a card needs the `card_schema` to match.
+    A Python worker holds a hundred bodies and hands back each page's cards at once, however many
+    pages its task reads. A `reader_type` that tells more of a card needs a `card_schema` to match.
     """
-    cards_type = ArrayType(card_schema)
     reader = reader_type(layout.card, layout.id_attribute, layout.field_tokens())
 
-    def read_page(body: str | None) -> list[dict] | None:
-        return None if body is None else reader.read(body)
-
-    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrow_type = to_arrow_type(cards_type)
-        for part in (batch[at : at + 100] for batch in batches for at in range(0, len(batch), 100)):
-            cards = pa.array([read_page(body.as_py()) for body in part["html"]], arrow_type)
-            yield part.append_column("cards", cards).drop_columns("html")
+    # A plain UDF would keep the cards of a hundred pages, and Arrow bring thousands of bodies.
+    @F.udtf(returnType=schemas.struct(cards=ArrayType(card_schema)), useArrow=False)
+    class PageCards:
+        def eval(self, body: str | None) -> Iterator[tuple]:
+            yield (None if body is None else reader.read(body),)
 
     # A body may be cut off in the middle of a character.
-    readable = pages.withColumn("html", F.make_valid_utf8("html"))
-    if pages.isStreaming:
-        # Behind a plain UDF, the branches of a stream would each read and parse the pages.
-        kept = (field for field in pages.schema if field.name != "html")
-        return readable.mapInArrow(read_batches, schemas.struct(*kept, cards=cards_type))
-    # Arrow brings thousands of bodies at once, which only the session's owner could change.
-    cards = F.udf(read_page, cards_type, useArrow=False)("html")
-    return readable.withColumn("cards", cards).drop("html")
+    readable = F.make_valid_utf8(F.col("html").outer())
+    return pages.lateralJoin(PageCards.asDeterministic()(readable)).drop("html")
 
 
 def card_rows(parsed: DataFrame) -> DataFrame:
     """One row per card of `read_cards`."""
-    # For a plain `inline`, Spark would add a filter on `cards` that parses each page once more.
-    return parsed.selectExpr("* EXCEPT (cards)", "inline_outer(cards)").where("card_pos > 0")
+    return parsed.selectExpr("* EXCEPT (cards)", "inline(cards)")
 
 
 def explode_cards(pages: DataFrame, layout: CardLayout = CardLayout()) -> DataFrame:

@@ -74,7 +74,9 @@ def emit_first_seen(
         history.add(new, label)
         seen.upsert(new, label)
 
-    return once_per_batch_with_state(ids, counts, output, seen.log, append_new)
+    # Unless its columns are named anew, this tier alone keeps the source's aliases below the
+    # shuffle, and Spark no longer sees that both read the same one.
+    return once_per_batch_with_state(ids.toDF(*_AD_IN_RUN), counts, output, seen.log, append_new)
 
 
 def _status_table(spark: SparkSession, output: str) -> KeyedTable:
