@@ -33,11 +33,14 @@ def try_tokens(pages: DataFrame, layout: CardLayout = CardLayout()) -> DataFrame
             lost = [field for field, marks in self.marks.items() if not page.first(marks, card)]
             last_first = range(page.ends[card] - 1, card, -1) if lost else ()
             marked = {m: at for at in last_first if at in page.facts for m in page.facts[at][2]}
-            tokens = [(mark[1:], at) for mark, at in marked.items() if mark.startswith(".")]
-            readings = {
-                field: {token: text for token, at in tokens if (text := page.value(field, at))}
-                for field in lost
-            }
+            tokens = {mark[1:]: at for mark, at in marked.items() if mark.startswith(".")}
+            # An element's tokens share its text, and fields with the same rule share all readings.
+            readings, by_rule = {}, {}
+            for field in lost:
+                if (rule := page.RULES.get(field)) not in by_rule:
+                    texts = {at: page.value(field, at) for at in set(tokens.values())}
+                    by_rule[rule] = {token: texts[at] for token, at in tokens.items() if texts[at]}
+                readings[field] = by_rule[rule]
             return {**super().fields(page, card), "readings": readings}
 
     schema = schemas.struct(*schemas.CARD, readings=MapType(TEXT, MapType(TEXT, TEXT)))

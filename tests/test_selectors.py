@@ -8,6 +8,7 @@ import pytest
 from rentlens import schemas
 from rentlens.cli import main
 from rentlens.operators.cards import explode_cards
+from rentlens.operators.selectors import try_tokens
 from rentlens.plans import extraction
 from rentlens.plans.selectors import learned_layout, selector_table
 from rentlens.settings import CardLayout
@@ -82,3 +83,11 @@ def test_the_extract_command_takes_the_learned_tokens(spark, relearned, tmp_path
     main(["extract", pages, str(tmp_path), "--selectors", f"{relearned}/learned"])
     written = extraction.snapshots(spark, str(tmp_path)).where("id = '3'")
     assert_same_rows(written.select("titulo", "superficie"), [("new", 30.0)])
+
+
+def test_each_lost_field_is_tried_by_its_own_rule(spark):
+    html = markup.page([{"id": "1"}]).replace("</a>", '<b class="new"> x </b><span> 2 </span></a>')
+    readings = try_tokens(spark.createDataFrame([(html,)], "html string")).first().readings
+    special = {"location_text": " x ", "area_text": "2", "bedrooms_text": "2"}
+    fields = CardLayout().field_tokens()
+    assert readings == {field: {"new": special.get(field, "x")} for field in fields}
