@@ -16,6 +16,16 @@ from rentlens.settings import CardLayout, CrawlSettings
 # Tasks carry the markup helper with them, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(markup)
 
+# Spark sends a Python worker a hundred rows at once, whatever their size, so bodies go in pieces.
+_PIECE_BYTES = 32 * 1024
+_PIECES = f"""transform(
+    sequence(0, length(html), {_PIECE_BYTES}),
+    sent -> struct(
+        substr(html, sent + 1, {_PIECE_BYTES}) AS piece,
+        length(html) - sent < {_PIECE_BYTES} AS is_last
+    )
+)"""
+
 # Snapshot column -> the card text that it comes from, and its parser.
 _NUMBERS = {
     "precio": ("price_text", card_fields.parse_price),
@@ -33,20 +43,33 @@ def read_cards(
 ) -> DataFrame:
     """Replace `html` by `cards`, the array of the page's cards; null for a page without a body.
 
-    A Python worker holds a hundred bodies and hands back each page's cards at once, however many
-    pages its task reads. A `reader_type` that tells more of a card needs a `card_schema` to match.
+    A Python worker holds the page that it reads and a few megabytes of those to come, however many
+    and however long they are, and hands back each page's cards at once. A `reader_type` that tells
+    more of a card needs a `card_schema` to match.
     """
     reader = reader_type(layout.card, layout.id_attribute, layout.field_tokens())
 
     # A plain UDF would keep the cards of a hundred pages, and Arrow bring thousands of bodies.
     @F.udtf(returnType=schemas.struct(cards=ArrayType(card_schema)), useArrow=False)
     class PageCards:
-        def eval(self, body: str | None) -> Iterator[tuple]:
-            yield (None if body is None else reader.read(body),)
+        def __init__(self):
+            self.received = bytearray()
+
+        def eval(self, piece: bytes | None, is_last: bool | None) -> Iterator[tuple]:
+            if piece is None:
+                yield (None,)
+                return
+            self.received += piece
+            if is_last:
+                body, self.received = self.received.decode(), bytearray()
+                yield (reader.read(body),)
 
     # A body may be cut off in the middle of a character.
-    readable = F.make_valid_utf8(F.col("html").outer())
-    return pages.lateralJoin(PageCards.asDeterministic()(readable)).drop("html")
+    readable = pages.withColumn("html", F.make_valid_utf8("html").cast("binary"))
+    # No shuffle may come between cutting and reading: a page's pieces must arrive in their order.
+    pieces = readable.withColumn("html", F.explode_outer(F.expr(_PIECES)))
+    sent = F.col("html").outer()
+    return pieces.lateralJoin(PageCards.asDeterministic()(sent.piece, sent.is_last)).drop("html")
 
 
 def card_rows(parsed: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ The pages are made up for the tests.
 """
 
 import pickle
+import tracemalloc
 from datetime import datetime
 
 from rentlens.functions.markup import CardReader
+from rentlens.operators.cards import read_cards
 from rentlens.queries import extraction
 from tests import markup
 from tests.support import assert_same_rows, write_tables
@@ -43,3 +45,35 @@ def test_a_text_is_held_once_for_all_its_tokens_and_fields(spark, tmp_path, monk
         tokens.select("field_name", "class_token", "cards_read"),
         [(field, style, 1) for field in fields for style in styles],
     )
+
+
+def test_long_bodies_do_not_pile_up_before_they_are_read(spark, tmp_path, monkeypatch):
+    read, pages, page_bytes = CardReader.read, 160, 500_000
+
+    def tracing(self, html: str) -> list[dict]:
+        (card,) = read(self, html)
+        if card["id"] == "0":
+            tracemalloc.start()
+        elif card["id"] == str(pages - 1):
+            _, peak = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            if peak > 40 * page_bytes:
+                raise RuntimeError(f"{peak} bytes are held for pages of {page_bytes}")
+        return [card]
+
+    monkeypatch.setattr(CardReader, "read", tracing)
+    script = f"<script>{'x' * page_bytes}</script>"
+    data = one_run(tmp_path, [script + markup.page([{"id": str(n)}]) for n in range(pages)])
+    cards = extraction.extract_cards(spark, data)
+    assert_same_rows(cards.select("page_id", "id"), [(n, str(n)) for n in range(pages)])
+
+
+def test_a_body_of_any_length_arrives_whole(spark):
+    start = '<div class="listing__item"><p class="card__title">'
+    sizes = [2**power + step - len(start) for power in range(10, 19) for step in range(-1, 5)]
+    titles = ["x" * (size % 4) + "\N{HOUSE BUILDING}" * (size // 4) for size in sizes]
+    bodies = [None, "", *(start + title for title in titles), None]
+    pages = spark.createDataFrame(list(enumerate(bodies)), "page_id long, html string")
+    read = read_cards(pages.coalesce(1)).select("page_id", "cards.title")
+    expected = [None, [], *([title] for title in titles), None]
+    assert sorted(map(tuple, read.collect())) == list(enumerate(expected))
